@@ -1,5 +1,5 @@
 WITH scrimmage AS (
-    SELECT * REPLACE (nullif(epa, 'nan') AS epa), year AS season,
+    SELECT * REPLACE (if(isnan(epa), NULL, epa) AS epa), year AS season,
            offense_play AS offense, defense_play AS defense,
            if(period BETWEEN 1 AND 4 AND abs(score_diff) > [43, 37, 27, 22][period], 1, 0) AS garbage,
            if((down = 1 AND yards_gained > 0.5::DOUBLE * distance)

@@ -4,10 +4,10 @@ WITH kicks AS (
     FROM plays
 )
 SELECT year AS season, team, side, count(*) FILTER (punt = 1) AS n_punts,
-       avg(nullif(sharp_rerun, 'nan')) FILTER (punt = 1) AS mean_punt_score,
-       avg(nullif(epa, 'nan')) FILTER (punt = 1) AS mean_punt_epa,
+       avg(if(isnan(sharp_rerun), NULL, sharp_rerun)) FILTER (punt = 1) AS mean_punt_score,
+       avg(if(isnan(epa), NULL, epa)) FILTER (punt = 1) AS mean_punt_epa,
        count(*) FILTER (attempt) AS n_fg_att, count(*) FILTER (attempt AND made = 1) AS n_fg_make,
-       coalesce(sum(made - nullif(fg_make_prob, 'nan')) FILTER (attempt), 0) AS makes_over_expected
+       coalesce(sum(made - if(isnan(fg_make_prob), NULL, fg_make_prob)) FILTER (attempt), 0) AS makes_over_expected
 FROM kicks
 WHERE (punt = 1 OR attempt) AND team IS NOT NULL
 GROUP BY year, team, side

@@ -8,7 +8,7 @@ WITH sides AS (
     FROM sides
     GROUP BY season, team
 ), rated AS (
-    SELECT DISTINCT openings.*, nullif(talent, 'nan') AS known
+    SELECT DISTINCT openings.*, if(isnan(talent), NULL, talent) AS known
     FROM openings LEFT JOIN team_talent ON year = season AND school = team
 ), nearest AS (
     SELECT t.season, t.team, d.known AS borrowed

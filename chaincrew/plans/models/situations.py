@@ -44,18 +44,21 @@ def situations(plays: DataFrame, games: DataFrame, *extra: Column | str) -> Data
 def fit_win_probability(plays: DataFrame, *strengths: str) -> LinearModel:
     """A logistic model of ``won`` over ``situations``, with optional further strength terms.
 
-    The lead and the teams' strength weigh differently in each period. All terms are coarse and
-    bounded, so the merged training rows stop growing however many plays there are.
+    Every input has its own weight in each period, so that the ball, the field and the points stay
+    comparable as time runs out. All terms are coarse and bounded, so the merged training rows stop
+    growing however many plays there are.
     """
-    period = bounded("period", 1, 4, unknown=2)
-    leads = (bounded("score_diff", -35, 35, unknown=0), *strengths)
-    elo = f"rint({bounded('elo_edge', -800, 800, unknown=0)} / 40)"
-    terms = [f"if({period} = {now}, {term}, 0)" for term in (*leads, elo) for now in range(1, 5)]
-    terms += [
-        "coalesce(site, 0)",
+    inputs = (
+        bounded("score_diff", -35, 35, unknown=0),
         f"{bounded('yards_to_goal', 0, 100, unknown=75)} / 10",
         bounded("down", 1, 4, unknown=1),
-    ]
+        "coalesce(site, 0)",
+        f"rint({bounded('elo_edge', -800, 800, unknown=0)} / 40)",
+        *strengths,
+    )
+    period = bounded("period", 1, 4, unknown=2)
+    terms = [f"int({period} = {now})" for now in (2, 3, 4)]
+    terms += [f"if({period} = {now}, {value}, 0)" for value in inputs for now in (1, 2, 3, 4)]
     coarse = plays.withColumn("yards_to_goal", F.expr("rint(yards_to_goal / 10) * 10"))
     return fit_linear_model(coarse.where("won IS NOT NULL"), terms, "won", ceiling=1)
 

@@ -1,10 +1,10 @@
 WITH measured AS (
-    SELECT game_id, offense_play AS team, year AS season, avg(nullif(epa, 'nan')) AS x
+    SELECT game_id, offense_play AS team, year AS season, avg(if(isnan(epa), NULL, epa)) AS x
     FROM plays
     WHERE kickoff_play <> 1 AND rush + pass = 1
     GROUP BY ALL
 ), published AS (
-    SELECT game_id, team, season, avg(nullif(offense_rating, 'nan')) AS y FROM rating_history GROUP BY ALL
+    SELECT game_id, team, season, avg(if(isnan(offense_rating), NULL, offense_rating)) AS y FROM rating_history GROUP BY ALL
 )
 SELECT season, count(*) AS n_pairs,
        if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation,

@@ -1,7 +1,7 @@
 WITH openers AS (
     SELECT *, count(*) OVER w AS n_plays,
            count(*) FILTER (kickoff_play <> 1 AND rush + pass = 1) OVER w AS n_scrimmage,
-           coalesce(sum(nullif(epa, 'nan')) OVER w, 0) AS epa_tot
+           coalesce(sum(if(isnan(epa), NULL, epa)) OVER w, 0) AS epa_tot
     FROM (SELECT DISTINCT * FROM plays WHERE drive_id IS NOT NULL)
     WINDOW w AS (PARTITION BY game_id, drive_id)
     QUALIFY play_seq = min(play_seq) OVER w

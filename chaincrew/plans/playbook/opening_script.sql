@@ -5,6 +5,6 @@ WITH calls AS (
 )
 SELECT year AS season, offense_play AS offense, if(place <= 15, 'opening', 'rest') AS phase,
        count(DISTINCT game_id) AS n_games, count(*) AS n_plays, avg((pass = 1)::INT) AS pass_rate,
-       avg(nullif(epa, 'nan')) AS epapp
+       avg(if(isnan(epa), NULL, epa)) AS epapp
 FROM calls
 GROUP BY ALL

@@ -9,7 +9,7 @@ WITH calls AS (
 )
 SELECT year AS season, offense_play AS offense, previous_calls, next_call, count(*) AS n_plays,
        count(*) / sum(count(*)) OVER (PARTITION BY year, offense_play, previous_calls) AS share,
-       avg(nullif(epa, 'nan')) AS epapp
+       avg(if(isnan(epa), NULL, epa)) AS epapp
 FROM preceded
 WHERE previous_calls IS NOT NULL
 GROUP BY year, offense_play, previous_calls, next_call

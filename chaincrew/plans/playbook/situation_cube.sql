@@ -7,7 +7,7 @@ WITH calls AS (
 )
 SELECT grouping(season, offense, down, band)::INT AS rolled_up, season, offense, down, band,
        count(*) AS n_plays, avg((pass = 1)::INT) AS pass_rate, avg(yards_gained) AS ypp,
-       avg(nullif(epa, 'nan')) AS epapp
+       avg(if(isnan(epa), NULL, epa)) AS epapp
 FROM calls
 GROUP BY CUBE (season, offense, down, band)
 HAVING count(*) > 0

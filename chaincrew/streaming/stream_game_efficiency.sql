@@ -1,5 +1,5 @@
 SELECT game_id, offense_play AS offense, count(*) AS n, count(DISTINCT [drive_id]) AS n_drive,
-       coalesce(sum(td_play), 0)::BIGINT AS tds, coalesce(sum(nullif(epa, 'nan')), 0) AS epa_tot,
+       coalesce(sum(td_play), 0)::BIGINT AS tds, coalesce(sum(if(isnan(epa), NULL, epa)), 0) AS epa_tot,
        epa_tot / n AS epapp, tds / n_drive AS td_rate, max(play_seq) AS last_play_seq
 FROM plays
 WHERE kickoff_play <> 1 AND rush + pass = 1

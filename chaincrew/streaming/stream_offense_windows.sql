@@ -5,6 +5,6 @@ WITH placed AS (
 )
 SELECT game_id, offense_play AS offense, window_start, window_start + INTERVAL 30 MINUTE AS window_end,
        count(*) AS n_plays, coalesce(sum(yards_gained), 0)::BIGINT AS yards,
-       coalesce(sum(nullif(epa, 'nan')), 0) AS epa_tot
+       coalesce(sum(if(isnan(epa), NULL, epa)), 0) AS epa_tot
 FROM placed
 GROUP BY ALL

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from chaincrew.session import build_session
-from tests.support import settings
+from tests.builders import land
+from tests.league import build_league
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -32,12 +34,19 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def league():
+    """The rows of a small, very dirty league, by feed."""
+    return build_league()
+
+
+@pytest.fixture(scope="session")
+def league_dir(league, tmp_path_factory) -> str:
+    return land(tmp_path_factory.mktemp("league"), **league)
+
+
 @pytest.fixture
 def spread_out(spark):
     """The session as it treats large data: nothing is broadcast or merged into one partition."""
-    large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield spark

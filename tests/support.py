@@ -6,9 +6,14 @@ from pathlib import Path
 
 import duckdb
 
-from chaincrew.catalog import duckdb_sql
+from chaincrew.catalog import duckdb_sql, jobs
 from chaincrew.sources.schemas import FEEDS
 
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @contextmanager
 def settings(spark, changes):
@@ -48,6 +53,11 @@ def assert_rows(actual, expected, tolerance=1e-9):
             assert not wrong, f"(got, wanted) by position: {wrong} in {got}"
 
 
+def data_files(folder):
+    """The Parquet files under a folder. Every write picks new names."""
+    return sorted(path for path in Path(folder).rglob("*.parquet") if path.is_file())
+
+
 def run_sql(data_dir, sql):
     """Run DuckDB SQL over the feeds in a folder and return an Arrow table."""
     with duckdb.connect() as database:
@@ -60,10 +70,10 @@ def run_sql(data_dir, sql):
 
 
 def assert_matches_sql(result, job, data_dir):
-    """A job's result has the columns and the rows of the job's SQL statement."""
+    """An Arrow table has the columns and the rows of a job's SQL statement."""
     expected = run_sql(data_dir, duckdb_sql(job))
-    assert result.columns == expected.column_names
-    assert_rows(tuples(result), [tuple(row.values()) for row in expected.to_pylist()])
+    assert result.column_names == expected.column_names
+    assert_rows(*[[tuple(row.values()) for row in side.to_pylist()] for side in (result, expected)])
 
 
 def _in_order(rows):
@@ -79,3 +89,37 @@ def _close(got, wanted, tolerance):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted
+
+
+class Runs:
+    """Jobs run on one folder of feeds. Small jobs mostly wait, so several run at a time."""
+
+    def __init__(self, spark, data_dir, pool):
+        self.spark, self.data_dir, self._pool, self._results = spark, str(data_dir), pool, {}
+
+    def start(self, *names):
+        """Queue the jobs that have not run yet."""
+        for name in names:
+            if name not in self._results:
+                self._results[name] = self._pool.submit(self._run, jobs()[name])
+
+    def table(self, name):
+        """A job's result as an Arrow table."""
+        self.start(name)
+        return self._results[name].result()
+
+    def records(self, name):
+        """A job's rows as dicts."""
+        return self.table(name).to_pylist()
+
+    def tuples(self, name):
+        """A job's rows as tuples."""
+        return [tuple(row.values()) for row in self.records(name)]
+
+    def sql(self, text):
+        """DuckDB's rows, as dicts, for a statement or for the name of a job."""
+        statement = duckdb_sql(jobs()[text]) if text.isidentifier() else text
+        return run_sql(self.data_dir, statement).to_pylist()
+
+    def _run(self, job):
+        return job(self.spark, self.data_dir).toArrow()

@@ -40,6 +40,11 @@ def is_field_goal() -> Column:
     return F.expr("contains(play_type, 'Field Goal')")
 
 
+def is_kick() -> Column:
+    """A punt or a field-goal attempt."""
+    return F.expr("punt = 1") | is_field_goal()
+
+
 def kick_made() -> Column:
     """For a field-goal attempt, 1 if it was good and 0 if not."""
     return F.expr("int(contains(play_type, 'Good'))")

@@ -92,7 +92,7 @@ def page_rank(
 
     A node without outgoing edges shares its score with all nodes. That only rescales the solution
     of ``x = 1 + damping * inflow``, so this sparse system is solved and then normalized. Graphs
-    must be few, and both frames are read more than once.
+    must be few, and ``edges`` is read twice.
     """
     pairs = edges.groupBy(*keys, "source", "target").agg(*named(n_edges="count(*)"))
     degrees = edges.groupBy(*keys, "source").agg(*named(degree="count(*)"))
@@ -100,8 +100,8 @@ def page_rank(
         *keys,
         *named(node="target", neighbor="source", weight=f"-double({damping}) * n_edges / degree"),
     )
-    unknowns = nodes.select("*", *named(diagonal="array(1D)", target="array(1D)"))
-    solved = solve_systems(unknowns, materialize(links, "links"), keys, symmetric=False)
-    totals = solved.groupBy(*keys).agg(*named(total="sum(solution[0])"))
+    unknowns = nodes.select("*", *named(diagonal="1D", target="1D"))
+    solved = materialize(solve_systems(unknowns, links, keys, symmetric=False), "page-rank")
+    totals = solved.groupBy(*keys).agg(*named(total="sum(solution)"))
     scored = solved.join(F.broadcast(totals), list(keys))
-    return scored.select(*nodes.columns, *named(score="solution[0] / total"))
+    return scored.select(*nodes.columns, *named(score="solution / total"))

@@ -14,6 +14,7 @@ from chaincrew.plans.schedule.games import scored, team_results
 from chaincrew.settings import RIDGE_PENALTY
 from chaincrew.sources.feeds import load_plays, read_feed
 from chaincrew.sources.tables import Table
+from chaincrew.sources.workspace import materialize
 
 
 def scoring_observations(games: DataFrame) -> DataFrame:
@@ -61,6 +62,7 @@ def scoring_coefficients(games: DataFrame, penalty: float = RIDGE_PENALTY) -> Da
 def play_ratings(plays: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFrame:
     """Adjusted EPA per play on both sides of the ball. Plays shrink to one cell per matchup."""
     cells = summarize_cells(rated_plays(plays).dropna(subset=SIDES), ["season", *SIDES], ["epa"])
+    cells = materialize(cells, "matchups")
     model = fit_ridge(cells, ["season"], SIDES, [("epa", penalty)]).where(f"factor IN {SIDES}")
     return model.groupBy("season", *named(team="level")).agg(
         *named(

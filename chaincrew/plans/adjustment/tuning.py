@@ -9,7 +9,8 @@ from chaincrew.catalog import job
 from chaincrew.functions.expressions import named, stacked
 from chaincrew.operators.ridge import fit_ridge, predict_ridge, summarize_cells
 from chaincrew.plans.adjustment.observations import FACTORS, Observations, load_observations
-from chaincrew.settings import RIDGE_PENALTY, SEASONS
+from chaincrew.settings import RIDGE_PENALTY
+from chaincrew.sources.workspace import materialize
 
 TUNING_SEASON = 2021
 CANDIDATE_PENALTIES = (0.01, 0.05, RIDGE_PENALTY, 0.5, 1.5, 5.0)
@@ -28,7 +29,7 @@ def forecast_errors(
         .where("played < week")
     )
     fits = [(metric, penalty) for metric in observations.metrics for penalty in penalties]
-    model = fit_ridge(training, ["week"], FACTORS, fits)
+    model = materialize(fit_ridge(training, ["week"], FACTORS, fits), "tuning-models")
     errors = [
         {"metric": f"'{metric}'", "penalty": f"double({penalty})", "miss": f"prediction[{i}] - {metric}"}
         for i, (metric, penalty) in enumerate(fits)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chaincrew.catalog import job
 from chaincrew.functions.aggregates import lenient_sum, strict_sum
 from chaincrew.functions.expressions import named, stacked
-from chaincrew.functions.plays import is_field_goal, kick_made
+from chaincrew.functions.plays import is_field_goal, is_kick, kick_made
 from chaincrew.sources.feeds import load_plays
 
 KICKING_KEYS = ("game_id", "offense", "defense")
@@ -14,7 +14,7 @@ KICKING_KEYS = ("game_id", "offense", "defense")
 
 def kicks(plays: DataFrame) -> DataFrame:
     """Punts and field-goal attempts. Columns about the other kind of kick are null."""
-    return plays.where(F.expr("punt = 1") | is_field_goal()).select(
+    return plays.where(is_kick()).select(
         "game_id",
         "season",
         "fg_make_prob",

@@ -145,14 +145,15 @@ def game_metrics(drives: DataFrame) -> DataFrame:
 
 def season_metrics(drives: DataFrame, sides: Sequence[str] = ("offense", "defense")) -> DataFrame:
     """The metrics of each team and season with and without the ball, from ``drive_totals``."""
-    by_side = drives.select("*", stacked(*[{"side": f"'{side}'", "team": side} for side in sides]))
     # Rows with one drive id, such as all without an id, are one drive that begins at the earliest.
-    beginning = "min(if(plays > 0, struct(game_id, first_seq, start_yards, end_yards), NULL))"
+    # Game and play are folded into one number because ordering by a struct would force a sort.
+    began = drives.selectExpr("*", f"cast(game_id AS decimal(19)) * {10**19} + first_seq AS began")
+    by_side = began.select("*", stacked(*[{"side": f"'{side}'", "team": side} for side in sides]))
     merged = by_side.groupBy(*SEASON_KEYS, "drive_id").agg(
         *named(
             **{name: f"sum({name})" for name in _ADDITIVE},
-            start_yards=f"{beginning}.start_yards",
-            end_yards=f"{beginning}.end_yards",
+            start_yards="min_by(start_yards, began)",
+            end_yards="min_by(end_yards, began)",
         )
     )
     return efficiency_metrics(merged, SEASON_KEYS)

@@ -81,25 +81,25 @@ def _play_week(ratings: DataFrame, meetings: DataFrame, step: float) -> DataFram
 def consistent_margins(games: DataFrame) -> DataFrame:
     """Ratings in points, such that each is the mean of a team's margins plus opponents' ratings."""
     series = contests(games).groupBy("season", *named(node="team", neighbor="opp"))
-    series = materialize(series.agg(*named(met="count(*)", margin="sum(result)")), "series")
+    series = series.agg(*named(met="count(*)", margin="sum(result)"))
     teams = series.groupBy("season", "node").agg(
         *named(
             n_games="sum(met)",
             margin="sum(margin)",
-            diagonal=f"array(double(sum(met) + {PRIOR_GAMES}))",
-            target="array(double(sum(margin)))",
+            diagonal=f"sum(met) + {PRIOR_GAMES}",
+            target="sum(margin)",
         )
     )
     solved = solve_systems(teams, series.selectExpr("*", "-met AS weight"), ["season"])
     # The team's own equation gives the sum of its opponents' ratings without another join.
-    opponents = f"solution[0] * (n_games + {PRIOR_GAMES}) - margin"
+    opponents = f"solution * (n_games + {PRIOR_GAMES}) - margin"
     return solved.select(
         "season",
         *named(
             team="node",
             n_games="n_games",
             mean_margin="margin / n_games",
-            rating="solution[0]",
+            rating="solution",
             schedule_strength=f"({opponents}) / n_games",
         ),
     )

@@ -13,10 +13,10 @@ from chaincrew.operators.clustering import k_means, standardize
 from chaincrew.operators.fuzzy import close_texts
 from chaincrew.operators.graphs import connected_components, page_rank, shortest_paths
 from chaincrew.operators.intervals import SPAN, spans_of_intervals, spans_of_positions
-from chaincrew.operators.linear_systems import TASK_LIMIT_SETTING
 from chaincrew.operators.neighbors import nearest_neighbors
 from chaincrew.operators.ordered import BLOCK, Ordering, exact_median, rank_rows
 from chaincrew.operators.ridge import fit_ridge, summarize_cells
+from chaincrew.operators.sizing import TASK_LIMIT_SETTING
 from tests import brute_force
 from tests.support import assert_rows, settings, tuples
 
@@ -118,7 +118,7 @@ def test_ridge_refuses_a_zero_penalty(spark):
 
 def test_an_oversized_ridge_is_solved_across_the_cluster(spread_out):
     rows = _matchups(1, 12, 150) + _matchups(2, 1, 2)
-    with settings(spread_out, {TASK_LIMIT_SETTING: "46"}):
+    with settings(spread_out, {TASK_LIMIT_SETTING: "10"}):
         model = _fit(spread_out, rows, [("value", 0.5), ("value", 5.0)])
     for index, penalty in enumerate((0.5, 5.0)):
         expected = []

@@ -47,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(function=function)
         command.add_argument("--data-dir", required=True, help="folder of the landed feeds")
-        command.add_argument("--save", help="new folder for the result as Parquet; else it is shown")
+        command.add_argument("--save", help="write the result to this new folder, not the screen")
         for parameter in inspect.signature(function).parameters:
             if parameter in _OPTIONS:
                 flag, settings = _OPTIONS[parameter]

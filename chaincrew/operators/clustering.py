@@ -14,13 +14,13 @@ _POINTS_PER_TASK = 1_000_000
 
 def standardize(points: DataFrame, features: Sequence[str]) -> DataFrame:
     """Center and scale each feature over all points; a constant one becomes 0. Reads them twice."""
-    scales = points.selectExpr(
-        *[f"array(avg({name}), stddev_pop({name}), max({name}) - min({name}))" for name in features]
-    ).first()
+    # Partial sums meet in no fixed order; dropping the last digits makes a rerun scale alike.
+    scale = "array(round(avg({0}), 13), round(stddev_pop({0}), 13))"
+    scales = points.selectExpr(*map(scale.format, features)).first()
     return points.withColumns(
         {
-            name: (F.col(name) - mean) / deviation if span else F.lit(0.0)
-            for name, (mean, deviation, span) in zip(features, scales, strict=True)
+            name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+            for name, (mean, deviation) in zip(features, scales, strict=True)
         }
     )
 

@@ -30,8 +30,9 @@ def _shortened(texts: DataFrame, partners: DataFrame, deletions: int) -> DataFra
     forms = texts.where(F.length(name) - deletions <= longest).distinct()
     forms = forms.selectExpr(name, f"{name} AS form", "1 AS place")
     for _ in range(deletions):
-        # Deleting from left to right lists each choice once; the place past the end deletes nothing.
-        choices = forms.selectExpr(name, "form", "explode(sequence(place, length(form) + 1)) AS place")
+        # Going from left to right lists each choice once; the place past the end deletes nothing.
+        places = "explode(sequence(place, length(form) + 1)) AS place"
+        choices = forms.selectExpr(name, "form", places)
         forms = choices.withColumn("form", F.expr("overlay(form PLACING '' FROM place FOR 1)"))
     # The planner would size this side by the texts, far below the forms, and might broadcast it.
     return forms.selectExpr(name, "xxhash64(form) AS signature").hint("merge")

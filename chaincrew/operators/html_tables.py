@@ -17,6 +17,7 @@ _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)", r
 _TABLE_TAG = re.compile(rf"<(/?t(?:[dhr]|able|head|body|foot))(?=[\s/>])({_ATTRIBUTES})>?", re.I)
 _ANY_TAG = re.compile(rf"</?[A-Za-z]{_ATTRIBUTES}>?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s/]*))?""")
+_COUNT = re.compile(r"""["']?\s*([0-9]{1,9})\s*["']?""")
 
 # The widest cell that the HTML standard allows.
 _MAX_COLSPAN = 1000
@@ -71,8 +72,7 @@ def _written_rows(page: str) -> list[list[Cell]]:
             if not in_row:
                 rows.append([])
                 in_row = True
-            pieces = _ANY_TAG.split(content) if "<" in content else (content,)
-            rows[-1].append((attributes, "".join(map(unescape, pieces)).strip()))
+            rows[-1].append((attributes, _text(content)))
         elif tag not in ("/td", "/th"):
             in_row = tag == "tr"
             if in_row:
@@ -98,11 +98,21 @@ def _table_parts(page: str) -> list[list[str]]:
     return parts
 
 
+def _text(markup: str) -> str:
+    """What a reader sees of a cell, without the white space around it."""
+    pieces = _ANY_TAG.split(markup) if "<" in markup else [markup]
+    try:
+        return "".join(map(unescape, pieces)).strip()
+    except ValueError:
+        # A character number with thousands of digits is more than Python will convert.
+        return "".join(pieces).strip()
+
+
 def _extent(attributes: str) -> tuple[int, int]:
     """How many columns and rows a cell covers; 1 where it does not say or makes no sense."""
-    values = {name.lower(): value.strip("\"' ") for name, value in _ATTRIBUTE.findall(attributes)}
-    width, height = (
-        max(int(value), 1) if re.fullmatch(r"[0-9]{1,9}", value := values.get(name, "")) else 1
-        for name in ("colspan", "rowspan")
-    )
-    return min(width, _MAX_COLSPAN), height
+    counts = {
+        name.lower(): max(int(number[1]), 1)
+        for name, value in _ATTRIBUTE.findall(attributes)
+        if (number := _COUNT.fullmatch(value))
+    }
+    return min(counts.get("colspan", 1), _MAX_COLSPAN), counts.get("rowspan", 1)

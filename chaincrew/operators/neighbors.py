@@ -95,6 +95,7 @@ def _z_order(features: Sequence[str]) -> str:
     steps = [f"bigint({2**bits - 1} / (1 + exp(-1.7 * {name})))" for name in features]
     place = f"bit * {len(features)}"
     woven = " + ".join(
-        f"shiftleft(shiftright({step}, bit) & 1, {place} + {axis})" for axis, step in enumerate(steps)
+        f"shiftleft(shiftright({step}, bit) & 1, {place} + {axis})"
+        for axis, step in enumerate(steps)
     )
     return f"aggregate(sequence(0, {bits - 1}), 0L, (code, bit) -> code + {woven})"

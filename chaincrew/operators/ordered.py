@@ -24,13 +24,18 @@ class Ordering:
 
     Call ``split`` first. Its result can be filtered and passed through the other methods any number
     of times, also those of an ordering that has further keys. Values are given as SQL.
+
+    A caller who has checked that every group fits a task sets ``bounded`` and gets plain windows.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
+    bounded: bool = False
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Assign the blocks. Their bounds come from a sample, so they are fixed by writing them."""
+        if self.bounded:
+            return rows.withColumn(BLOCK, F.lit(0))
         ranges = rows.repartitionByRange(*self.keys, *self.order)
         return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()), "blocks")
 
@@ -73,19 +78,28 @@ class Ordering:
     def _scan(
         self, rows: DataFrame, values: dict[str, str], of_block: str, inherited: str, of_row: str
     ) -> DataFrame:
-        block_keys = [*self.keys, BLOCK]
+        """Apply three SQL templates: a block's summary, its inheritance, and a row's result."""
+        results = {
+            name: F.expr(of_row.format(value=value, inherited=f"_carried_{name}"))
+            for name, value in values.items()
+        }
         carried = {f"_carried_{name}": value for name, value in values.items()}
+        return self._inherit(rows, carried, of_block, inherited).withColumns(results).drop(*carried)
+
+    def _inherit(
+        self, rows: DataFrame, values: dict[str, str], of_block: str, inherited: str
+    ) -> DataFrame:
+        """Add what each row's block takes over from the group's other blocks."""
+        if self.bounded:
+            return rows.withColumns(dict.fromkeys(values, F.lit(None)))
+        block_keys = [*self.keys, BLOCK]
         summaries = rows.groupBy(*block_keys).agg(
-            *named(**{name: of_block.format(value=value) for name, value in carried.items()})
+            *named(**{name: of_block.format(value=value) for name, value in values.items()})
         )
         inheritance = summaries.select(
-            *block_keys, *named(**{name: inherited.format(of_block=name) for name in carried})
+            *block_keys, *named(**{name: inherited.format(of_block=name) for name in values})
         )
-        results = {
-            name: F.expr(of_row.format(value=value, inherited=f"_carried_{name}"))
-            for name, value in values.items()
-        }
-        return rows.join(inheritance, block_keys, "left").withColumns(results).drop(*carried)
+        return rows.join(inheritance, block_keys, "left")
 
     @property
     def _inside_block(self) -> str:

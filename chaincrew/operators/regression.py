@@ -25,7 +25,7 @@ class LinearModel:
     """An intercept and a weight per term. A term is SQL over the input columns and never null.
 
     With a ``ceiling`` the model is logistic: the weighted sum is the log odds of a share of that
-    ceiling. ``baseline`` is the mean target of the training rows.
+    ceiling. ``baseline`` is the mean target of the training rows, or the ``prior`` without any.
     """
 
     ceiling: float | None
@@ -59,7 +59,11 @@ class LinearModel:
 
 
 def fit_linear_model(
-    rows: DataFrame, terms: Sequence[str], target: str, ceiling: float | None = None
+    rows: DataFrame,
+    terms: Sequence[str],
+    target: str,
+    ceiling: float | None = None,
+    prior: float = 0.0,
 ) -> LinearModel:
     """Fit ``target``; logistically if it lies between 0 and a ``ceiling``. No rows are no error.
 
@@ -71,7 +75,7 @@ def fit_linear_model(
     merged = materialize(merged, "training")
     size, total, n_merged = merged.selectExpr("sum(weight)", "sum(total)", "count(*)").first()
     if not size:
-        return LinearModel(ceiling, (ceiling or 0) / 2, 0.0, {})
+        return LinearModel(ceiling, prior, 0.0, {})
     baseline = total / size
     if ceiling is None and n_merged == 1:
         return LinearModel(None, baseline, baseline, {})

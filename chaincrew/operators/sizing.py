@@ -35,7 +35,7 @@ def apply_by_size(
     spark, keys = rows.sparkSession, list(keys)
 
     def inside_tasks(groups: DataFrame) -> DataFrame:
-        # A fixed number keeps Spark from merging partitions that are small but slow to work through.
+        # A fixed number keeps Spark from merging partitions that are small but slow to compute.
         spread = groups.repartition(spark.sparkContext.defaultParallelism, *keys)
         return spread.groupBy(*keys).applyInArrow(in_task, schema.toNullable())
 

@@ -31,7 +31,7 @@ def forecast_errors(
     fits = [(metric, penalty) for metric in observations.metrics for penalty in penalties]
     model = materialize(fit_ridge(training, ["week"], FACTORS, fits), "tuning-models")
     errors = [
-        {"metric": f"'{metric}'", "penalty": f"double({penalty})", "miss": f"prediction[{i}] - {metric}"}
+        {"metric": f"'{metric}'", "penalty": f"{penalty}D", "miss": f"prediction[{i}] - {metric}"}
         for i, (metric, penalty) in enumerate(fits)
     ]
     scores = (

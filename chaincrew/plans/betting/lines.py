@@ -60,7 +60,8 @@ def choose_lines(quotes: DataFrame, priority: Sequence[str] = PROVIDER_PRIORITY)
     ranked = with_numbers(quotes).withColumn("place", provider_rank(priority))
     quote = f"""struct(
         coalesce(place, {len(priority) + 1}) AS place, line_seq, season, week, season_type,
-        if(place IS NULL, NULL, provider) AS provider, spread, formatted_spread, home_score, away_score
+        if(place IS NULL, NULL, provider) AS provider, spread, formatted_spread,
+        home_score, away_score
     )"""
     games = ranked.groupBy("game_id").agg(
         *named(chosen=f"min({quote})", over_under="max(over_under)", n_quotes="count(*)")

@@ -30,7 +30,7 @@ def spread_paths(quotes: DataFrame) -> DataFrame:
             low_spread="min(spread)",
             high_spread="max(spread)",
             largest_move="coalesce(max(abs(next.spread - spread)), 0)",
-            time_weighted_spread=f"coalesce(try_divide(sum(spread * held), sum(held)), {last_spread})",
+            time_weighted_spread=f"nvl(try_divide(sum(spread * held), sum(held)), {last_spread})",
         )
     )
 

@@ -26,7 +26,9 @@ _DERIVED = {
 }
 
 
-def with_features(plays: DataFrame, garbage_limits: Mapping[int, int] = GARBAGE_LIMITS) -> DataFrame:
+def with_features(
+    plays: DataFrame, garbage_limits: Mapping[int, int] = GARBAGE_LIMITS
+) -> DataFrame:
     """Add the flags for scrimmage, garbage time, success and the four kinds of havoc."""
     flagged = plays.withColumns(
         {

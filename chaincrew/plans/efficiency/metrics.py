@@ -101,7 +101,7 @@ METRICS = {
 
 
 def drive_totals(plays: DataFrame, garbage_limits: Mapping[int, int] = GARBAGE_LIMITS) -> DataFrame:
-    """Additive totals per game side and drive, with the field position of its first counted play."""
+    """Additive totals per game side and drive, with the yard lines of its first counted play."""
     scrimmage = with_features(plays.where(is_scrimmage()), garbage_limits)
     sides = scrimmage.withColumnsRenamed({"offense_play": "offense", "defense_play": "defense"})
     counted = {

@@ -85,7 +85,7 @@ def year_over_year(season_efficiency: DataFrame, min_plays: int = MIN_SEASON_PLA
 
 
 def roster_standing(usage: DataFrame, talent: DataFrame) -> DataFrame:
-    """Each usage and talent value with its rank, its percentile and its change since last season."""
+    """Each usage and talent value with its rank, percentile and change since last season."""
     usage_values, talent_values = (
         feed.unpivot(TEAM_SEASON, None, "feature", "value") for feed in (usage, talent)
     )
@@ -107,7 +107,8 @@ def roster_standing(usage: DataFrame, talent: DataFrame) -> DataFrame:
 
 def _with_last_season(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``earlier``, the value of exactly one season before. A group has one row per season."""
-    frame = f"PARTITION BY {', '.join(keys)} ORDER BY season RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    one_back = "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    frame = f"PARTITION BY {', '.join(keys)} ORDER BY season {one_back}"
     return values.selectExpr("*", f"max(value) OVER ({frame}) AS earlier")
 
 

@@ -55,7 +55,7 @@ def read_games(
     seasons: Sequence[int] = SEASONS,
     season_type: str = "both",
 ) -> DataFrame:
-    """Land the schedule as CSV by season and load some seasons and a season type from those files."""
+    """Land the schedule as CSV by season and load some seasons of one type from those files."""
     path = f"{output_folder(spark, output_dir)}/landed/games"
     land_feed(read_feed(spark, data_dir, "games"), "games", path, "csv")
     return games_from_csv(spark, path, seasons, season_type)

@@ -38,8 +38,8 @@ def schedule_names(rows: DataFrame, column: str, aliases: DataFrame) -> DataFram
 def name_mentions(feeds: dict[str, DataFrame]) -> DataFrame:
     """How often each spelling occurs in each of the feeds of ``NAME_COLUMNS``."""
     mentions = [
-        rows.select(F.lit(feed).alias("feed"), F.explode(F.array(*NAME_COLUMNS[feed])).alias("raw_name"))
-        for feed, rows in feeds.items()
+        feeds[feed].select(*named(feed=f"'{feed}'", raw_name=f"explode(array({', '.join(names)}))"))
+        for feed, names in NAME_COLUMNS.items()
     ]
     spellings = reduce(DataFrame.union, mentions).dropna().groupBy("feed", "raw_name")
     return spellings.agg(*named(n_mentions="count(*)"))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chaincrew.catalog import job
-from chaincrew.functions.aggregates import lenient_sum
 from chaincrew.functions.expressions import named, stacked
 from chaincrew.functions.plays import landed_late
 from chaincrew.operators.columns import columns_of_type, nan_to_null

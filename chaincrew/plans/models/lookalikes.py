@@ -42,7 +42,7 @@ def opening_elo(games: DataFrame) -> DataFrame:
 
 
 def fill_talent(games: DataFrame, talent: DataFrame, k: int = 5) -> DataFrame:
-    """Give a team-season without talent the mean of the ``k`` with talent that are nearest in Elo."""
+    """Give a team-season without talent the mean of the ``k`` rated ones nearest in Elo."""
     teams = materialize(opening_elo(games).join(talent, TEAM_SEASON, "left"), "team-seasons")
     estimates = _talent_by_elo(teams.where("elo IS NOT NULL"), k)
     return lookup(teams, estimates, "elo", "left").select(

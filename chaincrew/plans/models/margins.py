@@ -44,9 +44,11 @@ def fit_margins(games: DataFrame) -> LinearModel:
 def margin_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int = LATEST_SEASON
 ) -> DataFrame:
-    """Learn and save a model of margins on the earlier seasons, and score games from ``season`` on."""
+    """Learn and save a model of margins on earlier seasons, and score games from ``season`` on."""
     games = pregame_inputs(
-        read_feed(spark, data_dir, "games"), load_talent(spark, data_dir), load_usage(spark, data_dir)
+        read_feed(spark, data_dir, "games"),
+        load_talent(spark, data_dir),
+        load_usage(spark, data_dir),
     )
     model = fit_margins(games.where(f"season < {season:d}"))
     save_model(spark, output_dir, "margin", model)

@@ -1,4 +1,4 @@
-"""Models of a game situation: the chance to win, to make a kick, and the points a drive is worth."""
+"""Models of a situation: the chance to win, to make a kick, and the points a drive is worth."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +60,7 @@ def fit_win_probability(plays: DataFrame, *strengths: str) -> LinearModel:
     terms = [f"int({period} = {now})" for now in (2, 3, 4)]
     terms += [f"if({period} = {now}, {value}, 0)" for value in inputs for now in (1, 2, 3, 4)]
     coarse = plays.withColumn("yards_to_goal", F.expr("rint(yards_to_goal / 10) * 10"))
-    return fit_linear_model(coarse.where("won IS NOT NULL"), terms, "won", ceiling=1)
+    return fit_linear_model(coarse.where("won IS NOT NULL"), terms, "won", ceiling=1, prior=0.5)
 
 
 def field_goal_attempts(plays: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def fit_expected_points(plays: DataFrame) -> LinearModel:
     """A logistic model of a drive's points as a share of seven, so that it stays within range."""
     field = "yards_to_goal / 100"
     terms = [f"pow({field}, 2)", "ln(yards_to_goal)", *[f"int(down = {n})" for n in (2, 3, 4)]]
-    terms += [f"if(down = {n}, {term}, 0)" for n in (1, 2, 3, 4) for term in (field, "ln(distance)")]
+    terms += [f"if(down = {n}, {x}, 0)" for n in (1, 2, 3, 4) for x in (field, "ln(distance)")]
     return fit_linear_model(plays, terms, "drive_points", ceiling=7)
 
 

@@ -28,7 +28,9 @@ def audit_history(history: DataFrame, games: DataFrame, teams: DataFrame) -> Dat
                      WHEN published = score THEN 'ok'
                      ELSE 'score_differs' END"""
     return expected.join(found, ["game_id", "team"], "full").select(
-        "game_id", "team", *named(n_rows="coalesce(copies, 0)", expected_score="score", status=status)
+        "game_id",
+        "team",
+        *named(n_rows="coalesce(copies, 0)", expected_score="score", status=status),
     )
 
 

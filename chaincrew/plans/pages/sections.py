@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chaincrew.catalog import job
-from chaincrew.functions.expressions import named
 from chaincrew.functions.numbers import first_number
 from chaincrew.operators.html_tables import table_rows
 from chaincrew.sources.feeds import read_feed
@@ -41,8 +40,12 @@ def section_rows(pages: DataFrame) -> DataFrame:
     rows = rows.selectExpr("*", f"CASE kind {is_title} END AS is_title")
     # One window serves both columns, and its group is a single page.
     so_far = "OVER (PARTITION BY page_id ORDER BY row_idx ROWS UNBOUNDED PRECEDING)"
-    heading = f"coalesce(last(if(is_title, cells[0], NULL), true) {so_far}, first(cells[0]) {so_far})"
-    sectioned = rows.select("*", *named(section=f"int(sum(int(is_title)) {so_far})", heading=heading))
+    title = f"last(if(is_title, {cell(1)}, NULL)) IGNORE NULLS {so_far}"
+    sectioned = rows.selectExpr(
+        "*",
+        f"int(count_if(is_title) {so_far}) AS section",
+        f"coalesce({title}, first({cell(1)}) {so_far}) AS heading",
+    )
     return sectioned.where(f"NOT is_title AND {cell(2)} <> 'Opponent'").selectExpr(
         *("page_id", "row_idx", "season", "kind", "section"),
         f"regexp_substr(heading, r'{_SCHOOL_IN_TITLE}') AS team",

@@ -6,8 +6,8 @@ from chaincrew.catalog import job
 from chaincrew.functions.aggregates import lenient_sum
 from chaincrew.functions.expressions import named
 from chaincrew.functions.plays import is_scrimmage
-from chaincrew.operators.ordered import number_rows
-from chaincrew.sources.feeds import distinct_plays, load_plays
+from chaincrew.operators.ordered import Ordering
+from chaincrew.sources.feeds import distinct_plays, games_fit_a_task, load_plays
 from chaincrew.sources.tables import Table
 
 NESTED_PLAY_FIELDS = ("play_seq", "offense_play", "play_type", "yards_gained")
@@ -18,25 +18,29 @@ _SKETCH_BITS = 13
 
 def summarize_drives(plays: DataFrame) -> DataFrame:
     """One row per drive. Its first play of any kind supplies team, field position and result."""
-    opening = named(
-        season="season",
-        offense="offense_play",
-        drive_result="drive_result",
-        available_yards="drive_start_yards_to_goal",
-        final_yards="drive_end_yards_to_goal",
+    opening = {
+        "season": "season",
+        "offense": "offense_play",
+        "drive_result": "drive_result",
+        "available_yards": "drive_start_yards_to_goal",
+        "final_yards": "drive_end_yards_to_goal",
+    }
+    once = distinct_plays(
+        plays.where("drive_id IS NOT NULL").withColumn("scrimmage", is_scrimmage()),
+        *("drive_id", "epa", "scrimmage"),
+        *named(**opening),
     )
-    with_drive = plays.where("drive_id IS NOT NULL")
-    once = distinct_plays(with_drive, "drive_id", "epa", is_scrimmage().alias("scrimmage"), *opening)
     drives = once.groupBy("game_id", "drive_id").agg(
         *named(
-            opener="min(struct(play_seq, season, offense, drive_result, available_yards, final_yards))",
+            opener=f"min(struct(play_seq, {', '.join(opening)}))",
             n_plays="count(*)",
             n_scrimmage="count_if(scrimmage)",
             epa_tot=lenient_sum("epa"),
         )
     )
-    drives = drives.selectExpr("* EXCEPT (opener)", "opener.*")
-    return number_rows(drives, ["game_id"], ["play_seq"], "drive_no").selectExpr(
+    in_game = Ordering(["game_id"], ["play_seq"], games_fit_a_task(plays))
+    drives = in_game.split(drives.selectExpr("* EXCEPT (opener)", "opener.*"))
+    return in_game.number(drives, "drive_no").selectExpr(
         *("game_id", "drive_id", "season", "int(drive_no) AS drive_no", "offense", "drive_result"),
         *("available_yards", "final_yards", "available_yards - final_yards AS drive_yards"),
         *("int(drive_result = 'TD') AS drive_td", "n_plays", "n_scrimmage", "epa_tot"),

@@ -6,7 +6,8 @@ from chaincrew.catalog import job
 from chaincrew.functions.expressions import named
 from chaincrew.functions.plays import fourth_down_choice, is_scrimmage
 from chaincrew.operators.joins import lookup
-from chaincrew.sources.feeds import distinct_plays, load_plays
+from chaincrew.operators.ordered import Ordering
+from chaincrew.sources.feeds import distinct_plays, games_fit_a_task, load_plays
 from chaincrew.sources.workspace import materialize
 
 SCRIPTED_PLAYS = 15
@@ -87,7 +88,7 @@ def fourth_down_aggression(plays: DataFrame) -> DataFrame:
     cells = decisions.groupBy("season", *spots).agg(
         *named(
             n_decisions="count(*)",
-            **{f"n_{choice}": f"count_if(choice = '{choice}')" for choice in ("punt", "kick", "go")},
+            **{f"n_{name}": f"count_if(choice = '{name}')" for name in ("punt", "kick", "go")},
             n_converted="count_if(choice = 'go' AND yards_gained >= distance)",
         )
     )
@@ -113,10 +114,9 @@ def call_transitions(plays: DataFrame) -> DataFrame:
         *("season", "drive_id", "epa"),
         *named(offense="offense_play", next_call="if(pass = 1, 'P', 'R')"),
     )
-    drive = "OVER (PARTITION BY game_id, drive_id, offense ORDER BY play_seq)"
-    preceded = calls.selectExpr(
-        "*", f"concat(lag(next_call, 2) {drive}, lag(next_call, 1) {drive}) AS previous_calls"
-    )
+    drive = Ordering(["game_id", "drive_id", "offense"], ["play_seq"], games_fit_a_task(plays))
+    paired = drive.previous(drive.split(calls), last_call="next_call")
+    preceded = drive.previous(paired, previous_calls="concat(last_call, next_call)")
     context = ["season", "offense", "previous_calls"]
     counts = (
         preceded.where("previous_calls IS NOT NULL")
@@ -135,7 +135,7 @@ def opening_script(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def situation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate play calling and efficiency by season, offense, down and distance, with subtotals."""
+    """Tabulate calls and efficiency by season, offense, down and distance, with all subtotals."""
     return situation_totals(load_plays(spark, data_dir))
 
 

@@ -58,7 +58,7 @@ def by_team(games: DataFrame) -> DataFrame:
 
 
 def team_results(games: DataFrame) -> DataFrame:
-    """``by_team`` with the team's ``points``, its margin ``result`` and ``outcome``: 1, 0.5 or 0."""
+    """``by_team`` with the team's ``points``, margin ``result`` and ``outcome``: 1, 0.5 or 0."""
     sides = by_team(games).select(
         "*",
         *named(

@@ -16,7 +16,8 @@ def prestige(games: DataFrame, damping: float = DAMPING) -> DataFrame:
     """PageRank within each season, where every decided game links its loser to its winner."""
     results = contests(games)
     defeats = results.where("result < 0").selectExpr("season", "team AS source", "opp AS target")
-    return page_rank(_records(results), defeats, ["season"], damping).withColumnRenamed("node", "team")
+    ranked = page_rank(_records(results), defeats, ["season"], damping)
+    return ranked.withColumnRenamed("node", "team")
 
 
 def weekly_components(games: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def weekly_components(games: DataFrame) -> DataFrame:
 
 
 def chains_from_leader(games: DataFrame) -> DataFrame:
-    """The shortest chain of wins from the season's winningest team to each team, if there is one."""
+    """The shortest chain of wins, if any, from the season's winningest team to each team."""
     results = contests(games)
     teams = _records(results)
     leaders = teams.groupBy("season").agg(*named(leader="min(struct(-wins, node)).node"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaincrew.operators.columns import columns_containing, nan_to_null
+from chaincrew.operators.sizing import task_limit
 from chaincrew.sources import files
 from chaincrew.sources.schemas import FEEDS, ddl, season_column
 
@@ -47,7 +48,8 @@ def stream_feed(
     if not files.is_folder(spark, path):
         # The file source takes a folder or a pattern, so a lone file is spelled as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(ddl(FEEDS[feed]))
+    # By default Spark would ignore a file whose time stamp is a week behind the newest one's.
+    reader = spark.readStream.schema(ddl(FEEDS[feed])).option("maxFileAge", "36500d")
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path)
@@ -79,6 +81,14 @@ def distinct_plays(plays: DataFrame, *columns: Column | str) -> DataFrame:
     return plays.select("game_id", "play_seq", *columns).distinct()
 
 
+def games_fit_a_task(plays: DataFrame) -> bool:
+    """Whether the range of ``play_seq`` proves that no game has too many plays for one task.
+
+    Parquet's statistics answer this without reading the plays.
+    """
+    return plays.where(f"play_seq < 0 OR play_seq > {task_limit(plays.sparkSession)}").isEmpty()
+
+
 def load_usage(
     spark: SparkSession, data_dir: str, seasons: Iterable[int] | None = None
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -20,17 +22,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
-def any_data_file(spark: SparkSession, folder: str) -> str | None:
-    """The path of one file that Spark would read from the folder, or None."""
+def visible_entries(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths in a folder that Spark does not treat as hidden; none if there is no folder."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
-        return None
+        return
     entries = system.listStatusIterator(location)
     while entries.hasNext():
         name = entries.next().getPath().getName()
         if not name.startswith(("_", ".")):
-            return f"{folder}/{name}"
-    return None
+            yield f"{folder}/{name}"
 
 
 def read_note(spark: SparkSession, path: str) -> str:

@@ -11,15 +11,16 @@ from pyspark.sql.types import StructType
 from chaincrew.sources import files
 from chaincrew.sources.workspace import output_folder
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class Table:
-    """A table partitioned by a unit of the calendar, so that its partition values stay few.
+    """A table partitioned by a non-null column with few values, such as a unit of the calendar.
 
     A schema note beside the data keeps the column order, makes an empty table readable and, being
     written last, tells a complete table from an abandoned one.
+
+    Spark stages new files and swaps them in when the job commits. So new rows may derive from the
+    table itself, and a failed job leaves the table as it was.
     """
 
     spark: SparkSession
@@ -50,8 +51,9 @@ class Table:
 
     def overwrite(self, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """Store the rows in place of the table, optionally sorted, and return what was stored."""
-        writer = self._writer(rows, order_by).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+        entries = files.visible_entries(self.spark, self.path)
+        partitions = [path for path in entries if path.startswith(self._folder(""))]
+        self._replace(rows, partitions, order_by)
         files.write_note(self.spark, self._schema_note, rows.schema.json())
         return self.read()
 
@@ -61,34 +63,24 @@ class Table:
         self._writer(rows).mode("append").parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
-        """Make the rows the whole content of those partitions and leave the others untouched.
-
-        Spark stages the new files and swaps them in when the job commits. So the rows may derive
-        from this table, and a failed job leaves the table as it was. Spark skips a partition that
-        gets no rows; its old files give it away, and it is emptied afterwards.
-        """
-        self._revoke_stamp()
-        folders = [self._folder(value) for value in partitions]
-        old_files = {folder: files.any_data_file(self.spark, folder) for folder in folders}
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        for folder, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
-                rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
+        """Make the rows the whole content of those partitions and leave the others untouched."""
+        self._replace(rows, [self._folder(value) for value in partitions])
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that share their keys with a change, null equal to null.
 
-        Only partitions that lose or gain a row are rewritten. ``changes`` is read several times.
+        Only partitions that lose or gain a row are rewritten. Unless the keys include the partition
+        column, rows may move, and all stored keys are searched. ``changes`` is read several times.
         """
         if not self.exists():
             self.overwrite(changes)
             return
         changed = changes.select(*[F.col(key).alias(f"changed_{key}") for key in keys])
         same_keys = F.expr(" AND ".join(f"{key} <=> changed_{key}" for key in keys))
-        outdated = self.read().join(changed, same_keys, "left_semi")
-        partitions = self.partitions_of(outdated.unionByName(changes))
-        if partitions:
+        affected = changes
+        if self.partition_by not in keys:
+            affected = changes.unionByName(self.read().join(changed, same_keys, "left_semi"))
+        if partitions := self.partitions_of(affected):
             kept = self.read(partitions).join(changed, same_keys, "left_anti")
             self.replace_partitions(kept.unionByName(changes), partitions)
 
@@ -97,13 +89,23 @@ class Table:
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
     def stamp(self, label: str, partition: int | None = None) -> None:
-        """Record that the table, or one partition, is finished. The next write to it revokes that."""
+        """Record that the table, or one partition, is finished, until the next write to it."""
         files.write_note(self.spark, self._stamp_note(partition), label)
 
     def has_stamp(self, label: str, partition: int | None = None) -> bool:
-        """Whether the table, or one partition, was finished under this label and not changed since."""
+        """Whether the table, or one partition, still is as it was finished under this label."""
         return files.read_note(self.spark, self._stamp_note(partition)) == label
 
+    def _replace(self, rows: DataFrame, folders: list[str], order_by: Sequence[str] = ()) -> None:
+        self._revoke_stamp()
+        old_files = [next(files.visible_entries(self.spark, folder), None) for folder in folders]
+        writer = self._writer(rows, order_by).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+        # Spark skips a partition that gets no rows. Its old files give it away.
+        for folder, old_file in zip(folders, old_files, strict=True):
+            if old_file and files.exists(self.spark, old_file):
+                rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
+
     def _revoke_stamp(self) -> None:
         if not self.has_stamp(""):
             self.stamp("")
@@ -118,7 +120,7 @@ class Table:
         return arranged.write.partitionBy(self.partition_by)
 
     def _folder(self, value) -> str:
-        return f"{self.path}/{self.partition_by}={_NULL_PARTITION if value is None else value}"
+        return f"{self.path}/{self.partition_by}={value}"
 
     def _stamp_note(self, partition: int | None) -> str:
         return f"{self.path if partition is None else self._folder(partition)}/_finished"

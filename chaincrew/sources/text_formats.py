@@ -24,10 +24,10 @@ _OPTIONS = {
 
 
 def land_feed(rows: DataFrame, feed: str, path: str, text_format: str) -> None:
-    """Write a feed as ``json`` or ``csv`` files of even size under ``path``."""
+    """Write a feed as ``json`` or ``csv`` files of even size, replacing only its own seasons."""
     season = season_column(feed)
     writer = rows.hint("rebalance", season).write.partitionBy(season).mode("overwrite")
-    writer.format(text_format).options(**_OPTIONS[text_format]).save(path)
+    writer.save(path, text_format, partitionOverwriteMode="dynamic", **_OPTIONS[text_format])
 
 
 def read_landed(

@@ -9,7 +9,15 @@ from chaincrew.plans.betting.lines import choose_lines
 from chaincrew.sources.feeds import stream_feed
 from chaincrew.sources.tables import Table
 from chaincrew.streaming.plays import PLAY_KEY
-from chaincrew.streaming.runner import CATCH_UP, Pace, follow, keep_current, live_plays, stored_rows
+from chaincrew.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    first_deliveries,
+    follow,
+    keep_current,
+    live_plays,
+    stored_rows,
+)
 
 REACTION_SECONDS = 600
 
@@ -19,18 +27,16 @@ def reactions(plays: DataFrame, quotes: DataFrame) -> DataFrame:
 
     The join key includes the time slot, so a touchdown meets only the quotes of two slots.
     """
-    touchdowns = (
-        plays.where("td_play = 1 AND played_at IS NOT NULL")
-        .select(*PLAY_KEY, "season", "played_at")
-        .dropDuplicates(PLAY_KEY)
-    )
+    scores = plays.where("td_play = 1 AND played_at IS NOT NULL")
+    touchdowns = first_deliveries(scores.select(*PLAY_KEY, "season", "played_at"), PLAY_KEY)
     own_slot = _slot("played_at")
     waiting = touchdowns.selectExpr("*", f"explode(array({own_slot}, {own_slot} + 1)) AS slot")
     timed = quotes.where("quoted_at IS NOT NULL").selectExpr(
         "game_id", "line_seq", "provider", "spread", "quoted_at", f"{_slot('quoted_at')} AS slot"
     )
     delay = seconds_between("played_at", "quoted_at")
-    pairs = waiting.join(timed, ["game_id", "slot"]).where((delay > 0) & (delay <= REACTION_SECONDS))
+    follows = (delay > 0) & (delay <= REACTION_SECONDS)
+    pairs = waiting.join(timed, ["game_id", "slot"]).where(follows)
     matches = pairs.select(
         *(*PLAY_KEY, "line_seq", "played_at", "provider", "spread"),
         F.floor(delay).cast("bigint").alias("delay_seconds"),
@@ -51,7 +57,7 @@ def store_reactions(table: Table, batch: DataFrame) -> None:
         rows = stored.unionByName(batch).distinct()
     matches = rows.where("line_seq IS NOT NULL")
     unanswered = rows.where("line_seq IS NULL").join(matches, PLAY_KEY, "left_anti")
-    table.upsert(matches.unionByName(unanswered), PLAY_KEY)
+    table.upsert(matches.unionByName(unanswered), ["season", *PLAY_KEY])
 
 
 @job

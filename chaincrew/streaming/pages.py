@@ -59,7 +59,7 @@ def stream_rating_pages(
     aliases = read_feed(spark, data_dir, "team_aliases")
 
     def apply(fresh: DataFrame) -> None:
-        shares.upsert(fresh, ["page_id"])
+        shares.upsert(fresh, ["season", "page_id"])
         touched = shares.read().join(fresh, ["season", "team"], "left_semi")
         teams.upsert(pool_pages(touched), ["season", "team"])
 

@@ -15,6 +15,7 @@ from chaincrew.sources.workspace import output_folder
 from chaincrew.streaming.runner import (
     CATCH_UP,
     Pace,
+    first_deliveries,
     follow,
     keep_current,
     live_plays,
@@ -28,15 +29,16 @@ SESSION_GAP = "15 minutes"
 
 
 def append_new_plays(table: Table, plays: DataFrame) -> None:
-    """Add the distinct plays that the table lacks, looking only at the keys of their seasons.
+    """Add the distinct plays that the table lacks, looking only at the keys of their weeks.
 
     The table is its own record of what has been seen, so a replayed batch adds nothing.
     """
     if not table.exists():
         table.overwrite(plays)
         return
-    # The batch's games cut the stored keys down before they are compared play by play.
-    stored = table.read(table.partitions_of(plays)).select(*PLAY_KEY)
+    # Copies agree in every column, so the batch's weeks and games narrow down the stored keys.
+    seasons, weeks = plays.selectExpr("collect_set(season)", "collect_set(week)").first()
+    stored = table.read(seasons).where(F.col("week").isin(weeks)).select(*PLAY_KEY)
     known = stored.join(plays.select("game_id").distinct(), "game_id", "left_semi")
     table.append(plays.join(known, PLAY_KEY, "left_anti"))
 
@@ -61,18 +63,26 @@ def running_efficiency(plays: DataFrame) -> DataFrame:
         )
     )
     return totals.selectExpr(
-        "* EXCEPT (last_play_seq)", "epa_tot / n AS epapp", "tds / n_drive AS td_rate", "last_play_seq"
+        "* EXCEPT (last_play_seq)",
+        "epa_tot / n AS epapp",
+        "tds / n_drive AS td_rate",
+        "last_play_seq",
     )
 
 
 def momentum_windows(plays: DataFrame) -> DataFrame:
     """Each offense's plays, yards and EPA in half-hour windows that start every ten minutes."""
     timed = plays.where(is_scrimmage()).dropna(subset=["offense_play", "played_at"])
-    once = timed.selectExpr(
+    calls = timed.selectExpr(
         *PLAY_KEY, "offense_play AS offense", "played_at", "yards_gained", "epa"
-    ).dropDuplicates(PLAY_KEY)
-    windows = once.groupBy("game_id", "offense", F.window("played_at", "30 minutes", "10 minutes"))
-    figures = {"n_plays": "count(*)", "yards": lenient_sum("yards_gained"), "epa_tot": lenient_sum("epa")}
+    )
+    half_hour = F.window("played_at", "30 minutes", "10 minutes")
+    windows = first_deliveries(calls, PLAY_KEY).groupBy("game_id", "offense", half_hour)
+    figures = {
+        "n_plays": "count(*)",
+        "yards": lenient_sum("yards_gained"),
+        "epa_tot": lenient_sum("epa"),
+    }
     return windows.agg(*named(**figures)).selectExpr(
         *("game_id", "offense", "window.start AS window_start", "window.end AS window_end"),
         *figures,
@@ -83,7 +93,7 @@ def momentum_windows(plays: DataFrame) -> DataFrame:
 def play_bursts(plays: DataFrame) -> DataFrame:
     """Each game's plays per slot of the session gap's length. No session can end inside a slot."""
     timed = plays.where("played_at IS NOT NULL").select(*PLAY_KEY, "season", "played_at", "td_play")
-    slots = timed.dropDuplicates(PLAY_KEY).groupBy("game_id", F.window("played_at", SESSION_GAP))
+    slots = first_deliveries(timed, PLAY_KEY).groupBy("game_id", F.window("played_at", SESSION_GAP))
     bursts = slots.agg(
         *named(
             season="min(season)",
@@ -120,7 +130,7 @@ def hourly_lag(plays: DataFrame) -> DataFrame:
     arrivals = plays.select(
         "game_id",
         *named(
-            hour_start="cast(date(loaded_at) AS timestamp_ntz) + make_dt_interval(0, hour(loaded_at))",
+            hour_start="date(loaded_at)::timestamp_ntz + make_dt_interval(0, hour(loaded_at))",
             untimed="played_at IS NULL",
         ),
         landed_late().alias("late"),
@@ -143,10 +153,11 @@ def hourly_lag(plays: DataFrame) -> DataFrame:
 def stream_play_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Ingest plays as they land into a table by season, once each despite redelivery and restarts."""
+    """Ingest plays as they land into a table by season, once each despite redelivery or a stop."""
     table = Table.named(spark, output_dir, "ingested_plays")
     plays = live_plays(spark, data_dir, pace)
-    follow(plays, table, partial(append_new_plays, table), "append", pace, lambda rows: rows.distinct())
+    append = partial(append_new_plays, table)
+    follow(plays, table, append, "append", pace, lambda batch: batch.dropDuplicates(PLAY_KEY))
     return stored_rows(table, plays)
 
 
@@ -167,7 +178,8 @@ def stream_offense_windows(
     """Track each offense's momentum in sliding half-hour windows; late plays correct them."""
     windows = momentum_windows(live_plays(spark, data_dir, pace))
     table = Table.named(spark, output_dir, "offense_windows", "month")
-    return keep_current(windows, table, ["game_id", "offense", "window_start"], pace).drop("month")
+    keys = ["month", "game_id", "offense", "window_start"]
+    return keep_current(windows, table, keys, pace).drop("month")
 
 
 @job
@@ -180,7 +192,8 @@ def stream_game_sessions(
     the sessions of each game that a batch touches are rebuilt from them, replacing the old ones.
     """
     folder = output_folder(spark, output_dir)
-    slots, sessions = (Table.named(spark, folder, name) for name in ("play_bursts", "game_sessions"))
+    slots = Table.named(spark, folder, "play_bursts")
+    sessions = Table.named(spark, folder, "game_sessions")
 
     def apply(changed: DataFrame) -> None:
         slots.upsert(changed, ["game_id", "slot"])
@@ -199,4 +212,4 @@ def stream_feed_lag(
     """Monitor the play feed hour by hour for volume, late deliveries and untimed plays."""
     hours = hourly_lag(live_plays(spark, data_dir, pace))
     table = Table.named(spark, output_dir, "feed_lag", "month")
-    return keep_current(hours, table, ["hour_start"], pace).drop("month")
+    return keep_current(hours, table, ["month", "hour_start"], pace).drop("month")

@@ -5,9 +5,10 @@ emits what a batch changed, and a write that is safe to repeat folds that into t
 with Spark's saved progress this gives every input row exactly one effect, across restarts too.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from chaincrew.functions.expressions import named
@@ -84,15 +85,31 @@ def keep_current(totals: DataFrame, table: Table, keys: Sequence[str], pace: Pac
     return stored_rows(table, totals)
 
 
+def first_deliveries(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Drop a stream's exact copies for good, remembering only their ``keys`` if given.
+
+    Spark sends all copies of a row to one task before it drops any. Thinning each Arrow batch first
+    keeps a row with very many copies from swamping that task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return rows.mapInArrow(thin, rows.schema.toNullable()).dropDuplicates(keys)
+
+
 def with_first_sightings(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add an extra row, flagged ``first_sighting``, whenever a group meets a new value.
 
     Streams have no exact distinct count. Counting these rows gives one, and its state is spread
     over the groups' values instead of growing as one set per group.
     """
-    sightings = rows.select(*keys, value).dropDuplicates().selectExpr("*", "true AS first_sighting")
+    sightings = first_deliveries(rows.select(*keys, value))
+    flagged = sightings.selectExpr("*", "true AS first_sighting")
     ordinary = rows.selectExpr("*", "false AS first_sighting")
-    return ordinary.unionByName(sightings, allowMissingColumns=True)
+    return ordinary.unionByName(flagged, allowMissingColumns=True)
 
 
 def month_of(time: str) -> str:

@@ -31,7 +31,8 @@ def ridge(rows, factors, penalty=0.153):
 def weekly_ratings(observations):
     """{(season, week, team): {"<side>_<metric>": rating}}, week 0 included."""
     ratings = defaultdict(dict)
-    for (season, metric), rows in grouped(observations, lambda r: (r["season"], r["metric"])).items():
+    fits = grouped(observations, lambda row: (row["season"], row["metric"]))
+    for (season, metric), rows in fits.items():
         weeks = [row["week"] for row in rows]
         for week in range(min(weeks), max(weeks) + 1):
             seen = [row for row in rows if row["week"] <= week]

@@ -1,7 +1,7 @@
 """A small made-up league whose feeds are as dirty as their guarantees allow.
 
 One school plays a third of the games, and one game holds a third of the quotes and revisions. Any
-column that may be null sometimes is, rows repeat, and the corrupted values are invented for the test.
+column that may be null sometimes is, rows repeat, and the corrupted values are invented too.
 """
 
 import random
@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from tests.builders import game, page, play, quote, teams
 
 HUB = "Hub State"
-MEMBERS = [HUB, "UCLA", "Élan A&M", "élan a&m", "St. O'Neil (North)", "Zed: 2nd", "𝔘 Tech", "Ｕ Poly"]
+MEMBERS = [HUB, "UCLA", "Élan A&M", "élan a&m", "St. O'Neil (N)", "Zed: 2nd", "𝔘 Tech", "Ｕ Poly"]
 OTHERS = ["Louisiana Monroe", "Minor", "Unlisted"]
 SCHOOLS = MEMBERS + OTHERS
 SEASONS = (2008, 2014, 2020, 2021, 2022, 2023)
@@ -115,7 +115,8 @@ def _quotes(dice, games):
 
 
 def _plays(dice, games):
-    kinds = ["rush"] * 5 + ["pass"] * 5 + ["punt", "kickoff", "field goal good", "field goal missed"]
+    kinds = ["rush"] * 5 + ["pass"] * 5
+    kinds += ["punt", "kickoff", "field goal good", "field goal missed"]
     rows = []
     for base in games[:-8] + games[-1:]:
         clock = _kickoff(base)
@@ -136,7 +137,8 @@ def _plays(dice, games):
                 loaded_at=clock + timedelta(seconds=dice.choice([-0.5, 30, 3600, 3600.5])),
             )
             row["pass"] |= dice.random() < 0.02
-            rows.append(_blanked(dice, row, ("game_id", "play_seq", "year", "week", "loaded_at"), 0.004))
+            promised = ("game_id", "play_seq", "year", "week", "loaded_at")
+            rows.append(_blanked(dice, row, promised, 0.004))
     return _with_repeats(dice, rows) + rows[:1] * 300
 
 
@@ -193,7 +195,8 @@ def _pages(dice, games):
             cells = [week, opponent, dice.choice("WWLLT"), "7-0", *dice.choices(figures, k=17)]
             rows = sections.setdefault(spelled.get(row["home_team"], row["home_team"]), [])
             rows += [cells[: dice.choice([2, 3, 8, 21, 21, 21])]] * dice.choice([1, 1, 2])
-        pages += [page(len(pages) + i, sections, kind, season) for i, kind in enumerate(["gr", "gs", "x"])]
+        for kind in ("gr", "gs", "other"):
+            pages.append(page(len(pages), sections, kind, season))
     return pages
 
 

@@ -3,7 +3,7 @@
 from html import escape
 
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from chaincrew.operators.html_tables import first_table, table_rows
@@ -19,7 +19,7 @@ from tests.support import tuples
         ("<script>x = '<table><td>no'</script><table><td>a<!-- <td> -->b</table>", [["ab"]]),
         ("<table><tr><td>1</table><table><tr><td>2</table>", [["1"]]),
         ("<TABLE><THEAD><TR><TH>a<TH>b<TBODY><TR><TD>c", [["a", "b"], ["c"]]),
-        ("<table><caption>x</caption><tr></tr><tr><td></td>stray<td>a</td></table>", [[], ["", "a"]]),
+        ("<table><caption>x</caption><tr></tr><tr><td></td>stray<td>a</table>", [[], ["", "a"]]),
         ("<table><td>&nbsp; <b>A</b>&amp;M  x\n</td>", [["A&M  x"]]),
         ("<table><td>&lt;td&gt; &amp;amp; 1 < 2", [["<td> &amp; 1 < 2"]]),
         ("<table><td title='a>b colspan=3' COLSPAN = \"2\"><a href='>'>x</a>", [["x", "x"]]),
@@ -42,10 +42,11 @@ def test_rendered_cells_come_back(grid, close_tags):
     assert first_table(f"<table>{''.join(f'<tr>{row}{end_row}' for row in rows)}</table>") == grid
 
 
-_SCRAPS = ["<table>", "</table>", "<tr>", "<td", "</td>", " rowspan=2", ">", "='", "<!--", "&#", "x"]
+_SCRAPS = ["<table>", "</table>", "<tr>", "<td", "</td>", " rowspan=2", ">", "='", "<!--", "&#"]
 
 
-@given(st.lists(st.sampled_from([*_SCRAPS, "9" * 5000])))
+@example(["&#", "9" * 5000])
+@given(st.lists(st.sampled_from([*_SCRAPS, "x", "9" * 5000])))
 def test_broken_markup_never_fails(scraps):
     assert isinstance(first_table("<table><td>" + "".join(scraps)), list)
 

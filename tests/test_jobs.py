@@ -278,7 +278,8 @@ def test_bootstrap_epa_intervals_agree_with_classic_resampling(runs):
         if n_drives >= 30:
             classic = brute_force.resampled_means(rows)
             assert error == pytest.approx(classic.std(), rel=0.25)
-            assert [low, high] == pytest.approx(np.quantile(classic, [0.025, 0.975]), abs=0.75 * error)
+            ends = np.quantile(classic, [0.025, 0.975])
+            assert [low, high] == pytest.approx(ends, abs=0.75 * error)
 
 
 def test_similar_teams_are_the_true_nearest(runs, profiles):
@@ -310,7 +311,8 @@ def test_margin_model_scores_every_recent_game(runs):
     rows = runs.tuples("margin_model")
     expected = runs.sql(
         """SELECT game_id, season, home_points - away_points,
-                  (SELECT coalesce(avg(home_points - away_points), 0) FROM games WHERE season < 2022)
+                  coalesce((SELECT avg(home_points - away_points)
+                            FROM games WHERE season < 2022), 0)
            FROM games WHERE season >= 2022"""
     )
     assert_rows([row[:-1] for row in rows], [tuple(row.values()) for row in expected])
@@ -356,7 +358,8 @@ def test_field_goal_model_fills_gaps_and_never_rises(runs):
         row, given = rows[play["game_id"], play["play_seq"]], play["fg_make_prob"]
         assert row["was_filled"] == (given is None or math.isnan(given))
         assert row["filled_prob"] == (row["model_prob"] if row["was_filled"] else given)
-        assert (row["made"], row["is_training"]) == ("Good" in play["play_type"], play["year"] < 2022)
+        assert row["made"] == ("Good" in play["play_type"])
+        assert row["is_training"] == (play["year"] < 2022)
         assert 0 < row["model_prob"] < 1
     measured = [row for row in rows.values() if row["yards_to_goal"] is not None]
     chances = [row["model_prob"] for row in sorted(measured, key=lambda row: row["yards_to_goal"])]

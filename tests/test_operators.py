@@ -46,7 +46,7 @@ def test_split_windows_equal_plain_windows(lopsided, keys):
         (ordering.following(blocks, y="x"), f"lead(x) OVER ({window})"),
         (ordering.totals_before(blocks, y="x"), f"coalesce(sum(x) OVER ({window} {earlier}), 0)"),
     ):
-        assert tuples(split, "moment", "y") == tuples(lopsided.selectExpr("moment", f"{plain} AS y"))
+        assert tuples(split, "moment", "y") == tuples(lopsided.selectExpr("moment", plain))
 
 
 def test_ranks_and_medians_handle_heavy_ties(lopsided):
@@ -99,7 +99,8 @@ def test_ridge_agrees_with_spark_ml(spark):
     found = {row[:2]: row[2][0] for row in tuples(_fit(spark, rows), "factor", "level", "effect")}
     intercept = found.pop(("intercept", "intercept"))
     dense = [(row["value"], Vectors.dense([row[f] == level for f, level in found])) for row in rows]
-    model = LinearRegression(regParam=0.153).fit(spark.createDataFrame(dense, ["label", "features"]))
+    training = spark.createDataFrame(dense, ["label", "features"])
+    model = LinearRegression(regParam=0.153).fit(training)
     assert [intercept, *found.values()] == pytest.approx([model.intercept, *model.coefficients])
 
 
@@ -126,7 +127,8 @@ def test_an_oversized_ridge_is_solved_across_the_cluster(spread_out):
             intercept, effects = brute_force.ridge(own, FACTORS, penalty)
             effects["intercept", "intercept"] = intercept
             expected += [(part, *level, effect) for level, effect in effects.items()]
-        assert_rows(tuples(model.selectExpr("part", "factor", "level", f"effect[{index}]")), expected)
+        found = model.selectExpr("part", "factor", "level", f"effect[{index}]")
+        assert_rows(tuples(found), expected)
 
 
 def test_an_oversized_page_rank_is_solved_across_the_cluster(spark):

@@ -6,12 +6,13 @@ import pytest
 
 from chaincrew.catalog import jobs
 from chaincrew.operators.joins import lookup
+from chaincrew.operators.sizing import TASK_LIMIT_SETTING
 from chaincrew.plans.adjustment.observations import EPA_ONLY, exposure_rates
 from chaincrew.plans.efficiency.game_stats import game_stats_inputs, team_game_rows
 from chaincrew.plans.schedule.game_info import game_info_rows
 from chaincrew.plans.schedule.games import flag_non_members
 from chaincrew.sources.feeds import read_feed
-from tests.support import settings
+from tests.support import assert_matches_sql, settings
 
 EAGER_SPLITTING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -80,3 +81,11 @@ def test_a_hot_key_is_split_in_joins(spread_out):
         for joined in (lookup(games, totals, "home_team", "left"), flag_non_members(games, teams)):
             assert len(joined.collect()) == 30_000
             assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("name", ["drive_summary", "play_call_sequences"])
+def test_games_beyond_the_task_limit_are_split(spread_out, league_dir, name):
+    with settings(spread_out, {TASK_LIMIT_SETTING: "10"}):
+        result = jobs()[name](spread_out, league_dir)
+    assert "/blocks-" in plan_of(result)
+    assert_matches_sql(result.toArrow(), jobs()[name], league_dir)

@@ -44,7 +44,8 @@ def _game_info(spark, games, quotes=(), **options):
 def _game_stats(spark, games, plays, **options):
     plays = plays_frame(spark, plays)
     sides = matchups(frame(spark, "games", games))
-    return build_game_stats(sides, game_metrics(drive_totals(plays)), game_kicking(plays), **options)
+    efficiency = game_metrics(drive_totals(plays))
+    return build_game_stats(sides, efficiency, game_kicking(plays), **options)
 
 
 def test_the_best_provider_sets_the_spread_and_any_sets_the_total(spark):

@@ -18,7 +18,7 @@ from tests.builders import arrow_table, at, game, land, play, quote
 from tests.support import data_files, records, tuples
 
 # Awkward texts, made up to trip a text format.
-AWKWARD = [None, "", " ", " a ", "a\r\nb", "a\rb", '"', '""', '\\"', "a,b", "\x00", "#", "NULL", "é😀"]
+AWKWARD = [None, "", " ", " a ", "a\r\nb", "a\rb", '"', '""', '\\"', "a,b", "\0", "#", "NULL", "é😀"]
 
 
 @pytest.fixture
@@ -46,7 +46,8 @@ def test_replacing_partitions_empties_those_without_rows(spark, table):
 
 def test_a_failed_replacement_leaves_the_table_readable(table):
     before = tuples(table.read())
-    broken = table.read().selectExpr("season", "name", "if(value < 3, 0, raise_error('stop')) AS value")
+    failing = "if(value < 3, 0, raise_error('stop')) AS value"
+    broken = table.read().selectExpr("season", "name", failing)
     with pytest.raises(Exception, match="stop"):
         table.replace_partitions(broken, [2020, 2021, 2022])
     assert tuples(table.read()) == before
@@ -55,7 +56,8 @@ def test_a_failed_replacement_leaves_the_table_readable(table):
 def test_upsert_moves_rows_and_matches_null_keys(spark, table):
     for _ in range(2):
         table.upsert(_rows(spark, (2021, None, 7), (2023, "d", 8)), ["name"])
-        assert tuples(table.read(), "season", "value") == [(2020, 1), (2021, 2), (2021, 7), (2023, 8)]
+        stored = tuples(table.read(), "season", "value")
+        assert stored == [(2020, 1), (2021, 2), (2021, 7), (2023, 8)]
 
 
 def test_a_write_revokes_the_stamps_that_it_outdates(spark, table):

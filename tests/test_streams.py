@@ -1,5 +1,6 @@
 """Arrival order, batch boundaries, restarts and replays do not change what a stream stores."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from chaincrew.catalog import jobs
 from chaincrew.sources.tables import Table
 from chaincrew.streaming.betting import stream_quotes_after_scores
-from chaincrew.streaming.plays import stream_game_sessions
+from chaincrew.streaming.plays import stream_game_sessions, stream_play_ingest
 from chaincrew.streaming.runner import Pace
 from tests.builders import at, land, play, quote
 from tests.support import assert_matches_sql, settings, tuples
@@ -69,6 +70,13 @@ def test_a_feed_without_files_gives_no_rows(spark, tmp_path):
     assert sessions.columns[:2] == ["game_id", "first_play_at"] and sessions.count() == 0
 
 
+def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
+    feeds = land(tmp_path / "feeds", plays=[play(1)])
+    stream_play_ingest(spark, feeds, tmp_path)
+    os.utime(f"{land(feeds, plays=[play(1), play(2)])}/plays.parquet/part-001.parquet", (1, 1))
+    assert tuples(stream_play_ingest(spark, feeds, tmp_path), "play_seq") == [(1,), (2,)]
+
+
 def test_a_late_play_merges_two_sessions(spark, tmp_path):
     def sessions(*minutes):
         feeds = land(tmp_path / "feeds", plays=[play(n, played_at=at(n)) for n in minutes])

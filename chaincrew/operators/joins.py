@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(
@@ -10,9 +11,11 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a summary of their key in such a way that Spark can split a hot key.
 
-    Adaptive execution cuts an oversized join partition into pieces only if both sides come straight
-    from a shuffle. A summary grouped by the join keys is already partitioned by them, so it would
-    not be shuffled and a hot key would stay in one task. Rebalancing it first lifts that. Nothing
-    is forced to broadcast: Spark does so when it has measured that the summary is small.
+    Adaptive execution cuts an oversized join partition into pieces, but only if both sides come
+    straight from a shuffle and no later step counts on the join's partitioning. So the summary,
+    which may already be partitioned by the keys, is rebalanced, and the keys leave as new columns.
+    Nothing is forced to broadcast: Spark does that when it has measured that the summary is small.
     """
-    return rows.join(summary.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
+    names = [keys] if isinstance(keys, str) else list(keys)
+    joined = rows.join(summary.hint("rebalance"), names, how)
+    return joined.withColumns({name: F.expr(f"coalesce({name}, {name})") for name in names})

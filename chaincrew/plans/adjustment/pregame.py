@@ -36,8 +36,8 @@ def build_pregame_features(
     )
     teams = weeks.join(preseason.select(*TEAM_SEASON, "talent", "total_usage"), TEAM_SEASON, "full")
     games = game_info.select(
-        *("game_id", "season", "week", "spread", "home_rest", "away_rest", "result"),
-        *("season_type", "home_team", "away_team"),
+        "game_id", "season", "week", "spread", "home_rest", "away_rest", "result",
+        "season_type", "home_team", "away_team",
     )
     known = "array_max(filter(weeks, rated -> season_type <> 'regular' OR rated.week < week))"
     for side in ("home", "away"):

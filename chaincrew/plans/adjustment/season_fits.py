@@ -20,7 +20,7 @@ from chaincrew.sources.workspace import materialize
 def scoring_observations(games: DataFrame) -> DataFrame:
     """Two rows per scored game: each side as ``offense``, with its points as ``value``."""
     return team_results(scored(games)).select(
-        *("season", "week", "season_type", "game_id"),
+        "season", "week", "season_type", "game_id",
         *named(location="side", offense="team", defense="opp", value="points"),
     )
 
@@ -77,8 +77,8 @@ def expand_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every week's season-to-date set of scoring observations."""
     rows, _ = postseason_last(scoring_observations(read_feed(spark, data_dir, "games")))
     return season_to_date(rows, last_weeks(rows)).selectExpr(
-        *("season", "as_of_week", "game_id", "location", "week AS true_week"),
-        *("offense", "defense", "value"),
+        "season", "as_of_week", "game_id", "location", "week AS true_week",
+        "offense", "defense", "value",
     )
 
 

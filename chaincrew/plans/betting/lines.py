@@ -74,7 +74,7 @@ def closing_quotes(quotes: DataFrame, games: DataFrame) -> DataFrame:
     schedule = games.select(
         "game_id", "season", "home_points", "away_points", utc_kickoff().alias("kickoff")
     )
-    pregame = timed_spreads(quotes).drop("season").join(schedule, "game_id")
+    pregame = lookup(timed_spreads(quotes).drop("season"), schedule, "game_id")
     closing = (
         pregame.where("quoted_at <= kickoff")
         .groupBy("game_id", "provider", "season", "home_points", "away_points")
@@ -97,8 +97,8 @@ def read_lines(
     unreadable = with_status(quotes).where("'unreadable' IN (spread_status, total_status)")
     Table.named(spark, folder, "quarantine/betting_lines").overwrite(unreadable)
     typed = with_numbers(with_status(mark_repeats(quotes))).select(
-        *("line_seq", "game_id", "season", "week", "provider", "quoted_at", "spread", "over_under"),
-        *("spread_status", "total_status", "repeat_of"),
+        "line_seq", "game_id", "season", "week", "provider", "quoted_at", "spread", "over_under",
+        "spread_status", "total_status", "repeat_of",
     )
     return Table.named(spark, folder, "typed_lines").overwrite(typed)
 
@@ -109,8 +109,8 @@ def preferred_line(
 ) -> DataFrame:
     """Choose one line per game by provider priority and attach the highest total on offer."""
     return choose_lines(read_feed(spark, data_dir, "betting_lines"), priority).select(
-        *("game_id", "season", "week", "season_type", "provider", "spread", "over_under"),
-        *("formatted_spread", "home_score", "away_score"),
+        "game_id", "season", "week", "season_type", "provider", "spread", "over_under",
+        "formatted_spread", "home_score", "away_score",
     )
 
 
@@ -121,7 +121,7 @@ def closing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         read_feed(spark, data_dir, "betting_lines"), read_feed(spark, data_dir, "games")
     )
     return closing.select(
-        *("game_id", "provider", "season", "line_seq", "quoted_at", "spread", "over_under"),
+        "game_id", "provider", "season", "line_seq", "quoted_at", "spread", "over_under",
         "result",
         grade("result + spread").alias("home_bet"),
         grade("points - over_under", above="Over", below="Under").alias("total_bet"),

@@ -69,7 +69,7 @@ def _standing_intervals(spreads: DataFrame) -> DataFrame:
     linked = Ordering(["game_id", "provider"], _QUOTE_ORDER).following(placed, next_place="place")
     sizes = blocks.groupBy("game_id").agg(*named(n_quotes="count(*)"))
     return lookup(linked, sizes, "game_id").selectExpr(
-        *("line_seq", "game_id", "provider", "spread", "place", "n_quotes"),
+        "line_seq", "game_id", "provider", "spread", "place", "n_quotes",
         "coalesce(next_place, n_quotes) AS replaced_at",
     )
 

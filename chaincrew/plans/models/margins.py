@@ -45,15 +45,12 @@ def margin_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int = LATEST_SEASON
 ) -> DataFrame:
     """Learn and save a model of margins on earlier seasons, and score games from ``season`` on."""
-    games = pregame_inputs(
-        read_feed(spark, data_dir, "games"),
-        load_talent(spark, data_dir),
-        load_usage(spark, data_dir),
-    )
-    model = fit_margins(games.where(f"season < {season:d}"))
+    games = read_feed(spark, data_dir, "games")
+    rosters = load_talent(spark, data_dir), load_usage(spark, data_dir)
+    model = fit_margins(pregame_inputs(games.where(f"season < {season:d}"), *rosters))
     save_model(spark, output_dir, "margin", model)
-    return games.where(f"season >= {season:d}").select(
-        *("game_id", "season", "result"),
+    return pregame_inputs(games.where(f"season >= {season:d}"), *rosters).select(
+        "game_id", "season", "result",
         F.lit(model.baseline).alias("baseline_margin"),
         model.predict().alias("predicted_margin"),
     )

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from chaincrew.catalog import job
 from chaincrew.functions.expressions import named
 from chaincrew.functions.plays import is_field_goal, kick_made
+from chaincrew.operators.joins import lookup
 from chaincrew.operators.regression import LinearModel, fit_linear_model
 from chaincrew.plans.models.registry import save_model
 from chaincrew.settings import LATEST_SEASON
 from chaincrew.sources.feeds import distinct_plays, load_plays, read_feed
+from chaincrew.sources.schemas import GAMES
 
 
 def bounded(value: str, low: int, high: int, unknown: int) -> str:
@@ -22,16 +24,18 @@ def situations(plays: DataFrame, games: DataFrame, *extra: Column | str) -> Data
 
     ``side`` is 1 for the home team and -1 for the away team; ``site`` is that or 0 on neutral
     ground. They, ``elo_edge`` and ``won`` are null unless the offense is exactly one of the teams.
+    Columns that ``games`` has beyond the schedule's are passed on.
     """
     once = distinct_plays(
         plays,
-        *("season", "offense_play", "period", "score_diff", "down", "distance", "yards_to_goal"),
+        "season", "offense_play", "period", "score_diff", "down", "distance", "yards_to_goal",
         *extra,
     )
     side = "nullif(int(offense_play = home_team) - int(offense_play = away_team), 0) AS side"
-    joined = once.join(games.drop("season"), "game_id", "left").selectExpr("*", side)
+    joined = lookup(once, games.drop("season"), "game_id", "left").selectExpr("*", side)
     return joined.select(
         *once.columns,
+        *[name for name in games.columns if name not in GAMES],
         "side",
         *named(
             site="side * int(NOT neutral_site <=> true)",
@@ -67,7 +71,7 @@ def field_goal_attempts(plays: DataFrame) -> DataFrame:
     """Each field-goal attempt once, with ``made``."""
     return distinct_plays(
         plays.where(is_field_goal()),
-        *("season", "yards_to_goal", "fg_make_prob"),
+        "season", "yards_to_goal", "fg_make_prob",
         kick_made().alias("made"),
     )
 
@@ -109,7 +113,7 @@ def win_probability_model(
     model = fit_win_probability(plays.where(f"season < {season:d}"))
     save_model(spark, output_dir, "win_probability", model)
     return plays.where(f"season >= {season:d}").select(
-        *("game_id", "play_seq", "won"),
+        "game_id", "play_seq", "won",
         F.lit(model.baseline).alias("baseline_prob"),
         model.predict().alias("win_prob"),
     )
@@ -125,7 +129,7 @@ def field_goal_model(
     model = fit_field_goals(attempts.where("is_training"))
     save_model(spark, output_dir, "field_goal", model)
     return attempts.withColumn("model_prob", model.predict()).selectExpr(
-        *("game_id", "play_seq", "yards_to_goal", "made", "is_training"),
+        "game_id", "play_seq", "yards_to_goal", "made", "is_training",
         "fg_make_prob IS NULL AS was_filled",
         "model_prob",
         "coalesce(fg_make_prob, model_prob) AS filled_prob",

@@ -47,7 +47,7 @@ def section_rows(pages: DataFrame) -> DataFrame:
         f"coalesce({title}, first({cell(1)}) {so_far}) AS heading",
     )
     return sectioned.where(f"NOT is_title AND {cell(2)} <> 'Opponent'").selectExpr(
-        *("page_id", "row_idx", "season", "kind", "section"),
+        "page_id", "row_idx", "season", "kind", "section",
         f"regexp_substr(heading, r'{_SCHOOL_IN_TITLE}') AS team",
         "cells",
     )

@@ -27,7 +27,7 @@ def summarize_drives(plays: DataFrame) -> DataFrame:
     }
     once = distinct_plays(
         plays.where("drive_id IS NOT NULL").withColumn("scrimmage", is_scrimmage()),
-        *("drive_id", "epa", "scrimmage"),
+        "drive_id", "epa", "scrimmage",
         *named(**opening),
     )
     drives = once.groupBy("game_id", "drive_id").agg(
@@ -41,9 +41,9 @@ def summarize_drives(plays: DataFrame) -> DataFrame:
     in_game = Ordering(["game_id"], ["play_seq"], games_fit_a_task(plays))
     drives = in_game.split(drives.selectExpr("* EXCEPT (opener)", "opener.*"))
     return in_game.number(drives, "drive_no").selectExpr(
-        *("game_id", "drive_id", "season", "int(drive_no) AS drive_no", "offense", "drive_result"),
-        *("available_yards", "final_yards", "available_yards - final_yards AS drive_yards"),
-        *("int(drive_result = 'TD') AS drive_td", "n_plays", "n_scrimmage", "epa_tot"),
+        "game_id", "drive_id", "season", "int(drive_no) AS drive_no", "offense", "drive_result",
+        "available_yards", "final_yards", "available_yards - final_yards AS drive_yards",
+        "int(drive_result = 'TD') AS drive_td", "n_plays", "n_scrimmage", "epa_tot",
     )
 
 

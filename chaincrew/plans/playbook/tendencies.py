@@ -19,7 +19,7 @@ def script_phases(plays: DataFrame, scripted: int = SCRIPTED_PLAYS) -> DataFrame
     calls = distinct_plays(
         plays.where(is_scrimmage()).where("offense_play IS NOT NULL"),
         *named(offense="offense_play"),
-        *("season", "pass", "epa"),
+        "season", "pass", "epa",
     )
     # Spark keeps only the first plays of each partition before the shuffle, so no game is sorted.
     place = "row_number() OVER (PARTITION BY game_id, offense ORDER BY play_seq)"
@@ -111,7 +111,7 @@ def call_transitions(plays: DataFrame) -> DataFrame:
     """How often a run or a pass follows each pair of calls within a drive."""
     calls = distinct_plays(
         plays.where(is_scrimmage()).dropna(subset=["drive_id", "offense_play"]),
-        *("season", "drive_id", "epa"),
+        "season", "drive_id", "epa",
         *named(offense="offense_play", next_call="if(pass = 1, 'P', 'R')"),
     )
     drive = Ordering(["game_id", "drive_id", "offense"], ["play_seq"], games_fit_a_task(plays))

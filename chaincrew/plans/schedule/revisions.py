@@ -37,7 +37,7 @@ def latest_fetches(fetches: DataFrame, **aggregates: str) -> DataFrame:
 
 def revised_schedule(games: DataFrame, revisions: DataFrame) -> DataFrame:
     """The schedule with every revised game replaced or added."""
-    untouched = games.join(revisions, "game_id", "left_anti")
+    untouched = games.join(_revised_ids(revisions), "game_id", "left_anti")
     return untouched.unionByName(latest_fetches(revisions).select(*GAMES))
 
 
@@ -51,7 +51,7 @@ def merge_revisions(table: Table, revisions: DataFrame) -> None:
 
     The stored row competes with the batch, so repeated, reordered and late batches are harmless.
     """
-    stored = table.read().join(revisions, "game_id", "left_semi")
+    stored = table.read().join(_revised_ids(revisions), "game_id", "left_semi")
     fetches = stored.unionByName(revisions, allowMissingColumns=True)
     winners = latest_fetches(fetches, first_digest="max(first_digest)")
     table.upsert(materialize(winners, "revised-games"), ["game_id"])
@@ -66,7 +66,7 @@ def stored_schedule(table: Table) -> DataFrame:
 
 def revised_seasons(games: DataFrame, revisions: DataFrame) -> set[int]:
     """The seasons in which a revised game is or ever was."""
-    before = games.join(revisions, "game_id", "left_semi").select("season")
+    before = games.join(_revised_ids(revisions), "game_id", "left_semi").select("season")
     return {row.season for row in before.union(revisions.select("season")).distinct().collect()}
 
 
@@ -89,6 +89,11 @@ def version_history(games: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
+def _revised_ids(revisions: DataFrame) -> DataFrame:
+    """Each game once, as Spark cannot split a hot key on the probed side of a semi or anti join."""
+    return revisions.select("game_id").distinct()
+
+
 @job
 def upsert_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the revisions into the stored schedule, the latest fetch winning. Safe to repeat."""

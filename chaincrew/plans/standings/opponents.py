@@ -89,7 +89,7 @@ def _from_smaller_side(games: DataFrame, series: DataFrame) -> DataFrame:
         games = lookup(games, own, ["season", f"{side}_team"], "left")
     home_walks = "coalesce(home_degree, 0) <= coalesce(away_degree, 0)"
     return games.select(
-        *("game_id", "season", "slate"),
+        "game_id", "season", "slate",
         *named(
             home_walks=home_walks,
             walker=f"if({home_walks}, home_team, away_team)",

@@ -50,8 +50,8 @@ def elo_history(games: DataFrame, step: float = ELO_STEP) -> DataFrame:
         reduce(DataFrame.union, history)
         .join(F.broadcast(calendar), ["season", "turn"])
         .selectExpr(
-            *("season", "if(slate = week, 'regular', 'post') AS phase", "week", "team"),
-            *("n_games", "rating_before", "rating_after"),
+            "season", "if(slate = week, 'regular', 'post') AS phase", "week", "team",
+            "n_games", "rating_before", "rating_after",
         )
     )
 

@@ -38,7 +38,7 @@ def reactions(plays: DataFrame, quotes: DataFrame) -> DataFrame:
     follows = (delay > 0) & (delay <= REACTION_SECONDS)
     pairs = waiting.join(timed, ["game_id", "slot"]).where(follows)
     matches = pairs.select(
-        *(*PLAY_KEY, "line_seq", "played_at", "provider", "spread"),
+        *PLAY_KEY, "line_seq", "played_at", "provider", "spread",
         F.floor(delay).cast("bigint").alias("delay_seconds"),
         "season",
     )

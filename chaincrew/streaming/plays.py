@@ -84,7 +84,7 @@ def momentum_windows(plays: DataFrame) -> DataFrame:
         "epa_tot": lenient_sum("epa"),
     }
     return windows.agg(*named(**figures)).selectExpr(
-        *("game_id", "offense", "window.start AS window_start", "window.end AS window_end"),
+        "game_id", "offense", "window.start AS window_start", "window.end AS window_end",
         *figures,
         f"{month_of('window.start')} AS month",
     )

@@ -19,6 +19,12 @@ def season_range(text: str) -> list[int]:
     return seasons
 
 
+def setting(text: str) -> tuple[str, str]:
+    """Read ``key=value``."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 # The job parameters that the command line can set, for each job that has them.
 _OPTIONS = {
     "output_dir": ("--output-dir", {"required": True, "help": "folder for the job's tables"}),
@@ -48,6 +54,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(function=function)
         command.add_argument("--data-dir", required=True, help="folder of the landed feeds")
         command.add_argument("--save", help="write the result to this new folder, not the screen")
+        command.add_argument(
+            "--conf", type=setting, action="append", metavar="KEY=VALUE", help="a Spark setting"
+        )
         for parameter in inspect.signature(function).parameters:
             if parameter in _OPTIONS:
                 flag, settings = _OPTIONS[parameter]
@@ -61,7 +70,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     function, result_path = arguments.pop("function"), arguments.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("chaincrew").setLevel(logging.INFO)
-    result = function(build_session(), **arguments)
+    spark = build_session(settings=dict(arguments.pop("conf", [])))
+    result = function(spark, **arguments)
     if result_path:
         result.write.parquet(result_path)
     else:

@@ -9,12 +9,15 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from chaincrew.operators.sizing import fill_cores
+
 # Tasks receive this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
-_TABLE_TAG = re.compile(rf"<(/?t(?:[dhr]|able|head|body|foot))(?=[\s/>])({_ATTRIBUTES})>?", re.I)
+_TABLE_EDGE = re.compile(rf"<(/?)table(?=[\s/>]){_ATTRIBUTES}>?", re.I)
+_TABLE_TAG = re.compile(rf"<(/?t(?:[dhr]|head|body|foot))(?=[\s/>])({_ATTRIBUTES})>?", re.I)
 _ANY_TAG = re.compile(rf"</?[A-Za-z]{_ATTRIBUTES}>?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s/]*))?""")
 _COUNT = re.compile(r"""["']?\s*([0-9]{1,9})\s*["']?""")
@@ -28,8 +31,8 @@ Cell = tuple[str, str]
 def table_rows(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """Replace each page by its table's rows: ``row_idx`` from 1 and the array ``cells``.
 
-    Pages are parsed where they are scanned, so no markup is shuffled. Python is needed because a
-    cell that spans rows shifts the cells below it. The other columns of a page are kept.
+    The other columns of a page are kept. Python is needed because a cell that spans rows shifts the
+    cells below it.
     """
     kept = pages.drop(html_column)
     schema = kept.selectExpr("*", "cast(NULL AS array<array<string>>) AS grid").schema
@@ -40,7 +43,8 @@ def table_rows(pages: DataFrame, html_column: str = "html") -> DataFrame:
                 grid = pa.array([first_table(page.as_py())], pa.list_(pa.list_(pa.string())))
                 yield batch.slice(index, 1).drop_columns([html_column]).append_column("grid", grid)
 
-    rows = pages.mapInArrow(parse, schema).selectExpr("*", "posexplode(grid) AS (offset, cells)")
+    grids = fill_cores(pages).mapInArrow(parse, schema)
+    rows = grids.selectExpr("*", "posexplode(grid) AS (offset, cells)")
     return rows.selectExpr(*kept.columns, "offset + 1 AS row_idx", "cells")
 
 
@@ -65,9 +69,11 @@ def first_table(page: str | None) -> list[list[str]]:
 
 def _written_rows(page: str) -> list[list[Cell]]:
     """The attributes and text of each cell as written. The next table tag ends a cell or a row."""
+    pieces = _TABLE_TAG.split(_table_markup(page))
     rows: list[list[Cell]] = []
     in_row = False
-    for tag, attributes, content in _table_parts(page):
+    for name, attributes, content in zip(pieces[1::3], pieces[2::3], pieces[3::3], strict=True):
+        tag = name.lower()
         if tag in ("td", "th"):
             if not in_row:
                 rows.append([])
@@ -80,27 +86,24 @@ def _written_rows(page: str) -> list[list[Cell]]:
     return rows
 
 
-def _table_parts(page: str) -> list[list[str]]:
-    """The first table's own tags, each with its attributes and the markup up to the next one."""
-    pieces = _TABLE_TAG.split(_HIDDEN.sub("", page))
-    parts: list[list[str]] = []
-    depth = 0
-    for name, attributes, content in zip(pieces[1::3], pieces[2::3], pieces[3::3], strict=True):
-        tag = name.lower()
-        depth += tag == "table"
-        if depth > 1:
-            parts[-1][2] += content
-            depth -= tag == "/table"
-        elif depth == 1:
-            if tag == "/table":
-                break
-            parts.append([tag, attributes, content])
-    return parts
+def _table_markup(page: str) -> str:
+    """What the first table holds. A table nested in one of its cells is reduced to its text."""
+    pieces = _TABLE_EDGE.split(_HIDDEN.sub("", page))
+    kept, depth = [], 0
+    for closes, content in zip(pieces[1::2], pieces[2::2], strict=True):
+        if closes and depth == 1:
+            break
+        depth = max(depth - 1, 0) if closes else depth + 1
+        if depth:
+            kept.append(content if depth == 1 else _TABLE_TAG.sub("", content))
+    return "".join(kept)
 
 
 def _text(markup: str) -> str:
     """What a reader sees of a cell, without the white space around it."""
-    pieces = _ANY_TAG.split(markup) if "<" in markup else [markup]
+    if "<" not in markup and "&" not in markup:
+        return markup.strip()
+    pieces = _ANY_TAG.split(markup)
     try:
         return "".join(map(unescape, pieces)).strip()
     except ValueError:

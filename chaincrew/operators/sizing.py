@@ -1,4 +1,4 @@
-"""Measuring groups, so that only those of a bounded size are ever handed to a single task."""
+"""Fitting work to tasks: only a group of bounded size is ever handed to a single one."""
 
 from collections.abc import Callable, Sequence
 
@@ -19,6 +19,12 @@ def task_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_LIMIT_SETTING, str(DEFAULT_TASK_LIMIT)))
 
 
+def fill_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan over all cores before slow per-row work. A large one is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def apply_by_size(
     rows: DataFrame,
     keys: Sequence[str],

@@ -50,14 +50,14 @@ def summarize_drives(plays: DataFrame) -> DataFrame:
 def nest_games(plays: DataFrame) -> DataFrame:
     """One record per game with its drives in order, each holding its plays in order.
 
-    Copies of a play are dropped before anything is gathered, so a record is as large as one game.
+    Plays are gathered into sets, which drop copies before the shuffle, so a record never holds
+    more than the plays of one game.
     """
-    once = distinct_plays(plays, "season", "drive_id", *NESTED_PLAY_FIELDS[1:])
-    drives = once.groupBy("game_id", "drive_id").agg(
+    drives = plays.groupBy("game_id", "drive_id").agg(
         *named(
             season="min(season)",
             first_seq="min(play_seq)",
-            plays=f"sort_array(collect_list(struct({', '.join(NESTED_PLAY_FIELDS)})))",
+            plays=f"sort_array(collect_set(struct({', '.join(NESTED_PLAY_FIELDS)})))",
         )
     )
     in_order = "sort_array(collect_list(struct(first_seq, struct(drive_id, plays) AS drive)))"

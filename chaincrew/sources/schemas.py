@@ -105,10 +105,19 @@ TEAM_TALENT = {"year": "int", "school": "string", "talent": "double"}
 RATING_PAGES = {"page_id": "bigint", "season": "int", "kind": "string", "html": "string"}
 
 # The twelve figures of a game-rating page and of a game-split page, from left to right.
-RATING_COLUMNS = tuple(
-    f"{unit}_rating{form}"
-    for unit in ("game", "offense", "defense", "special_teams")
-    for form in ("", "_percentile", "_rank")
+RATING_COLUMNS = (
+    "game_rating",
+    "game_rating_percentile",
+    "game_rating_rank",
+    "offense_rating",
+    "offense_rating_percentile",
+    "offense_rating_rank",
+    "defense_rating",
+    "defense_rating_percentile",
+    "defense_rating_rank",
+    "special_teams_rating",
+    "special_teams_rating_percentile",
+    "special_teams_rating_rank",
 )
 SPLIT_COLUMNS = (
     "offensive_drive_efficiency",

@@ -8,7 +8,7 @@ from tests.support import tuples
 
 
 def test_a_job_runs_with_its_options(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     feeds = land(tmp_path, games=[game(1), game(2, season=2020)], teams=teams("A"))
     options = f"--data-dir {feeds} --output-dir {tmp_path}/out --save {tmp_path}/result"
     cli.main(["game_info", *options.split(), "--seasons", "2019-2021"])

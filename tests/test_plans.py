@@ -12,6 +12,8 @@ from chaincrew.plans.efficiency.game_stats import game_stats_inputs, team_game_r
 from chaincrew.plans.schedule.game_info import game_info_rows
 from chaincrew.plans.schedule.games import flag_non_members
 from chaincrew.sources.feeds import read_feed
+from chaincrew.sources.tables import Table
+from tests.builders import land, page
 from tests.support import assert_matches_sql, settings
 
 EAGER_SPLITTING = {
@@ -37,7 +39,6 @@ def full_plans(spark):
     [
         ("play_features", 0),
         ("team_perspectives", 0),
-        ("extract_html_table", 0),
         ("preferred_line", 1),
         ("special_teams", 1),
         ("profile_play_columns", 1),
@@ -53,6 +54,18 @@ def test_one_scan_and_few_shuffles(spread_out, league_dir, name, shuffles):
     assert "EvalPython" not in plan
 
 
+def test_pages_that_fill_the_cores_are_not_shuffled(spark, tmp_path):
+    for page_id in range(spark.sparkContext.defaultParallelism):
+        land(tmp_path, rating_pages=[page(page_id, {})])
+    assert "Exchange" not in plan_of(jobs()["extract_html_table"](spark, tmp_path))
+
+
+def test_stored_tables_prune_partitions(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.overwrite(spark.range(3).selectExpr("id AS season", "id"))
+    assert re.search(r"PartitionFilters: \[season#\w+ IN \(1,2\)", plan_of(table.read([1, 2])))
+
+
 def test_game_info_forces_no_broadcast_and_prunes_seasons(spread_out, league_dir):
     plan = plan_of(game_info_rows(spread_out, league_dir, [2021, 2022]))
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan)

@@ -67,11 +67,12 @@ def fit_linear_model(
 ) -> LinearModel:
     """Fit ``target``; logistically if it lies between 0 and a ``ceiling``. No rows are no error.
 
-    Rows with equal terms are first merged into one weighted row. That leaves the fit unchanged and
-    reads the input once, so with coarse terms the solver's passes do not grow with the data.
+    ``rows`` should hold only the target and the terms' inputs. Rows with equal inputs are merged
+    into one weighted row. That leaves the fit unchanged and reads the rows once, so with coarse
+    inputs the solver's passes do not grow with the data.
     """
-    values = named(**{f"term_{index}": f"double({term})" for index, term in enumerate(terms)})
-    merged = rows.groupBy(*values).agg(*named(weight="count(*)", total=f"double(sum({target}))"))
+    alike = rows.groupBy(*rows.drop(target).columns)
+    merged = alike.agg(*named(weight="count(*)", total=f"double(sum({target}))"))
     merged = materialize(merged, "training")
     size, total, n_merged = merged.selectExpr("sum(weight)", "sum(total)", "count(*)").first()
     if not size:
@@ -85,11 +86,14 @@ def fit_linear_model(
         return LinearModel(ceiling, baseline, math.log(odds), {})
 
     training = merged.select(
-        array_to_vector(F.array(*merged.columns[: len(terms)])).alias("features"),
+        array_to_vector(F.array(*[F.expr(f"double({term})") for term in terms])).alias("features"),
         *named(label=f"total / weight / {ceiling or 1}", weight="double(weight)"),
     )
     family = "gaussian" if ceiling is None else "binomial"
     estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE)
-    fitted = estimator.fit(training)
+    try:
+        fitted = estimator.fit(training.persist())
+    finally:
+        training.unpersist()
     weights = dict(zip(terms, fitted.coefficients.toArray().round(_DIGITS).tolist(), strict=True))
     return LinearModel(ceiling, baseline, round(fitted.intercept, _DIGITS), weights)

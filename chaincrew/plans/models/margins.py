@@ -37,7 +37,9 @@ def fit_margins(games: DataFrame) -> LinearModel:
     for name in _STRENGTHS:
         terms.append(f"coalesce(home_{name}, 0D) - coalesce(away_{name}, 0D)")
         terms.append(f"int(home_{name} IS NULL) - int(away_{name} IS NULL)")
-    return fit_linear_model(games.where("result IS NOT NULL"), terms, "result")
+    strengths = [f"{side}_{name}" for side in ("home", "away") for name in _STRENGTHS]
+    played = games.where("result IS NOT NULL").select("result", "neutral_site", *strengths)
+    return fit_linear_model(played, terms, "result")
 
 
 @job

@@ -1,5 +1,8 @@
 """Models of a situation: the chance to win, to make a kick, and the points a drive is worth."""
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,26 +48,39 @@ def situations(plays: DataFrame, games: DataFrame, *extra: Column | str) -> Data
     )
 
 
-def fit_win_probability(plays: DataFrame, *strengths: str) -> LinearModel:
-    """A logistic model of ``won`` over ``situations``, with optional further strength terms.
+class Input(NamedTuple):
+    """A model input: its range, the value assumed when it is unknown, and its training grid."""
+
+    low: int
+    high: int
+    unknown: int
+    step: int = 1
+
+
+WIN_INPUTS = {
+    "period": Input(1, 4, unknown=2),
+    "score_diff": Input(-35, 35, unknown=0),
+    "yards_to_goal": Input(0, 100, unknown=70, step=10),
+    "down": Input(1, 4, unknown=1),
+    "site": Input(-1, 1, unknown=0),
+    "elo_edge": Input(-800, 800, unknown=0, step=40),
+}
+
+
+def fit_win_probability(plays: DataFrame, inputs: Mapping[str, Input] = WIN_INPUTS) -> LinearModel:
+    """A logistic model of ``won`` over ``situations``.
 
     Every input has its own weight in each period, so that the ball, the field and the points stay
-    comparable as time runs out. All terms are coarse and bounded, so the merged training rows stop
+    comparable as time runs out. Training snaps the inputs to their grids, so the merged rows stop
     growing however many plays there are.
     """
-    inputs = (
-        bounded("score_diff", -35, 35, unknown=0),
-        f"{bounded('yards_to_goal', 0, 100, unknown=75)} / 10",
-        bounded("down", 1, 4, unknown=1),
-        "coalesce(site, 0)",
-        f"rint({bounded('elo_edge', -800, 800, unknown=0)} / 40)",
-        *strengths,
-    )
-    period = bounded("period", 1, 4, unknown=2)
+    in_steps = {name: f"{bounded(name, *spec[:3])} / {spec.step}" for name, spec in inputs.items()}
+    snapped = {name: f"rint({in_steps[name]}) * {spec.step}" for name, spec in inputs.items()}
+    period = in_steps.pop("period")
     terms = [f"int({period} = {now})" for now in (2, 3, 4)]
-    terms += [f"if({period} = {now}, {value}, 0)" for value in inputs for now in (1, 2, 3, 4)]
-    coarse = plays.withColumn("yards_to_goal", F.expr("rint(yards_to_goal / 10) * 10"))
-    return fit_linear_model(coarse.where("won IS NOT NULL"), terms, "won", ceiling=1, prior=0.5)
+    terms += [f"if({period} = {now}, {x}, 0)" for x in in_steps.values() for now in (1, 2, 3, 4)]
+    training = plays.where("won IS NOT NULL").select("won", *named(**snapped))
+    return fit_linear_model(training, terms, "won", ceiling=1, prior=0.5)
 
 
 def field_goal_attempts(plays: DataFrame) -> DataFrame:
@@ -79,9 +95,10 @@ def field_goal_attempts(plays: DataFrame) -> DataFrame:
 def fit_field_goals(attempts: DataFrame) -> LinearModel:
     """A logistic model of ``made`` that never rises with the distance."""
     distance = bounded("yards_to_goal", 0, 100, unknown=20)
-    model = fit_linear_model(attempts, [distance], "made", ceiling=1)
+    kicks = attempts.select("yards_to_goal", "made")
+    model = fit_linear_model(kicks, [distance], "made", ceiling=1)
     if model.weights.get(distance, 0) > 0:
-        return fit_linear_model(attempts, [], "made", ceiling=1)
+        return fit_linear_model(kicks.select("made"), [], "made", ceiling=1)
     return model
 
 
@@ -100,7 +117,8 @@ def fit_expected_points(plays: DataFrame) -> LinearModel:
     field = "yards_to_goal / 100"
     terms = [f"pow({field}, 2)", "ln(yards_to_goal)", *[f"int(down = {n})" for n in (2, 3, 4)]]
     terms += [f"if(down = {n}, {x}, 0)" for n in (1, 2, 3, 4) for x in (field, "ln(distance)")]
-    return fit_linear_model(plays, terms, "drive_points", ceiling=7)
+    training = plays.select("down", "distance", "yards_to_goal", "drive_points")
+    return fit_linear_model(training, terms, "drive_points", ceiling=7)
 
 
 @job

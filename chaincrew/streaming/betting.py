@@ -1,5 +1,7 @@
 """Live tables from the betting feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from chaincrew.streaming.runner import (
     follow,
     keep_current,
     live_plays,
+    staged,
     stored_rows,
 )
 
@@ -82,5 +85,5 @@ def stream_quotes_after_scores(
         stream_feed(spark, data_dir, "betting_lines", pace.batch_bytes),
     )
     table = Table.named(spark, output_dir, "quotes_after_scores")
-    follow(rows, table, lambda batch: store_reactions(table, batch), "append", pace)
+    follow(rows, table, staged(spark, partial(store_reactions, table)), "append", pace)
     return stored_rows(table, rows).drop("season")

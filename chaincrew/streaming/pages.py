@@ -10,7 +10,7 @@ from chaincrew.plans.pages.sections import RATINGS, cell, section_rows
 from chaincrew.sources.feeds import read_feed, stream_feed
 from chaincrew.sources.tables import Table
 from chaincrew.sources.workspace import output_folder
-from chaincrew.streaming.runner import CATCH_UP, Pace, empty_like, follow, stored_rows
+from chaincrew.streaming.runner import CATCH_UP, Pace, empty_like, follow, staged, stored_rows
 
 
 def page_totals(pages: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -64,5 +64,6 @@ def stream_rating_pages(
         teams.upsert(pool_pages(touched), ["season", "team"])
 
     pages = stream_feed(spark, data_dir, "rating_pages", pace.batch_bytes)
-    follow(pages, teams, apply, "append", pace, prepare=lambda batch: page_totals(batch, aliases))
+    store = staged(spark, apply)
+    follow(pages, teams, lambda batch: store(page_totals(batch, aliases)), "append", pace)
     return stored_rows(teams, pool_pages(page_totals(empty_like(pages), aliases)))

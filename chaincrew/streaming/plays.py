@@ -20,6 +20,7 @@ from chaincrew.streaming.runner import (
     keep_current,
     live_plays,
     month_of,
+    staged,
     stored_rows,
     with_first_sightings,
 )
@@ -28,19 +29,23 @@ PLAY_KEY = ["game_id", "play_seq"]
 SESSION_GAP = "15 minutes"
 
 
-def append_new_plays(table: Table, plays: DataFrame) -> None:
-    """Add the distinct plays that the table lacks, looking only at the keys of their weeks.
+def append_new_plays(table: Table, batch: DataFrame) -> None:
+    """Add the batch's plays that the table lacks, once each.
 
-    The table is its own record of what has been seen, so a replayed batch adds nothing.
+    The table is its own record of what has been seen, so a replayed batch adds nothing. Copies
+    agree in every column, so only the stored keys of the batch's weeks and games are compared.
     """
     if not table.exists():
-        table.overwrite(plays)
+        table.overwrite(batch.distinct())
         return
-    # Copies agree in every column, so the batch's weeks and games narrow down the stored keys.
-    seasons, weeks = plays.selectExpr("collect_set(season)", "collect_set(week)").first()
-    stored = table.read(seasons).where(F.col("week").isin(weeks)).select(*PLAY_KEY)
-    known = stored.join(plays.select("game_id").distinct(), "game_id", "left_semi")
-    table.append(plays.join(known, PLAY_KEY, "left_anti"))
+    games = batch.select("game_id", "season", "week").distinct().persist()
+    try:
+        seasons, weeks = games.selectExpr("collect_set(season)", "collect_set(week)").first()
+        stored = table.read(seasons).where(F.col("week").isin(weeks)).select(*PLAY_KEY)
+        known = stored.join(games, "game_id", "left_semi")
+        table.append(batch.join(known, PLAY_KEY, "left_anti").distinct())
+    finally:
+        games.unpersist()
 
 
 def running_efficiency(plays: DataFrame) -> DataFrame:
@@ -156,8 +161,7 @@ def stream_play_ingest(
     """Ingest plays as they land into a table by season, once each despite redelivery or a stop."""
     table = Table.named(spark, output_dir, "ingested_plays")
     plays = live_plays(spark, data_dir, pace)
-    append = partial(append_new_plays, table)
-    follow(plays, table, append, "append", pace, lambda batch: batch.dropDuplicates(PLAY_KEY))
+    follow(plays, table, partial(append_new_plays, table), "append", pace)
     return stored_rows(table, plays)
 
 
@@ -201,7 +205,7 @@ def stream_game_sessions(
         sessions.upsert(join_bursts(touched), ["game_id"])
 
     bursts = play_bursts(live_plays(spark, data_dir, pace))
-    follow(bursts, sessions, apply, "update", pace)
+    follow(bursts, sessions, staged(spark, apply), "update", pace)
     return stored_rows(sessions, bursts.drop("slot")).drop("season")
 
 

@@ -16,6 +16,8 @@ from chaincrew.sources.feeds import stream_feed, tidy_plays
 from chaincrew.sources.tables import Table
 from chaincrew.sources.workspace import LoopState
 
+BatchStep = Callable[[DataFrame], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -36,30 +38,24 @@ def live_plays(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return tidy_plays(stream_feed(spark, data_dir, "plays", pace.batch_bytes))
 
 
-def follow(
-    changes: DataFrame,
-    table: Table,
-    apply: Callable[[DataFrame], None],
-    mode: str,
-    pace: Pace,
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
-    """Pass each batch of ``changes`` to ``apply``, resuming from the progress saved by the table.
+def staged(spark: SparkSession, apply: BatchStep) -> BatchStep:
+    """Write each batch out before ``apply`` gets it.
 
-    A batch, after ``prepare`` if given, is written out first. So ``apply`` can read it repeatedly
-    while stateful steps run only once, and its joins are planned on the batch's true size.
+    It can then read the batch repeatedly while the stream's stateful steps run only once, and its
+    joins are planned on the batch's true size.
     """
-    batches = LoopState(table.spark, "batch")
+    copies = LoopState(spark, "batch")
+    return lambda batch: apply(copies.save(batch))
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        apply(batches.save(prepare(batch) if prepare else batch))
 
+def follow(changes: DataFrame, table: Table, apply: BatchStep, mode: str, pace: Pace) -> None:
+    """Pass each batch of ``changes`` to ``apply``, resuming from the table's saved progress."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         changes.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{table.path}.progress")
         .trigger(**trigger)
-        .foreachBatch(on_batch)
+        .foreachBatch(lambda batch, _batch_id: apply(batch))
         .start()
     )
     try:
@@ -81,7 +77,8 @@ def empty_like(rows: DataFrame) -> DataFrame:
 
 def keep_current(totals: DataFrame, table: Table, keys: Sequence[str], pace: Pace) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation after each batch; return the table."""
-    follow(totals, table, lambda batch: table.upsert(batch, keys), "update", pace)
+    upsert = staged(table.spark, lambda changed: table.upsert(changed, keys))
+    follow(totals, table, upsert, "update", pace)
     return stored_rows(table, totals)
 
 

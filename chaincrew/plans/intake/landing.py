@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from chaincrew.catalog import job
 from chaincrew.settings import SEASONS
 from chaincrew.sources.feeds import read_feed, tidy_plays
-from chaincrew.sources.schemas import GAMES, PLAYS
 from chaincrew.sources.text_formats import land_feed, read_landed
 from chaincrew.sources.workspace import output_folder
 
@@ -21,7 +20,7 @@ SEASON_TYPES = {
 
 def plays_from_json(spark: SparkSession, path: str, seasons: Sequence[int] = SEASONS) -> DataFrame:
     """Tidied plays from JSON-lines files in one folder per year."""
-    return tidy_plays(read_landed(spark, "plays", path, "json", seasons).select(*PLAYS))
+    return tidy_plays(read_landed(spark, "plays", path, "json", seasons))
 
 
 def games_from_csv(
@@ -30,7 +29,7 @@ def games_from_csv(
     """Games from CSV files in one folder per season: ``regular``, ``postseason`` or ``both``."""
     if season_type not in SEASON_TYPES:
         raise ValueError(f"season_type must be one of {', '.join(SEASON_TYPES)}")
-    games = read_landed(spark, "games", path, "csv", seasons).select(*GAMES)
+    games = read_landed(spark, "games", path, "csv", seasons)
     return games.where(F.col("season_type").isin(SEASON_TYPES[season_type]))
 
 

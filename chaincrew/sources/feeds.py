@@ -37,7 +37,9 @@ def read_feed(
     if extra_columns:
         for name, kind in spark.read.option("mergeSchema", True).parquet(path).dtypes:
             columns.setdefault(name, kind)
-    return in_seasons(spark.read.schema(ddl(columns)).parquet(path), seasons, season_column(feed))
+    # Selecting restores the declared order, as Spark puts a partition column last.
+    rows = spark.read.schema(ddl(columns)).parquet(path).select(*[f"`{name}`" for name in columns])
+    return in_seasons(rows, seasons, season_column(feed))
 
 
 def stream_feed(
@@ -52,7 +54,7 @@ def stream_feed(
     reader = spark.readStream.schema(ddl(FEEDS[feed])).option("maxFileAge", "36500d")
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
+    return reader.parquet(path).select(*FEEDS[feed])
 
 
 def in_seasons(rows: DataFrame, seasons: Iterable[int] | None, column: str = "season") -> DataFrame:

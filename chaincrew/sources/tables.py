@@ -51,10 +51,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """Store the rows in place of the table, optionally sorted, and return what was stored."""
-        entries = files.visible_entries(self.spark, self.path)
-        partitions = [path for path in entries if path.startswith(self._folder(""))]
-        self._replace(rows, partitions, order_by)
-        files.write_note(self.spark, self._schema_note, rows.schema.json())
+        self._replace_all(rows, order_by)
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
@@ -73,7 +70,7 @@ class Table:
         column, rows may move, and all stored keys are searched. ``changes`` is read several times.
         """
         if not self.exists():
-            self.overwrite(changes)
+            self._replace_all(changes)
             return
         changed = changes.select(*[F.col(key).alias(f"changed_{key}") for key in keys])
         same_keys = F.expr(" AND ".join(f"{key} <=> changed_{key}" for key in keys))
@@ -96,6 +93,12 @@ class Table:
         """Whether the table, or one partition, still is as it was finished under this label."""
         return files.read_note(self.spark, self._stamp_note(partition)) == label
 
+    def _replace_all(self, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
+        entries = files.visible_entries(self.spark, self.path)
+        partitions = [path for path in entries if path.startswith(self._folder(""))]
+        self._replace(rows, partitions, order_by)
+        files.write_note(self.spark, self._schema_note, rows.schema.json())
+
     def _replace(self, rows: DataFrame, folders: list[str], order_by: Sequence[str] = ()) -> None:
         self._revoke_stamp()
         old_files = [next(files.visible_entries(self.spark, folder), None) for folder in folders]

@@ -43,4 +43,4 @@ def read_landed(
     if text_format == "csv":
         # A bare empty field is always null. A marker that no text equals keeps "" as empty text.
         reader = reader.option("nullValue", uuid.uuid4().hex)
-    return in_seasons(reader.load(path), seasons, season_column(feed))
+    return in_seasons(reader.load(path).select(*FEEDS[feed]), seasons, season_column(feed))

@@ -13,6 +13,7 @@ from chaincrew.sources.tables import Table
 from chaincrew.streaming.plays import PLAY_KEY
 from chaincrew.streaming.runner import (
     CATCH_UP,
+    PLAYING_WEEK,
     Pace,
     first_deliveries,
     follow,
@@ -31,7 +32,7 @@ def reactions(plays: DataFrame, quotes: DataFrame) -> DataFrame:
     The join key includes the time slot, so a touchdown meets only the quotes of two slots.
     """
     scores = plays.where("td_play = 1 AND played_at IS NOT NULL")
-    touchdowns = first_deliveries(scores.select(*PLAY_KEY, "season", "played_at"), PLAY_KEY)
+    touchdowns = first_deliveries(scores.selectExpr(*PLAY_KEY, PLAYING_WEEK, "played_at"), PLAY_KEY)
     own_slot = _slot("played_at")
     waiting = touchdowns.selectExpr("*", f"explode(array({own_slot}, {own_slot} + 1)) AS slot")
     timed = quotes.where("quoted_at IS NOT NULL").selectExpr(
@@ -43,7 +44,7 @@ def reactions(plays: DataFrame, quotes: DataFrame) -> DataFrame:
     matches = pairs.select(
         *PLAY_KEY, "line_seq", "played_at", "provider", "spread",
         F.floor(delay).cast("bigint").alias("delay_seconds"),
-        "season",
+        "playing_week",
     )
     return matches.unionByName(touchdowns, allowMissingColumns=True)
 
@@ -60,7 +61,7 @@ def store_reactions(table: Table, batch: DataFrame) -> None:
         rows = stored.unionByName(batch).distinct()
     matches = rows.where("line_seq IS NOT NULL")
     unanswered = rows.where("line_seq IS NULL").join(matches, PLAY_KEY, "left_anti")
-    table.upsert(matches.unionByName(unanswered), ["season", *PLAY_KEY])
+    table.upsert(matches.unionByName(unanswered), ["playing_week", *PLAY_KEY])
 
 
 @job
@@ -68,11 +69,12 @@ def stream_preferred_line(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each game's preferred line and highest total current as quotes arrive."""
-    lines = choose_lines(stream_feed(spark, data_dir, "betting_lines", pace.batch_bytes)).select(
-        "game_id", "line_seq", "provider", "spread", "over_under", "n_quotes", "season"
+    quotes = stream_feed(spark, data_dir, "betting_lines", pace.batch_bytes)
+    lines = choose_lines(quotes).selectExpr(
+        "game_id", "line_seq", "provider", "spread", "over_under", "n_quotes", PLAYING_WEEK
     )
-    table = Table.named(spark, output_dir, "live_lines")
-    return keep_current(lines, table, ["game_id"], pace).drop("season")
+    table = Table.named(spark, output_dir, "live_lines", "playing_week")
+    return keep_current(lines, table, ["game_id"], pace).drop("playing_week")
 
 
 @job
@@ -84,6 +86,6 @@ def stream_quotes_after_scores(
         live_plays(spark, data_dir, pace),
         stream_feed(spark, data_dir, "betting_lines", pace.batch_bytes),
     )
-    table = Table.named(spark, output_dir, "quotes_after_scores")
+    table = Table.named(spark, output_dir, "quotes_after_scores", "playing_week")
     follow(rows, table, staged(spark, partial(store_reactions, table)), "append", pace)
-    return stored_rows(table, rows).drop("season")
+    return stored_rows(table, rows).drop("playing_week")

@@ -14,6 +14,7 @@ from chaincrew.sources.tables import Table
 from chaincrew.sources.workspace import output_folder
 from chaincrew.streaming.runner import (
     CATCH_UP,
+    PLAYING_WEEK,
     Pace,
     first_deliveries,
     follow,
@@ -49,16 +50,16 @@ def append_new_plays(table: Table, batch: DataFrame) -> None:
 
 
 def running_efficiency(plays: DataFrame) -> DataFrame:
-    """Totals of each offense in each game outside garbage time, with the game's ``season``."""
+    """Totals of each offense in each game outside garbage time."""
     counted = plays.where(is_scrimmage() & ~is_garbage()).selectExpr(
-        "game_id", "offense_play AS offense", "season", "drive_id", "play_seq", "td_play", "epa"
+        *PLAY_KEY, "offense_play AS offense", PLAYING_WEEK, "drive_id", "td_play", "epa"
     )
     totals = (
         with_first_sightings(counted, ["game_id", "offense"], "drive_id")
         .groupBy("game_id", "offense")
         .agg(
             *named(
-                season="min(season)",
+                playing_week="min(playing_week)",
                 n="count_if(NOT first_sighting)",
                 n_drive="count_if(first_sighting)",
                 tds=lenient_sum("td_play"),
@@ -97,11 +98,13 @@ def momentum_windows(plays: DataFrame) -> DataFrame:
 
 def play_bursts(plays: DataFrame) -> DataFrame:
     """Each game's plays per slot of the session gap's length. No session can end inside a slot."""
-    timed = plays.where("played_at IS NOT NULL").select(*PLAY_KEY, "season", "played_at", "td_play")
+    timed = plays.where("played_at IS NOT NULL").selectExpr(
+        *PLAY_KEY, PLAYING_WEEK, "played_at", "td_play"
+    )
     slots = first_deliveries(timed, PLAY_KEY).groupBy("game_id", F.window("played_at", SESSION_GAP))
     bursts = slots.agg(
         *named(
-            season="min(season)",
+            playing_week="min(playing_week)",
             first_play_at="min(played_at)",
             last_play_at="max(played_at)",
             n_plays="count(*)",
@@ -120,7 +123,7 @@ def join_bursts(bursts: DataFrame) -> DataFrame:
     )
     sessions = numbered.groupBy("game_id", "session_no").agg(
         *named(
-            season="min(season)",
+            playing_week="min(playing_week)",
             first_play_at="min(first_play_at)",
             last_play_at="max(last_play_at)",
             n_plays="sum(n_plays)",
@@ -171,8 +174,8 @@ def stream_game_efficiency(
 ) -> DataFrame:
     """Keep live efficiency totals for each offense in each game, leaving out garbage time."""
     totals = running_efficiency(live_plays(spark, data_dir, pace))
-    table = Table.named(spark, output_dir, "live_efficiency")
-    return keep_current(totals, table, ["game_id", "offense"], pace).drop("season")
+    table = Table.named(spark, output_dir, "live_efficiency", "playing_week")
+    return keep_current(totals, table, ["game_id", "offense"], pace).drop("playing_week")
 
 
 @job
@@ -196,8 +199,8 @@ def stream_game_sessions(
     the sessions of each game that a batch touches are rebuilt from them, replacing the old ones.
     """
     folder = output_folder(spark, output_dir)
-    slots = Table.named(spark, folder, "play_bursts")
-    sessions = Table.named(spark, folder, "game_sessions")
+    slots = Table.named(spark, folder, "play_bursts", "playing_week")
+    sessions = Table.named(spark, folder, "game_sessions", "playing_week")
 
     def apply(changed: DataFrame) -> None:
         slots.upsert(changed, ["game_id", "slot"])
@@ -206,7 +209,7 @@ def stream_game_sessions(
 
     bursts = play_bursts(live_plays(spark, data_dir, pace))
     follow(bursts, sessions, staged(spark, apply), "update", pace)
-    return stored_rows(sessions, bursts.drop("slot")).drop("season")
+    return stored_rows(sessions, bursts.drop("slot")).drop("playing_week")
 
 
 @job

@@ -16,6 +16,10 @@ from chaincrew.sources.feeds import stream_feed, tidy_plays
 from chaincrew.sources.tables import Table
 from chaincrew.sources.workspace import LoopState
 
+# Tables keyed by game are stored by this number, such as 202203. The games that are live together
+# share it, so an upsert rewrites little more than the rows that can change.
+PLAYING_WEEK = "bigint(season) * 100 + week AS playing_week"
+
 BatchStep = Callable[[DataFrame], None]
 
 

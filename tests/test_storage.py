@@ -7,15 +7,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from chaincrew.catalog import jobs
 from chaincrew.plans.betting.lines import read_lines
 from chaincrew.plans.intake.landing import read_games, read_plays
 from chaincrew.plans.intake.quality import profile_play_columns, validate_plays
 from chaincrew.plans.playbook.drives import NESTED_PLAY_FIELDS, flatten_games, nest_drives
 from chaincrew.sources.feeds import fingerprint, load_usage
+from chaincrew.sources.page_files import read_page_files
+from chaincrew.sources.schemas import RATING_PAGES, season_column
 from chaincrew.sources.tables import Table
 from chaincrew.sources.workspace import materialize, shared_folder
 from tests.builders import arrow_table, at, game, land, play, quote
-from tests.support import data_files, records, tuples
+from tests.support import assert_matches_sql, data_files, records, tuples
 
 # Awkward texts, made up to trip a text format.
 AWKWARD = [None, "", " ", " a ", "a\r\nb", "a\rb", '"', '""', '\\"', "a,b", "\0", "#", "NULL", "é😀"]
@@ -96,6 +99,26 @@ def test_new_feed_columns_pass_through(spark, tmp_path):
     assert ("kicking_usage", 0.5) in profiles
 
 
+@pytest.mark.parametrize("name", ["upsert_games", "validate_plays", "stream_play_ingest"])
+def test_feeds_may_lie_in_folders_by_season(spark, league, league_dir, tmp_path, name):
+    for feed in ("games", "game_revisions", "plays"):
+        rows = arrow_table(feed, league[feed])
+        pq.write_to_dataset(rows, tmp_path / f"{feed}.parquet", [season_column(feed)])
+    assert_matches_sql(jobs()[name](spark, tmp_path).toArrow(), jobs()[name], league_dir)
+
+
+def test_saved_pages_become_feed_rows(spark, tmp_path):
+    (tmp_path / "old").mkdir()
+    for name in ("2022-gr.html", "old/2008-gs-east.html", "index.html", "2022-gr.txt"):
+        (tmp_path / name).write_bytes(f"<p>é\r\n{name}".encode())
+    pages = read_page_files(spark, str(tmp_path))
+    assert dict(pages.dtypes) == RATING_PAGES
+    assert tuples(pages, "season", "kind", "html") == [
+        (2008, "gs", "<p>é\r\nold/2008-gs-east.html"),
+        (2022, "gr", "<p>é\r\n2022-gr.html"),
+    ]
+
+
 def test_csv_keeps_every_text(spark, tmp_path):
     games = [game(2**62 + n, venue=text, notes=text) for n, text in enumerate(AWKWARD)]
     feeds = land(tmp_path, games=[*games, game(1, season_type="postseason"), game(2, season=2013)])

@@ -1,13 +1,14 @@
 """Arrival order, batch boundaries, restarts and replays do not change what a stream stores."""
 
 import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from chaincrew.catalog import jobs
 from chaincrew.sources.tables import Table
-from chaincrew.streaming.betting import stream_quotes_after_scores
+from chaincrew.streaming.betting import stream_preferred_line, stream_quotes_after_scores
 from chaincrew.streaming.plays import stream_game_sessions, stream_play_ingest
 from chaincrew.streaming.runner import Pace
 from tests.builders import at, land, play, quote
@@ -16,6 +17,7 @@ from tests.support import assert_matches_sql, settings, tuples
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 STREAMED_FEEDS = ("plays", "betting_lines", "rating_pages")
 FILE_BY_FILE = Pace(batch_bytes=1)
+EVERY_SECOND = Pace(interval="1 second")
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -77,6 +79,26 @@ def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
     assert tuples(stream_play_ingest(spark, feeds, tmp_path), "play_seq") == [(1,), (2,)]
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    feeds = land(tmp_path / "feeds", betting_lines=[quote(1, "Bovada", "-7")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_preferred_line, spark, feeds, tmp_path, EVERY_SECOND)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            arrival = land(tmp_path / "arrival", betting_lines=[quote(2, "consensus", "-3")])
+            folder = "betting_lines.parquet"
+            os.link(f"{arrival}/{folder}/part-000.parquet", f"{feeds}/{folder}/part-001.parquet")
+            while query.lastProgress["batchId"] < 1 and query.isActive:
+                time.sleep(0.1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(running.result(), "provider", "spread", "n_quotes") == [("consensus", -3, 2)]
+
+
 def test_a_late_play_merges_two_sessions(spark, tmp_path):
     def sessions(*minutes):
         feeds = land(tmp_path / "feeds", plays=[play(n, played_at=at(n)) for n in minutes])

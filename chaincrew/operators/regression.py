@@ -20,6 +20,27 @@ _DIGITS = 7
 _MAX_LOG_ODDS = 15
 
 
+@dataclass(frozen=True)
+class Input:
+    """A column as a model sees it: held within a range, with a stand-in for unknown values."""
+
+    column: str
+    low: int
+    high: int
+    unknown: int
+    step: int = 1
+
+    @property
+    def value(self) -> str:
+        """SQL for the value, which no impossible number in the feed can take out of range."""
+        return f"greatest(least(coalesce({self.column}, {self.unknown}), {self.high}), {self.low})"
+
+    @property
+    def on_grid(self) -> str:
+        """SQL for the nearest multiple of ``step``, under which more training rows merge."""
+        return f"rint({self.value} / {self.step}) * {self.step}"
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """An intercept and a weight per term. A term is SQL over the input columns and never null.

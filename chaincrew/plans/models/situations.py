@@ -1,7 +1,6 @@
 """Models of a situation: the chance to win, to make a kick, and the points a drive is worth."""
 
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +9,20 @@ from chaincrew.catalog import job
 from chaincrew.functions.expressions import named
 from chaincrew.functions.plays import is_field_goal, kick_made
 from chaincrew.operators.joins import lookup
-from chaincrew.operators.regression import LinearModel, fit_linear_model
+from chaincrew.operators.regression import Input, LinearModel, fit_linear_model
 from chaincrew.plans.models.registry import save_model
 from chaincrew.settings import LATEST_SEASON
 from chaincrew.sources.feeds import distinct_plays, load_plays, read_feed
 from chaincrew.sources.schemas import GAMES
 
-
-def bounded(value: str, low: int, high: int, unknown: int) -> str:
-    """SQL that keeps an impossible value from pulling on a model, and fills in an unknown one."""
-    return f"greatest(least(coalesce({value}, {unknown}), {high}), {low})"
+WIN_INPUTS = (
+    Input("period", 1, 4, unknown=2),
+    Input("score_diff", -35, 35, unknown=0),
+    Input("yards_to_goal", 0, 100, unknown=70, step=10),
+    Input("down", 1, 4, unknown=1),
+    Input("site", -1, 1, unknown=0),
+    Input("elo_edge", -800, 800, unknown=0, step=40),
+)
 
 
 def situations(plays: DataFrame, games: DataFrame, *extra: Column | str) -> DataFrame:
@@ -48,34 +51,15 @@ def situations(plays: DataFrame, games: DataFrame, *extra: Column | str) -> Data
     )
 
 
-class Input(NamedTuple):
-    """A model input: its range, the value assumed when it is unknown, and its training grid."""
-
-    low: int
-    high: int
-    unknown: int
-    step: int = 1
-
-
-WIN_INPUTS = {
-    "period": Input(1, 4, unknown=2),
-    "score_diff": Input(-35, 35, unknown=0),
-    "yards_to_goal": Input(0, 100, unknown=70, step=10),
-    "down": Input(1, 4, unknown=1),
-    "site": Input(-1, 1, unknown=0),
-    "elo_edge": Input(-800, 800, unknown=0, step=40),
-}
-
-
-def fit_win_probability(plays: DataFrame, inputs: Mapping[str, Input] = WIN_INPUTS) -> LinearModel:
+def fit_win_probability(plays: DataFrame, inputs: Sequence[Input] = WIN_INPUTS) -> LinearModel:
     """A logistic model of ``won`` over ``situations``.
 
     Every input has its own weight in each period, so that the ball, the field and the points stay
     comparable as time runs out. Training snaps the inputs to their grids, so the merged rows stop
     growing however many plays there are.
     """
-    in_steps = {name: f"{bounded(name, *spec[:3])} / {spec.step}" for name, spec in inputs.items()}
-    snapped = {name: f"rint({in_steps[name]}) * {spec.step}" for name, spec in inputs.items()}
+    in_steps = {one.column: f"{one.value} / {one.step}" for one in inputs}
+    snapped = {one.column: one.on_grid for one in inputs}
     period = in_steps.pop("period")
     terms = [f"int({period} = {now})" for now in (2, 3, 4)]
     terms += [f"if({period} = {now}, {x}, 0)" for x in in_steps.values() for now in (1, 2, 3, 4)]
@@ -94,7 +78,7 @@ def field_goal_attempts(plays: DataFrame) -> DataFrame:
 
 def fit_field_goals(attempts: DataFrame) -> LinearModel:
     """A logistic model of ``made`` that never rises with the distance."""
-    distance = bounded("yards_to_goal", 0, 100, unknown=20)
+    distance = Input("yards_to_goal", 0, 100, unknown=20).value
     kicks = attempts.select("yards_to_goal", "made")
     model = fit_linear_model(kicks, [distance], "made", ceiling=1)
     if model.weights.get(distance, 0) > 0:

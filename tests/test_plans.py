@@ -6,6 +6,7 @@ import pytest
 
 from chaincrew.catalog import jobs
 from chaincrew.operators.joins import lookup
+from chaincrew.operators.linear_systems import ClusterSolver
 from chaincrew.operators.sizing import TASK_LIMIT_SETTING
 from chaincrew.plans.adjustment.observations import EPA_ONLY, exposure_rates
 from chaincrew.plans.efficiency.game_stats import game_stats_inputs, team_game_rows
@@ -13,8 +14,9 @@ from chaincrew.plans.schedule.game_info import game_info_rows
 from chaincrew.plans.schedule.games import flag_non_members
 from chaincrew.sources.feeds import read_feed
 from chaincrew.sources.tables import Table
+from chaincrew.sources.workspace import LoopState
 from tests.builders import land, page
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, settings, tuples
 
 EAGER_SPLITTING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -90,8 +92,9 @@ def test_a_hot_key_is_split_in_joins(spread_out):
     )
     teams = spread_out.range(1000).selectExpr("string(id) AS team", "'FBS' AS division")
     totals = games.groupBy("home_team").count()
+    regrouped = lookup(games, totals, "home_team", "left").groupBy("home_team", "id").max("count")
     with settings(spread_out, EAGER_SPLITTING):
-        for joined in (lookup(games, totals, "home_team", "left"), flag_non_members(games, teams)):
+        for joined in (regrouped, flag_non_members(games, teams)):
             assert len(joined.collect()) == 30_000
             assert "skew=true" in plan_of(joined)
 
@@ -102,3 +105,20 @@ def test_games_beyond_the_task_limit_are_split(spread_out, league_dir, name):
         result = jobs()[name](spread_out, league_dir)
     assert "/blocks-" in plan_of(result)
     assert_matches_sql(result.toArrow(), jobs()[name], league_dir)
+
+
+def test_a_solver_step_does_not_shuffle_the_links(spread_out, monkeypatch):
+    save, plans = LoopState.save, []
+
+    def recording(self, state):
+        plans.append(plan_of(state))
+        return save(self, state)
+
+    monkeypatch.setattr(LoopState, "save", recording)
+    nodes = spread_out.range(2).selectExpr("id", "id div 2 AS part", "string(id) AS node")
+    unknowns = nodes.selectExpr("part", "node", "array(3D) AS diagonal", "array(8D) AS target")
+    links = nodes.selectExpr("part", "node", "string(1 - id) AS neighbor", "1D AS weight")
+    solved = ClusterSolver(["part"], width=1).solve(unknowns, links)
+    assert tuples(solved, "solution") == [([2],), ([2],)]
+    above_links = plans[-1].partition("InMemoryTableScan")[0].rpartition("Join")[2]
+    assert "InMemoryTableScan" in plans[-1] and "Exchange" not in above_links

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from chaincrew.catalog import jobs
 from chaincrew.session import build_session
+from chaincrew.sources.workspace import discard_intermediates
 from chaincrew.streaming.runner import Pace
 
 
@@ -71,8 +72,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("chaincrew").setLevel(logging.INFO)
     spark = build_session(settings=dict(arguments.pop("conf", [])))
-    result = function(spark, **arguments)
-    if result_path:
-        result.write.parquet(result_path)
-    else:
-        result.show(60, truncate=30)
+    try:
+        result = function(spark, **arguments)
+        if result_path:
+            result.write.parquet(result_path)
+        else:
+            result.show(60, truncate=30)
+    finally:
+        discard_intermediates(spark)

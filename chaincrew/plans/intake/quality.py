@@ -7,6 +7,7 @@ from chaincrew.functions.expressions import named, stacked
 from chaincrew.functions.plays import landed_late
 from chaincrew.operators.columns import columns_of_type, nan_to_null
 from chaincrew.sources.feeds import read_feed
+from chaincrew.sources.tables import Table
 from chaincrew.sources.workspace import output_folder
 
 _KIND_FLAGS = ("rush", "pass", "punt", "kickoff_play")
@@ -112,9 +113,7 @@ def validate_plays(spark: SparkSession, data_dir: str, output_dir: str | None =
     checked = find_faults(read_feed(spark, data_dir, "plays"), read_feed(spark, data_dir, "games"))
     judged = checked.selectExpr("*", "if(size(faults) = 0, 'clean', 'quarantine') AS verdict")
     path = f"{output_folder(spark, output_dir)}/checked_plays"
-    layout = ("verdict", "year")
-    judged.hint("rebalance", *layout).write.mode("overwrite").partitionBy(*layout).parquet(path)
-    stored = spark.read.schema(judged.schema).parquet(path)
+    stored = Table(spark, path, "verdict", then_by=["year"]).overwrite(judged)
     return stored.selectExpr(
         "game_id", "play_seq", "year", "copies", "faults", "verdict = 'clean' AS is_clean"
     )

@@ -5,26 +5,27 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path is there and is a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
 def visible_entries(spark: SparkSession, folder: str) -> Iterator[str]:
     """The paths in a folder that Spark does not treat as hidden; none if there is no folder."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return
     entries = system.listStatusIterator(location)
@@ -36,7 +37,7 @@ def visible_entries(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if there is no such file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return ""
     stream = system.open(location)
@@ -48,7 +49,7 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text as a file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location)
     try:
         stream.write(text.encode())

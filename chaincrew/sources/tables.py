@@ -21,11 +21,14 @@ class Table:
 
     Spark stages new files and swaps them in when the job commits. So new rows may derive from the
     table itself, and a failed job leaves the table as it was.
+
+    ``then_by`` names columns that divide each partition into further folders.
     """
 
     spark: SparkSession
     path: str
     partition_by: str = "season"
+    then_by: Sequence[str] = ()
 
     @classmethod
     def named(
@@ -101,13 +104,15 @@ class Table:
 
     def _replace(self, rows: DataFrame, folders: list[str], order_by: Sequence[str] = ()) -> None:
         self._revoke_stamp()
+        for _ in self.then_by:
+            folders = [sub for top in folders for sub in files.visible_entries(self.spark, top)]
         old_files = [next(files.visible_entries(self.spark, folder), None) for folder in folders]
         writer = self._writer(rows, order_by).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
         # Spark skips a partition that gets no rows. Its old files give it away.
         for folder, old_file in zip(folders, old_files, strict=True):
             if old_file and files.exists(self.spark, old_file):
-                rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
+                rows.drop(*self._layout).limit(0).write.mode("overwrite").parquet(folder)
 
     def _revoke_stamp(self) -> None:
         if not self.has_stamp(""):
@@ -116,11 +121,11 @@ class Table:
     def _writer(self, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrameWriter:
         # Either shuffle spreads a large partition over many tasks and packs small ones together.
         if order_by:
-            order = [self.partition_by, *order_by]
+            order = [*self._layout, *order_by]
             arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         else:
-            arranged = rows.hint("rebalance", self.partition_by)
-        return arranged.write.partitionBy(self.partition_by)
+            arranged = rows.hint("rebalance", *self._layout)
+        return arranged.write.partitionBy(*self._layout)
 
     def _folder(self, value) -> str:
         return f"{self.path}/{self.partition_by}={value}"
@@ -128,6 +133,10 @@ class Table:
     def _stamp_note(self, partition: int | None) -> str:
         return f"{self.path if partition is None else self._folder(partition)}/_finished"
 
+    @property
+    def _layout(self) -> list[str]:
+        return [self.partition_by, *self.then_by]
+
     @property
     def _schema_note(self) -> str:
         return f"{self.path}/_schema.json"

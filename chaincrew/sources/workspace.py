@@ -6,6 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chaincrew.sources import files
+
+# The uniquely named folders that this process has written intermediate results to.
+_own_folders: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -56,6 +61,14 @@ class LoopState:
         return _continue_from(self._spark, state, next(self._paths))
 
 
+def discard_intermediates(spark: SparkSession) -> None:
+    """Delete what this process has materialized. Call it once no job's result is still needed."""
+    while _own_folders:
+        system, location = files.locate(spark, _own_folders.pop())
+        system.delete(location, True)
+
+
 def _continue_from(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    _own_folders.add(path)
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

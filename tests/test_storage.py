@@ -16,7 +16,7 @@ from chaincrew.sources.feeds import fingerprint, load_usage
 from chaincrew.sources.page_files import read_page_files
 from chaincrew.sources.schemas import RATING_PAGES, season_column
 from chaincrew.sources.tables import Table
-from chaincrew.sources.workspace import materialize, shared_folder
+from chaincrew.sources.workspace import discard_intermediates, materialize, shared_folder
 from tests.builders import arrow_table, at, game, land, play, quote
 from tests.support import assert_matches_sql, data_files, records, tuples
 
@@ -76,6 +76,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_discarding_spares_all_but_intermediate_results(spark):
+    numbers = materialize(spark.range(3).selectExpr("id", "2022 AS season"), "discarded")
+    trial = Table.named(spark, None, "trial").overwrite(numbers)
+    shared = Path(shared_folder(spark))
+    assert list(shared.glob("*/discarded-*"))
+    discard_intermediates(spark)
+    assert not list(shared.glob("*/discarded-*")) and trial.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -157,6 +166,13 @@ def test_every_play_is_either_clean_or_quarantined(spark, tmp_path):
     assert Path(tmp_path, "out/checked_plays/verdict=clean/year=2022").is_dir()
 
 
+def test_a_play_leaves_the_quarantine_once_its_game_is_known(spark, tmp_path):
+    feeds = land(tmp_path, plays=[play(1)])
+    assert tuples(validate_plays(spark, feeds, tmp_path), "is_clean") == [(False,)]
+    land(feeds, games=[game(1)])
+    assert tuples(validate_plays(spark, feeds, tmp_path), "is_clean") == [(True,)]
+
+
 def test_nested_games_flatten_without_loss(spark, league, league_dir):
     fields = ("game_id", "drive_id", *NESTED_PLAY_FIELDS)
     flat = tuples(flatten_games(nest_drives(spark, league_dir)))

@@ -1,10 +1,14 @@
 """The 37 efficiency metrics, over scrimmage plays outside garbage time.
 
-Plays are reduced once to totals per drive. Those add up to any coarser grain, and every rate is
-divided out last, so a season's rate pools its plays and is never an average of game rates.
+Plays are reduced to additive totals per game, which sum to any coarser grain. Every rate is divided
+out last, so a season's rate pools its plays and is never an average of game rates.
+
+Only the count of drives and their yards need the much finer grain of a drive. They come from a
+second, narrow scan, because carrying all totals through that grain would double the shuffle.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,13 +55,7 @@ _MEANS = {
     "to_go": "distance",
 }
 
-_ADDITIVE = (
-    *_LENIENT_TOTALS,
-    *_STRICT_TOTALS,
-    *_MEANS,
-    *[f"{name}_count" for name in _MEANS],
-    "garbage_plays",
-)
+_SUMMED = (*_LENIENT_TOTALS, *_MEANS, *[f"{name}_count" for name in _MEANS], "garbage_plays")
 
 METRICS = {
     "n": "plays",
@@ -100,72 +98,82 @@ METRICS = {
 }
 
 
-def drive_totals(plays: DataFrame, garbage_limits: Mapping[int, int] = GARBAGE_LIMITS) -> DataFrame:
-    """Additive totals per game side and drive, with the yard lines of its first counted play."""
+class PlayTotals(NamedTuple):
+    """The totals of each game side, and the first counted play of each of its drives."""
+
+    games: DataFrame
+    drives: DataFrame
+
+
+def play_totals(plays: DataFrame, garbage_limits: Mapping[int, int] = GARBAGE_LIMITS) -> PlayTotals:
+    """Reduce plays to all that the metrics need."""
     scrimmage = with_features(plays.where(is_scrimmage()), garbage_limits)
     sides = scrimmage.withColumnsRenamed({"offense_play": "offense", "defense_play": "defense"})
     counted = {
         name: f"if({_COUNTED}, {value}, NULL)" for name, value in (_LENIENT_TOTALS | _MEANS).items()
     }
-    order = f"if({_COUNTED}, play_seq, NULL)"
-    return sides.groupBy(*GAME_KEYS, "drive_id").agg(
+    games = sides.groupBy(*GAME_KEYS).agg(
         *named(
             **{name: f"sum({value})" for name, value in counted.items()},
             **{name: strict_sum(value, _COUNTED) for name, value in _STRICT_TOTALS.items()},
             **{f"{name}_count": f"count({counted[name]})" for name in _MEANS},
             garbage_plays="sum(garbage)",
-            first_seq=f"min({order})",
-            start_yards=f"min_by(drive_start_yards_to_goal, {order})",
-            end_yards=f"min_by(drive_end_yards_to_goal, {order})",
         )
     )
+    yard_lines = {f"drive_{end}_yards_to_goal": f"{end}_yards" for end in ("start", "end")}
+    located = sides.where(_COUNTED).withColumnsRenamed(yard_lines)
+    return PlayTotals(games, _first_of_drives(located, GAME_KEYS, "play_seq"))
 
 
-def efficiency_metrics(drives: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The metrics per ``keys``, from totals that have one row per drive of a group.
+def game_metrics(totals: PlayTotals) -> DataFrame:
+    """The metrics of each offense in each game."""
+    return _metrics(totals.games, totals.drives, GAME_KEYS)
 
-    A group with nothing but garbage time has no row.
-    """
-    totals = drives.groupBy(*keys).agg(
-        *named(
-            **{name: lenient_sum(name) for name in _ADDITIVE if name not in _STRICT_TOTALS},
-            **{name: f"bigint(nanvl(sum({name}), NULL))" for name in _STRICT_TOTALS},
-            drives="count(plays)",
-            field_ahead=lenient_sum("start_yards"),
-            field_covered=lenient_sum("bigint(start_yards) - end_yards"),
-        )
-    )
-    return totals.where("plays > 0").select(*keys, *named(**METRICS))
 
+def season_metrics(totals: PlayTotals, sides: Sequence[str] = ("offense", "defense")) -> DataFrame:
+    """The metrics of each team and season, with and without the ball."""
+    by_side = stacked(*[{"side": f"'{side}'", "team": side} for side in sides])
+    # Rows with one drive id, such as all without an id, are one drive that begins at the earliest.
+    # Game and play are folded into one number because ordering by a struct would force a sort.
+    began = f"cast(game_id AS decimal(19)) * {10**19} + play_seq AS began"
+    drives = totals.drives.selectExpr("*", began).select("*", by_side)
+    merged = _first_of_drives(drives, SEASON_KEYS, "began")
+    return _metrics(totals.games.select("*", by_side), merged, SEASON_KEYS)
 
-def game_metrics(drives: DataFrame) -> DataFrame:
-    """The metrics of each offense in each game, from ``drive_totals``."""
-    return efficiency_metrics(drives, GAME_KEYS)
 
+def _first_of_drives(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    firsts = {name: f"min_by({name}, {order})" for name in ("start_yards", "end_yards")}
+    return rows.groupBy(*keys, "drive_id").agg(*named(**{order: f"min({order})"}, **firsts))
 
-def season_metrics(drives: DataFrame, sides: Sequence[str] = ("offense", "defense")) -> DataFrame:
-    """The metrics of each team and season with and without the ball, from ``drive_totals``."""
-    # Rows with one drive id, such as all without an id, are one drive that begins at the earliest.
-    # Game and play are folded into one number because ordering by a struct would force a sort.
-    began = drives.selectExpr("*", f"cast(game_id AS decimal(19)) * {10**19} + first_seq AS began")
-    by_side = began.select("*", stacked(*[{"side": f"'{side}'", "team": side} for side in sides]))
-    merged = by_side.groupBy(*SEASON_KEYS, "drive_id").agg(
+
+def _metrics(games: DataFrame, drives: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The metrics per ``keys``. A group with nothing but garbage time has no row."""
+    sums = games.groupBy(*keys).agg(
+        *named(
+            **{name: lenient_sum(name) for name in _SUMMED},
+            **{name: f"bigint(nanvl(sum({name}), NULL))" for name in _STRICT_TOTALS},
+        )
+    )
+    # One struct matches null keys too, and lets Spark drop the join if no drive metric is wanted.
+    group = named(group=f"struct({', '.join(keys)})")
+    field = drives.groupBy(*group).agg(
         *named(
-            **{name: f"sum({name})" for name in _ADDITIVE},
-            start_yards="min_by(start_yards, began)",
-            end_yards="min_by(end_yards, began)",
+            drives="count(*)",
+            field_ahead=lenient_sum("start_yards"),
+            field_covered=lenient_sum("bigint(start_yards) - end_yards"),
         )
     )
-    return efficiency_metrics(merged, SEASON_KEYS)
+    joined = sums.where("plays > 0").select("*", *group).join(field, "group", "left")
+    return joined.select(*keys, *named(**METRICS))
 
 
 @job
 def game_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each offense in each game by 37 efficiency metrics, leaving out garbage time."""
-    return game_metrics(drive_totals(load_plays(spark, data_dir)))
+    return game_metrics(play_totals(load_plays(spark, data_dir)))
 
 
 @job
 def season_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each team's offense and defense over a season by the same 37 metrics."""
-    return season_metrics(drive_totals(load_plays(spark, data_dir)))
+    return season_metrics(play_totals(load_plays(spark, data_dir)))

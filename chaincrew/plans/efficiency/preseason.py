@@ -10,7 +10,7 @@ from chaincrew.functions.expressions import named
 from chaincrew.operators.joins import lookup
 from chaincrew.operators.ordered import rank_rows
 from chaincrew.plans.efficiency.game_stats import load_matchups
-from chaincrew.plans.efficiency.metrics import SEASON_KEYS, drive_totals, season_metrics
+from chaincrew.plans.efficiency.metrics import SEASON_KEYS, play_totals, season_metrics
 from chaincrew.settings import MIN_SEASON_PLAYS, SEASONS
 from chaincrew.sources.feeds import load_plays, load_talent, load_usage
 from chaincrew.sources.tables import Table
@@ -123,7 +123,7 @@ def preseason_stats(
     followed = [season for season in seasons if season + 1 in seasons]
     rows = build_preseason_stats(
         load_matchups(spark, data_dir, seasons),
-        season_metrics(drive_totals(load_plays(spark, data_dir, followed))),
+        season_metrics(play_totals(load_plays(spark, data_dir, followed))),
         load_usage(spark, data_dir, seasons),
         load_talent(spark, data_dir, seasons),
     )
@@ -133,13 +133,13 @@ def preseason_stats(
 @job
 def prior_season_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give teams of any division last season's rates, also for the season not yet scheduled."""
-    return last_season_rates(season_metrics(drive_totals(load_plays(spark, data_dir))))
+    return last_season_rates(season_metrics(play_totals(load_plays(spark, data_dir))))
 
 
 @job
 def metric_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which rates carry over from one season to the next and so deserve weight as priors."""
-    return year_over_year(season_metrics(drive_totals(load_plays(spark, data_dir))))
+    return year_over_year(season_metrics(play_totals(load_plays(spark, data_dir))))
 
 
 @job

@@ -10,7 +10,7 @@ from chaincrew.operators.clustering import k_means, standardize
 from chaincrew.operators.joins import lookup
 from chaincrew.operators.neighbors import nearest_neighbors
 from chaincrew.operators.ordered import Ordering
-from chaincrew.plans.efficiency.metrics import drive_totals, season_metrics
+from chaincrew.plans.efficiency.metrics import play_totals, season_metrics
 from chaincrew.plans.efficiency.preseason import TEAM_SEASON
 from chaincrew.plans.schedule.games import SLATE, by_team
 from chaincrew.settings import MIN_SEASON_PLAYS
@@ -22,7 +22,7 @@ STYLE_FEATURES = ("pass_share", "sr", "epapp", "explosiveness")
 
 def style_profiles(plays: DataFrame, min_plays: int = MIN_SEASON_PLAYS) -> DataFrame:
     """The four standardized style features of each offense and season with enough plays."""
-    offenses = season_metrics(drive_totals(plays), ["offense"])
+    offenses = season_metrics(play_totals(plays), ["offense"])
     profiles = (
         offenses.where(f"team IS NOT NULL AND n >= {min_plays}")
         .where(is_finite("epapp") & is_finite("explosiveness"))

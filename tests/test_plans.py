@@ -45,9 +45,7 @@ def full_plans(spark):
         ("special_teams", 1),
         ("profile_play_columns", 1),
         ("frequent_rushers", 1),
-        ("game_efficiency", 2),
         ("situation_cube", 2),
-        ("season_efficiency", 3),
     ],
 )
 def test_one_scan_and_few_shuffles(spread_out, league_dir, name, shuffles):
@@ -56,6 +54,19 @@ def test_one_scan_and_few_shuffles(spread_out, league_dir, name, shuffles):
     assert "EvalPython" not in plan
 
 
+@pytest.mark.parametrize("name", ["game_efficiency", "season_efficiency"])
+def test_only_yard_lines_pass_through_the_drive_grain(spread_out, league_dir, name):
+    metrics = jobs()[name](spread_out, league_dir)
+    plan = plan_of(metrics)
+    scans = re.findall(r"ReadSchema: (.*)", plan)
+    (drive_scan,) = [scan for scan in scans if "drive_id" in scan]
+    assert len(scans) == 2 and not re.search("play_text|play_type|epa", drive_scan)
+    by_drive = re.findall(r"Aggregate\(keys=[^\]]*drive_id.*", plan)
+    assert by_drive and not any("sum(" in step for step in by_drive)
+    assert not re.search("SortAggregate|EvalPython", plan)
+    assert "drive_id" not in plan_of(metrics.select("season", "epapp"))
+
+
 def test_pages_that_fill_the_cores_are_not_shuffled(spark, tmp_path):
     for page_id in range(spark.sparkContext.defaultParallelism):
         land(tmp_path, rating_pages=[page(page_id, {})])

@@ -8,7 +8,7 @@ from chaincrew.plans.adjustment.observations import observe
 from chaincrew.plans.adjustment.opp_adj import opp_adj
 from chaincrew.plans.efficiency.game_stats import build_game_stats, matchups
 from chaincrew.plans.efficiency.kicking import game_kicking
-from chaincrew.plans.efficiency.metrics import METRICS, drive_totals, game_metrics, season_metrics
+from chaincrew.plans.efficiency.metrics import METRICS, game_metrics, play_totals, season_metrics
 from chaincrew.plans.efficiency.preseason import preseason_stats
 from chaincrew.plans.pages.ratings import game_ratings, game_splits, merge_ratings
 from chaincrew.plans.schedule.game_info import build_game_info
@@ -44,7 +44,7 @@ def _game_info(spark, games, quotes=(), **options):
 def _game_stats(spark, games, plays, **options):
     plays = plays_frame(spark, plays)
     sides = matchups(frame(spark, "games", games))
-    efficiency = game_metrics(drive_totals(plays))
+    efficiency = game_metrics(play_totals(plays))
     return build_game_stats(sides, efficiency, game_kicking(plays), **options)
 
 
@@ -85,7 +85,7 @@ def test_rest_counts_lower_division_games_and_local_dates(spark):
 
 
 def test_efficiency_of_one_offense(spark):
-    (row,) = records(game_metrics(drive_totals(plays_frame(spark, ONE_OFFENSE))))
+    (row,) = records(game_metrics(play_totals(plays_frame(spark, ONE_OFFENSE))))
     expected = {"n": 5, "epa_tot": 1, "epapp": 0.2, "sr": 0.2, "explosiveness": 4, "ypp": 14.6}
     expected |= {"db_havoc": 2 / 3, "f7_havoc": 0.5, "havoc": 0.6, "avg_distance": 9.8}
     expected |= {"n_drive": 2, "td_rate": 0.5, "to_rate": 0.5, "garbage_rate": 1 / 6}
@@ -97,7 +97,7 @@ def test_efficiency_of_one_offense(spark):
 def test_one_missing_description_blanks_only_the_havoc_it_feeds(spark):
     plays = plays_frame(spark, [*ONE_OFFENSE, play(10, play_text=None, epa=float("nan"))])
     columns = ("db_havoc", "havoc", "f7_havoc", "epapp", "epapp_rush")
-    found = tuples(game_metrics(drive_totals(plays)), *columns)
+    found = tuples(game_metrics(play_totals(plays)), *columns)
     assert_rows(found, [(None, None, 1 / 3, 1 / 6, -0.125)])
 
 
@@ -107,7 +107,7 @@ def test_a_season_pools_plays_and_joins_drives_without_an_id(spark):
         *[play(seq, **_drive(None, 70 + seq, 60)) for seq in (7, 8, 9)],
         play(1, game_id=0, score_diff=50, **_drive(None, 99, 0)),
     ]
-    season = season_metrics(drive_totals(plays_frame(spark, plays)), ["offense"])
+    season = season_metrics(play_totals(plays_frame(spark, plays)), ["offense"])
     columns = ("epapp", "n_drive", "available_yards", "drive_yards", "garbage_rate")
     assert tuples(season, *columns) == [(1.0, 1, 77, 17, 0.2)]
 

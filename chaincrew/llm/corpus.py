@@ -19,6 +19,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def text_hash() -> Column:
+    """A hash of the text, which tells apart rows that share an id or have none."""
+    return F.xxhash64(whole_text()).alias("text_hash")
+
+
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     """``doc_id``, a ``text`` that is never null, and nothing else unless it is asked for."""
     return docs.select(F.col("doc_id").cast("long"), whole_text(), *more)

@@ -9,14 +9,13 @@ from collections import defaultdict
 from collections.abc import Callable
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaincrew.llm.arrays import from_flat, to_flat
 from chaincrew.llm.corpus import texts_of, whole_text
 from chaincrew.llm.tasks import map_portions
+from chaincrew.llm.words import collapse_spaces
 from chaincrew.sources.workspace import materialize
 
 # The most digests that are salted, and so broadcast. Any other has a smaller share of the rows
@@ -81,18 +80,6 @@ def drop_exact_copies(docs: DataFrame, n_salts: int = 32) -> DataFrame:
     return keyed.dropDuplicates(["key"]).join(staying, stays, "left_semi").select("row.*")
 
 
-def collapse_spaces(texts: pa.Array) -> pa.Array:
-    """The texts as UTF-8, with one space for each run of ASCII white space."""
-    data, bounds = to_flat(texts)
-    data = np.where(data - np.uint8(0x09) < 5, np.uint8(0x20), data)
-    space = data == 0x20
-    surplus = np.zeros(len(data) + 1, bool)
-    surplus[1:-1] = space[1:] & space[:-1]
-    surplus[bounds] = False
-    dropped = np.flatnonzero(surplus)
-    return from_flat(np.delete(data, dropped), bounds - np.searchsorted(dropped, bounds))
-
-
 def _combine_locally(digest: Callable[[bytes], str], portion: pa.RecordBatch) -> dict:
     groups = defaultdict(list)
     contents = collapse_spaces(portion["text"]).to_pylist()

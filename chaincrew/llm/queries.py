@@ -3,19 +3,94 @@
 Bulky outputs, such as texts and token ids, are reported by their sizes and checksums.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaincrew.llm import quality, toxicity
 from chaincrew.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
-from chaincrew.llm.corpus import read_table, texts_of
+from chaincrew.llm.corpus import held_out, read_table, texts_of
 from chaincrew.llm.exact_dedup import exact_groups
+from chaincrew.llm.language_model import encode_corpus, score_documents, train_language_model
+from chaincrew.llm.near_dedup import near_copy_classes
 from chaincrew.llm.packing import pack_documents
+from chaincrew.llm.quality import QualityModel, fit_quality, score_quality, site_of
 from chaincrew.llm.sharding import shuffle_into_shards
 from chaincrew.llm.token_files import read_token_files, write_token_files
 from chaincrew.llm.tokenizing import JsonTokenizer, read_vocabulary
 from chaincrew.llm.top_k import quantize, top_k_search
+from chaincrew.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from chaincrew.llm.unigrams import count_words, unigram_scores
 from chaincrew.sources.workspace import output_folder
 
+# Classifiers never learn from one fold in three, nor language models from one in five.
+LABEL_FOLDS, TEXT_FOLDS = 3, 5
+
+
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """One column of the table ``labels`` as ``label``, without the held-out fold."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out(LABEL_FOLDS))
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the folder's labelled documents teach."""
+    docs = read_table(spark, data_dir, "documents")
+    return fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The model that the folder's labelled documents teach."""
+    docs = read_table(spark, data_dir, "documents")
+    return fit_quality(docs, training_labels(spark, data_dir, "quality"))
+
+
+def document_site() -> tuple[Column, Column]:
+    """A document's host and path: those of its source if that is a URL, else source and language."""
+    return site_of("source", "lang")
+
+
+def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces in sequences of 4,096 tokens, with their ids."""
+    definition = read_vocabulary(docs.sparkSession, "word_bpe_49k.json", tokenizer_dir)
+    return pack_documents(docs, JsonTokenizer(definition), end_id=2)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity and show the sentences that offend."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return _with_decisions(scored, toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, from its text and from the site that it came from."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, quality_model(spark, data_dir), *document_site())
+    return _with_decisions(scored, quality.THRESHOLD)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every document into its class of near copies, of which the lowest id stays."""
+    return near_copy_classes(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Give every document's log10 probability by the attention model and by word frequencies."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(TEXT_FOLDS)
+    tokenizer = JsonTokenizer(read_vocabulary(spark, "word_bpe_49k.json", tokenizer_dir))
+    encoded = encode_corpus(docs, tokenizer, end_id=tokenizer.n_ids - 1)
+    model = train_language_model(encoded.where(~is_held_out), tokenizer.n_ids)
+    baseline = unigram_scores(docs, count_words(docs.where(~is_held_out)))
+    # A struct matches null ids too.
+    key = F.struct("doc_id", "text_hash").alias("key")
+    scores = score_documents(encoded, model).select(key, "score", "n_subwords").dropDuplicates(["key"])
+    return baseline.select("*", key).join(scores, "key").select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        *("n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"),
+    )
+
 
 def stored_tokens(
     spark: SparkSession,
@@ -76,7 +151,16 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack the documents into sequences of 4,096 tokens and list the pieces."""
-    tokenizer = JsonTokenizer(read_vocabulary(spark, "word_bpe_49k.json", tokenizer_dir))
-    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer, end_id=2)
+    pieces = pack_for_training(read_table(spark, data_dir, "documents"), tokenizer_dir)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def _with_decisions(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.select(
+        "doc_id",
+        held_out(LABEL_FOLDS).alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        *scored.drop("doc_id", "score").columns,
+    )

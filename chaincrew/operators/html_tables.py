@@ -1,8 +1,10 @@
 """The first table of each stored web page, as ordered rows of cell texts."""
 
+import logging
 import re
 import sys
 from collections.abc import Iterator
+from decimal import Decimal
 from html import unescape
 
 import pyarrow as pa
@@ -20,19 +22,23 @@ _TABLE_EDGE = re.compile(rf"<(/?)table(?=[\s/>]){_ATTRIBUTES}>?", re.I)
 _TABLE_TAG = re.compile(rf"<(/?t(?:[dhr]|head|body|foot))(?=[\s/>])({_ATTRIBUTES})>?", re.I)
 _ANY_TAG = re.compile(rf"</?[A-Za-z]{_ATTRIBUTES}>?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s/]*))?""")
-_COUNT = re.compile(r"""["']?\s*([0-9]{1,9})\s*["']?""")
+_COUNT = re.compile(r"""["']?\s*([0-9]++)\s*["']?""")
 
-# The widest cell that the HTML standard allows.
-_MAX_COLSPAN = 1000
+# A page's table travels as one row, and Arrow cannot address a value of twice this size.
+MAX_GRID_BYTES = 2**30
+_CELL_BYTES = 16
 
 Cell = tuple[str, str]
 
 
-def table_rows(pages: DataFrame, html_column: str = "html") -> DataFrame:
-    """Replace each page by its table's rows: ``row_idx`` from 1 and the array ``cells``.
+class OversizedTable(ValueError):
+    """Its spans make a table too large for one row."""
+
 
-    The other columns of a page are kept. Python is needed because a cell that spans rows shifts the
-    cells below it.
+def table_grids(pages: DataFrame, html_column: str = "html") -> DataFrame:
+    """Replace each page's markup by the ``grid`` of its table, which is null if it is oversized.
+
+    Python is needed because a cell that spans rows shifts the cells below it.
     """
     kept = pages.drop(html_column)
     schema = kept.selectExpr("*", "cast(NULL AS array<array<string>>) AS grid").schema
@@ -40,25 +46,46 @@ def table_rows(pages: DataFrame, html_column: str = "html") -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, page in enumerate(batch[html_column]):
-                grid = pa.array([first_table(page.as_py())], pa.list_(pa.list_(pa.string())))
-                yield batch.slice(index, 1).drop_columns([html_column]).append_column("grid", grid)
+                row = batch.slice(index, 1).drop_columns([html_column])
+                try:
+                    grid = first_table(page.as_py())
+                except OversizedTable:
+                    logging.getLogger(__name__).warning("Oversized table in %s", row.to_pylist())
+                    grid = None
+                yield row.append_column("grid", pa.array([grid], pa.list_(pa.list_(pa.string()))))
+
+    return fill_cores(pages).mapInArrow(parse, schema)
 
-    grids = fill_cores(pages).mapInArrow(parse, schema)
-    rows = grids.selectExpr("*", "posexplode(grid) AS (offset, cells)")
-    return rows.selectExpr(*kept.columns, "offset + 1 AS row_idx", "cells")
+
+def table_rows(pages: DataFrame, html_column: str = "html") -> DataFrame:
+    """Replace each page by its table's rows: ``row_idx`` from 1 and the array ``cells``.
+
+    The other columns of a page are kept. A page with an oversized table is reported as broken by a
+    single row whose ``cells`` are null.
+    """
+    grids = table_grids(pages, html_column)
+    rows = grids.selectExpr("*", "posexplode(coalesce(grid, array(NULL))) AS (offset, cells)")
+    return rows.selectExpr(*grids.drop("grid").columns, "offset + 1 AS row_idx", "cells")
 
 
 def first_table(page: str | None) -> list[list[str]]:
     """One page's table. A spanning cell repeats its text in each position that it covers."""
-    grid = []
+    grid, room = [], MAX_GRID_BYTES
+    written = _written_rows(page or "")
     hanging: dict[int, tuple[str, int]] = {}
-    for number, cells in enumerate(_written_rows(page or "")):
+    for number, cells in enumerate(written):
         hanging = {column: span for column, span in hanging.items() if span[1] > number}
         row: list[str] = []
         for attributes, text in cells:
             while len(row) in hanging:
                 row.append(hanging[len(row)][0])
-            width, height = _extent(attributes) if attributes else (1, 1)
+            width = height = 1
+            if attributes:
+                width, height = _extent(attributes)
+                covered = width * min(height, len(written) - number)
+                room -= covered * (len(text.encode()) + _CELL_BYTES)
+                if room < 0:
+                    raise OversizedTable
             if height > 1:
                 hanging |= dict.fromkeys(range(len(row), len(row) + width), (text, number + height))
             row += [text] * width
@@ -113,9 +140,10 @@ def _text(markup: str) -> str:
 
 def _extent(attributes: str) -> tuple[int, int]:
     """How many columns and rows a cell covers; 1 where it does not say or makes no sense."""
+    # Decimal reads any number of digits, where int stops at a few thousand.
     counts = {
-        name.lower(): max(int(number[1]), 1)
+        name.lower(): max(int(Decimal(number[1])), 1)
         for name, value in _ATTRIBUTE.findall(attributes)
         if (number := _COUNT.fullmatch(value))
     }
-    return min(counts.get("colspan", 1), _MAX_COLSPAN), counts.get("rowspan", 1)
+    return counts.get("colspan", 1), counts.get("rowspan", 1)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chaincrew.catalog import job
 from chaincrew.functions.numbers import first_number
-from chaincrew.operators.html_tables import table_rows
+from chaincrew.operators.html_tables import table_grids, table_rows
 from chaincrew.sources.feeds import read_feed
 from chaincrew.sources.schemas import RATING_COLUMNS, SPLIT_COLUMNS
 
@@ -19,8 +19,8 @@ FIGURE_NAMES = {
 
 # Which rows open a section. On a split page that is any row without a result or its heading.
 TITLE_RULES = {
-    RATINGS: "contains(get(cells, 1), 'Game Rating')",
-    SPLITS: "get(cells, 2) NOT IN ('R', 'L', 'W')",
+    RATINGS: "contains(get(line.cells, 1), 'Game Rating')",
+    SPLITS: "get(line.cells, 2) NOT IN ('R', 'L', 'W')",
 }
 
 # A title reads "<school> 2022 Game Ratings", and a school's name may hold " 2" itself.
@@ -36,21 +36,24 @@ def section_rows(pages: DataFrame) -> DataFrame:
     """The game rows of the pages, each with its ``section`` number and that section's ``team``."""
     known_kinds = pages.where(f"kind IN {tuple(TITLE_RULES)}")
     is_title = " ".join(f"WHEN '{kind}' THEN {rule}" for kind, rule in TITLE_RULES.items())
-    rows = table_rows(known_kinds).where("size(cells) >= 3")
-    rows = rows.selectExpr("*", f"CASE kind {is_title} END AS is_title")
-    # One window serves both columns, and its group is a single page.
-    so_far = "OVER (PARTITION BY page_id ORDER BY row_idx ROWS UNBOUNDED PRECEDING)"
-    title = f"last(if(is_title, {cell(1)}, NULL)) IGNORE NULLS {so_far}"
-    sectioned = rows.selectExpr(
-        "*",
-        f"int(count_if(is_title) {so_far}) AS section",
-        f"coalesce({title}, first({cell(1)}) {so_far}) AS heading",
+    # The sections are cut while a page is still one row, where its order needs no shuffle.
+    numbered = "transform(grid, (cells, i) -> named_struct('row_idx', i + 1, 'cells', cells))"
+    titles = f"transform(lines, (line, i) -> if(CASE kind {is_title} END, i + 1, NULL))"
+    parts = "transform(sequence(1, size(cuts) - 1), i -> slice(lines, cuts[i-1], cuts[i] - cuts[i-1]))"
+    page = ("page_id", "season", "kind")
+    team = f"regexp_substr(get(part, 0).cells[0], r'{_SCHOOL_IN_TITLE}') AS team"
+    sections = (
+        table_grids(known_kinds)
+        .selectExpr(*page, f"filter({numbered}, line -> size(line.cells) >= 3) AS lines")
+        .selectExpr("*", f"array(1) || array_compact({titles}) || array(size(lines) + 1) AS cuts")
+        .selectExpr(*page, f"posexplode({parts}) AS (section, part)")
+        .selectExpr("*", team)
     )
-    return sectioned.where(f"NOT is_title AND {cell(2)} <> 'Opponent'").selectExpr(
-        "page_id", "row_idx", "season", "kind", "section",
-        f"regexp_substr(heading, r'{_SCHOOL_IN_TITLE}') AS team",
-        "cells",
+    rows = sections.selectExpr("*", "posexplode(part) AS (place, line)")
+    untitled = rows.where("section = 0 OR place > 0").selectExpr(
+        "page_id", "line.row_idx", "season", "kind", "section", "team", "line.cells"
     )
+    return untitled.where(f"{cell(2)} <> 'Opponent'")
 
 
 def cell_values(rows: DataFrame) -> DataFrame:

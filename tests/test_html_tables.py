@@ -55,3 +55,14 @@ def test_a_long_page_is_read_to_its_end(spark):
     long_page = "<table>" + "".join(f"<tr><td>{n}" for n in range(30_000))
     pages = spark.createDataFrame([(1, long_page), (2, None)], "page_id int, html string")
     assert tuples(table_rows(pages).where("row_idx > 29999")) == [(1, 30_000, ["29999"])]
+
+
+@pytest.mark.parametrize("span", ["1500", "0000001500"])
+def test_a_wide_span_is_honored(span):
+    assert first_table(f"<table><td colspan={span}>a") == [["a"] * 1500]
+
+
+def test_a_table_too_large_for_a_row_is_reported_and_fails_nothing(spark):
+    markup = [f"<table><td colspan={span} rowspan=9999999999>a" for span in (2, "9" * 10, "9" * 5000)]
+    pages = spark.createDataFrame(list(enumerate(markup)), "page_id int, html string")
+    assert tuples(table_rows(pages)) == [(0, 1, ["a", "a"]), (1, 1, None), (2, 1, None)]

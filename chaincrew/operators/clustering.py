@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chaincrew.functions.expressions import named
 
 _POINTS_PER_TASK = 1_000_000
+_SETTLED_SHARE = 0.98
 
 
 def standardize(points: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -28,32 +29,45 @@ def standardize(points: DataFrame, features: Sequence[str]) -> DataFrame:
 def k_means(points: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
     """Add ``cluster``, from 0, and ``center_distance``, the distance to that cluster's mean.
 
-    All ``k`` labels are used if there are that many different points. ``points`` is read several
-    times, and the result does not depend on how it is partitioned.
+    All ``k`` labels are used if there are that many different points, and at least 98% of the points
+    are nearest to their own cluster's mean. ``points`` is read several times, and the result does
+    not depend on how it is partitioned.
     """
-    assigned = _assign(points, features, _centers(points, features, k, seed))
-    means = assigned.groupBy("cluster").agg(
-        *named(**{f"mean_{name}": f"avg({name})" for name in features})
-    )
-    distance = _squared_distance(features, [f"mean_{name}" for name in features])
-    return assigned.join(F.broadcast(means), "cluster").selectExpr(
-        *points.columns, "cluster", f"sqrt({distance}) AS center_distance"
-    )
-
-
-def _centers(points: DataFrame, features: Sequence[str], k: int, seed: int) -> list[list[float]]:
     n_points = points.count()
     if not n_points:
-        return [[0.0] * len(features)]
+        return points.selectExpr("*", "0 AS cluster", "0D AS center_distance")
+    centers = _first_centers(points, features, k, seed, n_points)
+    mean = named(mean=f"array({', '.join(f'avg({name})' for name in features)})")
+    own_gap = _squared_distance(features, [f"mean[{i}]" for i in range(len(features))])
+    while True:
+        assigned = _assign(points, features, _without_empty(points, features, centers, k))
+        centers = [row.mean for row in sorted(assigned.groupBy("cluster").agg(*mean).collect())]
+        measured = assigned.withColumn("mean", F.lit(centers)[F.col("cluster")]).selectExpr(
+            *points.columns, "cluster AS own", f"{own_gap} AS own_gap"
+        )
+        settled = _assign(measured, features, centers).where("own_gap <= gap")
+        if settled.count() >= _SETTLED_SHARE * n_points:
+            return measured.selectExpr(
+                *points.columns, "own AS cluster", "sqrt(own_gap) AS center_distance"
+            )
+
+
+def _first_centers(
+    points: DataFrame, features: Sequence[str], k: int, seed: int, n_points: int
+) -> list[list[float]]:
     # The seeded start depends on the order of the points, so the order is made a function of them.
     arranged = points.repartition(1 + n_points // _POINTS_PER_TASK, *features)
     vectors = arranged.sortWithinPartitions(*features).select(
         array_to_vector(F.array(*features)).alias("features")
     )
     model = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3).fit(vectors)
-    centers = sorted(center.tolist() for center in model.clusterCenters())
+    return sorted(center.tolist() for center in model.clusterCenters())
+
 
-    # Spark ML can leave a cluster empty. The worst-served point then starts a new one.
+def _without_empty(
+    points: DataFrame, features: Sequence[str], centers: list[list[float]], k: int
+) -> list[list[float]]:
+    """Where a center attracts no point, the worst-served point starts a new cluster."""
     while True:
         farthest = f"max(struct(gap, array({', '.join(features)}) AS point)) AS farthest"
         used = _assign(points, features, centers).groupBy("cluster").agg(F.expr(farthest)).collect()

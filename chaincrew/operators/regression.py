@@ -16,29 +16,28 @@ from chaincrew.sources.workspace import materialize
 _RIDGE = 1e-5
 # Partial sums meet in no fixed order; dropping the last digits makes a rerun give the same model.
 _DIGITS = 7
-# Keeps a probability strictly between 0 and 1.
-_MAX_LOG_ODDS = 15
+# Keeps a reported probability from being rounded to exactly 0 or 1.
+_LEAST_CHANCE = 1e-15
 
 
 @dataclass(frozen=True)
 class Input:
-    """A column as a model sees it: held within a range, with a stand-in for unknown values."""
+    """A column as a model sees it: unchanged, with a stand-in where it is null or impossible."""
 
     column: str
-    low: int
-    high: int
     unknown: int
-    step: int = 1
+    possible: str = "IS NOT NULL"
 
     @property
     def value(self) -> str:
-        """SQL for the value, which no impossible number in the feed can take out of range."""
-        return f"greatest(least(coalesce({self.column}, {self.unknown}), {self.high}), {self.low})"
+        """SQL for the value."""
+        return f"if({self.column} {self.possible}, {self.column}, {self.unknown})"
 
-    @property
-    def on_grid(self) -> str:
-        """SQL for the nearest multiple of ``step``, under which more training rows merge."""
-        return f"rint({self.value} / {self.step}) * {self.step}"
+
+def reported_chance(log_odds: str) -> str:
+    """SQL for a probability strictly between 0 and 1. Compare chances by their log odds instead."""
+    chance = f"1 / (1 + exp(-({log_odds})))"
+    return f"({_LEAST_CHANCE}D + (1 - 2 * {_LEAST_CHANCE}D) * ({chance}))"
 
 
 @dataclass(frozen=True)
@@ -54,14 +53,17 @@ class LinearModel:
     intercept: float
     weights: Mapping[str, float]
 
+    @property
+    def weighted_sum(self) -> str:
+        """SQL for the intercept plus the weighted terms."""
+        parts = [f"{weight!r}D * ({term})" for term, weight in sorted(self.weights.items())]
+        return " + ".join([f"{self.intercept!r}D", *parts])
+
     def predict(self) -> Column:
         """The model's value for each row."""
-        parts = [f"{weight!r}D * ({term})" for term, weight in sorted(self.weights.items())]
-        score = " + ".join([f"{self.intercept!r}D", *parts])
         if self.ceiling is None:
-            return F.expr(score)
-        log_odds = f"greatest(least({score}, {_MAX_LOG_ODDS}), -{_MAX_LOG_ODDS})"
-        return F.expr(f"{self.ceiling!r}D / (1 + exp(-{log_odds}))")
+            return F.expr(self.weighted_sum)
+        return F.expr(f"{self.ceiling!r}D * {reported_chance(self.weighted_sum)}")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a one-row Parquet table."""
@@ -89,8 +91,7 @@ def fit_linear_model(
     """Fit ``target``; logistically if it lies between 0 and a ``ceiling``. No rows are no error.
 
     ``rows`` should hold only the target and the terms' inputs. Rows with equal inputs are merged
-    into one weighted row. That leaves the fit unchanged and reads the rows once, so with coarse
-    inputs the solver's passes do not grow with the data.
+    into one weighted row. That leaves the fit unchanged and reads the rows once.
     """
     alike = rows.groupBy(*rows.drop(target).columns)
     merged = alike.agg(*named(weight="count(*)", total=f"double(sum({target}))"))

@@ -15,14 +15,22 @@ from chaincrew.settings import LATEST_SEASON
 from chaincrew.sources.feeds import distinct_plays, load_plays, read_feed
 from chaincrew.sources.schemas import GAMES
 
+ON_THE_FIELD = "BETWEEN 0 AND 100"
+PERIOD = Input("period", unknown=2, possible=">= 1")
+LEAD = Input("score_diff", unknown=0)
+FIELD = Input("yards_to_goal", unknown=70, possible=ON_THE_FIELD)
 WIN_INPUTS = (
-    Input("period", 1, 4, unknown=2),
-    Input("score_diff", -35, 35, unknown=0),
-    Input("yards_to_goal", 0, 100, unknown=70, step=10),
-    Input("down", 1, 4, unknown=1),
-    Input("site", -1, 1, unknown=0),
-    Input("elo_edge", -800, 800, unknown=0, step=40),
+    LEAD,
+    FIELD,
+    Input("down", unknown=1, possible="BETWEEN 1 AND 4"),
+    Input("site", unknown=0),
+    Input("elo_edge", unknown=0),
 )
+CLOCK = Input("seconds_left", unknown=450, possible="BETWEEN 0 AND 900")
+TIMEOUT_EDGE = Input("timeout_edge", unknown=0)
+
+# Overtime's weights come on top of the fourth quarter's, which serve if no game went that far.
+_PHASES = ("= 1", "= 2", "= 3", ">= 4", ">= 5")
 
 
 def situations(plays: DataFrame, games: DataFrame, *extra: Column | str) -> DataFrame:
@@ -51,19 +59,25 @@ def situations(plays: DataFrame, games: DataFrame, *extra: Column | str) -> Data
     )
 
 
-def fit_win_probability(plays: DataFrame, inputs: Sequence[Input] = WIN_INPUTS) -> LinearModel:
+def fit_win_probability(
+    plays: DataFrame, inputs: Sequence[Input] = WIN_INPUTS, with_clock: bool = False
+) -> LinearModel:
     """A logistic model of ``won`` over ``situations``.
 
-    Every input has its own weight in each period, so that the ball, the field and the points stay
-    comparable as time runs out. Training snaps the inputs to their grids, so the merged rows stop
-    growing however many plays there are.
+    Every input has its own weight in each quarter and in overtime, so that the ball, the field and
+    the points stay comparable as time runs out. ``with_clock`` lets those three and the timeouts
+    also gain weight within the fourth quarter, whose end overtime carries on.
     """
-    in_steps = {one.column: f"{one.value} / {one.step}" for one in inputs}
-    snapped = {one.column: one.on_grid for one in inputs}
-    period = in_steps.pop("period")
-    terms = [f"int({period} = {now})" for now in (2, 3, 4)]
-    terms += [f"if({period} = {now}, {x}, 0)" for x in in_steps.values() for now in (1, 2, 3, 4)]
-    training = plays.where("won IS NOT NULL").select("won", *named(**snapped))
+    phases = [f"{PERIOD.value} {phase}" for phase in _PHASES]
+    terms = [f"int({phase})" for phase in phases[1:]]
+    terms += [f"if({phase}, {one.value}, 0)" for one in inputs for phase in phases]
+    used = [PERIOD, *inputs]
+    if with_clock:
+        left = f"if({PERIOD.value} = 4, {CLOCK.value}, 0)"
+        urgency = f"if({PERIOD.value} >= 4, sqrt(900 / ({left} + 60)), 0)"
+        terms += [urgency, *[f"{urgency} * {one.value}" for one in (LEAD, FIELD, TIMEOUT_EDGE)]]
+        used += [CLOCK, TIMEOUT_EDGE]
+    training = plays.where("won IS NOT NULL").select("won", *[one.column for one in used])
     return fit_linear_model(training, terms, "won", ceiling=1, prior=0.5)
 
 
@@ -78,7 +92,7 @@ def field_goal_attempts(plays: DataFrame) -> DataFrame:
 
 def fit_field_goals(attempts: DataFrame) -> LinearModel:
     """A logistic model of ``made`` that never rises with the distance."""
-    distance = Input("yards_to_goal", 0, 100, unknown=20).value
+    distance = Input("yards_to_goal", unknown=20).value
     kicks = attempts.select("yards_to_goal", "made")
     model = fit_linear_model(kicks, [distance], "made", ceiling=1)
     if model.weights.get(distance, 0) > 0:

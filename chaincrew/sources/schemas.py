@@ -149,6 +149,22 @@ RATING_HISTORY = {
     "edition": "string",
 }
 
+PLAY_CLOCK = {
+    "game_id": "bigint",
+    "play_seq": "bigint",
+    "seconds_left": "int",
+    "offense_timeouts": "int",
+    "defense_timeouts": "int",
+}
+
+PUNT_DETAILS = {
+    "game_id": "bigint",
+    "play_seq": "bigint",
+    "gross_yards": "int",
+    "return_yards": "int",
+    "touchback": "boolean",
+}
+
 FEEDS = {
     "games": GAMES,
     "game_revisions": GAME_REVISIONS,
@@ -160,6 +176,8 @@ FEEDS = {
     "team_talent": TEAM_TALENT,
     "rating_pages": RATING_PAGES,
     "rating_history": RATING_HISTORY,
+    "play_clock": PLAY_CLOCK,
+    "punt_details": PUNT_DETAILS,
 }
 
 

@@ -22,7 +22,7 @@ def to_flat(values: pa.Array, item: np.dtype = np.dtype("u1")) -> tuple[np.ndarr
 
 def from_flat(items: np.ndarray, bounds: np.ndarray, kind=pa.large_binary()) -> pa.Array:
     """One binary value, or one ``large_string``, between each two bounds."""
-    offsets = bounds.astype(np.int64) * items.itemsize
+    offsets = np.multiply(bounds, items.itemsize, dtype=np.int64)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(items))]
     return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
 

@@ -41,7 +41,6 @@ class ByteBpe(WordEncoder):
     """
 
     def __init__(self, rank_file: str) -> None:
-        super().__init__()
         self._rank_file = rank_file
 
     def __reduce__(self):

@@ -6,25 +6,31 @@ broadcast: a worker then keeps its memory of words from task to task and frees i
 """
 
 import os
+import string
 from abc import ABC, abstractmethod
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from chaincrew.llm.arrays import TOKEN, bounds_of, from_flat, to_flat
+from chaincrew.llm.arrays import TOKEN, bounds_of, from_flat, scramble, to_flat
 from chaincrew.sources import files
 
 # Larger portions repeat more of their words.
 ENCODING_PORTION_BYTES = 1 << 21
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 48
+_REMEMBERED_WORDS = 1_250_000
+# A word is remembered if this many bytes hold it and its length.
+_KEY_BYTES = 24
+_KEY_MASKS = np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * np.uint8(0xFF)
+_SIGNS = np.isin(np.arange(256), list(string.punctuation.encode()))
 # A text with every kind of cut, to try whether a tokenizer splits at all of them.
 _PROBE = "It's  one, two.three.\n\nFour é, 5.6\tend. \n x,y ... Done.\n"
+_PROBE += " ".join(f"a{sign}b é{sign}{sign}" for sign in string.punctuation)
 
 
 def read_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> str:
@@ -37,25 +43,79 @@ def read_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -
 
 
 def word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cut UTF-8 texts where white space begins, and between a letter and a period or comma."""
+    """Cut UTF-8 texts where white space begins, and between a Latin letter and an ASCII sign."""
     cut = np.zeros(len(data) + 1, bool)
-    before, after = data[:-1], data[1:]
-    letter = (before | 0x20) - np.uint8(ord("a")) < 26
-    cut[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
-    cut[1:-1] |= ((after == ord(".")) | (after == ord(","))) & letter
+    cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     # The character before may be white space outside ASCII if it began with one of these bytes.
     cut[2:] &= data[:-1] != 0xC2
     cut[3:] &= data[:-2] - np.uint8(0xE1) > 2
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    # All characters that begin with this byte are letters, but for the signs to multiply and divide.
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    cut[1:-1] |= letter[:-1] & _SIGNS.take(data[1:])
     cut[bounds] = True
     return np.flatnonzero(cut)
 
 
+class _WordTable:
+    """A hash table of fixed size from short words to their ids, searched for many words at once.
+
+    A word has two slots. A slot only suggests an entry, and the entry's full key decides.
+    """
+
+    def __init__(self, capacity: int) -> None:
+        self._slots = np.zeros(3 * capacity, np.int32)
+        self._keys = np.zeros((capacity, _KEY_BYTES // 8), np.uint64)
+        self._ids, self._bounds = np.empty(8 * capacity, TOKEN), np.zeros(capacity + 1, np.int64)
+        # Entry 0 stays empty and stands for a miss.
+        self._size = 1
+
+    def find(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which words are missing, and the ids of each word, none for those."""
+        keys, slots = self._locate(words)
+        entries, missing = np.zeros(len(words), np.int32), np.arange(len(words))
+        for choice in slots:
+            suggested = self._slots.take(choice.take(missing))
+            differences = self._keys.take(suggested, axis=0) ^ keys.take(missing, axis=0)
+            found = (reduce(np.bitwise_or, differences.T) == 0) & (suggested < self._size)
+            entries[missing[found]], missing = suggested[found], missing[~found]
+        return missing, from_flat(self._ids, self._bounds[: self._size + 1]).take(entries)
+
+    def add(self, words: pa.Array, encoded: pa.Array) -> None:
+        """Store as many of these new words as are short enough and fit."""
+        short = np.diff(to_flat(words)[1]) < _KEY_BYTES
+        ids, bounds = to_flat(encoded.filter(short), TOKEN)
+        # Common words are met early, so the latest arrivals are the ones to forget.
+        if self._room(bounds) < len(bounds) - 1:
+            self._size -= self._size // 4
+        first, count = self._size, self._room(bounds)
+        keys, slots = self._locate(words.filter(short)[:count])
+        self._size += count
+        self._keys[first : self._size] = keys
+        self._bounds[first : self._size + 1] = self._bounds[first] + bounds[: count + 1]
+        self._ids[self._bounds[first] : self._bounds[self._size]] = ids[: bounds[count]]
+        holders = self._slots[slots]
+        younger = np.where(holders == 0, len(self._keys), holders).argmax(axis=0)
+        self._slots[np.choose(younger, slots)] = np.arange(first, self._size)
+
+    def _room(self, bounds: np.ndarray) -> int:
+        fitting = np.searchsorted(bounds, len(self._ids) - self._bounds[self._size], "right") - 1
+        return min(int(fitting), len(self._keys) - self._size)
+
+    def _locate(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = to_flat(words)
+        lengths = np.minimum(np.diff(bounds), _KEY_BYTES)
+        keys = sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)[bounds[:-1]]
+        keys &= _KEY_MASKS.take(lengths, axis=0)
+        keys[:, -1] = lengths
+        keys = keys.view(np.uint64)
+        hashes = reduce(lambda mixed, part: scramble(mixed ^ part), keys.T, np.uint64(0))
+        return keys, hashes.view(np.uint32).reshape(-1, 2).T % np.uint32(len(self._slots))
+
+
 class WordEncoder(ABC):
     """Encodes texts word by word and remembers a bounded number of words."""
 
-    def __init__(self) -> None:
-        self._known: dict[bytes, bytes] = {}
-
     @abstractmethod
     def encode_each(self, texts: list[str]) -> pa.Array:
         """The ids of each text, worked out from scratch."""
@@ -65,8 +125,15 @@ class WordEncoder(ABC):
         data, bounds = to_flat(texts)
         cuts = word_bounds(data, bounds)
         words = from_flat(data, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, ends = to_flat(encoded.take(words.indices), TOKEN)
+        missing, known = self._table.find(words.dictionary)
+        new_words = words.dictionary.take(missing)
+        spelled = new_words.to_numpy(zero_copy_only=False)
+        fresh = self.encode_each([word.decode(errors="replace") for word in spelled])
+        self._table.add(new_words, fresh)
+        rows = np.arange(len(known))
+        rows[missing] = len(known) + np.arange(len(missing))
+        encoded = pa.concat_arrays([known, fresh]).take(rows.take(words.indices.to_numpy()))
+        ids, ends = to_flat(encoded, TOKEN)
         return from_flat(ids, ends[np.searchsorted(cuts, bounds)])
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,20 +141,9 @@ class WordEncoder(ABC):
         ids, bounds = to_flat(self.encode(texts), TOKEN)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        known = self._known
-        found = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        fresh = self.encode_each([words[place].decode(errors="replace") for place in missing])
-        # Common words are met early, so the latest arrivals are the ones to forget.
-        if len(known) + len(missing) > _REMEMBERED_WORDS:
-            while len(known) > _REMEMBERED_WORDS * 3 // 4:
-                known.popitem()
-        for place, ids in zip(missing, fresh.to_numpy(zero_copy_only=False), strict=True):
-            found[place] = ids
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                known[words[place]] = ids
-        return pa.array(found, pa.large_binary())
+    @cached_property
+    def _table(self) -> _WordTable:
+        return _WordTable(_REMEMBERED_WORDS)
 
 
 class JsonTokenizer(WordEncoder):
@@ -97,7 +153,6 @@ class JsonTokenizer(WordEncoder):
     """
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
         self._definition = definition
 
     def __reduce__(self):

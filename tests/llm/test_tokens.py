@@ -20,7 +20,7 @@ from chaincrew.llm.packing import PackingRules, best_cuts, pack_documents
 from chaincrew.llm.token_files import TokenSequences, read_token_files, write_token_files
 from tests.llm.samples import ODD_ROWS, documents, ids_of, prose, tokenizer_pair, vocabulary
 
-_SCRAPS = [*" \n\t\r.,!'s0aaZéΣ×中😀 \u0085 　́\x1c\x00", "  ", "'ll", "the", "..."]
+_SCRAPS = [*" \n\t\r.,!'s0aaZéΣ×÷-%<中😀 \u0085 　́\x1c\x00", "  ", "'ll", "the", "..."]
 TEXTS = st.lists(st.lists(st.sampled_from(_SCRAPS), max_size=25).map("".join), min_size=1, max_size=8)
 RANK_FILES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
 shared_pair = cache(tokenizer_pair)

@@ -15,7 +15,7 @@ from itertools import pairwise, starmap
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from chaincrew.llm.arrays import bounds_of, owners, places, row_sums, run_bounds
+from chaincrew.llm.arrays import bounds_of, owners, places, row_sums
 
 Weights = dict[str, np.ndarray]
 
@@ -62,7 +62,7 @@ class HuffmanTree:
             at = np.stack([at[0], parent[at[1]]])
         ids, child = np.hstack(steps)
         child = child[np.argsort(ids, kind="stable")]
-        self.nodes, self.signs = (parent[child] - n_ids).astype(np.int32), sign[child]
+        self.nodes, self.signs = parent[child] - n_ids, sign[child]
         self.bounds = bounds_of(np.bincount(ids, minlength=n_ids))
 
 
@@ -87,12 +87,23 @@ class AttentionModel:
     tree: HuffmanTree
     weights: Weights
 
+    @property
+    def n_ids(self) -> int:
+        """The size of the vocabulary, which is also the id of padding."""
+        return len(self.tree.bounds) - 1
+
+    def copy(self) -> "AttentionModel":
+        """The same model with weights of its own."""
+        # An unpickled array has a private dtype object, for which NumPy takes far slower paths.
+        weights = {name: w.astype(w.dtype.type) for name, w in self.weights.items()}
+        return AttentionModel(self.shape, self.tree, weights)
+
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Overlapping rows of ``window + 1`` ids, whose last ``stride`` cover every token once."""
         lead, stride = self.shape.overlap + 1, self.shape.stride
         lengths = np.diff(bounds)
         padded = bounds_of((lead + lengths + stride - 1) // stride * stride)
-        stream = np.full(padded[-1] + lead, self._padding, np.int32)
+        stream = np.full(padded[-1] + lead, self.n_ids)
         stream[np.arange(len(ids)) + np.repeat(padded[:-1] + lead - bounds[:-1], lengths)] = ids
         return sliding_window_view(stream, self.shape.window + 1)[::stride]
 
@@ -175,34 +186,30 @@ class AttentionModel:
     def _surprises(self, windows: np.ndarray) -> np.ndarray:
         """Minus the log10 probability of each real target. Equal targets share one product."""
         tree = self.tree
-        states = np.ones((len(windows), self.shape.stride, self.shape.width + 1), np.float32)
-        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-            part = states[first : first + _WINDOWS_AT_ONCE, :, :-1]
-            part[:] = self._forward(windows[first : first + len(part)])[-1].reshape(part.shape)
-        targets = windows[:, -self.shape.stride :].astype(np.min_scalar_type(self._padding)).ravel()
-        real = targets != self._padding
+        batches = range(0, len(windows), _WINDOWS_AT_ONCE)
+        states = np.vstack([self._forward(windows[at : at + _WINDOWS_AT_ONCE])[-1] for at in batches])
+        targets = windows[:, -self.shape.stride :].astype(np.min_scalar_type(self.n_ids)).ravel()
+        real = targets != self.n_ids
         order = np.argsort(targets, kind="stable")[: np.count_nonzero(real)]
-        states = states.reshape(len(targets), -1).take(order, axis=0)
-        runs = run_bounds(targets[order])
-        distinct = targets[order[runs[:-1]]]
+        counts = np.bincount(targets[real])
+        distinct = np.flatnonzero(counts)
         paths = bounds_of(np.diff(tree.bounds)[distinct])
         steps = tree.bounds[distinct][owners(paths)] + places(paths)
         nodes = tree.nodes[steps]
-        against = np.column_stack([self.weights["decisions"][nodes], tree.log_odds[nodes]])
-        against *= -tree.signs[steps, None]
+        against = -tree.signs[steps, None] * self.weights["decisions"].take(nodes, axis=0)
+        offsets = -(tree.signs[steps] * tree.log_odds[nodes])[:, None]
         inverse_chances = np.empty(len(order))
-        for run, path in zip(_slices(runs), _slices(paths), strict=True):
+        for run, path in zip(_slices(bounds_of(counts[distinct])), _slices(paths), strict=True):
+            odds = against[path] @ states.take(order[run], axis=0).T
+            odds += offsets[path]
             # Longer odds than these are beyond single precision, and might overflow the product.
-            odds = np.exp(np.minimum(against[path] @ states[run].T, 20), dtype=float)
-            np.multiply.reduce(odds + 1, out=inverse_chances[run])
+            np.exp(np.minimum(odds, 20, out=odds), out=odds)
+            odds += 1
+            np.multiply.reduce(odds.astype(float), out=inverse_chances[run])
         surprises = np.empty(len(targets))
         surprises[order] = np.log10(inverse_chances)
         return surprises[real]
 
-    @property
-    def _padding(self) -> int:
-        return len(self.tree.bounds) - 1
-
     @cached_property
     def _depths(self) -> np.ndarray:
         return np.append(np.diff(self.tree.bounds), 0).astype(np.float32)
@@ -232,8 +239,8 @@ def _slices(bounds: np.ndarray) -> Iterator[slice]:
 
 def _step_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
     """Add the steps to their rows, damped by how often a row is among them."""
-    np.clip(steps, -_LARGEST_STEP, _LARGEST_STEP, out=steps)
-    steps *= (_FULL_PULLS / (_FULL_PULLS + np.bincount(rows).take(rows))).astype("f")[:, None]
+    steps = np.clip(steps, -_LARGEST_STEP, _LARGEST_STEP).T.copy()
+    steps *= _FULL_PULLS / (_FULL_PULLS + np.bincount(rows).take(rows).astype(np.float32))
     # NumPy accumulates quickly only along one dimension.
     cells = rows * table.shape[1] + np.arange(table.shape[1])[:, None]
-    np.add.at(table.reshape(-1), cells.ravel(), steps.T.ravel())
+    np.add.at(table.reshape(-1), cells.ravel(), steps.ravel())

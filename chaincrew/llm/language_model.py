@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaincrew.functions.expressions import elementwise, named
-from chaincrew.llm.arrays import TOKEN, from_flat, to_flat
+from chaincrew.llm.arrays import from_flat, to_flat
 from chaincrew.llm.attention import (
     Architecture,
     AttentionModel,
@@ -33,24 +33,28 @@ from chaincrew.sources.workspace import materialize
 # Changes to the weights are shuffled in blocks of this many; untouched blocks are not sent.
 _BLOCK = 16
 _TOKEN_TOTAL = -1
-_BY_IDS = {"sized_by": "ids", "portion_bytes": 1 << 22}
+_BY_IDS = {"sized_by": "ids", "portion_bytes": 1 << 21}
+# Documents are stored in order of a random lot, so that reading one share skips the others' pages.
+_LOTS = 720
 
 
 def encode_corpus(docs: DataFrame, tokenizer: JsonTokenizer, end_id: int) -> DataFrame:
     """Each row's ``doc_id``, ``text_hash`` and ``ids``, written once for all later passes.
 
-    Every text, also a null or empty one, is closed by ``end_id``.
+    Every text, also a null or empty one, is closed by ``end_id``. Ids take as few bytes as they can.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared, n_ids = docs.sparkSession.sparkContext.broadcast(tokenizer), tokenizer.n_ids
 
     def encode(part: pa.RecordBatch) -> dict:
-        ids = from_flat(*shared.value.encode_documents(part["text"], end_id))
-        return {"doc_id": part["doc_id"], "text_hash": part["text_hash"], "ids": ids}
+        ids, bounds = shared.value.encode_documents(part["text"], end_id)
+        packed = from_flat(ids.astype(np.min_scalar_type(n_ids)), bounds)
+        return {"doc_id": part["doc_id"], "text_hash": part["text_hash"], "ids": packed}
 
     columns = "doc_id long, text_hash long, ids binary"
     texts = texts_of(docs, text_hash())
     encoded = map_portions(texts, encode, columns, portion_bytes=ENCODING_PORTION_BYTES)
-    return materialize(encoded, "token-ids")
+    lot = F.pmod(F.hash("doc_id", "text_hash"), F.lit(_LOTS))
+    return materialize(encoded.withColumn("lot", lot).sortWithinPartitions("lot"), "token-ids")
 
 
 def train_language_model(
@@ -66,7 +70,8 @@ def train_language_model(
     """
     model = AttentionModel(shape, HuffmanTree(_count_ids(encoded, n_ids)), initial_weights(n_ids, shape))
     for share in range(n_shares):
-        docs = encoded.where(F.pmod(F.hash("doc_id", "text_hash"), F.lit(n_shares)) == share)
+        first, beyond = (_LOTS * edge // n_shares for edge in (share, share + 1))
+        docs = encoded.where(F.col("lot").between(first, beyond - 1))
         shared = encoded.sparkSession.sparkContext.broadcast(model)
         learn = partial(_learn_partition, shared, rate * (1 - share / n_shares), share)
         changes = map_partitions(docs.select("ids"), learn, "block int, change array<double>", **_BY_IDS)
@@ -84,7 +89,7 @@ def score_documents(encoded: DataFrame, model: AttentionModel) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def score(part: pa.RecordBatch) -> dict:
-        ids, bounds = to_flat(part["ids"], TOKEN)
+        ids, bounds = _unpack(part, shared.value.n_ids)
         return {
             "doc_id": part["doc_id"],
             "text_hash": part["text_hash"],
@@ -96,11 +101,15 @@ def score_documents(encoded: DataFrame, model: AttentionModel) -> DataFrame:
     return map_portions(encoded.select("doc_id", "text_hash", "ids"), score, columns, **_BY_IDS)
 
 
+def _unpack(part: pa.RecordBatch, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
+    return to_flat(part["ids"], np.min_scalar_type(n_ids))
+
+
 def _count_ids(encoded: DataFrame, n_ids: int) -> np.ndarray:
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         counts = np.zeros(n_ids, np.int64)
         for part in parts:
-            counts += np.bincount(to_flat(part["ids"], TOKEN)[0], minlength=n_ids)
+            counts += np.bincount(_unpack(part, n_ids)[0], minlength=n_ids)
         yield {"id": np.flatnonzero(counts), "n": counts[counts > 0]}
 
     partial_counts = map_partitions(encoded.select("ids"), count, "id long, n long", **_BY_IDS)
@@ -113,11 +122,11 @@ def _learn_partition(
 ) -> Iterator[dict]:
     """One task's change times its number of tokens, and that number as one more block."""
     start = shared.value
-    model = replace(start, weights={name: values.copy() for name, values in start.weights.items()})
+    model = start.copy()
     random = np.random.default_rng([share, TaskContext.get().partitionId()])
     n_tokens = 0
     for part in parts:
-        ids, bounds = to_flat(part["ids"], TOKEN)
+        ids, bounds = _unpack(part, model.n_ids)
         model.learn(ids, bounds, rate, random)
         n_tokens += len(ids)
     change = _in_blocks(model.weights) - _in_blocks(start.weights)

@@ -59,6 +59,8 @@ def map_partitions(
         )
         for columns in work(parts):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # The worker lives on, and its next task may need the memory outside Arrow's pool.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

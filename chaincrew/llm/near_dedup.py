@@ -66,13 +66,9 @@ def near_copy_classes(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) -
     texts = texts_of(docs)
     columns = "doc_id long, fingerprint binary, signatures array<long>"
     sketches = materialize(map_portions(texts, partial(_sketch, rules), columns), "sketches")
-    identified = sketches.where("doc_id IS NOT NULL")
-    nodes = materialize(identified.groupBy("fingerprint").agg(*named(node="min(doc_id)")), "nodes")
-    first = nodes.selectExpr("fingerprint", "node AS doc_id")
-    entries = identified.join(first, ["fingerprint", "doc_id"], "left_semi").selectExpr(
-        "doc_id AS node", "explode(signatures) AS bucket"
-    )
-    classes = _link_buckets(entries, texts, rules)
+    alike = sketches.where("doc_id IS NOT NULL").groupBy("fingerprint")
+    nodes = materialize(alike.agg(*named(node="min(doc_id)", buckets="first(signatures)")), "nodes")
+    classes = _link_buckets(nodes, texts, rules)
     by_text = nodes.join(classes, "node", "left").selectExpr(
         "fingerprint", "coalesce(component, node) AS class_id"
     )
@@ -101,66 +97,72 @@ def drop_near_copies(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) ->
     return staying.dropDuplicates(["key", "text_hash"]).select("row.*")
 
 
-def _link_buckets(entries: DataFrame, texts: DataFrame, rules: NearCopyRules) -> DataFrame:
+def _link_buckets(nodes: DataFrame, texts: DataFrame, rules: NearCopyRules) -> DataFrame:
     """The ``component`` of every ``node`` that has a link."""
-    shared = entries.groupBy("bucket").agg(*named(leader="min(node)", last="max(node)"))
-    shared = materialize(shared.where("leader < last").drop("last"), "buckets")
-    followers = materialize(entries.join(shared, "bucket").where("node <> leader"), "followers")
-    pairs = materialize(followers.select("node", "leader").distinct(), "candidates")
-    words = _words_of(pairs.selectExpr("explode(array(node, leader)) AS doc_id").distinct(), texts)
-    of_leaders = words.selectExpr("node AS leader", "words AS leader_words")
-    spelled = pairs.join(words, "node").join(of_leaders, "leader")
+    compared = _with_words(_in_mixed_buckets(nodes.selectExpr("*", "node AS class_id")), texts)
+    pairs = compared.selectExpr("node", "words", "explode(array_remove(leaders, node)) AS leader")
+    spelled = pairs.join(compared.selectExpr("node AS leader", "words AS leader_words"), "leader")
     links = map_portions(spelled, partial(_align_with_leaders, rules), _LINK, sized_by="words")
     classes = lowest_linked(links)
 
-    members = followers.join(classes, "node", "left").selectExpr(
-        "bucket", "node", "coalesce(component, node) AS class_id"
+    # A leader has now met all of its bucket, so it leaves it.
+    followers = compared.join(classes, "node", "left").selectExpr(
+        "node", "coalesce(component, node) AS class_id", "followed AS buckets"
     )
-    members = _in_mixed_buckets(members)
-    if not members.isEmpty():
-        members = _in_mixed_buckets(members.join(_still_linkable(members, words, rules), "node"))
-    if members.isEmpty():
+    words, unsettled = compared.select("node", "words"), _in_mixed_buckets(followers)
+    if not unsettled.isEmpty():
+        unsettled = _in_mixed_buckets(_still_linkable(unsettled, words, rules))
+    if unsettled.isEmpty():
         return classes
-    further = _link_in_tiles(members, words, rules)
-    return lowest_linked(further.union(classes))
+    return lowest_linked(_link_in_tiles(unsettled, words, rules).union(classes))
 
 
-def _words_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """The word hashes of the few texts that take part in any comparison."""
+def _in_mixed_buckets(nodes: DataFrame) -> DataFrame:
+    """The nodes that share ``buckets`` with another class: those, their ``leaders``, the ``followed``.
+
+    A bucket's leader is its lowest node, and a node follows in the buckets that it does not lead.
+    """
+    entries = nodes.selectExpr("node", "class_id", "explode(buckets) AS bucket")
+    spans = entries.groupBy("bucket").agg(
+        *named(leader="min(node)", mixed="min(class_id) < max(class_id)")
+    )
+    lists = named(
+        buckets="collect_set(bucket)",
+        leaders="collect_set(leader)",
+        followed="collect_set(bucket) FILTER (WHERE node <> leader)",
+    )
+    mixed = lookup(entries, spans.where("mixed"), "bucket")
+    return materialize(mixed.groupBy("node", "class_id").agg(*lists), "unsettled")
 
-    def spell(part: pa.RecordBatch) -> dict:
-        return {"node": part["doc_id"], "words": _word_hashes(part["text"])}
 
-    chosen = texts.join(materialize(wanted, "compared"), "doc_id", "left_semi")
-    return materialize(map_portions(chosen, spell, "node long, words binary").distinct(), "words")
+def _with_words(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the word hashes to the few nodes that take part in any comparison."""
 
+    def spell(part: pa.RecordBatch) -> dict:
+        return {name: part[name] for name in kept} | {"words": _word_hashes(part["text"])}
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    spans = members.groupBy("bucket").agg(*named(mixed="min(class_id) < max(class_id)"))
-    mixed = spans.where("mixed").select("bucket")
-    return materialize(lookup(members, mixed, "bucket", "left_semi"), "unsettled")
+    kept = ("node", "leaders", "followed")
+    chosen = texts.withColumnRenamed("doc_id", "node").join(nodes.select(*kept), "node")
+    columns = "node long, leaders array<long>, followed array<long>, words binary"
+    return materialize(map_portions(chosen, spell, columns).distinct(), "compared")
 
 
-def _still_linkable(members: DataFrame, words: DataFrame, rules: NearCopyRules) -> DataFrame:
-    """The nodes, with ``n_shingles``, of which enough shingles also occur in some other class."""
-    spelled = members.select("node", "class_id").distinct().join(words, "node")
+def _still_linkable(nodes: DataFrame, words: DataFrame, rules: NearCopyRules) -> DataFrame:
+    """The nodes of which enough shingles also occur in some other class."""
+    spelled = nodes.select("node", "class_id").join(words, "node")
     columns = "node long, class_id long, n_shingles long, shingle long"
     found = map_portions(spelled, partial(_list_shingles, rules), columns, sized_by="words")
     spans = found.groupBy("shingle").agg(*named(mixed="min(class_id) < max(class_id)"))
     foreign = lookup(found, spans.where("mixed").select("shingle"), "shingle", "left_semi")
-    counts = foreign.groupBy("node").agg(*named(n_foreign="count(*)", n_shingles="min(n_shingles)"))
-    enough = F.col("n_foreign") + 1e-9 >= rules.threshold * F.col("n_shingles")
-    return materialize(counts.where(enough).drop("n_foreign"), "linkable")
+    enough = named(enough=f"count(*) + 1e-9 >= {rules.threshold} * min(n_shingles)")
+    return nodes.join(foreign.groupBy("node").agg(*enough).where("enough"), "node", "left_semi")
 
 
-def _link_in_tiles(members: DataFrame, words: DataFrame, rules: NearCopyRules) -> DataFrame:
+def _link_in_tiles(unsettled: DataFrame, words: DataFrame, rules: NearCopyRules) -> DataFrame:
     """Links between the classes of each neighborhood, a set of nodes that buckets connect."""
-    firsts = members.groupBy("bucket").agg(*named(target="min(node)"))
-    chained = lookup(members, firsts, "bucket").selectExpr("node AS source", "target").distinct()
-    areas = lowest_linked(chained).withColumnRenamed("component", "area")
-    nodes = members.groupBy("node", "class_id", "n_shingles").agg(*named(buckets="collect_set(bucket)"))
-    nodes = materialize(nodes.join(areas, "node"), "neighborhoods")
-    weights = nodes.groupBy("area", "class_id").agg(*named(weight="sum(n_shingles)"))
+    areas = lowest_linked(unsettled.selectExpr("node AS source", "explode(leaders) AS target"))
+    nodes = words.join(unsettled, "node").join(areas.withColumnRenamed("component", "area"), "node")
+    weights = nodes.groupBy("area", "class_id").agg(*named(weight="sum(length(words) div 4)"))
     grids = weights.groupBy("area").agg(
         *named(
             main_class="max(struct(weight, class_id)).class_id",
@@ -168,7 +170,7 @@ def _link_in_tiles(members: DataFrame, words: DataFrame, rules: NearCopyRules) -
             n_columns=f"ceil(sum(weight) / {rules.tile_shingles})",
         )
     )
-    placed = lookup(nodes, grids, "area").join(words, "node")
+    placed = lookup(nodes, grids, "area")
     as_column = "transform(sequence(0, n_rows - 1), i -> struct(i, pmod(hash(node), n_columns), false))"
     as_row = "transform(sequence(0, n_columns - 1), j -> struct(pmod(hash(node), n_rows), j, true))"
     tile = "array<struct<tile_row long, tile_column long, asks boolean>>"

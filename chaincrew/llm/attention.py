@@ -111,7 +111,9 @@ class AttentionModel:
         """The exact log10 probability of each document."""
         windows = self.windows(ids, bounds)
         step = 128 * _WINDOWS_AT_ONCE
-        surprises = [self._surprises(windows[at : at + step]) for at in range(0, len(windows), step)]
+        surprises = [
+            self._surprises(windows[at : at + step]) for at in range(0, len(windows), step)
+        ]
         return -row_sums(np.concatenate(surprises), bounds)
 
     def learn(
@@ -162,7 +164,9 @@ class AttentionModel:
         by_distance = np.bincount(
             np.abs(self._distances).ravel(), by_score.sum(axis=0).ravel(), shape.window
         )
-        shared = {"query": own.T @ by_query, "value": context.T @ by_state, "distances": by_distance}
+        shared = {
+            "query": own.T @ by_query, "value": context.T @ by_state, "distances": by_distance
+        }
         return shared, {
             "embeddings": (windows[:, :-1].ravel(), by_input.reshape(-1, shape.width)),
             "decisions": (nodes, by_logit * states),
@@ -187,7 +191,9 @@ class AttentionModel:
         """Minus the log10 probability of each real target. Equal targets share one product."""
         tree = self.tree
         batches = range(0, len(windows), _WINDOWS_AT_ONCE)
-        states = np.vstack([self._forward(windows[at : at + _WINDOWS_AT_ONCE])[-1] for at in batches])
+        states = np.vstack(
+            [self._forward(windows[at : at + _WINDOWS_AT_ONCE])[-1] for at in batches]
+        )
         targets = windows[:, -self.shape.stride :].astype(np.min_scalar_type(self.n_ids)).ravel()
         real = targets != self.n_ids
         order = np.argsort(targets, kind="stable")[: np.count_nonzero(real)]
@@ -216,7 +222,8 @@ class AttentionModel:
 
     @cached_property
     def _distances(self) -> np.ndarray:
-        return np.arange(self.shape.overlap, self.shape.window)[:, None] - np.arange(self.shape.window)
+        positions = np.arange(self.shape.window)
+        return positions[self.shape.overlap :, None] - positions
 
     @cached_property
     def _causal_mask(self) -> np.ndarray:

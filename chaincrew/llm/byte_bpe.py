@@ -173,11 +173,13 @@ def encode_texts(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     def encode(part: pa.RecordBatch) -> dict:
         return {"doc_id": part["doc_id"], "ids": shared.value.encode(part["text"])}
 
-    return map_portions(texts_of(docs), encode, "doc_id long, ids binary", portion_bytes=_REPLAY_BYTES)
+    return map_portions(
+        texts_of(docs), encode, "doc_id long, ids binary", portion_bytes=_REPLAY_BYTES
+    )
 
 
 def decode_ids(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """``doc_id``, ``ids`` and the bytes ``decoded`` from them, for every row; null ids give none."""
+    """Each row's ``doc_id``, ``ids`` and the bytes ``decoded`` from them; null ids give none."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(part: pa.RecordBatch) -> dict:

@@ -24,7 +24,9 @@ def lowest_linked(links: DataFrame) -> DataFrame:
         return connected_components(large, []).select("node", "component")
 
     schema = StructType.fromDDL("node long, component long")
-    return materialize(apply_by_size(graph, ["graph"], _in_task, across_cluster, schema), "components")
+    return materialize(
+        apply_by_size(graph, ["graph"], _in_task, across_cluster, schema), "components"
+    )
 
 
 def _in_task(links: pa.Table) -> pa.Table:

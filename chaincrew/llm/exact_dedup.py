@@ -36,7 +36,8 @@ def exact_groups(
 
     Texts are equal if they are identical once each run of ASCII white space is one space; a null
     text is empty, and length does not matter. The smallest id of a group stays. Repeated rows each
-    count and get the same answer. A null id loses to any other, and stays if its group has no other.
+    count and get the same answer. A null id loses to any other, and stays if its group has no
+    other.
 
     A digest is salted if it leaves the first stage more than ``n_salts`` times. The others are
     settled in the second, so nearly all text is shuffled only once.
@@ -69,7 +70,8 @@ def drop_exact_copies(docs: DataFrame, n_salts: int = 32) -> DataFrame:
 
     A row that stays and is repeated comes out once.
     """
-    staying = exact_groups(docs, n_salts).where("kept").selectExpr("keep_id", "digest AS kept_digest")
+    winners = exact_groups(docs, n_salts).where("kept")
+    staying = winners.selectExpr("keep_id", "digest AS kept_digest")
     # Single spaces are left unmatched, which spares nearly all replacements.
     normalized = F.regexp_replace(whole_text(), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
     keyed = docs.select(

@@ -41,7 +41,8 @@ _LOTS = 720
 def encode_corpus(docs: DataFrame, tokenizer: JsonTokenizer, end_id: int) -> DataFrame:
     """Each row's ``doc_id``, ``text_hash`` and ``ids``, written once for all later passes.
 
-    Every text, also a null or empty one, is closed by ``end_id``. Ids take as few bytes as they can.
+    Every text, also a null or empty one, is closed by ``end_id``. Ids take as few bytes as they
+    can.
     """
     shared, n_ids = docs.sparkSession.sparkContext.broadcast(tokenizer), tokenizer.n_ids
 
@@ -68,13 +69,16 @@ def train_language_model(
 
     Repeated rows count each time. Without any rows, all ids stay equally likely.
     """
-    model = AttentionModel(shape, HuffmanTree(_count_ids(encoded, n_ids)), initial_weights(n_ids, shape))
+    tree = HuffmanTree(_count_ids(encoded, n_ids))
+    model = AttentionModel(shape, tree, initial_weights(n_ids, shape))
     for share in range(n_shares):
         first, beyond = (_LOTS * edge // n_shares for edge in (share, share + 1))
         docs = encoded.where(F.col("lot").between(first, beyond - 1))
         shared = encoded.sparkSession.sparkContext.broadcast(model)
         learn = partial(_learn_partition, shared, rate * (1 - share / n_shares), share)
-        changes = map_partitions(docs.select("ids"), learn, "block int, change array<double>", **_BY_IDS)
+        changes = map_partitions(
+            docs.select("ids"), learn, "block int, change array<double>", **_BY_IDS
+        )
         sums = changes.groupBy("block").agg(*named(change=elementwise("sum(change[{i}])", _BLOCK)))
         model = replace(model, weights=_apply_mean(model.weights, sums.toArrow()))
         shared.unpersist()
@@ -152,5 +156,7 @@ def _apply_mean(weights: Weights, sums: pa.Table) -> Weights:
     updated[blocks[~is_total]] += changes[~is_total] / max(changes[is_total, 0].sum(), 1)
     pieces = np.split(updated.ravel(), np.cumsum([values.size for values in weights.values()]))
     return {
-        name: piece.reshape(weights[name].shape) for name, piece in zip(weights, pieces, strict=False)
+        name: piece.reshape(weights[name].shape) for name, piece in zip(
+            weights, pieces, strict=False
+        )
     }

@@ -56,7 +56,7 @@ class NearCopyRules:
 
 
 def near_copy_classes(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) -> DataFrame:
-    """Each row's ``doc_id``, the lowest id of its class as ``class_id``, and whether it is ``kept``.
+    """Each row's ``doc_id``, its class's lowest id as ``class_id``, and whether it is ``kept``.
 
     Words are what stands between ASCII white space, in lower case, over the whole text. A text with
     fewer words than a shingle matches only texts of the same words; null and blank texts form one
@@ -118,9 +118,9 @@ def _link_buckets(nodes: DataFrame, texts: DataFrame, rules: NearCopyRules) -> D
 
 
 def _in_mixed_buckets(nodes: DataFrame) -> DataFrame:
-    """The nodes that share ``buckets`` with another class: those, their ``leaders``, the ``followed``.
+    """The nodes with just those ``buckets`` that also hold another class.
 
-    A bucket's leader is its lowest node, and a node follows in the buckets that it does not lead.
+    ``leaders`` are the lowest nodes of these buckets, and ``followed`` the ones that others lead.
     """
     entries = nodes.selectExpr("node", "class_id", "explode(buckets) AS bucket")
     spans = entries.groupBy("bucket").agg(
@@ -171,11 +171,13 @@ def _link_in_tiles(unsettled: DataFrame, words: DataFrame, rules: NearCopyRules)
         )
     )
     placed = lookup(nodes, grids, "area")
-    as_column = "transform(sequence(0, n_rows - 1), i -> struct(i, pmod(hash(node), n_columns), false))"
-    as_row = "transform(sequence(0, n_columns - 1), j -> struct(pmod(hash(node), n_rows), j, true))"
+    row, column = "pmod(hash(node), n_rows)", "pmod(hash(node), n_columns)"
+    as_column = f"transform(sequence(0, n_rows - 1), i -> struct(i, {column}, false))"
+    as_row = f"transform(sequence(0, n_columns - 1), j -> struct({row}, j, true))"
     tile = "array<struct<tile_row long, tile_column long, asks boolean>>"
     as_column, as_row = F.expr(as_column).cast(tile), F.expr(as_row).cast(tile)
-    tiles = F.when(F.expr("class_id = main_class"), as_column).otherwise(F.concat(as_column, as_row))
+    in_main_class = F.col("class_id") == F.col("main_class")
+    tiles = F.when(in_main_class, as_column).otherwise(F.concat(as_column, as_row))
     dealt = placed.select("area", "class_id", "buckets", "words", F.inline(tiles))
 
     def link(rows: pa.Table) -> pa.Table:
@@ -212,7 +214,9 @@ def _align_with_leaders(rules: NearCopyRules, pairs: pa.RecordBatch) -> dict:
     return {"source": pairs["node"].filter(similar), "target": pairs["leader"].filter(similar)}
 
 
-def _labelled(rules: NearCopyRules, rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _labelled(
+    rules: NearCopyRules, rows: pa.RecordBatch | pa.Table
+) -> tuple[np.ndarray, np.ndarray]:
     """The labelled shingles of all rows, and the rows' bounds."""
     sequences = map(rules.sequence, rows["words"].to_pylist())
     labelled = [order_minhash.label_occurrences(sequence) for sequence in sequences]
@@ -237,11 +241,13 @@ def _link_tile(rules: NearCopyRules, asking: pa.Table, offered: pa.Table) -> pa.
         labelled, bounds = _labelled(rules, rows)
         left, right = np.split(labelled, [bounds[len(asking)]])
         # No text can match more shingles than it has in common with the whole other side.
-        most_matches = row_sums(np.concatenate([np.isin(left, right), np.isin(right, left)]), bounds)
+        most_matches = row_sums(
+            np.concatenate([np.isin(left, right), np.isin(right, left)]), bounds
+        )
         lengths, classes = np.diff(bounds), rows["class_id"].to_numpy().copy()
         sequences = [rules.sequence(words) for words in rows["words"].to_pylist()]
         buckets = pc.list_flatten(offered["buckets"]).to_numpy()
-        holders = len(asking) + owners(bounds_of(pc.list_value_length(offered["buckets"]).to_numpy()))
+        holders = len(asking) + pc.list_parent_indices(offered["buckets"]).to_numpy()
         order = np.argsort(buckets)
         buckets, holders = buckets[order], holders[order]
         for own, own_buckets in enumerate(asking["buckets"].to_pylist()):

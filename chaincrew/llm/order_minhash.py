@@ -79,7 +79,8 @@ def aligns(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
         return False
     # Most true matches show in a narrow band; only the widest can rule one out.
     widest = len(a) - needed
-    return any(banded_matches(a, b, slack) >= needed for slack in sorted({math.isqrt(widest), widest}))
+    slacks = sorted({math.isqrt(widest), widest})
+    return any(banded_matches(a, b, slack) >= needed for slack in slacks)
 
 
 def banded_matches(short: np.ndarray, long: np.ndarray, slack: int) -> int:

@@ -47,7 +47,9 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     for kind, members in enumerate(_BYTE_KINDS):
         kinds[list(members)] = kind
     n_kinds = len(_BYTE_KINDS) + 1
-    by_kind = np.bincount(owners(bounds) * n_kinds + kinds.take(data), minlength=len(texts) * n_kinds)
+    by_kind = np.bincount(
+        owners(bounds) * n_kinds + kinds.take(data), minlength=len(texts) * n_kinds
+    )
     byte_shares = by_kind.reshape(-1, n_kinds) / np.maximum(np.diff(bounds), 1)[:, None]
 
     words = Words.between_spaces(pc.ascii_lower(texts))
@@ -76,7 +78,9 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     )
 
 
-def _variety(hashes: np.ndarray, text_of: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+def _variety(
+    hashes: np.ndarray, text_of: np.ndarray, n_texts: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Per text, the number of distinct hashes and the count of the commonest."""
     keys = np.sort(text_of << 40 | (hashes >> np.uint64(24)).view(np.int64))
     runs = run_bounds(keys)
@@ -148,7 +152,7 @@ def _ridge_logistic(design: np.ndarray, labels: np.ndarray, penalty: float) -> n
 
 
 def site_of(address: str, section: str) -> tuple[Column, Column]:
-    """Host and first path segment of a URL. Any other address is a host, with ``section`` as path."""
+    """A URL's host and first path segment. Another address is a host, with ``section`` as path."""
     address, section = F.col(address).cast("string"), F.col(section).cast("string")
     is_url = address.rlike(_WITH_SCHEME)
     host = F.when(is_url, F.lower(F.regexp_extract(address, _WITH_SCHEME, 1))).otherwise(address)
@@ -190,7 +194,9 @@ def _evidence(
 
 
 def _with_posteriors(rows: DataFrame, corpus: DataFrame) -> DataFrame:
-    paths = corpus.groupBy("host", "path").agg(*named(path_n="count(*)", path_good="sum(text_score)"))
+    paths = corpus.groupBy("host", "path").agg(
+        *named(path_n="count(*)", path_good="sum(text_score)")
+    )
     paths = materialize(paths, "paths")
     hosts = paths.groupBy("host").agg(*named(host_n="sum(path_n)", host_good="sum(path_good)"))
     sites = materialize(lookup(paths, hosts, "host"), "sites")

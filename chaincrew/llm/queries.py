@@ -45,7 +45,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 
 def document_site() -> tuple[Column, Column]:
-    """A document's host and path: those of its source if that is a URL, else source and language."""
+    """The host and path of a document's source if that is a URL, else its source and language."""
     return site_of("source", "lang")
 
 
@@ -57,7 +57,8 @@ def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity and show the sentences that offend."""
-    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(spark, data_dir))
     return _with_decisions(scored, toxicity.THRESHOLD)
 
 
@@ -84,8 +85,9 @@ def language_model_scores(
     baseline = unigram_scores(docs, count_words(docs.where(~is_held_out)))
     # A struct matches null ids too.
     key = F.struct("doc_id", "text_hash").alias("key")
-    scores = score_documents(encoded, model).select(key, "score", "n_subwords").dropDuplicates(["key"])
-    return baseline.select("*", key).join(scores, "key").select(
+    scores = score_documents(encoded, model).select(key, "score", "n_subwords")
+    both = baseline.select("*", key).join(scores.dropDuplicates(["key"]), "key")
+    return both.select(
         "doc_id",
         is_held_out.alias("held_out"),
         *("n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"),
@@ -153,7 +155,9 @@ def packed_sequences(
     """Pack the documents into sequences of 4,096 tokens and list the pieces."""
     pieces = pack_for_training(read_table(spark, data_dir, "documents"), tokenizer_dir)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def _with_decisions(scored: DataFrame, threshold: float) -> DataFrame:

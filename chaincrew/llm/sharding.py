@@ -36,9 +36,8 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
         {"origin": origin, "ends": ends}
         for origin, ends in zip(sizes, matrix.cumsum(axis=1).tolist(), strict=True)
     ]
-    plan = rows.sparkSession.range(1).select(
-        F.inline(F.from_json(F.lit(json.dumps(lines)), "array<struct<origin int, ends array<long>>>"))
-    )
+    literal = F.from_json(F.lit(json.dumps(lines)), "array<struct<origin int, ends array<long>>>")
+    plan = rows.sparkSession.range(1).select(F.inline(literal))
     dealt = permuted.join(F.broadcast(plan), "origin").withColumn(
         "shard", F.size(F.filter("ends", lambda end: end <= F.col("position")))
     )

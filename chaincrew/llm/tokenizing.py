@@ -50,7 +50,7 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     cut[2:] &= data[:-1] != 0xC2
     cut[3:] &= data[:-2] - np.uint8(0xE1) > 2
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    # All characters that begin with this byte are letters, but for the signs to multiply and divide.
+    # All characters that begin with this byte are letters, but for × and ÷.
     letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
     cut[1:-1] |= letter[:-1] & _SIGNS.take(data[1:])
     cut[bounds] = True

@@ -75,7 +75,9 @@ def top_k_search(
         left = _deal(asking, "query_id", ("tile_row", n_rows), ("tile_column", n_columns))
         right = _deal(candidates, "vec_id", ("tile_column", n_columns), ("tile_row", n_rows))
         found = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score long")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        rank = F.row_number().over(
+            Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        )
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
     heads = best_of(queries, partial(_list_heads, k))

@@ -89,7 +89,9 @@ class ToxicityModel:
         offsets = np.searchsorted(offending, bounds).astype(np.int32)
         return {
             "score": -np.expm1(-hazard),
-            "offending": pa.ListArray.from_arrays(offsets, pa.record_batch(found).to_struct_array()),
+            "offending": pa.ListArray.from_arrays(
+                offsets, pa.record_batch(found).to_struct_array()
+            ),
         }
 
 

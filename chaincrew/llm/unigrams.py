@@ -35,7 +35,9 @@ def count_words(docs: DataFrame) -> DataFrame:
             "n": np.append(counts, len(part)),
         }
 
-    counts = map_portions(texts_of(docs), count, "word string, n long", portion_bytes=_PORTION_BYTES)
+    counts = map_portions(
+        texts_of(docs), count, "word string, n long", portion_bytes=_PORTION_BYTES
+    )
     return materialize(counts.where("word <> ''").groupBy("word").agg(*named(n="sum(n)")), "words")
 
 

@@ -27,7 +27,7 @@ _CLOSING = byte_class(b".?!")
 
 @dataclass
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``, and ``bounds`` divides the words among the texts."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``; ``bounds`` divides the words among the texts."""
 
     data: np.ndarray
     starts: np.ndarray

@@ -23,9 +23,9 @@ INSULTS = ("grubsnout", "dimwaffle", "sludgeling")
 
 # Names that the operators use inside or return, as columns of an input.
 CLASHING = (
-    "score verdict offending ids start length offset row key origin position ticket piece ends count "
-    "digest content members salt keep_id kept_digest kept class_id node bucket leaving_id text_hash "
-    "host path log_odds text_score word n vector query_id rank sequence_id label"
+    "score verdict offending ids start length offset row key origin position ticket piece ends "
+    "digest content members salt keep_id kept_digest kept class_id node bucket leaving_id count "
+    "text_hash host path log_odds text_score word n vector query_id rank sequence_id label"
 ).split()
 
 
@@ -131,5 +131,9 @@ def assert_query_matches_sql(spark, query, data_dir, table):
         database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         expected = database.sql(duckdb_sql(query)).to_arrow_table()
     found = query(spark, str(data_dir)).toArrow()
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
-    assert len(found) and sorted(map(str, found.to_pylist())) == sorted(map(str, expected.to_pylist()))
+    assert (found.column_names, found.schema.types) == (
+        expected.column_names, expected.schema.types
+    )
+    assert len(found) and sorted(map(str, found.to_pylist())) == sorted(
+        map(str, expected.to_pylist())
+    )

@@ -48,7 +48,9 @@ def quality(spark, corpus_dir):
 def test_held_out_accuracy(spark, samples, query, label, least_right):
     folder = str(samples / "sf0.1")
     scores = query(spark, folder)
-    kinds = [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    kinds = [
+        ("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")
+    ]
     assert scores.dtypes[:4] == kinds
     judged = scores.where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
     right = dict(judged.groupBy(label).agg(F.expr(f"avg(int(predicted = {label}))")).collect())
@@ -59,7 +61,9 @@ def test_held_out_accuracy(spark, samples, query, label, least_right):
 def test_held_out_labels_reach_no_score(spark, corpus_dir, tmp_path, query):
     scores = tuples(query(spark, corpus_dir), "doc_id", "held_out", "score")
     held_out = {doc_id for doc_id, is_held_out, _ in scores if is_held_out}
-    flipped = [(i, text, q ^ (i in held_out), t ^ (i in held_out)) for i, text, q, t in labelled_corpus()]
+    flipped = [
+        (i, text, q ^ (i in held_out), t ^ (i in held_out)) for i, text, q, t in labelled_corpus()
+    ]
     again = query(spark, land_corpus(tmp_path, flipped))
     assert_rows(tuples(again, "doc_id", "held_out", "score"), scores)
 
@@ -76,7 +80,9 @@ def test_offending_sentences_are_located_and_combined_by_noisy_or(spark, toxicit
 
 def test_toxicity_of_odd_rows(spark, toxicity):
     docs = documents(spark, [*ODD_ROWS, (None, INSULTS[2])], clashing=True)
-    scores = score_toxicity(docs, toxicity).selectExpr("doc_id", "round(score, 1)", "size(offending)")
+    scores = score_toxicity(docs, toxicity).selectExpr(
+        "doc_id", "round(score, 1)", "size(offending)"
+    )
     assert bag(scores) == Counter([(i, 0, 0) for i, _ in ODD_ROWS] + [(None, 1, 1)])
     assert bag(drop_toxic(docs, toxicity)) == bag(documents(spark, ODD_ROWS, clashing=True))
 
@@ -111,12 +117,21 @@ def test_sites_shift_scores_and_sparse_ones_are_shrunk(spread_out, quality):
     rows = []
     for number, (site, (good, bad)) in enumerate(good_and_bad.items()):
         texts = [*map(prose, range(good)), *map(junk, range(bad))]
-        rows += [(number, prose(0), f"https://{site}/1"), *[(None, t, f"http://{site}") for t in texts]]
+        rows += [
+            (number, prose(0), f"https://{site}/1"), *[(None, t, f"http://{site}") for t in texts]
+        ]
     docs = spread_out.createDataFrame(rows, "doc_id long, text string, url string")
     scores = score_quality(docs, quality, *site_of("url", "url")).collect()
     probes = {list(good_and_bad)[row.doc_id]: row for row in scores if row.doc_id is not None}
     for order in (
-        ["spam.test/b", "spam.test/new", "tiny.test/a", "new.test/a", "good.test/new", "good.test/a"],
+        [
+            "spam.test/b",
+            "spam.test/new",
+            "tiny.test/a",
+            "new.test/a",
+            "good.test/new",
+            "good.test/a",
+        ],
         ["good.test/ads", "good.test/new"],
     ):
         assert order == sorted(reversed(order), key=lambda site: probes[site].score)
@@ -131,6 +146,12 @@ def test_sites_that_do_not_differ_change_nothing(spark, quality):
 
 
 def test_sites_from_urls_and_from_plain_names(spark):
-    rows = [("HTTPS://me@www.Shop.test:80/news/1?x", "en"), ("http://a.test?q=/b", "en"), ("crawl", "de")]
-    sites = spark.createDataFrame(rows, "source string, lang string").select(*queries.document_site())
+    rows = [
+        ("HTTPS://me@www.Shop.test:80/news/1?x", "en"),
+        ("http://a.test?q=/b", "en"),
+        ("crawl", "de"),
+    ]
+    sites = spark.createDataFrame(rows, "source string, lang string").select(
+        *queries.document_site()
+    )
     assert tuples(sites) == [("a.test", ""), ("crawl", "de"), ("shop.test", "news")]

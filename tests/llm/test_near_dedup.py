@@ -33,7 +33,9 @@ def similar(a, b):
 
 def brute_force(rows):
     words = {doc_id: text.lower().split() for doc_id, text in rows}
-    runs = {i: [tuple(w[at : at + 5]) for at in range(max(len(w) - 4, 1))] for i, w in words.items()}
+    runs = {
+        i: [tuple(w[at : at + 5]) for at in range(max(len(w) - 4, 1))] for i, w in words.items()
+    }
     classes = {doc_id: doc_id for doc_id in runs}
     for a, b in itertools.combinations(runs, 2):
         if classes[a] != classes[b] and similar(runs[a], runs[b]):
@@ -108,6 +110,8 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("task_limit", ["1000", "0"])
 def test_components_in_a_task_and_across_the_cluster(spark, task_limit):
     path = random.Random(0).sample(range(10, 40), 30)
-    links = spark.createDataFrame([*itertools.pairwise(path), (2, 1), (5, 5)], "source long, target long")
+    links = spark.createDataFrame(
+        [*itertools.pairwise(path), (2, 1), (5, 5)], "source long, target long"
+    )
     with settings(spark, {TASK_LIMIT_SETTING: task_limit}):
         assert dict(lowest_linked(links).collect()) == dict.fromkeys(path, 10) | {1: 1, 2: 1, 5: 5}

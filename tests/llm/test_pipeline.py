@@ -19,7 +19,9 @@ from tests.llm.samples import (
 
 def test_planted_documents_go_and_clean_ones_are_packed(spark, tmp_path):
     rows, original = labelled_corpus(), prose("original", 150)
-    planted = [original, original.replace(" ", "  ", 1), edited(original, 1), insulting(-1), junk(-1)]
+    planted = [
+        original, original.replace(" ", "  ", 1), edited(original, 1), insulting(-1), junk(-1)
+    ]
     unlabelled = [(doc_id, text, None, None) for doc_id, text in enumerate(planted, 1000)]
     pieces = corpus_pipeline.run(spark, land_corpus(tmp_path, rows + unlabelled))
     clean = {doc_id for doc_id, _, good, toxic in rows if good and not toxic}

@@ -28,7 +28,9 @@ def test_the_order_keeps_no_trace_of_the_input(spread_out):
     rows = spread_out.range(0, 8003, numPartitions=5)
     first, again, other = (shuffle_into_shards(rows, 8, seed).toPandas() for seed in (1, 1, 2))
     assert Counter(zip(first.shard, first.slot, strict=True)) == all_slots(8003, 8)
-    first, again, other = (t.sort_values(["shard", "slot"]).id.to_numpy() for t in (first, again, other))
+    first, again, other = (
+        t.sort_values(["shard", "slot"]).id.to_numpy() for t in (first, again, other)
+    )
     assert (first == again).all() and (first == other).mean() < 0.01
     assert abs(np.corrcoef(first[1:], first[:-1])[0, 1]) < 0.04
     cells, _, _ = np.histogram2d(first, np.arange(8003), bins=16)

@@ -21,7 +21,9 @@ from chaincrew.llm.token_files import TokenSequences, read_token_files, write_to
 from tests.llm.samples import ODD_ROWS, documents, ids_of, prose, tokenizer_pair, vocabulary
 
 _SCRAPS = [*" \n\t\r.,!'s0aaZéΣ×÷-%<中😀 \u0085 　́\x1c\x00", "  ", "'ll", "the", "..."]
-TEXTS = st.lists(st.lists(st.sampled_from(_SCRAPS), max_size=25).map("".join), min_size=1, max_size=8)
+TEXTS = st.lists(
+    st.lists(st.sampled_from(_SCRAPS), max_size=25).map("".join), min_size=1, max_size=8
+)
 RANK_FILES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
 shared_pair = cache(tokenizer_pair)
 
@@ -30,7 +32,9 @@ shared_pair = cache(tokenizer_pair)
 def bpe_pair(name):
     lines = map(str.split, vocabulary(name).splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    plain = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
+    plain = tiktoken.Encoding(
+        name, pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
     return ByteBpe(vocabulary(name)), plain
 
 
@@ -144,7 +148,8 @@ def test_pieces_rebuild_the_documents_in_order(spread_out, rows):
         rebuilt[-1] += ids_of(piece.ids)
         filled[piece.sequence_id] += piece.length
     expected = [(doc_id, len(plain(text)) + 1, *plain(text), 2) for doc_id, text in rows]
-    assert Counter(map(tuple, rebuilt)) == Counter(expected) and max(filled.values(), default=0) <= 50
+    assert Counter(map(tuple, rebuilt)) == Counter(expected)
+    assert max(filled.values(), default=0) <= 50
     assert rebuilt == sorted(rebuilt, key=lambda row: math.inf if row[0] is None else row[0])
 
 

@@ -42,7 +42,8 @@ def apply_by_size(
 
     def inside_tasks(groups: DataFrame) -> DataFrame:
         # A fixed number keeps Spark from merging partitions that are small but slow to compute.
-        spread = groups.repartition(spark.sparkContext.defaultParallelism, *keys)
+        # With several for each core, two groups seldom have to share one.
+        spread = groups.repartition(4 * spark.sparkContext.defaultParallelism, *keys)
         return spread.groupBy(*keys).applyInArrow(in_task, schema.toNullable())
 
     oversized = rows.groupBy(*keys).count().where(F.col("count") > task_limit(spark)).drop("count")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chaincrew.catalog import job
 from chaincrew.functions.expressions import named, stacked
-from chaincrew.operators.ridge import fit_ridge, predict_ridge, summarize_cells
+from chaincrew.operators.ridge import fit_expanding_ridge, predict_ridge, summarize_cells
 from chaincrew.plans.adjustment.observations import FACTORS, Observations, load_observations
 from chaincrew.settings import RIDGE_PENALTY
 from chaincrew.sources.workspace import materialize
@@ -22,14 +22,11 @@ def forecast_errors(
     """The error of week-ahead forecasts for each metric and penalty, all fitted in one solve."""
     rows = observations.rows.where(F.col("season") == season)
     weeks = [row.week for row in rows.select("week").distinct().collect()]
-    cells = summarize_cells(rows, ["week", *FACTORS], observations.metrics)
-    training = (
-        cells.withColumnRenamed("week", "played")
-        .withColumn("week", F.explode(F.lit(weeks).cast("array<int>")))
-        .where("played < week")
-    )
+    cells = summarize_cells(rows, ["season", "week", *FACTORS], observations.metrics)
+    later_weeks = F.filter(F.lit(weeks).cast("array<int>"), lambda week: week > F.col("week"))
     fits = [(metric, penalty) for metric in observations.metrics for penalty in penalties]
-    model = materialize(fit_ridge(training, ["week"], FACTORS, fits), "tuning-models")
+    model = fit_expanding_ridge(cells.withColumn("as_of", later_weeks), ["season"], FACTORS, fits)
+    model = materialize(model.withColumnRenamed("as_of", "week"), "tuning-models")
     errors = [
         {"metric": f"'{metric}'", "penalty": f"{penalty}D", "miss": f"prediction[{i}] - {metric}"}
         for i, (metric, penalty) in enumerate(fits)

@@ -33,11 +33,17 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def duckdb_sql(function: Callable[..., DataFrame]) -> str | None:
     """The job's result as a DuckDB query over views named after the feeds, if SQL can state it.
 
-    The text is the ``.sql`` file beside the job, in which ``$name`` stands for another job's rows.
+    The text is the ``.sql`` file beside the job. In it, ``$name`` stands for the rows of another
+    statement in that folder or of another job.
     """
     file = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
-    if not file.exists():
-        return None
+    return _expanded(file) if file.exists() else None
+
+
+def _expanded(file: Path) -> str:
+    def rows_of(name: str) -> str:
+        sibling = file.with_stem(name)
+        return f"({_expanded(sibling) if sibling.exists() else duckdb_sql(jobs()[name])})"
+
     template = Template(file.read_text(encoding="utf-8").strip())
-    inputs = {name: f"({duckdb_sql(jobs()[name])})" for name in template.get_identifiers()}
-    return template.substitute(inputs)
+    return template.substitute({name: rows_of(name) for name in template.get_identifiers()})

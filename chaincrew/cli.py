@@ -4,9 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 
 from chaincrew.catalog import jobs
 from chaincrew.session import build_session
+from chaincrew.settings import ProductOptions
 from chaincrew.sources.workspace import discard_intermediates
 from chaincrew.streaming.runner import Pace
 
@@ -32,6 +34,7 @@ _OPTIONS = {
     "seasons": ("--seasons", {"type": season_range, "help": "a range such as 2014-2022"}),
     "season": ("--season", {"type": int, "help": "the season to refresh, tune on or score from"}),
     "penalty": ("--penalty", {"type": float, "help": "ridge penalty"}),
+    "last_week": ("--last-week", {"type": int, "help": "the last week whose results are known"}),
     "pace": (
         "--every",
         {
@@ -62,13 +65,23 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter in _OPTIONS:
                 flag, settings = _OPTIONS[parameter]
                 command.add_argument(flag, dest=parameter, **settings)
+            elif parameter == "options":
+                _add_product_options(command)
     return parser
 
 
+def _add_product_options(command: argparse.ArgumentParser) -> None:
+    for option in fields(ProductOptions):
+        kind = {"action": "store_true"} if option.type is bool else {"type": option.type}
+        command.add_argument(f"--{option.name.replace('_', '-')}", **kind, **option.metadata)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     arguments = vars(build_parser().parse_args(argv))
     function, result_path = arguments.pop("function"), arguments.pop("save", None)
+    if chosen := arguments.keys() & {option.name for option in fields(ProductOptions)}:
+        arguments["options"] = ProductOptions(**{name: arguments.pop(name) for name in chosen})
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("chaincrew").setLevel(logging.INFO)
     spark = build_session(settings=dict(arguments.pop("conf", [])))

@@ -22,12 +22,17 @@ _LEAST_SPAN = 1e-4
 
 
 def build_pregame_features(
-    game_info: DataFrame, ratings: DataFrame, preseason: DataFrame, postseason_week: int
+    game_info: DataFrame,
+    ratings: DataFrame,
+    preseason: DataFrame,
+    postseason_week: int,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Give both sides of each game their roster figures and their last ratings before its week.
 
     A team's season travels as one row with an array of weeks, so the as-of choice is made inside
-    the game's row and no game is paired with all the earlier weeks.
+    the game's row and no game is paired with all the earlier weeks. ``carried`` names further
+    columns of ``game_info`` to keep.
     """
     weeks = (
         ratings.where(f"week < {postseason_week}")
@@ -37,7 +42,7 @@ def build_pregame_features(
     teams = weeks.join(preseason.select(*TEAM_SEASON, "talent", "total_usage"), TEAM_SEASON, "full")
     games = game_info.select(
         "game_id", "season", "week", "spread", "home_rest", "away_rest", "result",
-        "season_type", "home_team", "away_team",
+        "season_type", "home_team", "away_team", *carried,
     )
     known = "array_max(filter(weeks, rated -> season_type <> 'regular' OR rated.week < week))"
     for side in ("home", "away"):

@@ -105,8 +105,13 @@ class PlayTotals(NamedTuple):
     drives: DataFrame
 
 
-def play_totals(plays: DataFrame, garbage_limits: Mapping[int, int] = GARBAGE_LIMITS) -> PlayTotals:
-    """Reduce plays to all that the metrics need."""
+def play_totals(
+    plays: DataFrame, garbage_limits: Mapping[int, int] = GARBAGE_LIMITS, per_game: bool = True
+) -> PlayTotals:
+    """Reduce plays to all that the metrics need.
+
+    Without ``per_game`` only ``season_metrics`` can use the result, and saves a shuffle of drives.
+    """
     scrimmage = with_features(plays.where(is_scrimmage()), garbage_limits)
     sides = scrimmage.withColumnsRenamed({"offense_play": "offense", "defense_play": "defense"})
     counted = {
@@ -122,7 +127,8 @@ def play_totals(plays: DataFrame, garbage_limits: Mapping[int, int] = GARBAGE_LI
     )
     yard_lines = {f"drive_{end}_yards_to_goal": f"{end}_yards" for end in ("start", "end")}
     located = sides.where(_COUNTED).withColumnsRenamed(yard_lines)
-    return PlayTotals(games, _first_of_drives(located, GAME_KEYS, "play_seq"))
+    drives = _first_of_drives(located, GAME_KEYS, "play_seq") if per_game else located
+    return PlayTotals(games, drives)
 
 
 def game_metrics(totals: PlayTotals) -> DataFrame:
@@ -141,6 +147,13 @@ def season_metrics(totals: PlayTotals, sides: Sequence[str] = ("offense", "defen
     return _metrics(totals.games.select("*", by_side), merged, SEASON_KEYS)
 
 
+def load_season_metrics(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
+    """``season_metrics`` straight from the play feed."""
+    return season_metrics(play_totals(load_plays(spark, data_dir, seasons), per_game=False))
+
+
 def _first_of_drives(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     firsts = {name: f"min_by({name}, {order})" for name in ("start_yards", "end_yards")}
     return rows.groupBy(*keys, "drive_id").agg(*named(**{order: f"min({order})"}, **firsts))
@@ -176,4 +189,4 @@ def game_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def season_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each team's offense and defense over a season by the same 37 metrics."""
-    return season_metrics(play_totals(load_plays(spark, data_dir)))
+    return load_season_metrics(spark, data_dir)

@@ -10,9 +10,9 @@ from chaincrew.functions.expressions import named
 from chaincrew.operators.joins import lookup
 from chaincrew.operators.ordered import rank_rows
 from chaincrew.plans.efficiency.game_stats import load_matchups
-from chaincrew.plans.efficiency.metrics import SEASON_KEYS, play_totals, season_metrics
-from chaincrew.settings import MIN_SEASON_PLAYS, SEASONS
-from chaincrew.sources.feeds import load_plays, load_talent, load_usage
+from chaincrew.plans.efficiency.metrics import SEASON_KEYS, load_season_metrics
+from chaincrew.settings import MIN_SEASON_PLAYS, SEASONS, USUAL_OPTIONS, ProductOptions
+from chaincrew.sources.feeds import load_talent, load_usage
 from chaincrew.sources.tables import Table
 
 TEAM_SEASON = ["season", "team"]
@@ -57,8 +57,15 @@ def last_season_rates(season_efficiency: DataFrame) -> DataFrame:
 
 
 def with_roster(team_seasons: DataFrame, usage: DataFrame, talent: DataFrame) -> DataFrame:
-    """Attach returning usage and talent by season and exact name."""
-    return team_seasons.join(usage, TEAM_SEASON, "left").join(talent, TEAM_SEASON, "left")
+    """Attach returning usage and talent by season and exact name.
+
+    A column of the talent feed whose name is already taken gets the prefix ``talent_``.
+    """
+    rows = team_seasons.join(usage, TEAM_SEASON, "left")
+    taken = {
+        name: f"talent_{name}" for name in talent.drop(*TEAM_SEASON).columns if name in rows.columns
+    }
+    return rows.join(talent.withColumnsRenamed(taken), TEAM_SEASON, "left")
 
 
 def build_preseason_stats(
@@ -118,14 +125,15 @@ def preseason_stats(
     data_dir: str,
     output_dir: str | None = None,
     seasons: Sequence[int] = SEASONS,
+    options: ProductOptions = USUAL_OPTIONS,
 ) -> DataFrame:
     """Publish each team's rates of last season with its returning usage and talent."""
     followed = [season for season in seasons if season + 1 in seasons]
     rows = build_preseason_stats(
-        load_matchups(spark, data_dir, seasons),
-        season_metrics(play_totals(load_plays(spark, data_dir, followed))),
+        load_matchups(spark, data_dir, seasons, options.revised),
+        load_season_metrics(spark, data_dir, followed),
         load_usage(spark, data_dir, seasons),
-        load_talent(spark, data_dir, seasons),
+        load_talent(spark, data_dir, seasons, extra_columns=True),
     )
     return Table.named(spark, output_dir, "preseason_stats").overwrite(rows)
 
@@ -133,13 +141,13 @@ def preseason_stats(
 @job
 def prior_season_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give teams of any division last season's rates, also for the season not yet scheduled."""
-    return last_season_rates(season_metrics(play_totals(load_plays(spark, data_dir))))
+    return last_season_rates(load_season_metrics(spark, data_dir))
 
 
 @job
 def metric_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which rates carry over from one season to the next and so deserve weight as priors."""
-    return year_over_year(season_metrics(play_totals(load_plays(spark, data_dir))))
+    return year_over_year(load_season_metrics(spark, data_dir))
 
 
 @job

@@ -1 +1,3 @@
-SELECT * EXCLUDE (season_type, game_id, location, opponent) FROM $game_stats WHERE game_id IS NULL
+SELECT season + 1 AS season, 0 AS week, team, avg(coalesce(COLUMNS('^.*_(off|def)$$'), 0)) AS "\0"
+FROM $team_games AS played
+GROUP BY played.season, team

@@ -39,7 +39,8 @@ def section_rows(pages: DataFrame) -> DataFrame:
     # The sections are cut while a page is still one row, where its order needs no shuffle.
     numbered = "transform(grid, (cells, i) -> named_struct('row_idx', i + 1, 'cells', cells))"
     titles = f"transform(lines, (line, i) -> if(CASE kind {is_title} END, i + 1, NULL))"
-    parts = "transform(sequence(1, size(cuts) - 1), i -> slice(lines, cuts[i-1], cuts[i] - cuts[i-1]))"
+    part = "slice(lines, cuts[i], cuts[i + 1] - cuts[i])"
+    parts = f"transform(sequence(0, size(cuts) - 2), i -> {part})"
     page = ("page_id", "season", "kind")
     team = f"regexp_substr(get(part, 0).cells[0], r'{_SCHOOL_IN_TITLE}') AS team"
     sections = (

@@ -1,60 +1,59 @@
 """Corrections to the schedule, which arrive as later fetches of single rows."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chaincrew.catalog import job
 from chaincrew.functions.expressions import named
 from chaincrew.operators.ordered import Ordering
-from chaincrew.plans.schedule.game_info import game_info_rows
-from chaincrew.settings import SEASONS
-from chaincrew.sources.feeds import read_feed
+from chaincrew.plans.schedule.fetches import (
+    FETCH_ORDER,
+    as_first_fetch,
+    latest_fetches,
+    load_schedule,
+    revised_ids,
+)
+from chaincrew.plans.schedule.game_info import game_info, game_info_label, game_info_rows
+from chaincrew.settings import SEASONS, USUAL_OPTIONS, ProductOptions
+from chaincrew.sources.feeds import fingerprint, label_of, read_feed
 from chaincrew.sources.schemas import GAMES
 from chaincrew.sources.tables import Table
-from chaincrew.sources.workspace import materialize
+from chaincrew.sources.workspace import materialize, output_folder
 
 VERSIONED_COLUMNS = ("start_date", "venue", "home_points", "away_points")
 
-_FETCH_ORDER = ("fetched_at", "revision_id")
 _ROW_DIGEST = f"sha2(to_json(struct({', '.join(GAMES)})), 256)"
 
 
-def as_first_fetch(games: DataFrame) -> DataFrame:
-    """Give schedule rows a null fetch time and revision, which sort before every real revision."""
-    return games.selectExpr(
-        "*", "cast(NULL AS timestamp_ntz) AS fetched_at", "bigint(NULL) AS revision_id"
-    )
-
-
-def latest_fetches(fetches: DataFrame, **aggregates: str) -> DataFrame:
-    """The whole row of each game's latest fetch, ties going to the highest revision."""
-    columns = [*_FETCH_ORDER, *[name for name in GAMES if name != "game_id"]]
-    latest = f"max(struct({', '.join(columns)}))"
-    grouped = fetches.groupBy("game_id").agg(*named(latest=latest, **aggregates))
-    return grouped.select("game_id", "latest.*", *aggregates)
-
+def merge_games(table: Table, games: DataFrame) -> None:
+    """Store new and changed schedule rows as first fetches. A revision in force stays in force.
 
-def revised_schedule(games: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The schedule with every revised game replaced or added."""
-    untouched = games.join(_revised_ids(revisions), "game_id", "left_anti")
-    return untouched.unionByName(latest_fetches(revisions).select(*GAMES))
-
-
-def store_schedule(table: Table, games: DataFrame) -> None:
-    """Start a stored schedule. A digest of each row lets later merges tell whether it changed."""
-    table.overwrite(as_first_fetch(games).selectExpr("*", f"{_ROW_DIGEST} AS first_digest"))
+    A digest of each first fetch tells later merges whether the game has changed since.
+    """
+    firsts = as_first_fetch(games).selectExpr("*", f"{_ROW_DIGEST} AS first_digest")
+    if not table.exists():
+        table.overwrite(firsts)
+        return
+    news = materialize(firsts.join(table.read(), ["game_id", "first_digest"], "left_anti"), "games")
+    revised = table.read().where("revision_id IS NOT NULL").join(news, "game_id", "left_semi")
+    fetches = news.unionByName(revised.drop("first_digest"), allowMissingColumns=True)
+    winners = latest_fetches(fetches, first_digest="max(first_digest)")
+    table.upsert(materialize(winners, "landed-games"), ["game_id"])
 
 
 def merge_revisions(table: Table, revisions: DataFrame) -> None:
-    """Merge one batch of revisions into the stored schedule, rewriting only the seasons touched.
+    """Merge one batch of revisions into the stored schedule, rewriting only the seasons changed.
 
     The stored row competes with the batch, so repeated, reordered and late batches are harmless.
     """
-    stored = table.read().join(_revised_ids(revisions), "game_id", "left_semi")
-    fetches = stored.unionByName(revisions, allowMissingColumns=True)
-    winners = latest_fetches(fetches, first_digest="max(first_digest)")
-    table.upsert(materialize(winners, "revised-games"), ["game_id"])
+    stored = table.read().join(revised_ids(revisions), "game_id", "left_semi")
+    marked = stored.selectExpr("*", "revision_id AS in_force")
+    fetches = marked.unionByName(revisions, allowMissingColumns=True)
+    winners = latest_fetches(fetches, first_digest="max(first_digest)", in_force="max(in_force)")
+    news = winners.where("NOT revision_id <=> in_force").drop("in_force")
+    table.upsert(materialize(news, "revised-games"), ["game_id"])
 
 
 def stored_schedule(table: Table) -> DataFrame:
@@ -64,18 +63,19 @@ def stored_schedule(table: Table) -> DataFrame:
     return table.read().selectExpr(*GAMES, "revision_id", f"{action} AS action")
 
 
-def revised_seasons(games: DataFrame, revisions: DataFrame) -> set[int]:
-    """The seasons in which a revised game is or ever was."""
-    before = games.join(_revised_ids(revisions), "game_id", "left_semi").select("season")
-    return {row.season for row in before.union(revisions.select("season")).distinct().collect()}
+def season_labels(games: DataFrame, seasons: Sequence[int], other_inputs: str) -> dict[int, str]:
+    """A label per season that changes when any of its games does, or the other inputs."""
+    rows = f"bit_xor(xxhash64({_ROW_DIGEST}))"
+    digests = dict(games.groupBy("season").agg(*named(digest=rows)).collect())
+    return {season: label_of(digests.get(season), other_inputs) for season in seasons}
 
 
 def version_history(games: DataFrame, revisions: DataFrame) -> DataFrame:
     """One row for each stretch of fetches in which a game's versioned columns stay the same."""
-    columns = ["game_id", *_FETCH_ORDER, *VERSIONED_COLUMNS]
+    columns = ["game_id", *FETCH_ORDER, *VERSIONED_COLUMNS]
     fetches = as_first_fetch(games).select(*columns).union(revisions.select(*columns).distinct())
     values = f"struct({', '.join(VERSIONED_COLUMNS)})"
-    timeline = Ordering(["game_id"], _FETCH_ORDER)
+    timeline = Ordering(["game_id"], FETCH_ORDER)
     compared = timeline.previous(timeline.split(fetches), before=values)
     starts = materialize(compared.where(f"NOT before <=> {values}").drop("before"), "versions")
     versions = timeline.following(timeline.number(starts, "version"), valid_to="fetched_at")
@@ -89,17 +89,15 @@ def version_history(games: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def _revised_ids(revisions: DataFrame) -> DataFrame:
-    """Each game once, as Spark cannot split a hot key on the probed side of a semi or anti join."""
-    return revisions.select("game_id").distinct()
-
-
 @job
 def upsert_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the revisions into the stored schedule, the latest fetch winning. Safe to repeat."""
+    """Merge games and revisions into the stored schedule; the latest fetch wins. Safe to repeat."""
     table = Table.named(spark, output_dir, "schedule")
-    if not table.exists():
-        store_schedule(table, read_feed(spark, data_dir, "games"))
+    landed = fingerprint(spark, data_dir, ["games"])
+    if table.recall("games_feed") != landed:
+        table.remember("games_feed", None)
+        merge_games(table, read_feed(spark, data_dir, "games"))
+        table.remember("games_feed", landed)
     merge_revisions(table, read_feed(spark, data_dir, "game_revisions"))
     return stored_schedule(table)
 
@@ -121,18 +119,28 @@ def game_info_incremental(
     data_dir: str,
     output_dir: str | None = None,
     seasons: Sequence[int] = SEASONS,
+    options: ProductOptions = USUAL_OPTIONS,
 ) -> DataFrame:
     """Apply schedule corrections to the stored ``game_info``, rebuilding only their seasons.
 
-    A season is the unit because a moved game changes the rest days of the games after it. The table
-    is first published from the unrevised schedule if the output folder lacks it.
+    A season is the unit because a moved game changes the rest days of the games after it. Each is
+    stamped with a digest of its inputs, so a run with nothing new writes nothing. The table is
+    first published from the unrevised schedule if the output folder lacks it.
     """
-    table = Table.named(spark, output_dir, "game_info")
+    folder, options = output_folder(spark, output_dir), replace(options, revised=False)
+    table = Table.named(spark, folder, "game_info")
     if not table.exists():
-        table.overwrite(game_info_rows(spark, data_dir, seasons))
-    games = read_feed(spark, data_dir, "games")
-    revisions = read_feed(spark, data_dir, "game_revisions")
-    if touched := sorted(revised_seasons(games, revisions) & set(seasons)):
-        rows = game_info_rows(spark, data_dir, touched, revised_schedule(games, revisions))
-        table.replace_partitions(rows, touched)
+        game_info(spark, data_dir, folder, seasons, options)
+    other_inputs = fingerprint(spark, data_dir, ["betting_lines", "teams"], options)
+    if table.has_stamp(game_info_label(spark, data_dir, seasons, options)):
+        published = season_labels(load_schedule(spark, data_dir), seasons, other_inputs)
+        for season, label in published.items():
+            table.stamp(label, season)
+    games = load_schedule(spark, data_dir, revised=True)
+    wanted = season_labels(games, seasons, other_inputs)
+    if stale := [season for season, label in wanted.items() if not table.has_stamp(label, season)]:
+        rows = game_info_rows(spark, data_dir, stale, replace(options, revised=True))
+        table.replace_partitions(rows, stale)
+        for season in stale:
+            table.stamp(wanted[season], season)
     return table.read()

@@ -1,5 +1,9 @@
 """Defaults that several jobs share. Every job that uses one also takes it as a parameter."""
 
+from dataclasses import dataclass, field
+
+from chaincrew.functions.clock import LOCAL_OFFSET_HOURS
+
 SEASONS = tuple(range(2014, 2023))
 LATEST_SEASON = SEASONS[-1]
 
@@ -8,3 +12,22 @@ RIDGE_PENALTY = 0.153
 
 # A team's season needs this many plays before its rates are compared with others.
 MIN_SEASON_PLAYS = 50
+
+
+def _option(default: int, meaning: str):
+    return field(default=default, metadata={"help": meaning})
+
+
+@dataclass(frozen=True)
+class ProductOptions:
+    """Departures from how the products are usually built. Each is also a command-line flag."""
+
+    revised: bool = _option(False, "use the schedule as corrected by game_revisions")
+    own_kick_scores: bool = _option(False, "score punts and fill kick chances with our own models")
+    offset_hours: int = _option(LOCAL_OFFSET_HOURS, "local time minus UTC")
+    null_if_ungraded: bool = _option(False, "leave a bet that cannot be graded null, not a push")
+    swap_special_teams: bool = _option(False, "put the opponent's kicks in the _def columns")
+    average_game_id: bool = _option(False, "give week-0 rows the mean game id of last season")
+
+
+USUAL_OPTIONS = ProductOptions()

@@ -1,7 +1,8 @@
 """The landed feeds: one Parquet file or folder each, named ``<feed>.parquet``."""
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,15 +109,23 @@ def load_usage(
 
 
 def load_talent(
-    spark: SparkSession, data_dir: str, seasons: Iterable[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    seasons: Iterable[int] | None = None,
+    extra_columns: bool = False,
 ) -> DataFrame:
-    """Season, team and talent, once per team and season."""
-    talent = nan_to_null(read_feed(spark, data_dir, "team_talent", seasons))
-    return talent.selectExpr("year AS season", "school AS team", "talent").distinct()
+    """Each team's talent, once per season, and the feed's undeclared columns if asked for."""
+    talent = read_feed(spark, data_dir, "team_talent", seasons, extra_columns)
+    renamed = nan_to_null(talent.drop("season", "team")).withColumnsRenamed(
+        {"year": "season", "school": "team"}
+    )
+    return renamed.dropDuplicates(["season", "team"])
 
 
-def check_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[str]) -> None:
-    """Raise ``FeedError`` for absent feeds and columns, which a scan would read as nulls."""
+def check_feeds(
+    spark: SparkSession, data_dir: str, feeds: Iterable[str], unneeded: Collection[str] = ()
+) -> None:
+    """Raise ``FeedError`` for absent feeds and needed columns, which a scan would read as nulls."""
     problems = []
     for feed in feeds:
         path = feed_path(data_dir, feed)
@@ -124,21 +133,33 @@ def check_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[str]) -> Non
             problems.append(f"{feed} is absent")
             continue
         present = {name.lower() for name in spark.read.parquet(path).columns}
-        if missing := [name for name in FEEDS[feed] if name not in present]:
+        if missing := [name for name in FEEDS[feed] if name not in {*present, *unneeded}]:
             problems.append(f"{feed} lacks {', '.join(missing)}")
     if problems:
         raise FeedError("; ".join(problems))
 
 
-def fingerprint(spark: SparkSession, data_dir: str, feeds: Iterable[str], *parameters) -> str:
-    """A label that changes when a feed file is added, removed or rewritten, or a parameter differs.
+def feed_states(spark: SparkSession, data_dir: str, feeds: Collection[str]) -> dict[str, tuple]:
+    """For each feed, a value that changes when one of its files is added, removed or rewritten.
 
     Only the files' names, sizes and times are read, never their content.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load([feed_path(data_dir, feed) for feed in feeds])
-    )
-    state = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
-    return hashlib.sha256(repr((tuple(state.first()), parameters)).encode()).hexdigest()
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listings = [
+        reader.load(feed_path(data_dir, feed)).selectExpr(
+            f"'{feed}' AS feed", "xxhash64(path, length, modificationTime) AS file"
+        )
+        for feed in feeds
+    ]
+    states = reduce(DataFrame.union, listings).groupBy("feed").agg(F.count("*"), F.bit_xor("file"))
+    return dict.fromkeys(feeds, ()) | {row.feed: tuple(row) for row in states.collect()}
+
+
+def label_of(*values) -> str:
+    """A short text that differs whenever the values do."""
+    return hashlib.sha256(repr(values).encode()).hexdigest()
+
+
+def fingerprint(spark: SparkSession, data_dir: str, feeds: Collection[str], *parameters) -> str:
+    """A label that changes with the state of a feed or with a parameter."""
+    return label_of(*feed_states(spark, data_dir, feeds).values(), *parameters)

@@ -47,9 +47,12 @@ class Table:
         if not note:
             raise FileNotFoundError(f"No complete table at {self.path}")
         schema = StructType.fromJson(json.loads(note))
-        rows = self.spark.read.schema(schema).parquet(self.path).to(schema.toNullable())
+        reader = self.spark.read.schema(schema)
         if partitions is None:
-            return rows
+            return reader.parquet(self.path).to(schema.toNullable())
+        # Naming the folders spares listing the files of all the others.
+        folders = [path for path in map(self._folder, partitions) if files.exists(self.spark, path)]
+        rows = reader.option("basePath", self.path).parquet(*folders).to(schema.toNullable())
         return rows.where(F.col(self.partition_by).isin(list(partitions)))
 
     def overwrite(self, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
@@ -62,27 +65,49 @@ class Table:
         self._revoke_stamp()
         self._writer(rows).mode("append").parquet(self.path)
 
+    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose non-null keys the table lacks, so that repeating this adds nothing.
+
+        Rows with equal keys must lie in the same partition. ``rows`` is read several times.
+        """
+        if not self.exists():
+            self._replace_all(rows)
+        elif partitions := self.partitions_of(rows):
+            self.append(rows.join(self.read(partitions), list(keys), "left_anti"))
+
     def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
         """Make the rows the whole content of those partitions and leave the others untouched."""
         self._replace(rows, [self._folder(value) for value in partitions])
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(
+        self, changes: DataFrame, keys: Sequence[str], within: Collection | None = None
+    ) -> None:
         """Replace the stored rows that share their keys with a change, null equal to null.
 
-        Only partitions that lose or gain a row are rewritten. Unless the keys include the partition
-        column, rows may move, and all stored keys are searched. ``changes`` is read several times.
+        ``within`` names the partitions to search and rewrite, those of the changes among them.
+        Without it, only partitions that lose or gain a row are rewritten, but finding them takes a
+        scan of all stored keys unless these include the partition column.
+        ``changes`` is read several times.
         """
         if not self.exists():
             self._replace_all(changes)
             return
-        changed = changes.select(*[F.col(key).alias(f"changed_{key}") for key in keys])
+        changed = changes.select(*[F.col(key).alias(f"changed_{key}") for key in keys]).distinct()
         same_keys = F.expr(" AND ".join(f"{key} <=> changed_{key}" for key in keys))
-        affected = changes
-        if self.partition_by not in keys:
-            affected = changes.unionByName(self.read().join(changed, same_keys, "left_semi"))
-        if partitions := self.partitions_of(affected):
-            kept = self.read(partitions).join(changed, same_keys, "left_anti")
-            self.replace_partitions(kept.unionByName(changes), partitions)
+        if within is None:
+            affected = changes
+            if self.partition_by not in keys:
+                affected = changes.unionByName(self.read().join(changed, same_keys, "left_semi"))
+            within = self.partitions_of(affected)
+        if within:
+            kept = self.read(within).join(changed, same_keys, "left_anti")
+            self.replace_partitions(kept.unionByName(changes), within)
+
+    def stored_partitions(self) -> list[int]:
+        """The values of an integer partition column that have a folder."""
+        prefix = self._folder("")
+        entries = files.visible_entries(self.spark, self.path)
+        return [int(path.removeprefix(prefix)) for path in entries if path.startswith(prefix)]
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values that occur among some rows."""
@@ -96,6 +121,14 @@ class Table:
         """Whether the table, or one partition, still is as it was finished under this label."""
         return files.read_note(self.spark, self._stamp_note(partition)) == label
 
+    def remember(self, name: str, value) -> None:
+        """Keep a small JSON value beside the table. Unlike a stamp, it outlasts writes."""
+        files.write_note(self.spark, f"{self.path}/_{name}.json", json.dumps(value))
+
+    def recall(self, name: str):
+        """What was last remembered under that name, or None."""
+        return json.loads(files.read_note(self.spark, f"{self.path}/_{name}.json") or "null")
+
     def _replace_all(self, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
         entries = files.visible_entries(self.spark, self.path)
         partitions = [path for path in entries if path.startswith(self._folder(""))]

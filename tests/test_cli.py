@@ -16,6 +16,15 @@ def test_a_job_runs_with_its_options(spark, tmp_path, monkeypatch):
         assert tuples(spark.read.parquet(f"{tmp_path}/{folder}"), "game_id") == [(2,)]
 
 
+def test_product_options_reach_the_product(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
+    feeds = land(tmp_path, games=[game(1)], teams=teams("A"))
+    options = f"--data-dir {feeds} --output-dir {tmp_path} --offset-hours 2 --null-if-ungraded"
+    cli.main(["game_info", *options.split()])
+    stored = spark.read.parquet(f"{tmp_path}/game_info")
+    assert tuples(stored, "time", "home_bet") == [("21:00:00", None)]
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -51,7 +51,9 @@ def mark_repeats(quotes: DataFrame) -> DataFrame:
     return marked.selectExpr("line_seq", "content.*", "nullif(first_seq, line_seq) AS repeat_of")
 
 
-def choose_lines(quotes: DataFrame, priority: Sequence[str] = PROVIDER_PRIORITY) -> DataFrame:
+def choose_lines(
+    quotes: DataFrame, priority: Sequence[str] = PROVIDER_PRIORITY, **aggregates: str
+) -> DataFrame:
     """One row per game: the first quote of its best provider and the highest total of any quote.
 
     The chosen spread stands even if it is null. Unlisted providers rank last and lose their name.
@@ -64,9 +66,10 @@ def choose_lines(quotes: DataFrame, priority: Sequence[str] = PROVIDER_PRIORITY)
         home_score, away_score
     )"""
     games = ranked.groupBy("game_id").agg(
-        *named(chosen=f"min({quote})", over_under="max(over_under)", n_quotes="count(*)")
+        *named(chosen=f"min({quote})", over_under="max(over_under)", n_quotes="count(*)"),
+        *named(**aggregates),
     )
-    return games.select("game_id", "chosen.*", "over_under", "n_quotes").drop("place")
+    return games.select("game_id", "chosen.*", "over_under", "n_quotes", *aggregates).drop("place")
 
 
 def closing_quotes(quotes: DataFrame, games: DataFrame) -> DataFrame:

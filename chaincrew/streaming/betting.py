@@ -7,61 +7,80 @@ from pyspark.sql import functions as F
 
 from chaincrew.catalog import job
 from chaincrew.functions.clock import seconds_between
+from chaincrew.operators.joins import lookup
 from chaincrew.plans.betting.lines import choose_lines
 from chaincrew.sources.feeds import stream_feed
 from chaincrew.sources.tables import Table
 from chaincrew.streaming.plays import PLAY_KEY
 from chaincrew.streaming.runner import (
     CATCH_UP,
-    PLAYING_WEEK,
+    WEEKS_SEEN,
     Pace,
-    first_deliveries,
+    calendar_week,
+    empty_like,
     follow,
     keep_current,
     live_plays,
     staged,
     stored_rows,
+    weekly_tables,
+    weeks_around,
 )
 
 REACTION_SECONDS = 600
 
+_TOUCHDOWN = (*PLAY_KEY, "event_time", "calendar_week")
+_QUOTE = ("game_id", "line_seq", "provider", "spread", "event_time", "calendar_week")
 
-def reactions(plays: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each touchdown with each quote that follows it, and once more on its own as a placeholder.
 
-    The join key includes the time slot, so a touchdown meets only the quotes of two slots.
-    """
-    scores = plays.where("td_play = 1 AND played_at IS NOT NULL")
-    touchdowns = first_deliveries(scores.selectExpr(*PLAY_KEY, PLAYING_WEEK, "played_at"), PLAY_KEY)
-    own_slot = _slot("played_at")
-    waiting = touchdowns.selectExpr("*", f"explode(array({own_slot}, {own_slot} + 1)) AS slot")
-    timed = quotes.where("quoted_at IS NOT NULL").selectExpr(
-        "game_id", "line_seq", "provider", "spread", "quoted_at", f"{_slot('quoted_at')} AS slot"
+def market_events(plays: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The timed touchdowns and quotes as one feed. Only quotes have a ``line_seq``."""
+    touchdowns = plays.where("td_play = 1").selectExpr(*PLAY_KEY, "played_at AS event_time")
+    prices = quotes.selectExpr(
+        "game_id", "line_seq", "provider", "spread", "quoted_at AS event_time"
     )
-    delay = seconds_between("played_at", "quoted_at")
-    follows = (delay > 0) & (delay <= REACTION_SECONDS)
-    pairs = waiting.join(timed, ["game_id", "slot"]).where(follows)
-    matches = pairs.select(
+    timed = touchdowns.unionByName(prices, allowMissingColumns=True).where("event_time IS NOT NULL")
+    return timed.selectExpr("*", f"{calendar_week('event_time')} AS calendar_week")
+
+
+def reactions(touchdowns: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each touchdown with each quote that follows it, or alone if none does.
+
+    The join key includes the time slot, so a touchdown meets only the quotes of two slots. It is an
+    inner join because Spark can then split a crowded slot on either side.
+    """
+    scores = touchdowns.selectExpr(*PLAY_KEY, "event_time AS played_at", "calendar_week")
+    priced = quotes.selectExpr(*_QUOTE, f"{_slot('event_time')} AS slot").drop("calendar_week")
+    delay = seconds_between("played_at", "event_time")
+    pairs = _waiting(scores, "played_at").join(priced, ["game_id", "slot"])
+    matches = pairs.where((delay > 0) & (delay <= REACTION_SECONDS)).select(
         *PLAY_KEY, "line_seq", "played_at", "provider", "spread",
         F.floor(delay).cast("bigint").alias("delay_seconds"),
-        "playing_week",
+        "calendar_week",
     )
-    return matches.unionByName(touchdowns, allowMissingColumns=True)
+    unanswered = scores.join(matches.select(*PLAY_KEY).distinct(), PLAY_KEY, "left_anti")
+    return matches.unionByName(unanswered, allowMissingColumns=True)
 
 
-def _slot(time: str) -> str:
-    return f"({time} - TIMESTAMP_NTZ '0001-01-01') div INTERVAL '{REACTION_SECONDS}' SECOND"
+def update_reactions(touchdowns: Table, quotes: Table, matches: Table, events: DataFrame) -> None:
+    """Record a batch's distinct events and match again each touchdown that waits in one's slot."""
+    touchdowns.append_missing(events.where("line_seq IS NULL").select(*_TOUCHDOWN), PLAY_KEY)
+    quotes.append_missing(events.where("line_seq IS NOT NULL").select(*_QUOTE), ["line_seq"])
+    weeks = weeks_around(events, "event_time", f"{2 * REACTION_SECONDS} seconds")
+    stirred = events.selectExpr("game_id", f"{_slot('event_time')} AS slot").distinct()
+    waiting = _waiting(touchdowns.read(weeks), "event_time")
+    affected = lookup(waiting, stirred, ["game_id", "slot"], "left_semi").drop("slot").distinct()
+    rows = reactions(affected, quotes.read(weeks))
+    matches.upsert(rows, PLAY_KEY, matches.partitions_of(affected))
+
+
+def _waiting(touchdowns: DataFrame, time: str) -> DataFrame:
+    """Each touchdown once for its own slot and once for the next."""
+    return touchdowns.selectExpr("*", f"explode(array({_slot(time)}, {_slot(time)} + 1)) AS slot")
 
 
-def store_reactions(table: Table, batch: DataFrame) -> None:
-    """Add a batch of ``reactions``. A touchdown loses its placeholder once it has a quote."""
-    rows = batch
-    if table.exists():
-        stored = table.read(table.partitions_of(batch)).join(batch, PLAY_KEY, "left_semi")
-        rows = stored.unionByName(batch).distinct()
-    matches = rows.where("line_seq IS NOT NULL")
-    unanswered = rows.where("line_seq IS NULL").join(matches, PLAY_KEY, "left_anti")
-    table.upsert(matches.unionByName(unanswered), ["playing_week", *PLAY_KEY])
+def _slot(time: str) -> str:
+    return f"({time} - TIMESTAMP_NTZ '0001-01-01') div INTERVAL '{REACTION_SECONDS}' SECOND"
 
 
 @job
@@ -70,11 +89,11 @@ def stream_preferred_line(
 ) -> DataFrame:
     """Keep each game's preferred line and highest total current as quotes arrive."""
     quotes = stream_feed(spark, data_dir, "betting_lines", pace.batch_bytes)
-    lines = choose_lines(quotes).selectExpr(
-        "game_id", "line_seq", "provider", "spread", "over_under", "n_quotes", PLAYING_WEEK
+    lines = choose_lines(quotes, **WEEKS_SEEN).select(
+        "game_id", "line_seq", "provider", "spread", "over_under", "n_quotes", *WEEKS_SEEN
     )
     table = Table.named(spark, output_dir, "live_lines", "playing_week")
-    return keep_current(lines, table, ["game_id"], pace).drop("playing_week")
+    return keep_current(lines, table, ["game_id"], pace)
 
 
 @job
@@ -82,10 +101,14 @@ def stream_quotes_after_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Match touchdowns with the quotes of the next ten minutes, to see how fast providers react."""
-    rows = reactions(
+    events = market_events(
         live_plays(spark, data_dir, pace),
         stream_feed(spark, data_dir, "betting_lines", pace.batch_bytes),
     )
-    table = Table.named(spark, output_dir, "quotes_after_scores", "playing_week")
-    follow(rows, table, staged(spark, partial(store_reactions, table)), "append", pace)
-    return stored_rows(table, rows).drop("playing_week")
+    *ledgers, matches = weekly_tables(
+        spark, output_dir, "touchdowns", "timed_quotes", "quotes_after_scores"
+    )
+    store = staged(spark, partial(update_reactions, *ledgers, matches))
+    follow(events, matches, lambda batch: store(batch.distinct()), "append", pace)
+    nothing = empty_like(events)
+    return stored_rows(matches, reactions(nothing, nothing)).drop("calendar_week")

@@ -12,30 +12,36 @@ from chaincrew.sources.tables import Table
 from chaincrew.sources.workspace import output_folder
 from chaincrew.streaming.runner import CATCH_UP, Pace, empty_like, follow, staged, stored_rows
 
+# A season is stored on this many shelves, and a page's batch touches only those of its teams.
+SHELVES = 32
+_SHELF = f"bigint(season) * {SHELVES} + pmod(xxhash64(team), {SHELVES})"
+
 
 def page_totals(pages: DataFrame, aliases: DataFrame) -> DataFrame:
     """What each game-rating page adds to each team's season."""
     games = section_rows(pages.where(f"kind = '{RATINGS}'"))
     games = games.where(f"team IS NOT NULL AND {cell(3)} IN ('W', 'L', 'T')")
-    totals = (
-        games.withColumn("rating", first_number(cell(7)))
-        .groupBy("page_id", "season", "team")
+    rated = games.select(
+        "page_id", "season", "team", *named(result=cell(3)), first_number(cell(7)).alias("rating")
+    )
+    return (
+        resolve_aliases(rated, "team", aliases)
+        .groupBy("page_id", "season", "team", *named(shelf=_SHELF))
         .agg(
             *named(
                 n_games="count(*)",
-                wins=f"count_if({cell(3)} = 'W')",
+                wins="count_if(result = 'W')",
                 n_rated="count(rating)",
                 total_rating="sum(rating)",
                 best_rating="max(rating)",
             )
         )
     )
-    return resolve_aliases(totals, "team", aliases)
 
 
 def pool_pages(totals: DataFrame) -> DataFrame:
     """Each team's season summary over all pages."""
-    return totals.groupBy("season", "team").agg(
+    return totals.groupBy("season", "team", "shelf").agg(
         *named(
             n_games="sum(n_games)",
             wins="sum(wins)",
@@ -52,18 +58,21 @@ def stream_rating_pages(
 ) -> DataFrame:
     """Parse rating pages as they land and keep each team's season summary current.
 
-    Totals are stored per page, so a replayed page replaces its own share instead of adding to it.
+    Totals are stored per page, so a replayed page adds nothing.
     """
     folder = output_folder(spark, output_dir)
-    shares, teams = (Table.named(spark, folder, name) for name in ("page_totals", "live_ratings"))
+    shares, teams = (
+        Table.named(spark, folder, n, "shelf") for n in ("page_totals", "live_ratings")
+    )
     aliases = read_feed(spark, data_dir, "team_aliases")
 
     def apply(fresh: DataFrame) -> None:
-        shares.upsert(fresh, ["season", "page_id"])
-        touched = shares.read().join(fresh, ["season", "team"], "left_semi")
-        teams.upsert(pool_pages(touched), ["season", "team"])
+        shares.append_missing(fresh, ["page_id", "team"])
+        shelves = shares.partitions_of(fresh)
+        touched = shares.read(shelves).join(fresh, ["season", "team"], "left_semi")
+        teams.upsert(pool_pages(touched), ["season", "team"], shelves)
 
     pages = stream_feed(spark, data_dir, "rating_pages", pace.batch_bytes)
     store = staged(spark, apply)
     follow(pages, teams, lambda batch: store(page_totals(batch, aliases)), "append", pace)
-    return stored_rows(teams, pool_pages(page_totals(empty_like(pages), aliases)))
+    return stored_rows(teams, pool_pages(page_totals(empty_like(pages), aliases))).drop("shelf")

@@ -11,23 +11,26 @@ from chaincrew.functions.clock import seconds_between
 from chaincrew.functions.expressions import named
 from chaincrew.functions.plays import is_garbage, is_scrimmage, landed_late
 from chaincrew.sources.tables import Table
-from chaincrew.sources.workspace import output_folder
 from chaincrew.streaming.runner import (
     CATCH_UP,
-    PLAYING_WEEK,
+    WEEKS_SEEN,
+    BatchStep,
     Pace,
-    first_deliveries,
+    calendar_week,
+    empty_like,
     follow,
-    keep_current,
+    keep_counting,
     live_plays,
-    month_of,
+    of_games,
     staged,
     stored_rows,
-    with_first_sightings,
+    weekly_tables,
+    weeks_around,
 )
 
 PLAY_KEY = ["game_id", "play_seq"]
 SESSION_GAP = "15 minutes"
+WINDOW_LENGTH, WINDOW_STEP = "30 minutes", "10 minutes"
 
 
 def append_new_plays(table: Table, batch: DataFrame) -> None:
@@ -49,41 +52,9 @@ def append_new_plays(table: Table, batch: DataFrame) -> None:
         games.unpersist()
 
 
-def running_efficiency(plays: DataFrame) -> DataFrame:
-    """Totals of each offense in each game outside garbage time."""
-    counted = plays.where(is_scrimmage() & ~is_garbage()).selectExpr(
-        *PLAY_KEY, "offense_play AS offense", PLAYING_WEEK, "drive_id", "td_play", "epa"
-    )
-    totals = (
-        with_first_sightings(counted, ["game_id", "offense"], "drive_id")
-        .groupBy("game_id", "offense")
-        .agg(
-            *named(
-                playing_week="min(playing_week)",
-                n="count_if(NOT first_sighting)",
-                n_drive="count_if(first_sighting)",
-                tds=lenient_sum("td_play"),
-                epa_tot=lenient_sum("epa"),
-                last_play_seq="max(play_seq)",
-            )
-        )
-    )
-    return totals.selectExpr(
-        "* EXCEPT (last_play_seq)",
-        "epa_tot / n AS epapp",
-        "tds / n_drive AS td_rate",
-        "last_play_seq",
-    )
-
-
-def momentum_windows(plays: DataFrame) -> DataFrame:
+def momentum_windows(calls: DataFrame) -> DataFrame:
     """Each offense's plays, yards and EPA in half-hour windows that start every ten minutes."""
-    timed = plays.where(is_scrimmage()).dropna(subset=["offense_play", "played_at"])
-    calls = timed.selectExpr(
-        *PLAY_KEY, "offense_play AS offense", "played_at", "yards_gained", "epa"
-    )
-    half_hour = F.window("played_at", "30 minutes", "10 minutes")
-    windows = first_deliveries(calls, PLAY_KEY).groupBy("game_id", "offense", half_hour)
+    windows = calls.groupBy("game_id", "offense", F.window("played_at", WINDOW_LENGTH, WINDOW_STEP))
     figures = {
         "n_plays": "count(*)",
         "yards": lenient_sum("yards_gained"),
@@ -92,19 +63,24 @@ def momentum_windows(plays: DataFrame) -> DataFrame:
     return windows.agg(*named(**figures)).selectExpr(
         "game_id", "offense", "window.start AS window_start", "window.end AS window_end",
         *figures,
-        f"{month_of('window.start')} AS month",
+        f"{calendar_week('window.start')} AS calendar_week",
     )
 
 
+def update_windows(ledger: Table, windows: Table, calls: DataFrame) -> None:
+    """Record a batch's distinct plays and work out again each window that holds one of them."""
+    ledger.append_missing(calls, PLAY_KEY)
+    nearby = ledger.read(weeks_around(calls, "played_at", WINDOW_LENGTH))
+    keys = ["game_id", "offense", "window_start"]
+    touched = momentum_windows(calls)
+    current = momentum_windows(of_games(nearby, calls)).join(touched, keys, "left_semi")
+    windows.upsert(current, keys, windows.partitions_of(touched))
+
+
 def play_bursts(plays: DataFrame) -> DataFrame:
     """Each game's plays per slot of the session gap's length. No session can end inside a slot."""
-    timed = plays.where("played_at IS NOT NULL").selectExpr(
-        *PLAY_KEY, PLAYING_WEEK, "played_at", "td_play"
-    )
-    slots = first_deliveries(timed, PLAY_KEY).groupBy("game_id", F.window("played_at", SESSION_GAP))
-    bursts = slots.agg(
+    bursts = plays.groupBy("game_id", F.window("played_at", SESSION_GAP)).agg(
         *named(
-            playing_week="min(playing_week)",
             first_play_at="min(played_at)",
             last_play_at="max(played_at)",
             n_plays="count(*)",
@@ -123,7 +99,7 @@ def join_bursts(bursts: DataFrame) -> DataFrame:
     )
     sessions = numbered.groupBy("game_id", "session_no").agg(
         *named(
-            playing_week="min(playing_week)",
+            calendar_week=calendar_week("min(first_play_at)"),
             first_play_at="min(first_play_at)",
             last_play_at="max(last_play_at)",
             n_plays="sum(n_plays)",
@@ -133,28 +109,25 @@ def join_bursts(bursts: DataFrame) -> DataFrame:
     return sessions.drop("session_no")
 
 
-def hourly_lag(plays: DataFrame) -> DataFrame:
-    """Volume, games, untimed rows and lateness for each clock hour in which rows landed."""
-    arrivals = plays.select(
-        "game_id",
-        *named(
-            hour_start="date(loaded_at)::timestamp_ntz + make_dt_interval(0, hour(loaded_at))",
-            untimed="played_at IS NULL",
-        ),
-        landed_late().alias("late"),
-        F.floor(seconds_between("played_at", "loaded_at")).cast("bigint").alias("lag"),
-    )
-    hours = with_first_sightings(arrivals, ["hour_start"], "game_id").groupBy("hour_start")
-    return hours.agg(
-        *named(
-            n_rows="count_if(NOT first_sighting)",
-            n_games="count_if(first_sighting)",
-            n_untimed="count_if(untimed)",
-            n_late="count_if(late)",
-            max_lag_seconds="max(lag)",
-            month=month_of("hour_start"),
-        )
-    )
+def update_sessions(ledger: Table, sessions: Table, plays: DataFrame) -> None:
+    """Record a batch's distinct plays and rebuild their games' sessions in the weeks around them.
+
+    Weeks are added until no session of those games runs over the edge of what is read.
+    """
+    ledger.append_missing(plays, PLAY_KEY)
+    weeks, known = set(), plays
+    while further := weeks_around(known, "played_at", SESSION_GAP) - weeks:
+        weeks |= further
+        known = of_games(ledger.read(weeks), plays)
+    sessions.upsert(join_bursts(play_bursts(known)), ["game_id"], weeks)
+
+
+def _follow_distinct(plays: DataFrame, table: Table, apply: BatchStep, pace: Pace) -> None:
+    """Pass on each batch's timed plays once each, with their ``calendar_week``."""
+    timed = plays.where("played_at IS NOT NULL")
+    dated = timed.selectExpr("*", f"{calendar_week('played_at')} AS calendar_week")
+    store = staged(table.spark, apply)
+    follow(dated, table, lambda batch: store(batch.distinct()), "append", pace)
 
 
 @job
@@ -173,9 +146,24 @@ def stream_game_efficiency(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep live efficiency totals for each offense in each game, leaving out garbage time."""
-    totals = running_efficiency(live_plays(spark, data_dir, pace))
-    table = Table.named(spark, output_dir, "live_efficiency", "playing_week")
-    return keep_current(totals, table, ["game_id", "offense"], pace).drop("playing_week")
+    counted = live_plays(spark, data_dir, pace).where(is_scrimmage() & ~is_garbage())
+    totals = keep_counting(
+        counted.withColumnRenamed("offense_play", "offense"),
+        Table.named(spark, output_dir, "live_efficiency", "playing_week"),
+        ["game_id", "offense"],
+        "drive_id",
+        pace,
+        tds=lenient_sum("td_play"),
+        epa_tot=lenient_sum("epa"),
+        last_play_seq="max(play_seq)",
+        **WEEKS_SEEN,
+    )
+    return totals.selectExpr(
+        "game_id", "offense", "n_rows AS n", "n_distinct AS n_drive", "tds", "epa_tot",
+        "epa_tot / n_rows AS epapp",
+        "tds / n_distinct AS td_rate",
+        "last_play_seq",
+    )
 
 
 @job
@@ -183,10 +171,13 @@ def stream_offense_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Track each offense's momentum in sliding half-hour windows; late plays correct them."""
-    windows = momentum_windows(live_plays(spark, data_dir, pace))
-    table = Table.named(spark, output_dir, "offense_windows", "month")
-    keys = ["month", "game_id", "offense", "window_start"]
-    return keep_current(windows, table, keys, pace).drop("month")
+    ledger, windows = weekly_tables(spark, output_dir, "offense_calls", "offense_windows")
+    calls = live_plays(spark, data_dir, pace).where(is_scrimmage()).dropna(subset="offense_play")
+    calls = calls.selectExpr(
+        *PLAY_KEY, "offense_play AS offense", "played_at", "yards_gained", "epa"
+    )
+    _follow_distinct(calls, windows, partial(update_windows, ledger, windows), pace)
+    return stored_rows(windows, momentum_windows(calls)).drop("calendar_week")
 
 
 @job
@@ -195,21 +186,13 @@ def stream_game_sessions(
 ) -> DataFrame:
     """Split each game into stretches of continuous play, which exposes half-times and delays.
 
-    Spark's own session windows would drop late plays. So the stream keeps fixed slots current, and
-    the sessions of each game that a batch touches are rebuilt from them, replacing the old ones.
+    Spark's own session windows would drop late plays. So the sessions of each game that a batch
+    touches are rebuilt from its stored plays, replacing the old ones.
     """
-    folder = output_folder(spark, output_dir)
-    slots = Table.named(spark, folder, "play_bursts", "playing_week")
-    sessions = Table.named(spark, folder, "game_sessions", "playing_week")
-
-    def apply(changed: DataFrame) -> None:
-        slots.upsert(changed, ["game_id", "slot"])
-        touched = slots.read().join(changed.select("game_id"), "game_id", "left_semi")
-        sessions.upsert(join_bursts(touched), ["game_id"])
-
-    bursts = play_bursts(live_plays(spark, data_dir, pace))
-    follow(bursts, sessions, staged(spark, apply), "update", pace)
-    return stored_rows(sessions, bursts.drop("slot")).drop("playing_week")
+    ledger, sessions = weekly_tables(spark, output_dir, "timed_plays", "game_sessions")
+    plays = live_plays(spark, data_dir, pace).select(*PLAY_KEY, "played_at", "td_play")
+    _follow_distinct(plays, sessions, partial(update_sessions, ledger, sessions), pace)
+    return stored_rows(sessions, join_bursts(play_bursts(empty_like(plays)))).drop("calendar_week")
 
 
 @job
@@ -217,6 +200,21 @@ def stream_feed_lag(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Monitor the play feed hour by hour for volume, late deliveries and untimed plays."""
-    hours = hourly_lag(live_plays(spark, data_dir, pace))
-    table = Table.named(spark, output_dir, "feed_lag", "month")
-    return keep_current(hours, table, ["month", "hour_start"], pace).drop("month")
+    arrivals = live_plays(spark, data_dir, pace).select(
+        "game_id",
+        *named(
+            hour_start="date(loaded_at)::timestamp_ntz + make_dt_interval(0, hour(loaded_at))",
+            untimed="played_at IS NULL",
+        ),
+        landed_late().alias("late"),
+        F.floor(seconds_between("played_at", "loaded_at")).cast("bigint").alias("lag"),
+    )
+    figures = {
+        "n_untimed": "count_if(untimed)", "n_late": "count_if(late)", "max_lag_seconds": "max(lag)"
+    }
+    (table,) = weekly_tables(spark, output_dir, "feed_lag")
+    week = calendar_week("hour_start")
+    hours = keep_counting(
+        arrivals, table, ["hour_start"], "game_id", pace, **figures, calendar_week=week
+    )
+    return hours.selectExpr("hour_start", "n_rows", "n_distinct AS n_games", *figures)

@@ -3,22 +3,28 @@
 The feeds deliver rows days late, and none may be lost, so no stream here has a watermark. Each
 emits what a batch changed, and a write that is safe to repeat folds that into the table. Together
 with Spark's saved progress this gives every input row exactly one effect, across restarts too.
+
+Spark's state holds only aggregates. Where single rows must be remembered, to drop copies or to meet
+later rows, they go to a ledger: a stored table of which a batch reads only the weeks it touches.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chaincrew.functions.expressions import named
+from chaincrew.operators.joins import lookup
 from chaincrew.sources.feeds import stream_feed, tidy_plays
 from chaincrew.sources.tables import Table
-from chaincrew.sources.workspace import LoopState
+from chaincrew.sources.workspace import LoopState, output_folder
 
 # Tables keyed by game are stored by this number, such as 202203. The games that are live together
 # share it, so an upsert rewrites little more than the rows that can change.
-PLAYING_WEEK = "bigint(season) * 100 + week AS playing_week"
+_PLAYING_WEEK = "bigint(season) * 100 + week"
+# A game is stored under its first week. Any earlier version of its row lies between these two.
+WEEKS_SEEN = {"playing_week": f"min({_PLAYING_WEEK})", "last_week_seen": f"max({_PLAYING_WEEK})"}
 
 BatchStep = Callable[[DataFrame], None]
 
@@ -80,39 +86,78 @@ def empty_like(rows: DataFrame) -> DataFrame:
 
 
 def keep_current(totals: DataFrame, table: Table, keys: Sequence[str], pace: Pace) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregation after each batch; return the table."""
-    upsert = staged(table.spark, lambda changed: table.upsert(changed, keys))
-    follow(totals, table, upsert, "update", pace)
-    return stored_rows(table, totals)
+    """Upsert the changed rows of a streaming aggregation with ``WEEKS_SEEN``; return the table."""
+
+    def apply(changed: DataFrame) -> None:
+        table.upsert(changed, keys, _possible_homes(table, changed))
+
+    follow(totals, table, staged(table.spark, apply), "update", pace)
+    return stored_rows(table, totals).drop(*WEEKS_SEEN)
 
 
-def first_deliveries(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Drop a stream's exact copies for good, remembering only their ``keys`` if given.
+def keep_counting(
+    rows: DataFrame, table: Table, keys: Sequence[str], counted: str, pace: Pace, **totals: str
+) -> DataFrame:
+    """Keep current each group's ``n_rows``, ``totals`` and ``n_distinct`` values of a column.
 
-    Spark sends all copies of a row to one task before it drops any. Thinning each Arrow batch first
-    keeps a row with very many copies from swamping that task.
+    Streams have no exact distinct count. So the aggregation also has a group for each value, which
+    spreads its state and shrinks a hot value before the shuffle. A value is new if all its rows
+    came in this batch, and the new ones are added to the stored count, unless ``n_rows`` shows that
+    the stored row already has this batch in it.
     """
+    twice = rows.selectExpr(
+        "*", "current_timestamp() AS batch_time", f"explode(array(NULL, struct({counted}))) AS value"
+    )
+    figures = named(n_rows="count(*)", **totals, is_new="min(batch_time) = max(batch_time)")
+    changes = twice.groupBy(*keys, "value").agg(*figures)
+    group = F.struct(*keys).alias("group")
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
+    def with_counts(changed: DataFrame, stored: DataFrame) -> DataFrame:
+        gains = changed.where("value IS NOT NULL AND is_new").groupBy(group).count()
+        before = stored.groupBy(group).agg(*named(before="max(struct(n_rows, n_distinct))"))
+        groups = changed.where("value IS NULL").select("*", group)
+        return groups.join(gains, "group", "left").join(before, "group", "left").selectExpr(
+            *keys, "n_rows", *totals,
+            """CASE WHEN is_new THEN count WHEN before.n_rows = n_rows THEN before.n_distinct
+                    ELSE before.n_distinct + coalesce(count, 0) END AS n_distinct""",
+        )
 
-    return rows.mapInArrow(thin, rows.schema.toNullable()).dropDuplicates(keys)
+    def apply(changed: DataFrame) -> None:
+        homes = _possible_homes(table, changed.where("value IS NULL"))
+        table.upsert(with_counts(changed, table.read(homes) if homes else nothing), keys, homes)
 
+    nothing = empty_like(changes).selectExpr(*keys, "n_rows", *totals, "0L AS n_distinct")
+    follow(changes, table, staged(table.spark, apply), "update", pace)
+    return stored_rows(table, nothing)
 
-def with_first_sightings(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add an extra row, flagged ``first_sighting``, whenever a group meets a new value.
 
-    Streams have no exact distinct count. Counting these rows gives one, and its state is spread
-    over the groups' values instead of growing as one set per group.
-    """
-    sightings = first_deliveries(rows.select(*keys, value))
-    flagged = sightings.selectExpr("*", "true AS first_sighting")
-    ordinary = rows.selectExpr("*", "false AS first_sighting")
-    return ordinary.unionByName(flagged, allowMissingColumns=True)
+def _possible_homes(table: Table, changed: DataFrame) -> set[int]:
+    """The partitions of the changed rows, and all that may hold their earlier versions."""
+    if not table.exists():
+        return set()
+    last = "last_week_seen" if "last_week_seen" in changed.columns else table.partition_by
+    spans = changed.select(table.partition_by, last).distinct().collect()
+    stored = table.stored_partitions() if any(low < high for low, high in spans) else []
+    return {week for low, high in spans for week in (low, *stored) if low <= week <= high}
+
+
+def calendar_week(time: str) -> str:
+    """SQL for the number of a time's week from Wednesday, by which time-keyed tables are stored."""
+    return f"floor((unix_date(date({time})) + 1) / 7)"
+
+
+def weeks_around(rows: DataFrame, time: str, reach: str) -> set[int]:
+    """The calendar weeks within a short ``reach``, such as ``10 minutes``, of the rows."""
+    ends = ", ".join(calendar_week(f"{time} {sign} INTERVAL {reach}") for sign in "-+")
+    return {row[0] for row in rows.selectExpr(f"explode(array({ends}))").distinct().collect()}
+
+
+def weekly_tables(spark: SparkSession, output_dir: str | None, *names: str) -> list[Table]:
+    """Tables of one output folder that are stored by ``calendar_week``."""
+    folder = output_folder(spark, output_dir)
+    return [Table.named(spark, folder, name, "calendar_week") for name in names]
 
 
-def month_of(time: str) -> str:
-    """SQL for a time's month as a number such as 202209, by which time-keyed tables are stored."""
-    return f"year({time}) * 100 + month({time})"
+def of_games(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of the games that a batch touches."""
+    return lookup(rows, batch.select("game_id").distinct(), "game_id", "left_semi")

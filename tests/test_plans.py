@@ -14,7 +14,8 @@ from chaincrew.plans.schedule.game_info import game_info_rows
 from chaincrew.plans.schedule.games import flag_non_members
 from chaincrew.sources.feeds import read_feed
 from chaincrew.sources.tables import Table
-from chaincrew.sources.workspace import LoopState
+from chaincrew.sources.workspace import LoopState, materialize
+from chaincrew.streaming.betting import reactions
 from tests.builders import land, page
 from tests.support import assert_matches_sql, settings, tuples
 
@@ -70,7 +71,32 @@ def test_only_yard_lines_pass_through_the_drive_grain(spread_out, league_dir, na
 def test_pages_that_fill_the_cores_are_not_shuffled(spark, tmp_path):
     for page_id in range(spark.sparkContext.defaultParallelism):
         land(tmp_path, rating_pages=[page(page_id, {})])
-    assert "Exchange" not in plan_of(jobs()["extract_html_table"](spark, tmp_path))
+    for name in ("extract_html_table", "page_sections"):
+        assert "Exchange" not in plan_of(jobs()[name](spark, tmp_path))
+
+
+def test_season_metrics_shuffle_the_drives_once(spread_out, league_dir):
+    plan = plan_of(jobs()["season_efficiency"](spread_out, league_dir))
+    assert len(re.findall("Exchange hashpartitioning.*drive_id", plan)) == 1
+
+
+def test_kicks_are_joined_once_and_both_sides_share_a_shuffle(spread_out, league_dir):
+    inputs = [
+        materialize(rows, "input") for rows in game_stats_inputs(spread_out, league_dir, [2021])
+    ]
+    plan = plan_of(team_game_rows(*inputs))
+    assert (plan.count("SortMergeJoin"), plan.count("Exchange")) == (3, 5)
+
+
+def test_a_slot_crowded_with_quotes_is_split(spread_out):
+    events = spread_out.range(0, 30_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 1000) AS game_id", "id AS play_seq", "id AS line_seq",
+        "'x' AS provider", "'-3' AS spread", "0 AS calendar_week",
+        "TIMESTAMP_NTZ '2022-09-03' + make_dt_interval(0, 0, 0, id / 100) AS event_time",
+    )
+    with settings(spread_out, EAGER_SPLITTING):
+        matches = reactions(events.where("play_seq = 0"), events)
+        assert len(matches.collect()) == 10_019 and "skew=true" in plan_of(matches)
 
 
 def test_stored_tables_prune_partitions(spark, tmp_path):

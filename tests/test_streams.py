@@ -11,8 +11,8 @@ from chaincrew.sources.tables import Table
 from chaincrew.streaming.betting import stream_preferred_line, stream_quotes_after_scores
 from chaincrew.streaming.plays import stream_game_sessions, stream_play_ingest
 from chaincrew.streaming.runner import Pace
-from tests.builders import at, land, play, quote
-from tests.support import assert_matches_sql, settings, tuples
+from tests.builders import at, land, page, play, quote
+from tests.support import assert_matches_sql, data_files, settings, tuples
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 STREAMED_FEEDS = ("plays", "betting_lines", "rating_pages")
@@ -117,3 +117,58 @@ def test_a_late_quote_replaces_the_placeholder(spark, tmp_path):
     delays = enumerate([0, 0.5, 600, 600.5])
     quotes = [quote(n, quoted_at=at(3, seconds=delay)) for n, delay in delays]
     assert reactions(betting_lines=quotes) == [(1, 0), (2, 600)]
+
+
+def _week_of(week, seq=1):
+    """One game's play and quote, and one school's page."""
+    when, game = at(days=14 * week, seconds=seq), {"game_id": week, "week": week}
+    return {
+        "plays": [play(seq, **game, drive_id=seq, td_play=1, played_at=when, loaded_at=when)],
+        "betting_lines": [quote(100 * week + seq, **game, quoted_at=when)],
+        "rating_pages": [page(100 * week + seq, {f"School {week}": [(1, "B", "W", "7-0")]})],
+    }
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS.keys() - {"stream_play_ingest"}))
+def test_a_batch_reads_and_rewrites_only_its_own_partitions(spark, tmp_path, monkeypatch, name):
+    for week in range(1, 9):
+        feeds = land(tmp_path / "feeds", **_week_of(week))
+    STREAMS[name](spark, feeds, tmp_path / "out")
+    before, read, reads = set(data_files(tmp_path / "out")), Table.read, []
+
+    def recording(table, partitions=None):
+        reads.append(partitions)
+        return read(table, partitions)
+
+    monkeypatch.setattr(Table, "read", recording)
+    stored = STREAMS[name](spark, land(feeds, **_week_of(4, seq=2)), tmp_path / "out")
+    changed = {file.parent for file in before ^ set(data_files(tmp_path / "out"))}
+    assert len({folder.name for folder in changed}) == 1
+    assert reads[:-1] and all(len(partitions) == 1 for partitions in reads[:-1])
+    assert_matches_sql(stored.toArrow(), STREAMS[name], feeds)
+
+
+@pytest.mark.parametrize("name", ["stream_game_efficiency", "stream_preferred_line"])
+def test_a_game_whose_week_changes_keeps_one_row(spark, tmp_path, name):
+    for week in (5, 2):
+        rows = {
+            "plays": [play(week, week=week, drive_id=week)],
+            "betting_lines": [quote(week, week=week)],
+        }
+        stored = STREAMS[name](spark, land(tmp_path / "feeds", **rows), tmp_path / "out")
+    assert_matches_sql(stored.toArrow(), STREAMS[name], tmp_path / "feeds")
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_game_sessions", "stream_offense_windows", "stream_quotes_after_scores"]
+)
+def test_a_game_may_run_from_one_stored_week_into_the_next(spark, tmp_path, name):
+    for seq, minutes in enumerate((-4, 4)):
+        when = at(minutes, days=3, hours=5)
+        rows = {
+            "plays": [play(seq, td_play=1, played_at=when)],
+            "betting_lines": [quote(seq, quoted_at=when)],
+        }
+        stored = STREAMS[name](spark, land(tmp_path / "feeds", **rows), tmp_path / "out")
+    assert len({file.parent.name for file in data_files(tmp_path / "out")}) == 2
+    assert_matches_sql(stored.toArrow(), STREAMS[name], tmp_path / "feeds")

@@ -29,9 +29,9 @@ def standardize(points: DataFrame, features: Sequence[str]) -> DataFrame:
 def k_means(points: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
     """Add ``cluster``, from 0, and ``center_distance``, the distance to that cluster's mean.
 
-    All ``k`` labels are used if there are that many different points, and at least 98% of the points
-    are nearest to their own cluster's mean. ``points`` is read several times, and the result does
-    not depend on how it is partitioned.
+    All ``k`` labels are used if there are that many different points, and at least 98% of the
+    points are nearest to their own cluster's mean. ``points`` is read several times, and the result
+    does not depend on how it is partitioned.
     """
     n_points = points.count()
     if not n_points:

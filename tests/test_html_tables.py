@@ -63,6 +63,8 @@ def test_a_wide_span_is_honored(span):
 
 
 def test_a_table_too_large_for_a_row_is_reported_and_fails_nothing(spark):
-    markup = [f"<table><td colspan={span} rowspan=9999999999>a" for span in (2, "9" * 10, "9" * 5000)]
+    markup = [
+        f"<table><td colspan={span} rowspan=9999999999>a" for span in (2, "9" * 10, "9" * 5000)
+    ]
     pages = spark.createDataFrame(list(enumerate(markup)), "page_id int, html string")
     assert tuples(table_rows(pages)) == [(0, 1, ["a", "a"]), (1, 1, None), (2, 1, None)]

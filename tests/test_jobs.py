@@ -4,10 +4,15 @@ The feeds are the sample, a very dirty league that is planned as if it were larg
 """
 
 import math
+import tomllib
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from chaincrew.catalog import duckdb_sql, jobs
 from tests import brute_force
@@ -17,6 +22,7 @@ from tests.support import AS_IF_LARGE, Runs, assert_matches_sql, assert_rows, se
 
 FACTORS = ("offense", "defense", "location")
 SCRIMMAGE = "kickoff_play <> 1 AND rush + pass = 1"
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
 
 
 @pytest.fixture(scope="module", params=["sample", "league", "empty"])
@@ -98,6 +104,58 @@ def test_matches_sql(runs, name):
     assert_matches_sql(runs.table(name), jobs()[name], runs.data_dir)
 
 
+@pytest.mark.parametrize("name", jobs())
+def test_has_its_columns_and_types(runs, name):
+    found = from_arrow_schema(runs.table(name).schema, prefer_timestamp_ntz=True)
+    assert found.simpleString() == StructType.fromDDL(RESULT_COLUMNS[name]).simpleString()
+
+
+def test_propagate_corrections_counts_the_rows_that_differ(runs):
+    report = runs.tuples("propagate_corrections")
+    published = [tuple(row.values())[:3] for row in runs.sql("weekly_refresh")]
+    assert_rows([row[:3] for row in report if row[2]], published)
+    before, after = (
+        Counter(tuple(row.values()) for row in runs.sql(name))
+        for name in ("game_info", "game_info_incremental")
+    )
+    counts = [
+        Counter(row[0] for row in rows) for rows in (before, after, before - after, after - before)
+    ]
+    expected = [(season, *[count[season] for count in counts]) for season in counts[0] | counts[1]]
+    assert_rows([row[1:] for row in report if row[0] == "game_info"], expected)
+
+
+def test_walk_forward_bets_learn_from_earlier_weeks_and_settle(runs):
+    def playing_week(game):
+        return game["season"], game["season_type"] != "regular", game["week"]
+
+    games, bets = runs.sql("game_info"), {row[0]: row for row in runs.tuples("walk_forward_bets")}
+    expected = []
+    for game in games:
+        earlier = [other["result"] for other in games if playing_week(other) < playing_week(game)]
+        earlier = [result for result in earlier if result is not None]
+        spread, result, margin = game["spread"], game["result"], bets[game["game_id"]][7]
+        side = 0 if spread is None else np.sign(margin + spread)
+        won = side * np.sign(result + spread) if side and result is not None else None
+        expected.append(
+            (game["game_id"], game["season"], game["week"], spread, result, len(earlier))
+            + (sum(earlier) / max(len(earlier), 1), margin, {1: "home", -1: "away", 0: None}[side])
+            + ({1: 1.0, 0: 0.0, -1: -1.1}.get(won),)
+        )
+    assert_rows(runs.tuples("walk_forward_bets"), expected)
+
+
+def test_season_simulation_hands_out_one_win_per_decided_game(runs):
+    games = runs.sql(
+        """SELECT season, count(*) - count(*) FILTER (week <= 6 AND home_points = away_points) AS n
+           FROM games WHERE season_type = 'regular' AND home_team <> away_team GROUP BY season"""
+    )
+    teams = grouped(runs.tuples("season_simulation"), lambda row: row[0])
+    totals = {season: sum(row[4] for row in rows) for season, rows in teams.items()}
+    assert totals == pytest.approx({row["season"]: row["n"] for row in games})
+    assert all(0 <= chance <= 1 for row in runs.tuples("season_simulation") for chance in row[5:])
+
+
 def test_opp_adj_matches_dense_fits(runs, ratings):
     columns = runs.table("opp_adj").column_names[3:]
     assert len(columns) == 20

@@ -17,6 +17,9 @@ from chaincrew.operators.neighbors import nearest_neighbors
 from chaincrew.operators.ordered import BLOCK, Ordering, exact_median, rank_rows
 from chaincrew.operators.ridge import fit_ridge, summarize_cells
 from chaincrew.operators.sizing import TASK_LIMIT_SETTING
+from chaincrew.plans.adjustment.observations import Observations
+from chaincrew.plans.adjustment.opp_adj import weekly_ratings
+from chaincrew.plans.adjustment.tuning import forecast_errors
 from tests import brute_force
 from tests.support import assert_rows, settings, tuples
 
@@ -131,6 +134,19 @@ def test_an_oversized_ridge_is_solved_across_the_cluster(spread_out):
         assert_rows(tuples(found), expected)
 
 
+@pytest.mark.parametrize(
+    "fit",
+    [lambda seen: weekly_ratings(seen, 2.0), lambda seen: forecast_errors(seen, 2021, [2.0, 5.0])],
+    ids=["ratings", "tuning"],
+)
+def test_weekly_refits_agree_across_the_cluster(spark, fit):
+    games = spark.createDataFrame([row for week in (1, 2, 4) for row in _matchups(week, 3, 8)])
+    seen = Observations(games.selectExpr("*", "2021 AS season", "int(part) AS week"), ["value"], 5)
+    in_tasks = tuples(fit(seen))
+    with settings(spark, {TASK_LIMIT_SETTING: "0"}):
+        assert_rows(tuples(fit(seen)), in_tasks)
+
+
 def test_an_oversized_page_rank_is_solved_across_the_cluster(spark):
     pairs = [(0, a, b) for a, b in ["ab", "ab", "ac", "bc", "ca", "da", "cf"]]
     edges = spark.createDataFrame(pairs, "part int, source string, target string")
@@ -168,8 +184,11 @@ def test_close_texts_are_exactly_the_pairs_within_the_distance(spread_out):
     assert_rows(tuples(found), [row for row in measured if row[2] <= 2])
 
 
-@pytest.mark.parametrize("n_points", [1, 4, 1500])
-def test_nearest_neighbors_are_exact_among_copies_and_outliers(spread_out, n_points):
+@pytest.mark.parametrize(("n_points", "few_boxes"), [(1, 4096), (4, 4096), (1500, 4096), (700, 0)])
+def test_nearest_neighbors_are_exact_among_copies_and_outliers(
+    spread_out, monkeypatch, n_points, few_boxes
+):
+    monkeypatch.setattr("chaincrew.operators.neighbors._BROADCAST_BOXES", few_boxes)
     values = np.random.default_rng(2).standard_t(2, size=(n_points, 3))
     values[: n_points // 3] = 0.25
     points = [(n // 2, n % 2, *point) for n, point in enumerate(values.tolist())]

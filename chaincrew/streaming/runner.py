@@ -106,7 +106,9 @@ def keep_counting(
     the stored row already has this batch in it.
     """
     twice = rows.selectExpr(
-        "*", "current_timestamp() AS batch_time", f"explode(array(NULL, struct({counted}))) AS value"
+        "*",
+        "current_timestamp() AS batch_time",
+        f"explode(array(NULL, struct({counted}))) AS value",
     )
     figures = named(n_rows="count(*)", **totals, is_new="min(batch_time) = max(batch_time)")
     changes = twice.groupBy(*keys, "value").agg(*figures)

@@ -35,7 +35,7 @@ def held_out(n_folds: int) -> Column:
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``text`` and ``label`` of a repeatable sample of the documents that have a 0 or 1 ``label``.
+    """A repeatable sample of the documents that have a 0 or 1 ``label``, with that label.
 
     Of conflicting labels the higher counts. At most ``max_examples`` ids are broadcast, so no text
     is shuffled.
@@ -43,4 +43,4 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     known = labels.where("doc_id IS NOT NULL AND int(label) IN (0, 1)")
     single = known.groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label"))
     sample = single.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    return texts_of(docs).join(F.broadcast(sample), "doc_id").select("text", "label")
+    return texts_of(docs).join(F.broadcast(sample), "doc_id")

@@ -119,10 +119,12 @@ def fit_quality(
     """
 
     def describe(examples: pa.RecordBatch) -> dict:
-        return {"label": examples["label"], "statistics": list(text_statistics(examples["text"]))}
+        statistics = list(text_statistics(examples["text"]))
+        return {"doc_id": examples["doc_id"], "label": examples["label"], "statistics": statistics}
 
     examples = labelled_examples(docs, labels, max_examples)
-    sample = map_portions(examples, describe, "label int, statistics array<double>").toArrow()
+    described = map_portions(examples, describe, "doc_id long, label int, statistics array<double>")
+    sample = described.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
     statistics = pc.list_flatten(sample["statistics"]).to_numpy().reshape(-1, _N_STATISTICS)
     seen = statistics if len(sample) else np.zeros((1, _N_STATISTICS))
     center, spread = seen.mean(axis=0), seen.std(axis=0) + 0.02

@@ -210,6 +210,6 @@ def _open(uri: str) -> pa.RecordBatchFileReader:
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a path as Hadoop spells it."""
-    if ":/" not in uri:
-        return LocalFileSystem(), str(Path(uri).absolute())
+    if ":/" not in (path := uri.removeprefix("file:")):
+        return LocalFileSystem(), str(Path(path).absolute())
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

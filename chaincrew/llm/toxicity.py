@@ -106,14 +106,13 @@ def fit_toxicity(
     """
     examples = labelled_examples(docs, labels, max_examples)
     cues = _screen_cues(examples)
-    bags = map_portions(
-        examples, partial(_to_bags, cues), "label int, sentences array<int>, cues array<short>"
-    )
+    columns = "doc_id long, label int, sentences array<int>, cues array<short>"
+    bags = map_portions(examples, partial(_to_bags, cues), columns).dropDuplicates(["doc_id"])
     bags = materialize(bags, "sentence-bags")
     n_occurrences = bags.agg(F.sum(F.size("cues"))).first()[0] or 0
     if n_occurrences > _MAX_OCCURRENCES:
-        bags = bags.sample(_MAX_OCCURRENCES / n_occurrences, seed=0)
-    weights, bias = _maximize_likelihood(bags.toArrow(), len(cues.hashes))
+        bags = bags.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_occurrences)) < _MAX_OCCURRENCES)
+    weights, bias = _maximize_likelihood(bags.toArrow().sort_by("doc_id"), len(cues.hashes))
     heard = weights > 0
     return ToxicityModel(Cues(cues.hashes[heard]), weights[heard], bias)
 
@@ -181,6 +180,7 @@ def _to_bags(cues: Cues, examples: pa.RecordBatch) -> dict:
     sentence, cue = cues.find(sentences)
     offsets = np.searchsorted(sentence, bounds).astype(np.int32)
     return {
+        "doc_id": examples["doc_id"],
         "label": examples["label"],
         "sentences": pa.ListArray.from_arrays(offsets, sentence.astype(np.int32)),
         "cues": pa.ListArray.from_arrays(offsets, cue.astype(np.int16)),

@@ -43,9 +43,14 @@ def read_feed(
     return in_seasons(rows, seasons, season_column(feed))
 
 
+def has_feed(spark: SparkSession, data_dir: str, feed: str) -> bool:
+    """Whether the folder holds the feed."""
+    return files.exists(spark, feed_path(data_dir, feed))
+
+
 def read_optional_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """The distinct rows of a feed that only adds detail; none if the folder lacks it."""
-    if files.exists(spark, feed_path(data_dir, feed)):
+    if has_feed(spark, data_dir, feed):
         return read_feed(spark, data_dir, feed).distinct()
     columns = [f"cast(NULL AS {kind}) AS {name}" for name, kind in FEEDS[feed].items()]
     return spark.range(0).selectExpr(*columns)

@@ -9,9 +9,11 @@ are the connected components. No bucket is capped, yet its pairs are never liste
 3. In the other buckets, a text that shares too few shingles with all other classes together cannot
    have a further link. That clears the texts that merely hold a common passage.
 4. The rest meet in tiles of bounded size. Pairs inside a class are skipped, the largest class of a
-   neighborhood never meets itself, and a tile returns only links that join two classes.
+   neighborhood never meets itself, and a tile returns only links that join two classes. A bitmap
+   of each text rules out most pairs before they are aligned, and never a similar one.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -235,29 +237,45 @@ def _list_shingles(rules: NearCopyRules, part: pa.RecordBatch) -> dict:
 
 
 def _link_tile(rules: NearCopyRules, asking: pa.Table, offered: pa.Table) -> pa.Table:
-    links = []
-    if len(asking) and len(offered):
-        rows = pa.concat_tables([asking, offered])
-        labelled, bounds = _labelled(rules, rows)
-        left, right = np.split(labelled, [bounds[len(asking)]])
-        # No text can match more shingles than it has in common with the whole other side.
-        most_matches = row_sums(
-            np.concatenate([np.isin(left, right), np.isin(right, left)]), bounds
-        )
-        lengths, classes = np.diff(bounds), rows["class_id"].to_numpy().copy()
-        sequences = [rules.sequence(words) for words in rows["words"].to_pylist()]
-        buckets = pc.list_flatten(offered["buckets"]).to_numpy()
-        holders = len(asking) + pc.list_parent_indices(offered["buckets"]).to_numpy()
-        order = np.argsort(buckets)
-        buckets, holders = buckets[order], holders[order]
-        for own, own_buckets in enumerate(asking["buckets"].to_pylist()):
-            spans = (np.searchsorted(buckets, own_buckets, side) for side in ("left", "right"))
-            others = np.unique(np.concatenate([holders[a:b] for a, b in zip(*spans, strict=True)]))
-            needed = order_minhash.matches_needed(lengths[own] + lengths[others], rules.threshold)
-            others = others[np.minimum(most_matches[own], most_matches[others]) >= needed]
-            while len(others := others[classes[others] != classes[own]]):
-                other, others = others[0], others[1:]
-                if order_minhash.aligns(sequences[own], sequences[other], rules.threshold):
-                    links.append((classes[own], classes[other]))
-                    classes[classes == classes[other]] = classes[own]
+    links = list(_tile_links(rules, asking, offered)) if len(asking) and len(offered) else []
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["source", "target"])
+
+
+def _tile_links(
+    rules: NearCopyRules, asking: pa.Table, offered: pa.Table
+) -> Iterator[tuple[int, int]]:
+    """Just enough pairs of classes to join all that the tile's two sides link."""
+    rows = pa.concat_tables([asking, offered])
+    labelled, bounds = _labelled(rules, rows)
+    left, right = np.split(labelled, [bounds[len(asking)]])
+    # No text can match more shingles than it has in common with the whole other side.
+    most_matches = row_sums(np.concatenate([np.isin(left, right), np.isin(right, left)]), bounds)
+    parities = order_minhash.parity_bitmaps(labelled, bounds)
+    lengths, classes = np.diff(bounds), rows["class_id"].to_numpy().copy()
+    sequences = [rules.sequence(words) for words in rows["words"].to_pylist()]
+    for own, mates in enumerate(_bucket_mates(asking["buckets"], offered["buckets"])):
+        others = len(asking) + mates
+        others = others[classes[others] != classes[own]]
+        total = lengths[own] + lengths[others]
+        unshared = np.bitwise_count(parities[others] ^ parities[own]).sum(axis=1, dtype=np.int64)
+        possible = np.minimum((total - unshared) // 2, most_matches[others])
+        needed = order_minhash.matches_needed(total, rules.threshold)
+        others = others[np.minimum(possible, most_matches[own]) >= needed]
+        while len(others := others[classes[others] != classes[own]]):
+            other, others = others[0], others[1:]
+            if order_minhash.aligns(sequences[own], sequences[other], rules.threshold):
+                yield classes[own], classes[other]
+                classes[classes == classes[other]] = classes[own]
+
+
+def _bucket_mates(asking: pa.ChunkedArray, offered: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """For each asking list of buckets, the numbers of the offered lists that share one with it."""
+    buckets = pc.list_flatten(offered).to_numpy()
+    order = np.argsort(buckets)
+    buckets, holders = buckets[order], pc.list_parent_indices(offered).to_numpy()[order]
+    for own_buckets in asking.to_pylist():
+        is_mate = np.zeros(len(offered), bool)
+        spans = (np.searchsorted(buckets, own_buckets, side) for side in ("left", "right"))
+        for first, beyond in zip(*spans, strict=True):
+            is_mate[holders[first:beyond]] = True
+        yield np.flatnonzero(is_mate)

@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 
-from chaincrew.llm.arrays import places, run_bounds, scramble
+from chaincrew.llm.arrays import owners, places, run_bounds, scramble
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _HASHES_AT_ONCE = 1 << 20
@@ -56,6 +56,20 @@ def sketch(sequence: np.ndarray, multipliers: np.ndarray, n_minima: int) -> np.n
     return scramble(sequence[minima] @ np.cumprod(np.full(n_minima, _STEP)) + multipliers)
 
 
+def parity_bitmaps(labelled: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row of bits for each sequence, one of which each of its labelled shingles has flipped.
+
+    Shared shingles cancel, so two rows differ in no more bits than their sequences have unshared
+    shingles (Sandes, Teodoro and Melo, 2020). All rows together take about a byte a shingle.
+    """
+    n_rows = len(bounds) - 1
+    width = len(labelled) // (8 * n_rows) + 1
+    word, bit = np.divmod(labelled % np.uint64(64 * width), np.uint64(64))
+    bitmaps = np.zeros(n_rows * width, np.uint64)
+    np.bitwise_xor.at(bitmaps, owners(bounds) * width + word.astype(np.intp), np.uint64(1) << bit)
+    return bitmaps.reshape(n_rows, width)
+
+
 def matches_needed(total_length, threshold: float):
     """The fewest matches at which two sequences of this total length reach the threshold."""
     return np.ceil(total_length * threshold / (1 + threshold) - 1e-9)

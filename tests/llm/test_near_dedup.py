@@ -11,9 +11,10 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from chaincrew.llm import near_dedup
+from chaincrew.llm.arrays import bounds_of
 from chaincrew.llm.components import lowest_linked
 from chaincrew.llm.near_dedup import NearCopyRules, drop_near_copies, near_copy_classes
-from chaincrew.llm.order_minhash import aligns, hash_functions, shingles, sketch
+from chaincrew.llm.order_minhash import aligns, hash_functions, parity_bitmaps, shingles, sketch
 from chaincrew.operators.sizing import TASK_LIMIT_SETTING
 from tests.llm.samples import ODD_ROWS, bag, documents, edited, prose
 from tests.support import settings
@@ -63,6 +64,15 @@ def test_the_banded_alignment_is_exact(columns):
     assert aligns(np.array(a, np.uint64), np.array(b, np.uint64), 0.8) == similar(a, b)
 
 
+@hypothesis_settings(deadline=None)
+@given(st.dictionaries(st.integers(0, 2**64 - 1), st.sampled_from("ab="), min_size=1))
+def test_bitmaps_never_overstate_a_difference(sides):
+    a, b = ([shingle for shingle, side in sides.items() if side != other] for other in "ba")
+    bitmaps = parity_bitmaps(np.array(a + b, np.uint64), bounds_of([len(a), len(b)]))
+    differing, unshared = int(np.bitwise_count(bitmaps[0] ^ bitmaps[1]).sum()), len({*a} ^ {*b})
+    assert differing <= unshared and differing % 2 == unshared % 2
+
+
 def test_signatures_agree_by_similarity_and_notice_order_and_repeats():
     def agreement(a, b):
         sketches = [sketch(shingles(np.uint32(w), 5), hash_functions(4000), 4) for w in (a, b)]

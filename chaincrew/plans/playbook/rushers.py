@@ -43,18 +43,29 @@ def returning_carries(plays: DataFrame) -> DataFrame:
     return teams.where("has_carries AND n_carries > 0").drop("has_carries")
 
 
-def heavy_carriers(plays: DataFrame, share: float = 0.005) -> DataFrame:
+def heavy_carriers(plays: DataFrame, share: float = 0.005, fan_in: int = 1000) -> DataFrame:
     """The players with about ``share`` of a season's carries or more.
 
     Each season is one frequent-items sketch of fixed size, so neither memory nor the shuffle grows
     with the number of players. Counts are off by less than a tenth of ``share``; reporting from
-    nine tenths of it therefore misses nobody.
+    nine tenths of it therefore misses nobody. Beyond ``fan_in`` scanning tasks, their sketches are
+    first merged in batches of that many, so that no task has to merge all those of a season.
     """
     reported_from = 0.9 * share
     places, counters = math.ceil(1 / (0.8 * share)), math.ceil(50 / share)
-    top = f"approx_top_k(to_json(array(team, rusher)), {places}, {counters})"
-    seasons = carries(plays).groupBy("season").agg(*named(season_carries="count(*)", top=top))
-    frequent = seasons.selectExpr("season", "season_carries", "inline(top)")
+    sketch = f"approx_top_k_accumulate(to_json(array(team, rusher)), {counters})"
+    rows, sketched = carries(plays), named(season_carries="count(*)", sketch=sketch)
+    if plays.rdd.getNumPartitions() <= fan_in:
+        seasons = rows.groupBy("season").agg(*sketched)
+    else:
+        batched = rows.selectExpr("*", f"spark_partition_id() div {fan_in} AS batch")
+        merged = named(
+            season_carries="sum(season_carries)", sketch=f"approx_top_k_combine(sketch, {counters})"
+        )
+        seasons = batched.groupBy("season", "batch").agg(*sketched).groupBy("season").agg(*merged)
+    frequent = seasons.selectExpr(
+        "season", "season_carries", f"inline(approx_top_k_estimate(sketch, {places}))"
+    )
     return frequent.where(f"count >= {reported_from} * season_carries").selectExpr(
         "season",
         "from_json(item, 'array<string>')[0] AS team",

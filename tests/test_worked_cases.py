@@ -166,12 +166,13 @@ def test_ties_at_the_leaderboards_cut_all_stay(check):
     check("season_leaderboard", "team place", expected, plays=plays, teams=teams("Few", *places))
 
 
-def test_an_overflowing_sketch_keeps_its_bounds(spark):
+@pytest.mark.parametrize("fan_in", [1, 2, 1000])
+def test_an_overflowing_sketch_keeps_its_bounds(spark, fan_in):
     name = """CASE WHEN id % 200 = 0 THEN 'just enough' WHEN id % 20 = 1 THEN 'star'
                    WHEN id % 260 = 2 THEN 'too few' ELSE string(id) END"""
     plays = spark.range(0, 200_000, numPartitions=3).selectExpr(
         "id AS game_id", "id AS play_seq", "2022 AS season", "1 AS rush", "'A' AS offense_play",
         f"{name} || ' runs for 1' AS play_text",
     )
-    found = dict(tuples(heavy_carriers(plays), "rusher", "est_carries"))
+    found = dict(tuples(heavy_carriers(plays, fan_in=fan_in), "rusher", "est_carries"))
     assert found == pytest.approx({"just enough": 1000, "star": 10_000}, abs=200)

@@ -1,129 +1,305 @@
-"""The first table of each stored web page, as ordered rows of cell texts."""
+"""The first table of each stored web page, as ordered rows of cell texts.
+
+A page is read in one pass that holds only the current row and the cells hanging into it from
+above. Rows leave in Arrow batches of bounded size, already numbered and assigned to their sections,
+so neither a value as large as the table nor a shuffle is needed. Python does the reading because a
+cell that spans rows shifts the cells below it.
+"""
 
-import logging
 import re
 import sys
-from collections.abc import Iterator
-from decimal import Decimal
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from chaincrew.operators.sizing import fill_cores
 
 # Tasks receive this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BATCH_BYTES = 1 << 22
+# A few characters of markup can ask for a row of any size. One beyond this cannot be written out.
+MAX_ROW_BYTES = 1 << 28
+TITLE, HEADER, DATA, OTHER = "title", "header", "data", "other"
+
+_CELL_BYTES = 16
+_COUNT_DIGITS = 18
+_ROW_COLUMNS = "row_idx int, cells array<string>, n_cells bigint, oversized boolean"
+_SECTION_COLUMNS = "role string, section int, heading string"
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
-_TABLE_EDGE = re.compile(rf"<(/?)table(?=[\s/>]){_ATTRIBUTES}>?", re.I)
-_TABLE_TAG = re.compile(rf"<(/?t(?:[dhr]|head|body|foot))(?=[\s/>])({_ATTRIBUTES})>?", re.I)
+_TOKEN = re.compile(
+    r"<(?:t[dh]>(?P<plain_cell>[^<&]*+)</t[dh]>"
+    r"|!--.*?(?:-->|\Z)"
+    r"|(?P<code>script|style)\b.*?(?:</(?P=code)\s*>|\Z)"
+    rf"|(?P<tag>/?t(?:[dhr]|able|head|body|foot))(?=[\s/>])(?P<attributes>{_ATTRIBUTES})>?)",
+    re.I | re.S,
+)
 _ANY_TAG = re.compile(rf"</?[A-Za-z]{_ATTRIBUTES}>?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s/]*))?""")
-_COUNT = re.compile(r"""["']?\s*([0-9]++)\s*["']?""")
+_COUNT = re.compile(r"""["']?\s*0*+([1-9][0-9]*+)\s*["']?""")
 
-# A page's table travels as one row, and Arrow cannot address a value of twice this size.
-MAX_GRID_BYTES = 2**30
-_CELL_BYTES = 16
 
-Cell = tuple[str, str]
+class Row(NamedTuple):
+    """A row as runs of equal cells, so that a span costs nothing until it is written out.
+
+    ``widths`` says for each text that fills several columns, by its position, how many.
+    """
+
+    texts: list[str]
+    widths: dict[int, int]
+
+    def n_cells(self) -> int:
+        """How many columns the row fills."""
+        return len(self.texts) - len(self.widths) + sum(self.widths.values())
+
+    def n_bytes(self) -> int:
+        """About how much room the written-out row takes."""
+        repeats = sum((n - 1) * len(self.texts[at].encode()) for at, n in self.widths.items())
+        return sum(map(len, self.texts)) + repeats + _CELL_BYTES * self.n_cells()
+
+    def leading(self, n_columns: int) -> "Row":
+        """The first columns alone."""
+        if not self.widths:
+            return Row(self.texts[:n_columns], {})
+        part = Row([], {})
+        for at, text in enumerate(self.texts[:n_columns]):
+            width = min(self.widths.get(at, 1), n_columns)
+            part.extend(text, width)
+            n_columns -= width
+        return part
+
+    def extend(self, text: str, width: int) -> None:
+        """Fill so many more columns with a text."""
+        if width > 1:
+            self.widths[len(self.texts)] = width
+        if width > 0:
+            self.texts.append(text)
+
+    def cells(self) -> list[str]:
+        """The text of each column."""
+        if not self.widths:
+            return self.texts
+        cells = []
+        for at, text in enumerate(self.texts):
+            cells += [text] * self.widths.get(at, 1)
+        return cells
+
+
+class CellRule(NamedTuple):
+    """Holds for a row whose cell at that position, counted from 1, has a match of the pattern."""
+
+    position: int
+    pattern: str
+
+    def holds(self, row: Row) -> bool:
+        """Whether the row has that cell and it matches."""
+        cells = row.leading(self.position).cells()
+        return len(cells) == self.position and re.search(self.pattern, cells[-1]) is not None
+
+
+class Layout(NamedTuple):
+    """How a table is divided into sections. Rows with fewer than ``min_cells`` belong to none."""
+
+    title: CellRule
+    header: CellRule
+    min_cells: int = 1
+
+    def role(self, row: Row) -> str:
+        """What a row is: a title, which opens a section, a header, data or something else."""
+        if row.n_cells() < max(self.min_cells, 1):
+            return OTHER
+        return TITLE if self.title.holds(row) else HEADER if self.header.holds(row) else DATA
 
 
-class OversizedTable(ValueError):
-    """Its spans make a table too large for one row."""
+class _Hanging(NamedTuple):
+    """A cell that fills the columns from ``start`` up to ``end`` down to ``last_row``."""
 
+    start: int
+    end: int
+    last_row: int
+    text: str
 
-def table_grids(pages: DataFrame, html_column: str = "html") -> DataFrame:
-    """Replace each page's markup by the ``grid`` of its table, which is null if it is oversized.
 
-    Python is needed because a cell that spans rows shifts the cells below it.
+def table_rows(
+    pages: DataFrame, html_column: str = "html", n_columns: int | None = None
+) -> DataFrame:
+    """Replace each page by its table's rows: ``row_idx`` from 1, ``cells`` and ``n_cells``.
+
+    The other columns of a page are kept. A spanning cell repeats its text wherever it reaches. A
+    row too large to be written out is marked ``oversized`` and has null ``cells``, and no other row
+    suffers from it. With ``n_columns`` only so many leading cells are given, of such rows too.
+    """
+    return _parse(pages, html_column, n_columns, lambda _, rows: ((row, ()) for row in rows))
+
+
+def sectioned_rows(
+    pages: DataFrame,
+    layouts: Mapping[str, Layout],
+    kind_column: str = "kind",
+    html_column: str = "html",
+    n_columns: int | None = None,
+) -> DataFrame:
+    """``table_rows`` with each row's ``role`` and ``section``, by the layout of its page's kind.
+
+    ``section`` counts the titles so far and ``heading`` is the first cell of the section's first
+    row. On a page of another kind every row has the role ``other``.
     """
-    kept = pages.drop(html_column)
-    schema = kept.selectExpr("*", "cast(NULL AS array<array<string>>) AS grid").schema
+
+    def divide(page: pa.RecordBatch, rows: Iterable[Row]) -> Iterator[tuple[Row, tuple]]:
+        layout, section, heading = layouts.get(page[kind_column][0].as_py()), 0, None
+        for row in rows:
+            role = layout.role(row) if layout else OTHER
+            section += role == TITLE
+            if role == TITLE or (heading is None and role != OTHER):
+                heading = row.texts[0]
+            yield row, (role, section, heading)
+
+    return _parse(pages, html_column, n_columns, divide, _SECTION_COLUMNS)
+
+
+def first_table(page: str | None) -> Iterator[Row]:
+    """The rows of one page's table, each as soon as it has been read."""
+    hanging: list[_Hanging] = []
+    for number, (texts, extents) in enumerate(_written_rows(page or "")):
+        if extents or hanging:
+            row, hanging = _lay_out(number, texts, extents, hanging)
+            yield row
+        else:
+            yield Row(texts, {})
+
+
+def _parse(
+    pages: DataFrame,
+    html_column: str,
+    n_columns: int | None,
+    annotate: Callable[[pa.RecordBatch, Iterable[Row]], Iterable[tuple[Row, tuple]]],
+    *more_columns: str,
+) -> DataFrame:
+    added = StructType.fromDDL(", ".join([_ROW_COLUMNS, *more_columns]))
+    pages, fields = pages.drop(*added.names), to_arrow_schema(added)
+
+    def sized_records(kept: pa.RecordBatch, markup: pa.Array) -> Iterator[tuple[int, tuple]]:
+        for index, html in enumerate(markup):
+            page = kept.slice(index, 1)
+            page_bytes = page.nbytes + _CELL_BYTES * len(fields)
+            for row_idx, (row, notes) in enumerate(annotate(page, first_table(html.as_py())), 1):
+                size, *values = _written_out(row, n_columns)
+                size += page_bytes + sum(len(note) for note in notes if isinstance(note, str))
+                yield size, (index, row_idx, *values, *notes)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for index, page in enumerate(batch[html_column]):
-                row = batch.slice(index, 1).drop_columns([html_column])
-                try:
-                    grid = first_table(page.as_py())
-                except OversizedTable:
-                    logging.getLogger(__name__).warning("Oversized table in %s", row.to_pylist())
-                    grid = None
-                yield row.append_column("grid", pa.array([grid], pa.list_(pa.list_(pa.string()))))
+            kept = batch.drop_columns([html_column])
+            for records in _bundles(sized_records(kept, batch[html_column])):
+                indices, *values = zip(*records, strict=True)
+                arrays = [*kept.take(list(indices)).columns, *map(pa.array, values, fields.types)]
+                yield pa.RecordBatch.from_arrays(arrays, [*kept.column_names, *fields.names])
 
+    schema = StructType([*pages.drop(html_column).schema, *added])
     return fill_cores(pages).mapInArrow(parse, schema)
 
 
-def table_rows(pages: DataFrame, html_column: str = "html") -> DataFrame:
-    """Replace each page by its table's rows: ``row_idx`` from 1 and the array ``cells``.
+def _written_out(row: Row, n_columns: int | None) -> tuple[int, list[str] | None, int, bool]:
+    """The bytes that a row's ``cells`` take, and then those, ``n_cells`` and ``oversized``."""
+    size, n_cells = row.n_bytes(), min(row.n_cells(), 10**_COUNT_DIGITS)
+    oversized = size > MAX_ROW_BYTES
+    if n_columns is not None and n_cells > n_columns:
+        row = row.leading(n_columns)
+        size = row.n_bytes()
+    if size > MAX_ROW_BYTES:
+        return 0, None, n_cells, oversized
+    return size, row.cells(), n_cells, oversized
 
-    The other columns of a page are kept. A page with an oversized table is reported as broken by a
-    single row whose ``cells`` are null.
-    """
-    grids = table_grids(pages, html_column)
-    rows = grids.selectExpr("*", "posexplode(coalesce(grid, array(NULL))) AS (offset, cells)")
-    return rows.selectExpr(*grids.drop("grid").columns, "offset + 1 AS row_idx", "cells")
-
-
-def first_table(page: str | None) -> list[list[str]]:
-    """One page's table. A spanning cell repeats its text in each position that it covers."""
-    grid, room = [], MAX_GRID_BYTES
-    written = _written_rows(page or "")
-    hanging: dict[int, tuple[str, int]] = {}
-    for number, cells in enumerate(written):
-        hanging = {column: span for column, span in hanging.items() if span[1] > number}
-        row: list[str] = []
-        for attributes, text in cells:
-            while len(row) in hanging:
-                row.append(hanging[len(row)][0])
-            width = height = 1
-            if attributes:
-                width, height = _extent(attributes)
-                covered = width * min(height, len(written) - number)
-                room -= covered * (len(text.encode()) + _CELL_BYTES)
-                if room < 0:
-                    raise OversizedTable
-            if height > 1:
-                hanging |= dict.fromkeys(range(len(row), len(row) + width), (text, number + height))
-            row += [text] * width
-        trailing = range(len(row), max(hanging, default=-1) + 1)
-        grid.append(row + [hanging[column][0] if column in hanging else "" for column in trailing])
-    return grid
-
-
-def _written_rows(page: str) -> list[list[Cell]]:
-    """The attributes and text of each cell as written. The next table tag ends a cell or a row."""
-    pieces = _TABLE_TAG.split(_table_markup(page))
-    rows: list[list[Cell]] = []
-    in_row = False
-    for name, attributes, content in zip(pieces[1::3], pieces[2::3], pieces[3::3], strict=True):
-        tag = name.lower()
+
+def _bundles(sized_records: Iterable[tuple[int, tuple]]) -> Iterator[list[tuple]]:
+    """Consecutive records, as many as just fill a batch."""
+    bundle, filled = [], 0
+    for size, record in sized_records:
+        bundle.append(record)
+        filled += size
+        if filled >= BATCH_BYTES:
+            yield bundle
+            bundle, filled = [], 0
+    if bundle:
+        yield bundle
+
+
+def _lay_out(
+    number: int, texts: list[str], extents: dict[int, tuple[int, int]], hanging: list[_Hanging]
+) -> tuple[Row, list[_Hanging]]:
+    """Place a row's own cells among those from above. Also gives what hangs into the next row."""
+    row, column, waiting, spans = Row([], {}), 0, hanging[::-1], list(hanging)
+    for at, text in enumerate(texts):
+        while waiting and waiting[-1].start <= column:
+            above = waiting.pop()
+            row.extend(above.text, above.end - column)
+            column = max(column, above.end)
+        width, height = extents.get(at, (1, 1))
+        if height > 1:
+            spans.append(_Hanging(column, column + width, number + height - 1, text))
+        row.extend(text, width)
+        column += width
+    for above in reversed(waiting):
+        row.extend("", above.start - column)
+        row.extend(above.text, above.end - max(column, above.start))
+        column = max(column, above.end)
+    return row, sorted(span for span in spans if span.last_row > number)
+
+
+def _written_rows(page: str) -> Iterator[tuple[list[str], dict[int, tuple[int, int]]]]:
+    """Each row's texts as written, and by position the columns and rows of its spanning cells."""
+    texts, extents = None, {}
+    for tag, attributes, text in _table_tags(page):
         if tag in ("td", "th"):
-            if not in_row:
-                rows.append([])
-                in_row = True
-            rows[-1].append((attributes, _text(content)))
+            texts = texts or []
+            if attributes and (extent := _extent(attributes)) != (1, 1):
+                extents[len(texts)] = extent
+            texts.append(text)
         elif tag not in ("/td", "/th"):
-            in_row = tag == "tr"
-            if in_row:
-                rows.append([])
-    return rows
+            if texts is not None:
+                yield texts, extents
+            texts, extents = [] if tag == "tr" else None, {}
+    if texts is not None:
+        yield texts, extents
 
 
-def _table_markup(page: str) -> str:
-    """What the first table holds. A table nested in one of its cells is reduced to its text."""
-    pieces = _TABLE_EDGE.split(_HIDDEN.sub("", page))
-    kept, depth = [], 0
-    for closes, content in zip(pieces[1::2], pieces[2::2], strict=True):
-        if closes and depth == 1:
-            break
-        depth = max(depth - 1, 0) if closes else depth + 1
-        if depth:
-            kept.append(content if depth == 1 else _TABLE_TAG.sub("", content))
-    return "".join(kept)
+def _table_tags(page: str) -> Iterator[tuple[str, str, str]]:
+    """The first table's own tags, each with its attributes and the text up to the next one.
+
+    Comments, scripts and styles are passed over, and a nested table is reduced to its text.
+    """
+    tokens = _TOKEN.finditer(page)
+    start = next((token for token in tokens if (token["tag"] or "").lower() == "table"), None)
+    if start is None:
+        return
+    position, depth, opened, pieces = start.end(), 1, None, []
+    for token in tokens:
+        plain_cell, _, tag, attributes = token.groups()
+        if opened:
+            pieces.append(page[position : token.start()])
+        position, tag = token.end(), tag and tag.lower()
+        if tag in ("table", "/table"):
+            depth += 1 if tag == "table" else -1
+            if not depth:
+                position = len(page)
+                break
+        elif depth > 1:
+            pieces += [plain_cell] if opened and plain_cell else []
+        elif tag or plain_cell is not None:
+            if opened:
+                yield *opened, _text("".join(pieces))
+            opened, pieces = tag and (tag, attributes), []
+            if not tag:
+                yield "td", "", plain_cell.strip()
+    if opened:
+        yield *opened, _text("".join([*pieces, page[position:]]))
 
 
 def _text(markup: str) -> str:
@@ -140,9 +316,8 @@ def _text(markup: str) -> str:
 
 def _extent(attributes: str) -> tuple[int, int]:
     """How many columns and rows a cell covers; 1 where it does not say or makes no sense."""
-    # Decimal reads any number of digits, where int stops at a few thousand.
     counts = {
-        name.lower(): max(int(Decimal(number[1])), 1)
+        name.lower(): int(number[1]) if len(number[1]) <= _COUNT_DIGITS else 10**_COUNT_DIGITS
         for name, value in _ATTRIBUTE.findall(attributes)
         if (number := _COUNT.fullmatch(value))
     }

@@ -3,8 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chaincrew.catalog import job
+from chaincrew.functions.expressions import named
 from chaincrew.functions.numbers import first_number
-from chaincrew.operators.html_tables import table_grids, table_rows
+from chaincrew.operators.html_tables import (
+    DATA,
+    TITLE,
+    CellRule,
+    Layout,
+    sectioned_rows,
+    table_rows,
+)
 from chaincrew.sources.feeds import read_feed
 from chaincrew.sources.schemas import RATING_COLUMNS, SPLIT_COLUMNS
 
@@ -16,11 +24,13 @@ FIGURE_NAMES = {
     RATINGS: ("non_garbage_score", *RATING_COLUMNS),
     SPLITS: ("non_garbage_final_score", *SPLIT_COLUMNS),
 }
+PAGE_COLUMNS = max(FIGURE_CELLS)
 
-# Which rows open a section. On a split page that is any row without a result or its heading.
-TITLE_RULES = {
-    RATINGS: "contains(get(line.cells, 1), 'Game Rating')",
-    SPLITS: "get(line.cells, 2) NOT IN ('R', 'L', 'W')",
+# On a split page any row without a result, or the heading of the results, opens a section.
+_COLUMN_HEADINGS = CellRule(2, r"\AOpponent\Z")
+LAYOUTS = {
+    RATINGS: Layout(CellRule(2, "Game Rating"), _COLUMN_HEADINGS, min_cells=3),
+    SPLITS: Layout(CellRule(3, r"\A(?![RLW]\Z)"), _COLUMN_HEADINGS, min_cells=3),
 }
 
 # A title reads "<school> 2022 Game Ratings", and a school's name may hold " 2" itself.
@@ -32,29 +42,38 @@ def cell(position: int) -> str:
     return f"get(cells, {position - 1})"
 
 
-def section_rows(pages: DataFrame) -> DataFrame:
-    """The game rows of the pages, each with its ``section`` number and that section's ``team``."""
-    known_kinds = pages.where(f"kind IN {tuple(TITLE_RULES)}")
-    is_title = " ".join(f"WHEN '{kind}' THEN {rule}" for kind, rule in TITLE_RULES.items())
-    # The sections are cut while a page is still one row, where its order needs no shuffle.
-    numbered = "transform(grid, (cells, i) -> named_struct('row_idx', i + 1, 'cells', cells))"
-    titles = f"transform(lines, (line, i) -> if(CASE kind {is_title} END, i + 1, NULL))"
-    part = "slice(lines, cuts[i], cuts[i + 1] - cuts[i])"
-    parts = f"transform(sequence(0, size(cuts) - 2), i -> {part})"
-    page = ("page_id", "season", "kind")
-    team = f"regexp_substr(get(part, 0).cells[0], r'{_SCHOOL_IN_TITLE}') AS team"
-    sections = (
-        table_grids(known_kinds)
-        .selectExpr(*page, f"filter({numbered}, line -> size(line.cells) >= 3) AS lines")
-        .selectExpr("*", f"array(1) || array_compact({titles}) || array(size(lines) + 1) AS cuts")
-        .selectExpr(*page, f"posexplode({parts}) AS (section, part)")
-        .selectExpr("*", team)
+def section_rows(pages: DataFrame, n_columns: int | None = PAGE_COLUMNS) -> DataFrame:
+    """The game rows of the pages, each with its ``section`` number and that section's ``team``.
+
+    ``cells`` holds the columns that the site's layout gives a meaning, whatever follows them. With
+    None for ``n_columns`` it holds all, and is null for a row that is too large for that.
+    """
+    rows = sectioned_rows(pages.where(f"kind IN {tuple(LAYOUTS)}"), LAYOUTS, n_columns=n_columns)
+    team = f"regexp_substr(heading, r'{_SCHOOL_IN_TITLE}') AS team"
+    return rows.where(f"role = '{DATA}'").selectExpr(
+        "page_id", "row_idx", "season", "kind", "section", team, "cells"
     )
-    rows = sections.selectExpr("*", "posexplode(part) AS (place, line)")
-    untitled = rows.where("section = 0 OR place > 0").selectExpr(
-        "page_id", "line.row_idx", "season", "kind", "section", "team", "line.cells"
+
+
+def page_faults(pages: DataFrame) -> DataFrame:
+    """One row per page with what its table holds, and a ``status`` that names its worst fault."""
+    rows = sectioned_rows(pages.select("page_id", "kind", "html"), LAYOUTS, n_columns=0)
+    counts = {
+        "n_rows": "count(*)",
+        "n_sections": f"count_if(role = '{TITLE}')",
+        "n_game_rows": f"count_if(role = '{DATA}')",
+        "n_short_rows": f"count_if(role = '{DATA}' AND n_cells < {PAGE_COLUMNS})",
+        "n_oversized_rows": "count_if(oversized)",
+    }
+    tables = rows.groupBy("page_id").agg(
+        *named(**counts, first_oversized_row="min(if(oversized, row_idx, NULL))")
     )
-    return untitled.where(f"{cell(2)} <> 'Opponent'")
+    status = """CASE WHEN n_rows = 0 THEN 'no table'
+                     WHEN n_oversized_rows > 0 THEN 'oversized rows'
+                     WHEN n_game_rows = 0 THEN 'no games'
+                     WHEN n_short_rows > 0 THEN 'short rows' ELSE 'ok' END"""
+    listed = pages.select("page_id", "season", "kind").join(tables, "page_id", "left")
+    return listed.fillna(0, list(counts)).selectExpr("*", f"{status} AS status")
 
 
 def cell_values(rows: DataFrame) -> DataFrame:
@@ -68,14 +87,24 @@ def cell_values(rows: DataFrame) -> DataFrame:
 
 @job
 def extract_html_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the first table of every stored page as ordered rows of cell texts."""
-    return table_rows(read_feed(spark, data_dir, "rating_pages").select("page_id", "html"))
+    """Extract the first table of every stored page as ordered rows of cell texts.
+
+    A row whose spans make it too large to store keeps its place and has null ``cells``.
+    """
+    rows = table_rows(read_feed(spark, data_dir, "rating_pages").select("page_id", "html"))
+    return rows.select("page_id", "row_idx", "cells")
 
 
 @job
 def page_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split page tables into team sections and carry each title's team down to its game rows."""
-    return section_rows(read_feed(spark, data_dir, "rating_pages"))
+    return section_rows(read_feed(spark, data_dir, "rating_pages"), n_columns=None)
+
+
+@job
+def page_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which stored pages lack a table or games, or have short or impossibly wide rows."""
+    return page_faults(read_feed(spark, data_dir, "rating_pages"))
 
 
 @job

@@ -1,17 +1,35 @@
 """Reading tables out of markup. The pages, and the damage to them, are made up for the tests."""
 
+import tracemalloc
 from html import escape
+from itertools import count
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
-from chaincrew.operators.html_tables import first_table, table_rows
-from tests.support import tuples
+from chaincrew.catalog import jobs
+from chaincrew.operators import html_tables
+from chaincrew.operators.html_tables import (
+    BATCH_BYTES,
+    CellRule,
+    Layout,
+    first_table,
+    sectioned_rows,
+    table_rows,
+)
+from tests.builders import game, land, page
+from tests.support import assert_rows, tuples
+
+
+def grid_of(markup):
+    return [row.cells() for row in first_table(markup)]
 
 
 @pytest.mark.parametrize(
-    ("page", "expected"),
+    ("markup", "expected"),
     [
         (None, []),
         ("<p>Too many requests</p>", []),
@@ -29,17 +47,19 @@ from tests.support import tuples
             [["a", "b", "b", "c"], ["d", "b", "b", "e"], ["f", "b", "b"], ["g"]],
         ),
         ("<table><tr><td>a<table><tr><td>b</table>c<td>d</table>", [["abc", "d"]]),
+        ("<table><tr><td>a<table><td>b</td></table></td><td>c</td>x</table>y", [["ab", "c"]]),
+        ("</table><td>early</td><table><tr><td>a<td rowspan=2>b<tr>", [["a", "b"], ["", "b"]]),
     ],
 )
-def test_first_table(page, expected):
-    assert first_table(page) == expected
+def test_first_table(markup, expected):
+    assert grid_of(markup) == expected
 
 
 @given(st.lists(st.lists(st.text().map(str.strip), max_size=4), max_size=4), st.booleans())
 def test_rendered_cells_come_back(grid, close_tags):
     end_cell, end_row = ("</td>", "</tr>") if close_tags else ("", "")
     rows = ("".join(f"<td>{escape(text)}{end_cell}" for text in row) for row in grid)
-    assert first_table(f"<table>{''.join(f'<tr>{row}{end_row}' for row in rows)}</table>") == grid
+    assert grid_of(f"<table>{''.join(f'<tr>{row}{end_row}' for row in rows)}</table>") == grid
 
 
 _SCRAPS = ["<table>", "</table>", "<tr>", "<td", "</td>", " rowspan=2", ">", "='", "<!--", "&#"]
@@ -48,23 +68,96 @@ _SCRAPS = ["<table>", "</table>", "<tr>", "<td", "</td>", " rowspan=2", ">", "='
 @example(["&#", "9" * 5000])
 @given(st.lists(st.sampled_from([*_SCRAPS, "x", "9" * 5000])))
 def test_broken_markup_never_fails(scraps):
-    assert isinstance(first_table("<table><td>" + "".join(scraps)), list)
+    assert isinstance(grid_of("<table><td>" + "".join(scraps)), list)
 
 
 def test_a_long_page_is_read_to_its_end(spark):
     long_page = "<table>" + "".join(f"<tr><td>{n}" for n in range(30_000))
     pages = spark.createDataFrame([(1, long_page), (2, None)], "page_id int, html string")
-    assert tuples(table_rows(pages).where("row_idx > 29999")) == [(1, 30_000, ["29999"])]
+    last = table_rows(pages).where("row_idx > 29999")
+    assert tuples(last) == [(1, 30_000, ["29999"], 1, False)]
 
 
 @pytest.mark.parametrize("span", ["1500", "0000001500"])
 def test_a_wide_span_is_honored(span):
-    assert first_table(f"<table><td colspan={span}>a") == [["a"] * 1500]
+    assert grid_of(f"<table><td colspan={span}>a") == [["a"] * 1500]
+
+
+_EXTENTS = st.tuples(st.integers(1, 3), st.integers(1, 3))
+
+
+@given(st.lists(st.lists(_EXTENTS, max_size=4), max_size=5), st.integers(0, 6))
+def test_spans_fill_the_positions_that_they_would_in_a_full_grid(written, n_columns):
+    markup, filled = "<table>", {}
+    for y, cells in enumerate(written):
+        markup, x = markup + "<tr>", 0
+        for width, height in cells:
+            x = next(free for free in count(x) if (y, free) not in filled)
+            width = next((n for n in range(width) if (y, x + n) in filled), width)
+            markup += f"<td colspan={width} rowspan={height}>{y}.{x}"
+            filled |= {(y + i, x + j): f"{y}.{x}" for i in range(height) for j in range(width)}
+    ends = [max((x + 1 for row, x in filled if row == y), default=0) for y in range(len(written))]
+    grid = [[filled.get((y, x), "") for x in range(end)] for y, end in enumerate(ends)]
+    assert grid_of(markup) == grid
+    found = [(row.n_cells(), row.leading(n_columns).cells()) for row in first_table(markup)]
+    assert found == [(len(cells), cells[:n_columns]) for cells in grid]
+
+
+@pytest.mark.parametrize("span", ["9" * 8, "9" * 10, "9" * 5000], ids=len)
+def test_an_impossible_row_is_flagged_and_the_others_survive(spark, span):
+    markup = f"<table><tr><td>a<tr><td>b<td colspan={span} rowspan=2>c<tr><td>d<tr><td>e"
+    pages = spark.createDataFrame([(markup, "mine")], "html string, cells string")
+    assert tuples(table_rows(pages), "row_idx", "cells", "oversized") == [
+        (1, ["a"], False), (2, None, True), (3, None, True), (4, ["e"], False)
+    ]
+    leading = table_rows(pages, n_columns=3).where("oversized")
+    assert tuples(leading, "cells") == [(["b", "c", "c"],), (["d", "c", "c"],)]
+
+
+def test_a_span_below_the_last_row_adds_no_rows():
+    assert grid_of("<table><td colspan=2 rowspan=9999999999>a") == [["a", "a"]]
 
 
-def test_a_table_too_large_for_a_row_is_reported_and_fails_nothing(spark):
-    markup = [
-        f"<table><td colspan={span} rowspan=9999999999>a" for span in (2, "9" * 10, "9" * 5000)
+def test_an_impossible_footnote_costs_no_game_row(spark, tmp_path):
+    stored = page(1, {"A": [(1, "B", "W", "7-0"), (2, "C", "L", "0-3<td colspan=99999999>x")]})
+    stored["html"] = stored["html"].replace("</table>", "<tr><td colspan=99999999>note</table>")
+    feeds = land(tmp_path, rating_pages=[stored], games=[game(1), game(2, "C", "A", week=2)])
+    sections, ratings, health = (
+        jobs()[name](spark, feeds) for name in ("page_sections", "game_ratings", "page_health")
+    )
+    assert tuples(sections, "row_idx", "team", "cells") == [
+        (3, "A", ["1", "B", "W", "7-0"]), (4, "A", None), (5, "A", None)
     ]
-    pages = spark.createDataFrame(list(enumerate(markup)), "page_id int, html string")
-    assert tuples(table_rows(pages)) == [(0, 1, ["a", "a"]), (1, 1, None), (2, 1, None)]
+    found = tuples(ratings, "game_id", "final_score", "game_rating")
+    assert found == [(1, "7-0", None), (2, "0-3", "x"), (None, "note", "note")]
+    found = tuples(health, "n_game_rows", "n_oversized_rows", "first_oversized_row", "status")
+    assert found == [(3, 2, 4, "oversized rows")]
+
+
+def test_sections_run_on_across_batches_but_not_across_pages(spark, monkeypatch):
+    monkeypatch.setattr(html_tables, "BATCH_BYTES", 1)
+    rows = ["x", "early<td>1", "# one<td>", "name<td>", "a<td>2", "# short", "# two<td>", "b<td>3"]
+    markup = "<table>" + "".join(f"<tr><td>{row}" for row in rows)
+    pages = spark.createDataFrame([("list", markup)] * 2 + [(None, markup)], ["kind", "html"])
+    layouts = {"list": Layout(CellRule(1, "^#"), CellRule(1, "^name$"), min_cells=2)}
+    found = sectioned_rows(pages, layouts).select("row_idx", "role", "section", "heading")
+    roles = ["other", "data", "title", "header", "data", "other", "title", "data"]
+    headings = [None, "early", *["# one"] * 4, "# two", "# two"]
+    one_page = list(zip(count(1), roles, [0, 0, 1, 1, 1, 1, 2, 2], headings))
+    assert_rows(tuples(found), 2 * one_page + [(n, "other", 0, None) for n in range(1, 9)])
+
+
+def test_neither_batches_nor_working_memory_grow_with_the_page(spark, monkeypatch):
+    to_task = SimpleNamespace(mapInArrow=lambda task, schema: task)
+    monkeypatch.setattr(html_tables, "fill_cores", lambda pages: to_task)
+    task = table_rows(spark.sql("SELECT 1L AS page_id, '' AS html"))
+    markup = "<table>" + f"<tr><td colspan=500>{'x' * 100}" * 2000
+    sizes = [batch.nbytes for batch in task([pa.record_batch({"page_id": [1], "html": [markup]})])]
+    assert sum(sizes) > 10**8 and max(sizes) < 1.1 * BATCH_BYTES
+
+    markup = "<table>" + "<tr><td>one</td><!-- --><td><b>two</b>" * 20_000
+    tracemalloc.start()
+    n_rows = sum(1 for _ in first_table(markup))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_rows == 20_000 and peak < len(markup) / 4

@@ -1,10 +1,12 @@
-"""Fitting work to tasks: only a group of bounded size is ever handed to a single one."""
+"""Fitting work to tasks: a single one gets a group of bounded size, or a share of its work."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chaincrew.sources.workspace import materialize
@@ -52,3 +54,82 @@ def apply_by_size(
     oversized = F.broadcast(materialize(oversized, "oversized"))
     large = across_cluster(rows.join(oversized, keys, "left_semi"))
     return inside_tasks(rows.join(oversized, keys, "left_anti")).unionByName(large)
+
+
+def apply_by_cost(
+    rows: DataFrame,
+    keys: Sequence[str],
+    n_units: int,
+    in_task: Callable[[pa.Table, range], Iterable[pa.Table]],
+    across_cluster: Callable[[DataFrame], DataFrame],
+    schema: StructType,
+) -> DataFrame:
+    """``apply_by_size`` for work that comes in ``n_units`` independent units, like fits or trials.
+
+    A group can be small enough for a task and still cost more than one core's share of the job.
+    It is then sent to several tasks, and ``in_task`` is told in each which range of the units to
+    do. The caller combines their rows. There may be any number of groups, but no null key.
+    """
+    keys, limit = list(keys), task_limit(rows.sparkSession)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+
+    def largest_of(groups: DataFrame) -> pa.Table:
+        return groups.orderBy(F.desc("_size"), *keys).limit(2 * cores).toArrow()
+
+    largest = largest_of(sizes)
+    if not len(largest) or largest["_size"][0].as_py() <= limit:
+        return _share_out(rows, largest, n_units, in_task, schema)
+    oversized = materialize(sizes.where(f"_size > {limit}").drop("_size"), "oversized")
+    small, large = (rows.join(oversized, keys, how) for how in ("left_anti", "left_semi"))
+    largest = largest_of(sizes.where(f"_size <= {limit}"))
+    return _share_out(small, largest, n_units, in_task, schema).unionByName(across_cluster(large))
+
+
+def divide_units(sizes: Sequence[int], n_units: int, cores: int) -> list[list[range]]:
+    """Cut each group's units into so many ranges that none costs more than one core's share."""
+    total, ranges = sum(sizes), []
+    for size in sizes:
+        n = min(n_units, math.ceil(size * cores / total))
+        ranges.append([range(n_units * i // n, n_units * (i + 1) // n) for i in range(n)])
+    return ranges
+
+
+def _share_out(
+    rows: DataFrame,
+    largest: pa.Table,
+    n_units: int,
+    in_task: Callable[[pa.Table, range], Iterable[pa.Table]],
+    schema: StructType,
+) -> DataFrame:
+    """Give each share of the largest groups a task of its own, and hash the other groups."""
+    spark, keys = rows.sparkSession, largest.drop_columns("_size").column_names
+    cores = spark.sparkContext.defaultParallelism
+    arrow_schema = to_arrow_schema(schema.toNullable())
+    divided = divide_units(largest["_size"].to_pylist(), n_units, cores)
+    shares = [(group, units) for group, ranges in enumerate(divided) for units in ranges]
+    plan = largest.select(keys).take(pa.array([group for group, _ in shares], pa.int32()))
+    for name, values in (
+        ("_task", range(len(shares))),
+        ("_start", [units.start for _, units in shares]),
+        ("_stop", [units.stop for _, units in shares]),
+    ):
+        plan = plan.append_column(name, pa.array(values, pa.int32()))
+    n_hashed = 1
+    if len(largest) == 2 * cores:
+        n_hashed = max(2 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hashed = F.pmod(F.hash(*keys), F.lit(n_hashed)) + len(shares)
+    dealt = (
+        rows.join(F.broadcast(spark.createDataFrame(plan)), keys, "left")
+        .fillna({"_start": 0, "_stop": n_units})
+        .withColumn("_task", F.coalesce("_task", hashed))
+        .repartitionById(len(shares) + n_hashed, "_task")
+    )
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches)
+        units = range(group["_start"][0].as_py(), group["_stop"][0].as_py())
+        for result in in_task(group.drop_columns(["_task", "_start", "_stop"]), units):
+            yield from result.select(arrow_schema.names).cast(arrow_schema).to_batches()
+
+    return dealt.groupBy("_task", *keys).applyInArrow(work, schema.toNullable())

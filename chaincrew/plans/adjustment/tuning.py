@@ -19,14 +19,12 @@ CANDIDATE_PENALTIES = (0.01, 0.05, RIDGE_PENALTY, 0.5, 1.5, 5.0)
 def forecast_errors(
     observations: Observations, season: int, penalties: Sequence[float] = CANDIDATE_PENALTIES
 ) -> DataFrame:
-    """The error of week-ahead forecasts for each metric and penalty, all fitted in one solve."""
+    """The error of week-ahead forecasts for each metric and penalty, fitted side by side."""
     rows = observations.rows.where(F.col("season") == season)
-    weeks = [row.week for row in rows.select("week").distinct().collect()]
     cells = summarize_cells(rows, ["season", "week", *FACTORS], observations.metrics)
-    later_weeks = F.filter(F.lit(weeks).cast("array<int>"), lambda week: week > F.col("week"))
     fits = [(metric, penalty) for metric in observations.metrics for penalty in penalties]
-    model = fit_expanding_ridge(cells.withColumn("as_of", later_weeks), ["season"], FACTORS, fits)
-    model = materialize(model.withColumnRenamed("as_of", "week"), "tuning-models")
+    model = fit_expanding_ridge(cells, ["season"], "week", FACTORS, fits)
+    model = materialize(model.withColumnRenamed("until", "week"), "tuning-models")
     errors = [
         {"metric": f"'{metric}'", "penalty": f"{penalty}D", "miss": f"prediction[{i}] - {metric}"}
         for i, (metric, penalty) in enumerate(fits)

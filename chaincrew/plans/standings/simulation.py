@@ -1,10 +1,13 @@
 """The rest of a season as a matter of chance: expected wins, six wins, a conference title.
 
 A team's own wins have a distribution that can be worked out exactly. Titles depend on all games of
-a conference together, so those are played out many times.
+a conference together, so those are played out many times. The draw for a game in a trial is a hash
+of the two, so the result is the same however games and trials are spread over tasks.
 """
 
+import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chaincrew.catalog import job
-from chaincrew.functions.expressions import named, stacked
+from chaincrew.functions.expressions import elementwise, named, stacked
+from chaincrew.operators.block_solver import lists_of
 from chaincrew.operators.joins import lookup
-from chaincrew.operators.sizing import apply_by_size
+from chaincrew.operators.sizing import apply_by_cost
 from chaincrew.plans.standings.ratings import ELO_SCALE, ELO_START, elo_history
 from chaincrew.sources.feeds import read_feed
 from chaincrew.sources.workspace import materialize
@@ -32,7 +36,9 @@ TRIALS = 12_000
 
 _TABLE = ["season", "conference"]
 _IN_A_TABLE = "conference_game AND home_conference = away_conference"
-_DRAWS_AT_ONCE = 1 << 21
+# Trials are shared out, and travel through Spark, in series of so many.
+_SERIES = 60
+_DRAWS_AT_ONCE = 1 << 17
 
 
 def game_chances(games: DataFrame, last_week: int) -> DataFrame:
@@ -92,13 +98,22 @@ def win_outlook(chances: DataFrame) -> DataFrame:
 
 
 def title_outlook(chances: DataFrame, trials: int = TRIALS) -> DataFrame:
-    """Each team's ``title_chance``: to have a table's best percentage, alone or shared."""
-    by_table = apply_by_size(
-        chances.where("conference IS NOT NULL"),
+    """Each team's ``title_chance``: to have a table's best percentage, alone or shared.
+
+    The trials of a table that would keep one task busy for too long are shared among several.
+    """
+    n_series = math.ceil(trials / _SERIES)
+    sides = _sides(chances.where("conference IS NOT NULL"))
+    shares = apply_by_cost(
+        sides.select(*_TABLE, "team", "game_id", "is_open", "home_share", "at_home"),
         _TABLE,
-        lambda games: _play_in_task(games, trials),
-        lambda games: _play_across_cluster(games, trials),
-        StructType.fromDDL("season int, team string, chance double"),
+        n_series,
+        _play_in_task,
+        lambda large: _play_across_cluster(large, n_series),
+        StructType.fromDDL("season int, conference string, team string, titles bigint"),
+    )
+    by_table = shares.groupBy(*_TABLE, "team").agg(
+        *named(chance=f"sum(titles) / {n_series * _SERIES}")
     )
     # Tables share no game, so a team that is listed in several has independent chances.
     any_title = 1 - F.product(1 - F.col("chance"))
@@ -106,39 +121,78 @@ def title_outlook(chances: DataFrame, trials: int = TRIALS) -> DataFrame:
 
 
 def _sides(games: DataFrame) -> DataFrame:
-    home = {"team": "home_team", "share": "home_share"}
-    return games.select("*", stacked(home, {"team": "away_team", "share": "1 - home_share"}))
-
-
-def _play_in_task(games: pa.Table, trials: int) -> pa.Table:
-    games = games.sort_by("game_id")
-    sides = pa.chunked_array(games["home_team"].chunks + games["away_team"].chunks)
-    teams = sides.combine_chunks().dictionary_encode()
-    by_team, n_games = np.argsort(teams.indices.to_numpy()), np.bincount(teams.indices.to_numpy())
-    shares, is_open = games["home_share"].to_numpy(), games["is_open"].to_numpy()
-    random, titles = np.random.default_rng(0), np.zeros(len(n_games))
-    step = max(1, _DRAWS_AT_ONCE // len(games))
-    for done in range(0, trials, step):
-        draws = random.random((min(step, trials - done), len(games)))
-        home = np.where(is_open, draws < shares, shares)
-        earned = np.hstack([home, 1 - home])[:, by_team]
-        win_pct = np.add.reduceat(earned, n_games.cumsum() - n_games, axis=1) / n_games
-        titles += (win_pct == win_pct.max(axis=1, keepdims=True)).sum(axis=0)
-    season = pa.repeat(games["season"][0], len(titles))
-    return pa.table({"season": season, "team": teams.dictionary, "chance": titles / trials})
-
-
-def _play_across_cluster(games: DataFrame, trials: int) -> DataFrame:
-    draw = f"shiftrightunsigned(xxhash64(game_id, trial), 11) / {2**53}D"
-    n_tasks = int(games.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    replays = games.repartition(n_tasks).selectExpr("*", f"explode(sequence(1, {trials})) AS trial")
-    decided = f"if(is_open, int({draw} < home_share), home_share)"
-    results = _sides(replays.withColumn("home_share", F.expr(decided)))
-    records = results.groupBy(*_TABLE, "trial", "team").agg(*named(win_pct="avg(share)"))
+    home = {"team": "home_team", "at_home": "true", "share": "home_share"}
+    away = {"team": "away_team", "at_home": "false", "share": "1 - home_share"}
+    return games.select("*", stacked(home, away))
+
+
+class _Records:
+    """Some sides of games, ready to be played out and added up by table and team."""
+
+    def __init__(self, sides: pa.Table) -> None:
+        names = [*_TABLE, "team"]
+        by_name = [(name, "ascending") for name in names]
+        sides = sides.sort_by(by_name)
+        teams = sides.group_by(names, use_threads=False).aggregate([([], "count_all")])
+        teams = teams.sort_by(by_name)
+        self.teams, self.n_games = teams.select(names), teams["count_all"].to_numpy()
+        self._seeds = _scramble(sides["game_id"].to_numpy().view(np.uint64))[:, None]
+        self._is_open, self._home_share, self._at_home = (
+            sides[name].to_numpy()[:, None] for name in ("is_open", "home_share", "at_home")
+        )
+
+    def earned(self, series: range) -> np.ndarray:
+        """What each team earns in each trial of those series: 1 for a win and half for a tie."""
+        trials = np.arange(series.start * _SERIES, series.stop * _SERIES, dtype=np.uint64)
+        draws = _scramble(self._seeds + trials * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)
+        home = np.where(self._is_open, draws < self._home_share * 2.0**53, self._home_share)
+        own = np.where(self._at_home, home, 1 - home)
+        return np.add.reduceat(own, self.n_games.cumsum() - self.n_games)
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """The output function of the SplitMix64 generator."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def _play_in_task(sides: pa.Table, series: range) -> Iterator[pa.Table]:
+    records, titles = _Records(sides), 0
+    step = max(1, _DRAWS_AT_ONCE // (len(sides) * _SERIES))
+    for done in range(0, len(series), step):
+        win_pct = records.earned(series[done : done + step]) / records.n_games[:, None]
+        titles += (win_pct == win_pct.max(axis=0)).sum(axis=1)
+    yield records.teams.append_column("titles", [titles])
+
+
+def _play_across_cluster(sides: DataFrame, n_series: int) -> DataFrame:
+    """Tasks draw and add up stretches of the sides; only a row per team and series is shuffled."""
+
+    def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = _Records(pa.Table.from_batches([batch]))
+            teams = records.teams.append_column("n_games", [records.n_games])
+            for series in range(n_series):
+                earned = lists_of(records.earned(range(series, series + 1)))
+                played = teams.append_column("series", pa.repeat(series, len(teams)))
+                yield from played.append_column("earned", earned).to_batches()
+
+    n_tasks = int(sides.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [*_TABLE, "team", "game_id"]
+    stretches = sides.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    columns = "season int, conference string, team string, n_games long, series long"
+    partial = stretches.mapInArrow(play, f"{columns}, earned array<double>")
+    records = partial.groupBy(*_TABLE, "series", "team").agg(
+        *named(win_pct=elementwise("sum(earned[{i}]) / sum(n_games)", _SERIES))
+    )
     records = materialize(records, "simulated-records")
-    best = records.groupBy(*_TABLE, "trial").agg(*named(best="max(win_pct)"))
-    teams = lookup(records, best, [*_TABLE, "trial"]).groupBy(*_TABLE, "team")
-    return teams.agg(*named(chance="avg(int(win_pct = best))")).drop("conference")
+    best = records.groupBy(*_TABLE, "series").agg(
+        *named(best=elementwise("max(win_pct[{i}])", _SERIES))
+    )
+    won = " + ".join(f"int(win_pct[{i}] = best[{i}])" for i in range(_SERIES))
+    teams = lookup(records, best, [*_TABLE, "series"]).groupBy(*_TABLE, "team")
+    return teams.agg(*named(titles=f"sum({won})"))
 
 
 @job

@@ -40,6 +40,14 @@ def build_session(
     return builder.getOrCreate()
 
 
+def sibling_session(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A session on the same executors with a few settings changed, which no other job feels."""
+    sibling = spark.newSession()
+    for key, value in (spark.conf.getAll | changes).items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent steps at once, so that each fills the executors that the others leave idle.
 

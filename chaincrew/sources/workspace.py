@@ -38,12 +38,13 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else scratch_path(spark, "output")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows now and continue from a written copy.
+def materialize(rows: DataFrame, label: str, session: SparkSession | None = None) -> DataFrame:
+    """Compute the rows now and continue from a written copy, in their own session or another.
 
     This cuts the lineage, and the planner sees the copy's true size when it chooses joins.
     """
-    return _continue_from(rows.sparkSession, rows, scratch_path(rows.sparkSession, label))
+    spark = session or rows.sparkSession
+    return _continue_from(spark, rows, scratch_path(spark, label))
 
 
 class LoopState:

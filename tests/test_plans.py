@@ -5,8 +5,8 @@ import re
 import pytest
 
 from chaincrew.catalog import jobs
+from chaincrew.operators.block_solver import STEPS_PER_JOB, solve_in_blocks
 from chaincrew.operators.joins import lookup
-from chaincrew.operators.linear_systems import ClusterSolver
 from chaincrew.operators.sizing import TASK_LIMIT_SETTING
 from chaincrew.plans.adjustment.observations import EPA_ONLY, exposure_rates
 from chaincrew.plans.efficiency.game_stats import game_stats_inputs, team_game_rows
@@ -152,10 +152,14 @@ def test_a_solver_step_does_not_shuffle_the_links(spread_out, monkeypatch):
         return save(self, state)
 
     monkeypatch.setattr(LoopState, "save", recording)
+    monkeypatch.setattr("chaincrew.operators.block_solver._BLOCK_NUMBERS", 12)
     nodes = spread_out.range(2).selectExpr("id", "id div 2 AS part", "string(id) AS node")
     unknowns = nodes.selectExpr("part", "node", "array(3D) AS diagonal", "array(8D) AS target")
-    links = nodes.selectExpr("part", "node", "string(1 - id) AS neighbor", "1D AS weight")
-    solved = ClusterSolver(["part"], width=1).solve(unknowns, links)
-    assert tuples(solved, "solution") == [([2],), ([2],)]
-    above_links = plans[-1].partition("InMemoryTableScan")[0].rpartition("Join")[2]
-    assert "InMemoryTableScan" in plans[-1] and "Exchange" not in above_links
+    links = nodes.selectExpr("*", "string(1 - id) AS neighbor", "1D AS weight", "0 AS since")
+    assert tuples(solve_in_blocks(unknowns, links, ["part"]), "solution") == [([2],), ([2],)]
+    steps = plans[-1].split("FlatMapCoGroupsInArrow")[1:]
+    assert len(steps) == STEPS_PER_JOB and "AdaptiveSparkPlan" not in plans[-1]
+    for step in steps:
+        above_links, cached, _ = step.partition("InMemoryTableScan")
+        assert cached and "Exchange" not in above_links and "ENSURE_REQUIREMENTS" not in step
+    assert spread_out.conf.get("spark.sql.adaptive.enabled") == "true"

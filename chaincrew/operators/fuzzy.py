@@ -1,38 +1,95 @@
-"""An exact edit-distance join that never compares all pairs.
+"""An exact edit-distance join through an index of segments, which never compares all pairs.
 
-Two texts within ``k`` edits become equal once at most ``k`` characters are deleted from each
-(Bocek, Hunt and Stiller, 2007). Joining on those shortened forms finds every such pair, and because
-a form keeps nearly the whole text, common words do not bring unrelated texts together.
+Cut a text into ``k + 1`` segments, and ``k`` edits leave one of them intact and nearly in its place
+(Li, Deng, Wang and Feng, 2011). So one side is indexed by its segments, and the other looks up the
+few substrings that could be one: with two edits, 3 and at most 19 rows for a text of any length.
+
+A common word makes a segment that many texts share. Their pairs are not listed. What is left of two
+close texts without the shared segment is just as close, so the rest of each is cut and indexed in
+turn, until no bucket holds many more pairs than texts.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaincrew.functions.expressions import named, stacked
+from chaincrew.operators.joins import lookup
+from chaincrew.sources.workspace import materialize
+
+# A bucket is cut again if it holds more than so many pairs for each of its texts.
+PAIRS_PER_TEXT = 16
+
+_BUCKET = ["bucket", "n_indexed"]
+
 
 def close_texts(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
     """Pair the values of two one-column frames, with ``edit_distance`` up to ``max_distance``.
 
-    The two columns need different names. Each frame is read twice.
+    The two columns need different names. Nulls match nothing, and a pair is given once.
     """
     (left_name,), (right_name,) = left.columns, right.columns
-    candidates = _shortened(left, right, max_distance).join(
-        _shortened(right, left, max_distance), "signature"
-    )
-    measured = candidates.select(left_name, right_name).distinct()
     distance = F.levenshtein(left_name, right_name, max_distance)
-    return measured.withColumn("edit_distance", distance).where("edit_distance >= 0")
-
-
-def _shortened(texts: DataFrame, partners: DataFrame, deletions: int) -> DataFrame:
-    """Each text with the hashes of its shortened forms, unless it is too long to have a partner."""
-    (name,), (partner,) = texts.columns, partners.columns
-    longest = partners.select(F.max(F.length(partner))).scalar()
-    forms = texts.where(F.length(name) - deletions <= longest).distinct()
-    forms = forms.selectExpr(name, f"{name} AS form", "1 AS place")
-    for _ in range(deletions):
-        # Going from left to right lists each choice once; the place past the end deletes nothing.
-        places = "explode(sequence(place, length(form) + 1)) AS place"
-        choices = forms.selectExpr(name, "form", places)
-        forms = choices.withColumn("form", F.expr("overlay(form PLACING '' FROM place FOR 1)"))
-    # The planner would size this side by the texts, far below the forms, and might broadcast it.
-    return forms.selectExpr(name, "xxhash64(form) AS signature").hint("merge")
+    measured = candidate_pairs(left, right, max_distance).withColumn("edit_distance", distance)
+    return measured.where("edit_distance >= 0").distinct()
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
+    """The pairs that share a bucket, among which are all close ones. They may repeat."""
+    gaps = f"explode(sequence({-max_distance}, {max_distance})) AS gap"
+    probing = left.toDF("text").dropna().selectExpr("text", "true AS probes", gaps)
+    indexed = right.toDF("text").dropna().selectExpr("text", "false AS probes", "0 AS gap")
+    rows = probing.union(indexed).selectExpr(
+        "text", "probes", "text AS rest", "0L AS bucket", "bigint(length(text)) + gap AS n_indexed"
+    )
+    rows, settled = rows.where("n_indexed >= 0"), []
+    while not settled or not rows.isEmpty():
+        judged = materialize(_judge(segment_rows(rows, max_distance), max_distance), "segments")
+        settled.append(judged.where("NOT crowded"))
+        rows = judged.where("crowded")
+    buckets = reduce(DataFrame.union, settled)
+    lefts = buckets.where("probes").select(*_BUCKET, F.col("text").alias(*left.columns))
+    rights = buckets.where("NOT probes").select(*_BUCKET, F.col("text").alias(*right.columns))
+    return lefts.join(rights, _BUCKET).drop(*_BUCKET)
+
+
+def segment_rows(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Move each ``rest`` into the buckets of its segments, or of the substrings that may be one.
+
+    ``n_indexed`` is the length of the indexed side's rest. Some intact segment has at most as many
+    edits before it as there are segments before it, and likewise after it, which bounds its shift.
+    """
+    n_segments = max_distance + 1
+    places = [
+        {"segment": str(segment), "shift": str(shift)}
+        for segment in range(n_segments)
+        for shift in range(-segment, segment + 1)
+    ]
+    start = f"(n_indexed * segment div {n_segments})"
+    pieces = rows.select("*", stacked(*places)).selectExpr(
+        "*",
+        f"int({start} + shift) AS start",
+        f"int(n_indexed * (segment + 1) div {n_segments} - {start}) AS size",
+    )
+    in_reach = f"abs(length(rest) - n_indexed - shift) <= {max_distance} - segment"
+    fitting = pieces.where(
+        f"if(probes, {in_reach}, shift = 0) AND start BETWEEN 0 AND length(rest) - size"
+    )
+    return fitting.selectExpr(
+        "text",
+        "probes",
+        "overlay(rest PLACING '' FROM start + 1 FOR size) AS rest",
+        "xxhash64(bucket, n_indexed, segment, substr(rest, start + 1, size)) AS bucket",
+        "n_indexed - size AS n_indexed",
+    ).distinct()
+
+
+def _judge(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Keep the buckets that hold both sides, and mark as ``crowded`` those to be cut again."""
+    sizes = rows.groupBy(*_BUCKET).agg(
+        *named(n_texts="count(*)", n_pairs="double(count_if(probes)) * count_if(NOT probes)")
+    )
+    # A rest no longer than the distance is close to any other, so cutting it would tell nothing.
+    crowded = f"n_indexed > {max_distance} AND n_pairs > {PAIRS_PER_TEXT} * n_texts AS crowded"
+    return lookup(rows, sizes.where("n_pairs > 0").selectExpr(*_BUCKET, crowded), _BUCKET)

@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 
 from chaincrew.operators.clustering import k_means, standardize
-from chaincrew.operators.fuzzy import close_texts
+from chaincrew.operators.fuzzy import candidate_pairs, close_texts, segment_rows
 from chaincrew.operators.graphs import connected_components, page_rank, shortest_paths
 from chaincrew.operators.intervals import SPAN, spans_of_intervals, spans_of_positions
 from chaincrew.operators.neighbors import nearest_neighbors
@@ -170,18 +170,43 @@ def test_shortest_paths_prefer_fewer_hops_then_lower_names(spark):
     assert reached == [("a", 0, None), *zip("bcdef", [1, 1, 2, 3, 2], "aabdc", strict=True)]
 
 
-def test_close_texts_are_exactly_the_pairs_within_the_distance(spread_out):
+@pytest.mark.parametrize(("distance", "pairs_per_text"), [(2, 16), (2, 0), (1, 0), (3, 1), (0, 0)])
+def test_close_texts_are_exactly_the_pairs_within_the_distance(
+    spread_out, monkeypatch, distance, pairs_per_text
+):
+    monkeypatch.setattr("chaincrew.operators.fuzzy.PAIRS_PER_TEXT", pairs_per_text)
     dice = random.Random(1)
     left, right = (
         {"".join(dice.choices("abé𝔘", k=dice.randint(0, 7))) for _ in range(80)} for _ in range(2)
     )
+    left |= {f"{text[2:]} st {text[:2]}" for text in left}
+    right |= {f"{text[3:]} st{text[:3]}" for text in right}
+    unmatched = [None, "long " * 50_000]
     found = close_texts(
-        spread_out.createDataFrame([(text,) for text in [*left, "long " * 50_000]], "a string"),
-        spread_out.createDataFrame([(text,) for text in right], "b string"),
-        max_distance=2,
+        spread_out.createDataFrame([(text,) for text in [*left, *left, *unmatched]], "a string"),
+        spread_out.createDataFrame([(text,) for text in [*right, None]], "b string"),
+        distance,
     )
     measured = [(a, b, brute_force.edit_distance(a, b)) for a in left for b in right]
-    assert_rows(tuples(found), [row for row in measured if row[2] <= 2])
+    assert_rows(tuples(found), [row for row in measured if row[2] <= distance])
+
+
+def test_index_rows_do_not_grow_with_a_names_length(spark):
+    names = spark.range(1, 4).selectExpr("repeat(md5(string(id)), int(pow(8, id - 1))) AS text")
+    rows = names.selectExpr("*", "explode(array(NULL, -2, -1, 0, 1, 2)) AS gap").selectExpr(
+        "text", "gap IS NOT NULL AS probes", "text AS rest", "0L AS bucket",
+        "length(text) + coalesce(gap, 0) AS n_indexed",
+    )
+    counts = segment_rows(rows, 2).groupBy("text", "probes").count()
+    assert tuples(counts, "probes", "count") == [(False, 3)] * 3 + [(True, 19)] * 3
+
+
+def test_a_word_that_all_names_share_does_not_pair_them_all(spark):
+    names = spark.range(3000).selectExpr("left(md5(string(id)), 7) || ' state university' AS a")
+    misspelled = names.selectExpr("overlay(a PLACING '#' FROM 3) AS b")
+    pairs = candidate_pairs(misspelled, names, 2)
+    assert pairs.count() < 60 * 3000
+    assert pairs.where("levenshtein(a, b) = 1").select("a").distinct().count() == 3000
 
 
 @pytest.mark.parametrize(("n_points", "few_boxes"), [(1, 4096), (4, 4096), (1500, 4096), (700, 0)])

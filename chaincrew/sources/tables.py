@@ -1,10 +1,12 @@
 """Stored tables: plain Parquet, one folder per value of a partition column."""
 
 import json
-from collections.abc import Collection, Sequence
+import uuid
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +14,15 @@ from chaincrew.sources import files
 from chaincrew.sources.workspace import output_folder
 
 
+class _Swap(NamedTuple):
+    """A replacement that is decided: its rows are complete in the hidden folder ``copy``."""
+
+    copy: str
+    schema: str
+    partitions: list | None
+    order_by: list[str]
+
+
 @dataclass(frozen=True)
 class Table:
     """A table partitioned by a non-null column with few values, such as a unit of the calendar.
@@ -19,8 +30,11 @@ class Table:
     A schema note beside the data keeps the column order, makes an empty table readable and, being
     written last, tells a complete table from an abandoned one.
 
-    Spark stages new files and swaps them in when the job commits. So new rows may derive from the
-    table itself, and a failed job leaves the table as it was.
+    Spark replaces a partition by deleting it and then renaming the new one, and a stop in between
+    would lose it. So no stored partition is touched until the new rows are complete in a hidden
+    folder and a note points to them. While the note is there, ``read`` takes those partitions from
+    that copy, and the next write finishes the swap. Wherever a job stops, the table thus reads as
+    all old or all new, and new rows may derive from the table itself.
 
     ``then_by`` names columns that divide each partition into further folders.
     """
@@ -39,30 +53,30 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a write of the whole table has finished."""
-        return bool(files.read_note(self.spark, self._schema_note))
+        return bool(files.read_note(self.spark, self._schema_note) or self._pending_swap())
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows, of all partitions or only the given ones."""
-        note = files.read_note(self.spark, self._schema_note)
-        if not note:
-            raise FileNotFoundError(f"No complete table at {self.path}")
-        schema = StructType.fromJson(json.loads(note))
-        reader = self.spark.read.schema(schema)
-        if partitions is None:
-            return reader.parquet(self.path).to(schema.toNullable())
-        # Naming the folders spares listing the files of all the others.
-        folders = [path for path in map(self._folder, partitions) if files.exists(self.spark, path)]
-        rows = reader.option("basePath", self.path).parquet(*folders).to(schema.toNullable())
-        return rows.where(F.col(self.partition_by).isin(list(partitions)))
+        if not (swap := self._pending_swap()):
+            return self._in_place(partitions)
+        rows = self._incoming(swap)
+        if swap.partitions is not None:
+            others = self._in_place(partitions).where(~self._among(swap.partitions))
+            rows = others.unionByName(rows, allowMissingColumns=True).to(others.schema)
+        return rows if partitions is None else rows.where(self._among(partitions))
 
     def overwrite(self, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """Store the rows in place of the table, optionally sorted, and return what was stored."""
-        self._replace_all(rows, order_by)
+        self._replace(rows, None, order_by)
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to an existing table."""
-        self._revoke_stamp()
+        """Add rows to the table, or start it with them. A stop may leave only some added."""
+        if not self.exists():
+            self._replace(rows, None)
+            return
+        self._finish_swap()
+        self._revoke_stamps(None)
         self._writer(rows).mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -71,13 +85,15 @@ class Table:
         Rows with equal keys must lie in the same partition. ``rows`` is read several times.
         """
         if not self.exists():
-            self._replace_all(rows)
+            self._replace(rows, None)
         elif partitions := self.partitions_of(rows):
             self.append(rows.join(self.read(partitions), list(keys), "left_anti"))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection, order_by: Sequence[str] = ()
+    ) -> None:
         """Make the rows the whole content of those partitions and leave the others untouched."""
-        self._replace(rows, [self._folder(value) for value in partitions])
+        self._replace(rows, list(partitions), order_by)
 
     def upsert(
         self, changes: DataFrame, keys: Sequence[str], within: Collection | None = None
@@ -90,7 +106,7 @@ class Table:
         ``changes`` is read several times.
         """
         if not self.exists():
-            self._replace_all(changes)
+            self._replace(changes, None)
             return
         changed = changes.select(*[F.col(key).alias(f"changed_{key}") for key in keys]).distinct()
         same_keys = F.expr(" AND ".join(f"{key} <=> changed_{key}" for key in keys))
@@ -104,22 +120,31 @@ class Table:
             self.replace_partitions(kept.unionByName(changes), within)
 
     def stored_partitions(self) -> list[int]:
-        """The values of an integer partition column that have a folder."""
-        prefix = self._folder("")
-        entries = files.visible_entries(self.spark, self.path)
-        return [int(path.removeprefix(prefix)) for path in entries if path.startswith(prefix)]
+        """The values of an integer partition column that have a folder, or are about to."""
+        values = {int(path.removeprefix(self._folder(""))) for path in self._folders(None)}
+        if swap := self._pending_swap():
+            values.update(self.partitions_of(self._incoming(swap)))
+        return sorted(values)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values that occur among some rows."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
+    def stamps(self) -> dict:
+        """The label under which each partition was finished, and the whole table's under None."""
+        return dict(self.recall("stamps") or [])
+
     def stamp(self, label: str, partition: int | None = None) -> None:
         """Record that the table, or one partition, is finished, until the next write to it."""
-        files.write_note(self.spark, self._stamp_note(partition), label)
+        self.stamp_partitions({partition: label})
+
+    def stamp_partitions(self, labels: Mapping) -> None:
+        """Stamp several partitions at once, each with any JSON value as its label."""
+        self._keep_stamps(self.stamps() | dict(labels))
 
     def has_stamp(self, label: str, partition: int | None = None) -> bool:
         """Whether the table, or one partition, still is as it was finished under this label."""
-        return files.read_note(self.spark, self._stamp_note(partition)) == label
+        return self.stamps().get(partition) == label
 
     def remember(self, name: str, value) -> None:
         """Keep a small JSON value beside the table. Unlike a stamp, it outlasts writes."""
@@ -129,14 +154,55 @@ class Table:
         """What was last remembered under that name, or None."""
         return json.loads(files.read_note(self.spark, f"{self.path}/_{name}.json") or "null")
 
-    def _replace_all(self, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
-        entries = files.visible_entries(self.spark, self.path)
-        partitions = [path for path in entries if path.startswith(self._folder(""))]
-        self._replace(rows, partitions, order_by)
-        files.write_note(self.spark, self._schema_note, rows.schema.json())
+    def _in_place(self, partitions: Collection | None) -> DataFrame:
+        note = files.read_note(self.spark, self._schema_note)
+        if not note:
+            raise FileNotFoundError(f"No complete table at {self.path}")
+        schema = StructType.fromJson(json.loads(note))
+        reader = self.spark.read.schema(schema)
+        if partitions is None:
+            return reader.parquet(self.path).to(schema.toNullable())
+        # Naming the folders spares listing the files of all the others.
+        rows = reader.option("basePath", self.path).parquet(*self._folders(partitions))
+        return rows.to(schema.toNullable()).where(self._among(partitions))
 
-    def _replace(self, rows: DataFrame, folders: list[str], order_by: Sequence[str] = ()) -> None:
-        self._revoke_stamp()
+    def _incoming(self, swap: _Swap) -> DataFrame:
+        schema = StructType.fromJson(json.loads(swap.schema))
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{swap.copy}/rows")
+
+    def _replace(
+        self, rows: DataFrame, partitions: list | None, order_by: Sequence[str] = ()
+    ) -> None:
+        """Replace the given partitions, or with None the whole table."""
+        self._finish_swap()
+        if not (self.exists() and self._folders(partitions)):
+            self._revoke_stamps(partitions)
+            self._put_in_place(rows, partitions, order_by)
+            return
+        swap = _Swap(f"_incoming-{uuid.uuid4().hex}", rows.schema.json(), partitions, [*order_by])
+        system, own_copy = files.locate(self.spark, f"{self.path}/{swap.copy}")
+        try:
+            rows.write.parquet(f"{self.path}/{swap.copy}/rows")
+            self._revoke_stamps(partitions)
+            self.remember("swap", swap)
+            self._finish_swap()
+        finally:
+            if not self._pending_swap():
+                system.delete(own_copy, True)
+
+    def _pending_swap(self) -> _Swap | None:
+        noted = self.recall("swap")
+        return noted and _Swap(*noted)
+
+    def _finish_swap(self) -> None:
+        if swap := self._pending_swap():
+            self._put_in_place(self._incoming(swap), swap.partitions, swap.order_by)
+            self.remember("swap", None)
+
+    def _put_in_place(
+        self, rows: DataFrame, partitions: list | None, order_by: Sequence[str]
+    ) -> None:
+        folders = self._folders(partitions)
         for _ in self.then_by:
             folders = [sub for top in folders for sub in files.visible_entries(self.spark, top)]
         old_files = [next(files.visible_entries(self.spark, folder), None) for folder in folders]
@@ -146,10 +212,17 @@ class Table:
         for folder, old_file in zip(folders, old_files, strict=True):
             if old_file and files.exists(self.spark, old_file):
                 rows.drop(*self._layout).limit(0).write.mode("overwrite").parquet(folder)
+        if partitions is None:
+            files.write_note(self.spark, self._schema_note, rows.schema.json())
+
+    def _revoke_stamps(self, partitions: list | None) -> None:
+        stamps = self.stamps()
+        outdated = stamps if partitions is None else [None, *partitions]
+        self._keep_stamps({place: stamps[place] for place in stamps if place not in outdated})
 
-    def _revoke_stamp(self) -> None:
-        if not self.has_stamp(""):
-            self.stamp("")
+    def _keep_stamps(self, stamps: dict) -> None:
+        if stamps != self.stamps():
+            self.remember("stamps", list(stamps.items()))
 
     def _writer(self, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrameWriter:
         # Either shuffle spreads a large partition over many tasks and packs small ones together.
@@ -163,8 +236,15 @@ class Table:
     def _folder(self, value) -> str:
         return f"{self.path}/{self.partition_by}={value}"
 
-    def _stamp_note(self, partition: int | None) -> str:
-        return f"{self.path if partition is None else self._folder(partition)}/_finished"
+    def _folders(self, partitions: Collection | None) -> list[str]:
+        """The folders that there are of those partitions, or of all."""
+        if partitions is None:
+            entries = files.visible_entries(self.spark, self.path)
+            return [path for path in entries if path.startswith(self._folder(""))]
+        return [path for path in map(self._folder, partitions) if files.exists(self.spark, path)]
+
+    def _among(self, partitions: Collection) -> Column:
+        return F.col(self.partition_by).isin(list(partitions))
 
     @property
     def _layout(self) -> list[str]:

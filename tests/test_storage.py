@@ -1,5 +1,6 @@
 """Feeds, stored tables and the shared folder."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -56,6 +57,58 @@ def test_a_failed_replacement_leaves_the_table_readable(table):
     assert tuples(table.read()) == before
 
 
+@pytest.fixture
+def stop_in_the_swap(monkeypatch):
+    """Makes the next write stop as if killed between deleting a partition and renaming the new."""
+
+    def stop(table, *_):
+        monkeypatch.undo()
+        shutil.rmtree(f"{table.path}/season=2021")
+        raise KeyboardInterrupt
+
+    def stopping(write):
+        monkeypatch.setattr(Table, "_put_in_place", stop)
+        with pytest.raises(KeyboardInterrupt):
+            write()
+
+    return stopping
+
+
+@pytest.mark.parametrize("next_write", ["upsert", "append", "replace", "overwrite"])
+def test_a_stop_between_delete_and_rename_loses_no_season(
+    spark, table, stop_in_the_swap, next_write
+):
+    table.stamp_partitions({2020: "done", 2021: "done"})
+    doubled = table.read([2021]).selectExpr("season", "name", "2 * value AS value")
+    stop_in_the_swap(lambda: table.replace_partitions(doubled, [2021, 2022]))
+    expected = [(2020, "a", 1), (2021, "b", 4)]
+    assert tuples(table.read()) == expected and tuples(table.read([2021, 2022])) == expected[1:]
+    assert table.stamps() == {2020: "done"} and 2021 in table.stored_partitions()
+
+    added = _rows(spark, (2023, "d", 8))
+    writes = {
+        "upsert": lambda: table.upsert(added, ["name"], [2021, 2023]),
+        "append": lambda: table.append_missing(added, ["name"]),
+        "replace": lambda: table.replace_partitions(added, [2023]),
+        "overwrite": lambda: table.overwrite(table.read().union(added)),
+    }
+    writes[next_write]()
+    plain = spark.read.parquet(table.path).select("season", "name", "value")
+    assert tuples(table.read()) == tuples(plain) == [*expected, (2023, "d", 8)]
+
+
+def test_a_stopped_overwrite_reads_as_the_new_table(spark, table, stop_in_the_swap):
+    stop_in_the_swap(lambda: table.overwrite(spark.sql("SELECT 0.5D AS share, 2019 AS season")))
+    assert table.exists() and records(table.read()) == [{"share": 0.5, "season": 2019}]
+
+
+def test_a_write_leaves_no_copy_of_its_own_behind(spark, table):
+    table.replace_partitions(_rows(spark, (2021, "c", 4)), [2021])
+    with pytest.raises(Exception, match="stop"):
+        table.overwrite(table.read().where("raise_error('stop')"))
+    assert not list(Path(table.path).glob("_incoming*"))
+
+
 def test_upsert_moves_rows_and_matches_null_keys(spark, table):
     for _ in range(2):
         table.upsert(_rows(spark, (2021, None, 7), (2023, "d", 8)), ["name"])

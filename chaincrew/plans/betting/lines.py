@@ -72,6 +72,26 @@ def choose_lines(
     return games.select("game_id", "chosen.*", "over_under", "n_quotes", *aggregates).drop("place")
 
 
+def leading_quotes(
+    quotes: DataFrame, apart: Sequence[str], priority: Sequence[str] = PROVIDER_PRIORITY
+) -> DataFrame:
+    """One quote per game and value of the ``apart`` columns: the best, with the highest total.
+
+    ``choose_lines`` finds the same line and total among these as among all quotes.
+    """
+    ranked = quotes.withColumns(
+        {"place": provider_rank(priority), "total": plain_decimal("over_under")}
+    )
+    quote = f"""struct(
+        coalesce(place, {len(priority) + 1}) AS place, line_seq, season, week, season_type,
+        provider, spread, formatted_spread, home_score, away_score
+    )"""
+    games = ranked.groupBy("game_id", *apart).agg(
+        *named(best=f"min({quote})", over_under="max_by(over_under, total)")
+    )
+    return games.select("game_id", *apart, "best.*", "over_under").drop("place")
+
+
 def closing_quotes(quotes: DataFrame, games: DataFrame) -> DataFrame:
     """Each provider's last quote at or before kickoff, with the schedule's season and points."""
     schedule = games.select(

@@ -1,5 +1,7 @@
 """Special teams: punts and field goals. Garbage time counts here."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,21 @@ from chaincrew.sources.feeds import load_plays
 
 KICKING_KEYS = ("game_id", "offense", "defense")
 
+_TOTALS = {
+    "n_punts": "count_if(punted)",
+    "sharp_rerun_tot": lenient_sum("punt_score"),
+    "epa_punts": lenient_sum("punt_epa"),
+    "n_fg_att": "count(made)",
+    "n_fg_make": lenient_sum("made"),
+    "exp_fg_make": strict_sum("fg_make_prob", "made IS NOT NULL"),
+}
+
 
-def kicks(plays: DataFrame) -> DataFrame:
+def kicks(plays: DataFrame, kept: Sequence[str] = ("season",)) -> DataFrame:
     """Punts and field-goal attempts. Columns about the other kind of kick are null."""
     return plays.where(is_kick()).select(
         "game_id",
-        "season",
+        *kept,
         "fg_make_prob",
         F.when(is_field_goal(), kick_made()).alias("made"),
         *named(
@@ -29,25 +40,23 @@ def kicks(plays: DataFrame) -> DataFrame:
     )
 
 
+def kick_totals(plays: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+    """Totals per game, kicking team and value of the ``apart`` columns, which can be added up."""
+    return kicks(plays, apart).groupBy(*KICKING_KEYS, *apart).agg(*named(**_TOTALS))
+
+
 def game_kicking(plays: DataFrame) -> DataFrame:
     """Punt and field-goal totals per game and kicking team, in one aggregation.
 
     Nothing is null. Expected makes are 0 if any attempt lacks a probability.
     """
-    return (
-        kicks(plays)
-        .groupBy(*KICKING_KEYS)
-        .agg(
-            *named(
-                n_punts="count_if(punted)",
-                sharp_rerun_tot=lenient_sum("punt_score"),
-                epa_punts=lenient_sum("punt_epa"),
-                n_fg_att="count(made)",
-                n_fg_make=lenient_sum("made"),
-                exp_fg_make=f"nanvl({strict_sum('fg_make_prob', 'made IS NOT NULL')}, 0)",
-            )
-        )
-    )
+    return kick_totals(plays).fillna(0, ["exp_fg_make"])
+
+
+def merge_kicks(totals: DataFrame) -> DataFrame:
+    """``game_kicking`` from the totals of parts of the plays."""
+    sums = named(**{name: f"sum({name})" for name in _TOTALS})
+    return totals.groupBy(*KICKING_KEYS).agg(*sums).fillna(0, ["exp_fg_make"])
 
 
 def season_kicking(plays: DataFrame) -> DataFrame:

@@ -106,18 +106,22 @@ class PlayTotals(NamedTuple):
 
 
 def play_totals(
-    plays: DataFrame, garbage_limits: Mapping[int, int] = GARBAGE_LIMITS, per_game: bool = True
+    plays: DataFrame,
+    garbage_limits: Mapping[int, int] = GARBAGE_LIMITS,
+    per_game: bool = True,
+    apart: Sequence[str] = (),
 ) -> PlayTotals:
     """Reduce plays to all that the metrics need.
 
     Without ``per_game`` only ``season_metrics`` can use the result, and saves a shuffle of drives.
+    Plays that differ in the ``apart`` columns, such as their file, are reduced separately.
     """
     scrimmage = with_features(plays.where(is_scrimmage()), garbage_limits)
     sides = scrimmage.withColumnsRenamed({"offense_play": "offense", "defense_play": "defense"})
     counted = {
         name: f"if({_COUNTED}, {value}, NULL)" for name, value in (_LENIENT_TOTALS | _MEANS).items()
     }
-    games = sides.groupBy(*GAME_KEYS).agg(
+    games = sides.groupBy(*GAME_KEYS, *apart).agg(
         *named(
             **{name: f"sum({value})" for name, value in counted.items()},
             **{name: strict_sum(value, _COUNTED) for name, value in _STRICT_TOTALS.items()},
@@ -127,10 +131,15 @@ def play_totals(
     )
     yard_lines = {f"drive_{end}_yards_to_goal": f"{end}_yards" for end in ("start", "end")}
     located = sides.where(_COUNTED).withColumnsRenamed(yard_lines)
-    drives = _first_of_drives(located, GAME_KEYS, "play_seq") if per_game else located
+    drives = _first_of_drives(located, [*GAME_KEYS, *apart], "play_seq") if per_game else located
     return PlayTotals(games, drives)
 
 
+def reunite(totals: PlayTotals) -> PlayTotals:
+    """Prepare totals that were kept apart for ``game_metrics``, as a drive may lie in several."""
+    return PlayTotals(totals.games, _first_of_drives(totals.drives, GAME_KEYS, "play_seq"))
+
+
 def game_metrics(totals: PlayTotals) -> DataFrame:
     """The metrics of each offense in each game."""
     return _metrics(totals.games, totals.drives, GAME_KEYS)

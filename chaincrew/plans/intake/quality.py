@@ -1,4 +1,6 @@
-"""Checks on the feeds: faulty plays, gaps between feeds and drift in the numbers."""
+"""Checks on the feeds: faulty files and plays, gaps between feeds and drift in the numbers."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +8,9 @@ from chaincrew.catalog import job
 from chaincrew.functions.expressions import named, stacked
 from chaincrew.functions.plays import landed_late
 from chaincrew.operators.columns import columns_of_type, nan_to_null
-from chaincrew.sources.feeds import read_feed
+from chaincrew.sources.audit import audit_files
+from chaincrew.sources.feeds import FeedError, has_feed, list_files, read_feed, short_name
+from chaincrew.sources.schemas import FEEDS
 from chaincrew.sources.tables import Table
 from chaincrew.sources.workspace import output_folder
 
@@ -131,3 +135,13 @@ def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_play_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every numeric play column by year, to spot drift and nulls that blank a total."""
     return profile_columns(read_feed(spark, data_dir, "plays", extra_columns=True), "year")
+
+
+@job
+def audit_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every file of the feeds with its rows, and say which lack or mistype a column."""
+    folders = {feed: data_dir for feed in FEEDS if has_feed(spark, data_dir, feed)}
+    if not folders:
+        raise FeedError(f"There are no feeds in {data_dir}")
+    listing = reduce(DataFrame.union, [list_files(spark, data_dir, feed) for feed in folders])
+    return audit_files(listing, folders).select("feed", short_name(), "n_bytes", "n_rows", "fault")

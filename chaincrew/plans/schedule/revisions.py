@@ -6,21 +6,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from chaincrew.catalog import job
-from chaincrew.functions.expressions import named
 from chaincrew.operators.ordered import Ordering
 from chaincrew.plans.schedule.fetches import (
     FETCH_ORDER,
     as_first_fetch,
     latest_fetches,
-    load_schedule,
     revised_ids,
 )
-from chaincrew.plans.schedule.game_info import game_info, game_info_label, game_info_rows
+from chaincrew.plans.schedule.game_info import GAME_INFO_FEEDS, update_game_info
+from chaincrew.plans.upkeep import Run
 from chaincrew.settings import SEASONS, USUAL_OPTIONS, ProductOptions
-from chaincrew.sources.feeds import fingerprint, label_of, read_feed
+from chaincrew.sources.feeds import fingerprint, read_feed
 from chaincrew.sources.schemas import GAMES
 from chaincrew.sources.tables import Table
-from chaincrew.sources.workspace import materialize, output_folder
+from chaincrew.sources.workspace import materialize
 
 VERSIONED_COLUMNS = ("start_date", "venue", "home_points", "away_points")
 
@@ -63,13 +62,6 @@ def stored_schedule(table: Table) -> DataFrame:
     return table.read().selectExpr(*GAMES, "revision_id", f"{action} AS action")
 
 
-def season_labels(games: DataFrame, seasons: Sequence[int], other_inputs: str) -> dict[int, str]:
-    """A label per season that changes when any of its games does, or the other inputs."""
-    rows = f"bit_xor(xxhash64({_ROW_DIGEST}))"
-    digests = dict(games.groupBy("season").agg(*named(digest=rows)).collect())
-    return {season: label_of(digests.get(season), other_inputs) for season in seasons}
-
-
 def version_history(games: DataFrame, revisions: DataFrame) -> DataFrame:
     """One row for each stretch of fetches in which a game's versioned columns stay the same."""
     columns = ["game_id", *FETCH_ORDER, *VERSIONED_COLUMNS]
@@ -123,24 +115,12 @@ def game_info_incremental(
 ) -> DataFrame:
     """Apply schedule corrections to the stored ``game_info``, rebuilding only their seasons.
 
-    A season is the unit because a moved game changes the rest days of the games after it. Each is
-    stamped with a digest of its inputs, so a run with nothing new writes nothing. The table is
-    first published from the unrevised schedule if the output folder lacks it.
+    New quotes are taken in likewise, and a run with nothing new writes nothing. The table is first
+    published from the unrevised schedule if the output folder lacks it.
     """
-    folder, options = output_folder(spark, output_dir), replace(options, revised=False)
-    table = Table.named(spark, folder, "game_info")
-    if not table.exists():
-        game_info(spark, data_dir, folder, seasons, options)
-    other_inputs = fingerprint(spark, data_dir, ["betting_lines", "teams"], options)
-    if table.has_stamp(game_info_label(spark, data_dir, seasons, options)):
-        published = season_labels(load_schedule(spark, data_dir), seasons, other_inputs)
-        for season, label in published.items():
-            table.stamp(label, season)
-    games = load_schedule(spark, data_dir, revised=True)
-    wanted = season_labels(games, seasons, other_inputs)
-    if stale := [season for season, label in wanted.items() if not table.has_stamp(label, season)]:
-        rows = game_info_rows(spark, data_dir, stale, replace(options, revised=True))
-        table.replace_partitions(rows, stale)
-        for season in stale:
-            table.stamp(wanted[season], season)
-    return table.read()
+    revised = replace(options, revised=True)
+    run = Run.start(spark, data_dir, output_dir, GAME_INFO_FEEDS, seasons, options=revised)
+    if not run.table("game_info").exists():
+        update_game_info(replace(run, options=replace(options, revised=False)))
+    update_game_info(run, keep_others=True)
+    return run.table("game_info").read()

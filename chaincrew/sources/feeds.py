@@ -12,9 +12,15 @@ from chaincrew.operators.sizing import task_limit
 from chaincrew.sources import files
 from chaincrew.sources.schemas import FEEDS, ddl, season_column
 
+# A file that is written again counts as another file.
+_FILE_ID = """xxhash64(
+    _metadata.file_path, _metadata.file_size, _metadata.file_modification_time
+) AS file"""
+FEED_STATE = "concat(count(*), '/', bit_xor(file))"
+
 
 class FeedError(ValueError):
-    """A feed is absent or lacks a declared column."""
+    """A feed is absent, or one of its files does not have the declared columns."""
 
 
 def feed_path(data_dir: str, feed: str) -> str:
@@ -127,37 +133,38 @@ def load_talent(
     return renamed.dropDuplicates(["season", "team"])
 
 
-def check_feeds(
-    spark: SparkSession, data_dir: str, feeds: Iterable[str], unneeded: Collection[str] = ()
-) -> None:
-    """Raise ``FeedError`` for absent feeds and needed columns, which a scan would read as nulls."""
-    problems = []
-    for feed in feeds:
-        path = feed_path(data_dir, feed)
-        if not files.exists(spark, path):
-            problems.append(f"{feed} is absent")
-            continue
-        present = {name.lower() for name in spark.read.parquet(path).columns}
-        if missing := [name for name in FEEDS[feed] if name not in {*present, *unneeded}]:
-            problems.append(f"{feed} lacks {', '.join(missing)}")
-    if problems:
-        raise FeedError("; ".join(problems))
+def list_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The files that a scan of the feed would read now: ``feed``, ``path``, ``n_bytes``, ``file``.
 
+    Only their names, sizes and times are read. Files that land later do not show up.
+    """
+    return (
+        spark.read.load(feed_path(data_dir, feed), "binaryFile")
+        .selectExpr(f"'{feed}' AS feed", "path", "length AS n_bytes", _FILE_ID)
+        .coalesce(4 * spark.sparkContext.defaultParallelism)
+    )
 
-def feed_states(spark: SparkSession, data_dir: str, feeds: Collection[str]) -> dict[str, tuple]:
-    """For each feed, a value that changes when one of its files is added, removed or rewritten.
 
-    Only the files' names, sizes and times are read, never their content.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listings = [
-        reader.load(feed_path(data_dir, feed)).selectExpr(
-            f"'{feed}' AS feed", "xxhash64(path, length, modificationTime) AS file"
-        )
-        for feed in feeds
-    ]
-    states = reduce(DataFrame.union, listings).groupBy("feed").agg(F.count("*"), F.bit_xor("file"))
-    return dict.fromkeys(feeds, ()) | {row.feed: tuple(row) for row in states.collect()}
+def short_name() -> Column:
+    """A listed file's ``file_name``: its path within the data folder."""
+    root = "concat(feed, '.parquet')"
+    return F.expr(f"concat({root}, substring_index(path, concat('/', {root}), -1)) AS file_name")
+
+
+def read_files(spark: SparkSession, data_dir: str, feed: str, paths: Iterable[str]) -> DataFrame:
+    """Scan some of a feed's files under its declared schema, with each row's ``file``."""
+    reader, root = spark.read.schema(ddl(FEEDS[feed])), feed_path(data_dir, feed)
+    if files.is_folder(spark, root):
+        reader = reader.option("basePath", root)
+    rows = reader.parquet(*map(files.literal, paths))
+    return rows.selectExpr(*[f"`{name}`" for name in FEEDS[feed]], _FILE_ID)
+
+
+def feed_states(spark: SparkSession, data_dir: str, feeds: Collection[str]) -> dict[str, str]:
+    """For each feed, a value that changes when one of its files is added, removed or rewritten."""
+    listing = reduce(DataFrame.union, [list_files(spark, data_dir, feed) for feed in feeds])
+    states = listing.groupBy("feed").agg(F.expr(FEED_STATE)).collect()
+    return dict.fromkeys(feeds, "") | dict(states)
 
 
 def label_of(*values) -> str:

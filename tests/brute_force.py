@@ -44,6 +44,24 @@ def weekly_ratings(observations):
     return ratings
 
 
+def team_status(feeds):
+    """What freshly built products say of each team and season, from their SQL and dense fits."""
+    games = [game for game in feeds.sql("game_info") if game["spread"] is not None]
+    lined = Counter((g["season"], team) for g in games for team in {g["home_team"], g["away_team"]})
+    stats = grouped(feeds.sql("game_stats"), lambda row: (row["season"], row["team"]))
+    ratings = weekly_ratings([o for o in feeds.sql("rating_observations") if o["metric"] == "epa"])
+    last_weeks = {(season, team): week for season, week, team in sorted(ratings)}
+    for row in feeds.sql("preseason_stats"):
+        key = season, team = row["season"], row["team"]
+        plays = sum(game["n_off"] or 0 for game in stats[key] if game["opponent"] is not None)
+        prior = next((game["n_off"] for game in stats[key] if game["opponent"] is None), None)
+        latest = ratings.get((season, last_weeks.get(key), team), {})
+        yield (
+            *(*key, lined[key], int(plays), prior, row["last_season_epapp_offense"]),
+            *(last_weeks.get(key), latest.get("offense_epa"), latest.get("defense_epa")),
+        )
+
+
 def elo(results):
     """Rows of one season's replay, from rows with ``slate``, ``team``, ``opp`` and ``outcome``."""
     ratings = defaultdict(lambda: 1500.0)

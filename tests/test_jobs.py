@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,7 +19,7 @@ from chaincrew.catalog import duckdb_sql, jobs
 from tests import brute_force
 from tests.brute_force import grouped, ridge
 from tests.builders import land
-from tests.support import AS_IF_LARGE, Runs, assert_matches_sql, assert_rows, settings
+from tests.support import AS_IF_LARGE, Runs, assert_matches_sql, assert_rows, run_sql, settings
 
 FACTORS = ("offense", "defense", "location")
 SCRIMMAGE = "kickoff_play <> 1 AND rush + pass = 1"
@@ -424,12 +425,58 @@ def test_field_goal_model_fills_gaps_and_never_rises(runs):
     assert chances == sorted(chances, reverse=True)
 
 
-def test_punt_scores_cover_every_punt(runs):
+def test_punt_scores_measure_by_the_first_source_that_applies(runs):
+    expected = runs.sql(
+        """SELECT DISTINCT p.game_id, p.play_seq, p.year, p.yards_to_goal,
+                CASE WHEN (p.yards_to_goal BETWEEN 1 AND 99) IS NOT TRUE THEN 'unmeasured'
+                     WHEN gross_yards BETWEEN 0 AND p.yards_to_goal THEN 'details'
+                     WHEN n.yards_to_goal BETWEEN 1 AND 99 AND n.kickoff_play = 0
+                          AND n.offense_play = p.defense_play THEN 'next_play'
+                     ELSE 'unmeasured' END AS source,
+                CASE source
+                     WHEN 'details' THEN gross_yards - if(touchback, 20, coalesce(return_yards, 0))
+                     WHEN 'next_play' THEN p.yards_to_goal + n.yards_to_goal - 100 END AS net
+            FROM plays p LEFT JOIN punt_details USING (game_id, play_seq)
+            LEFT JOIN plays n ON n.game_id = p.game_id AND n.play_seq = p.play_seq + 1
+            WHERE p.punt = 1"""
+    )
+    rows = runs.tuples("punt_scores")
+    assert_rows([row[:6] for row in rows], [tuple(row.values()) for row in expected])
+    for *_, net, usual, score in rows:
+        assert 0 < usual < math.inf
+        assert score == (None if net is None else pytest.approx(100 * net / usual))
+
+
+def test_punter_scores_cover_every_punt(runs):
     punts = runs.sql("SELECT DISTINCT game_id, play_seq FROM plays WHERE punt = 1")
-    found = [row[:2] for row in runs.tuples("punt_scores")]
+    found = [row[:2] for row in runs.tuples("punter_scores")]
     assert_rows(found, [tuple(row.values()) for row in punts])
 
 
+def test_absorb_deliveries_equals_fresh_products_after_each(runs, tmp_path):
+    expected = []
+    for delivery, end in enumerate(["2021-11-01", "2022-10-01", "9999-01-01"], 1):
+        so_far = tmp_path / str(delivery)
+        so_far.mkdir()
+        for feed in ("games", "teams", "returning_usage", "team_talent"):
+            (so_far / f"{feed}.parquet").symlink_to(Path(runs.data_dir, f"{feed}.parquet"))
+        for feed, arrival in (("plays", "loaded_at"), ("betting_lines", "quoted_at")):
+            landed = run_sql(runs.data_dir, f"FROM {feed} WHERE ({arrival} >= '{end}') IS NOT TRUE")
+            pq.write_table(landed, so_far / f"{feed}.parquet")
+        expected += [(delivery, *row) for row in brute_force.team_status(Runs(None, so_far, None))]
+    assert_rows(runs.tuples("absorb_deliveries"), expected, 1e-8)
+
+
+def test_audit_feed_files_and_absorb_new_files_count_every_row(runs):
+    audited = runs.tuples("audit_feed_files")
+    for feed, name, n_bytes, n_rows, fault in audited:
+        assert (n_bytes, fault) == (Path(runs.data_dir, name).stat().st_size, None)
+        assert runs.sql(f"SELECT count(*) AS n FROM {feed}") == [{"n": n_rows}]
+    large = [row[:4] for row in audited if row[0] in ("plays", "betting_lines")]
+    assert len(audited) >= 10
+    assert_rows([row[:4] for row in runs.tuples("absorb_new_files")], large)
+
+
 def test_fourth_down_advice_recommends_the_best_choice(runs):
     downs = runs.sql("SELECT DISTINCT game_id, play_seq FROM plays WHERE down = 4")
     found = [row[:2] for row in runs.tuples("fourth_down_advice")]

@@ -3,13 +3,18 @@
 Bulky outputs, such as texts and token ids, are reported by their sizes and checksums.
 """
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaincrew.llm import quality, toxicity
 from chaincrew.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
+from chaincrew.llm.centroids import assign_points, describe_clusters, fit_centroids, points_of
 from chaincrew.llm.corpus import held_out, read_table, texts_of
 from chaincrew.llm.exact_dedup import exact_groups
+from chaincrew.llm.hard_negatives import labelled_vectors, mine_hard_negatives
 from chaincrew.llm.language_model import encode_corpus, score_documents, train_language_model
 from chaincrew.llm.near_dedup import near_copy_classes
 from chaincrew.llm.packing import pack_documents
@@ -20,11 +25,21 @@ from chaincrew.llm.tokenizing import JsonTokenizer, read_vocabulary
 from chaincrew.llm.top_k import quantize, top_k_search
 from chaincrew.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from chaincrew.llm.unigrams import count_words, unigram_scores
-from chaincrew.sources.workspace import output_folder
+from chaincrew.llm.url_filter import ALLOW, BLOCK, RuleIndex, judge_urls
+from chaincrew.sources.workspace import materialize, output_folder
 
 # Classifiers never learn from one fold in three, nor language models from one in five.
 LABEL_FOLDS, TEXT_FOLDS = 3, 5
 
+# The host, the start of the path and the verdict of each rule for the table of pages.
+SITE_RULES = (
+    ("org", "/", ALLOW),
+    ("example.org", "/es/", BLOCK),
+    ("example.org", "/en/1", BLOCK),
+    ("com", "/fr/", ALLOW),
+    ("com", "/de/", BLOCK),
+)
+
 
 def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """One column of the table ``labels`` as ``label``, without the held-out fold."""
@@ -160,6 +175,33 @@ def packed_sequences(
     )
 
 
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: Sequence[tuple[str, str, str]] = SITE_RULES
+) -> DataFrame:
+    """Judge the URL of every page by the longest rule that fits it; without one it is allowed."""
+    columns = [pa.array([rule[n] for rule in rules], pa.string()) for n in range(3)]
+    index = RuleIndex.build(spark.createDataFrame(pa.table(columns, ["host", "path", "verdict"])))
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, index).drop("url")
+
+
+def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
+    """Mine hard negatives among all labelled embeddings for each id divisible by 100."""
+    vectors = labelled_vectors(embeddings)
+    return mine_hard_negatives(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of 64 components around eight centroids, in ten rounds."""
+    points = points_of(read_table(spark, data_dir, "embeddings"), n_components=64)
+    centroids = fit_centroids(points, k=8, n_rounds=10, seed=3)
+    assigned = materialize(assign_points(points, centroids), "assigned")
+    clusters = describe_clusters(assigned, centroids)
+    digest = "sha2(array_join(cast(centroid AS array<string>), ','), 256) AS centroid_sha256"
+    summary = F.broadcast(clusters.selectExpr("cluster", "cluster_inertia", "inertia", digest))
+    return assigned.join(summary, "cluster").select(*assigned.columns, *summary.columns[1:])
+
+
 def _with_decisions(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select(
         "doc_id",

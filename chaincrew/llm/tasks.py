@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -42,22 +43,23 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_applications.add(application)
 
 
-def map_partitions(
-    rows: DataFrame,
-    work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
-    schema: str,
-    sized_by: str = "text",
-    portion_bytes: int = PORTION_BYTES,
+def open_folder(uri: str) -> FileSystem:
+    """A shared folder, spelled as Hadoop does, for a task. Files of a mount are memory-mapped."""
+    if uri.startswith("file:"):
+        return SubTreeFileSystem(uri.removeprefix("file:"), LocalFileSystem(use_mmap=True))
+    system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return SubTreeFileSystem(path, system)
+
+
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Pass each partition to ``work`` as a series of portions; it yields columns by name."""
+    """Pass each partition to ``work`` as a series of batches; it yields columns by name."""
     ship_library(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (
-            batch[part] for batch in batches for part in portions(batch[sized_by], portion_bytes)
-        )
-        for columns in work(parts):
+        for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
         # The worker lives on, and its next task may need the memory outside Arrow's pool.
         pa.default_memory_pool().release_unused()
@@ -65,6 +67,22 @@ def map_partitions(
     return rows.mapInArrow(run, schema)
 
 
+def map_partitions(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+    sized_by: str = "text",
+    portion_bytes: int = PORTION_BYTES,
+) -> DataFrame:
+    """``map_batches`` with the batches cut into portions by the size of one column."""
+
+    def portioned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (batch[part] for part in portions(batch[sized_by], portion_bytes))
+
+    return map_batches(rows, lambda batches: work(portioned(batches)), schema)
+
+
 def map_portions(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, **sizing
 ) -> DataFrame:

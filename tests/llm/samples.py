@@ -25,7 +25,8 @@ INSULTS = ("grubsnout", "dimwaffle", "sludgeling")
 CLASHING = (
     "score verdict offending ids start length offset row key origin position ticket piece ends "
     "digest content members salt keep_id kept_digest kept class_id node bucket leaving_id count "
-    "text_hash host path log_odds text_score word n vector query_id rank sequence_id label"
+    "text_hash host path log_odds text_score word n vector query_id rank sequence_id label "
+    "keys found best rule lane task is_query cluster distance least"
 ).split()
 
 

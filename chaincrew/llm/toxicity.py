@@ -6,7 +6,7 @@ or a word's stem. A document is toxic if any sentence offends, so its score is t
 sentences that explain them, and the same sentence scores then show where a new text offends.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaincrew.llm.arrays import bounds_of, owners, row_sums, run_bounds
-from chaincrew.llm.corpus import MAX_EXAMPLES, labelled_examples, whole_text
-from chaincrew.llm.tasks import map_portions, text_function
+from chaincrew.llm.corpus import MAX_EXAMPLES, labelled_examples, text_hash, whole_text
+from chaincrew.llm.tasks import map_batches, map_portions, text_function
 from chaincrew.llm.words import Words, split_sentences
 from chaincrew.sources.workspace import materialize
 
@@ -26,10 +26,9 @@ THRESHOLD = 0.7
 
 # A cue is a whole word or its first bytes, which covers inflected forms that were never seen.
 _STEM_BYTES = (None, 5, 7)
-_MAX_CUES = 4096
 _MIN_EVIDENCE = 6.0
-# The most occurrences of cues that the fit holds in memory.
-_MAX_OCCURRENCES = 2_000_000
+# Examples with more occurrences of cues than this stay on the cluster, which gives the same model.
+_OCCURRENCES_IN_MEMORY = 4_000_000
 _SIEVE_BITS = 18
 _VERDICT = "score double, offending array<struct<start long, end long, score double, text string>>"
 
@@ -44,13 +43,13 @@ class Cues:
         """The distinct pairs of a sentence and a cue in it, as numbers, in order."""
         words = Words.plain(sentences)
         sentence_of = owners(words.bounds)
-        pairs = []
+        pairs, n_cues = [], max(len(self.hashes), 1)
         for hashes in map(words.hashes, _STEM_BYTES):
             likely = np.flatnonzero(self._sieve[self._slots(hashes)])
             cue = np.searchsorted(self.hashes[:-1], hashes[likely])
             exact = self.hashes[cue] == hashes[likely]
-            pairs.append(sentence_of[likely[exact]] * _MAX_CUES + cue[exact])
-        return np.divmod(np.unique(np.concatenate(pairs)), _MAX_CUES)
+            pairs.append(sentence_of[likely[exact]] * n_cues + cue[exact])
+        return np.divmod(np.unique(np.concatenate(pairs)), n_cues)
 
     @cached_property
     def _sieve(self) -> np.ndarray:
@@ -95,24 +94,51 @@ class ToxicityModel:
         }
 
 
+class Bags:
+    """Labelled documents, each reduced to which cues occur in which of its sentences."""
+
+    def __init__(self, rows: pa.Table | pa.RecordBatch) -> None:
+        self._toxic = rows["label"].to_numpy() == 1
+        self._cue = pc.list_flatten(rows["cues"]).to_numpy().astype(np.intp)
+        bag_of_cue = owners(bounds_of(pc.list_value_length(rows["cues"]).to_numpy()))
+        sentences = run_bounds(bag_of_cue << 32 | pc.list_flatten(rows["sentences"]).to_numpy())
+        self._sentence, self._bag = owners(sentences), bag_of_cue[sentences[:-1]]
+
+    def gradient(self, parameters: np.ndarray) -> np.ndarray:
+        """Of minus the log likelihood of the labels, by the cues' weights and then the bias."""
+        weights, bias = parameters[:-1], parameters[-1]
+        logits = bias + np.bincount(self._sentence, weights[self._cue], len(self._bag))
+        hazards, leak = np.logaddexp(0, logits), np.logaddexp(0, bias)
+        heard = logits > bias
+        hazard = leak + np.bincount(self._bag, hazards * heard, len(self._toxic))
+        by_hazard = np.where(self._toxic, np.exp(-hazard) / np.expm1(-hazard), 1)
+        by_logit = -np.expm1(-hazards) * by_hazard[self._bag]
+        return np.append(
+            np.bincount(self._cue, by_logit[self._sentence], len(weights)),
+            by_logit[heard].sum() - np.expm1(-leak) * by_hazard.sum(),
+        )
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
     """Learn from up to ``max_examples`` documents whose ``label`` is 1 for toxic or 0.
 
-    Spark picks the cues that go with the label and reduces each example to where they occur. Should
-    the examples hold over two million occurrences, an even share of them is used. Null labels are
-    ignored, and without examples of both kinds the model finds nothing toxic.
+    That is the only bound: every cue that goes with the label is weighed, in every example. Null
+    labels are ignored, and without examples of both kinds the model finds nothing toxic. Of rows
+    that share an id, that with the least hash of its text is the example.
     """
     examples = labelled_examples(docs, labels, max_examples)
     cues = _screen_cues(examples)
-    columns = "doc_id long, label int, sentences array<int>, cues array<short>"
-    bags = map_portions(examples, partial(_to_bags, cues), columns).dropDuplicates(["doc_id"])
-    bags = materialize(bags, "sentence-bags")
-    n_occurrences = bags.agg(F.sum(F.size("cues"))).first()[0] or 0
-    if n_occurrences > _MAX_OCCURRENCES:
-        bags = bags.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_occurrences)) < _MAX_OCCURRENCES)
-    weights, bias = _maximize_likelihood(bags.toArrow().sort_by("doc_id"), len(cues.hashes))
+    columns = "doc_id long, text_hash long, label int, sentences array<int>, cues array<int>"
+    bags = map_portions(examples.select("*", text_hash()), partial(_to_bags, cues), columns)
+    single = bags.groupBy("doc_id").agg(F.min_by(F.struct("*"), "text_hash").alias("bag"))
+    bags, n_cues = materialize(single.select("bag.*"), "sentence-bags"), len(cues.hashes)
+    if (bags.agg(F.sum(F.size("cues"))).first()[0] or 0) <= _OCCURRENCES_IN_MEMORY:
+        gradient = Bags(bags.toArrow().sort_by("doc_id")).gradient
+    else:
+        gradient = partial(_gradient_across_cluster, bags)
+    weights, bias = _maximize_likelihood(gradient if n_cues else np.zeros_like, n_cues)
     heard = weights > 0
     return ToxicityModel(Cues(cues.hashes[heard]), weights[heard], bias)
 
@@ -154,8 +180,7 @@ def _screen_cues(examples: DataFrame) -> Cues:
         for kind, expected in (("toxic", share), ("clean", 1 - share))
     )
     telling = counts.where((F.col("toxic") > seen * share) & (evidence >= _MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "cue").limit(_MAX_CUES).collect()
-    return Cues(np.sort(np.array([row.cue for row in best], np.int64).view(np.uint64)))
+    return Cues(np.sort(telling.select("cue").toArrow()["cue"].to_numpy().view(np.uint64)))
 
 
 def _count_cues(examples: pa.RecordBatch) -> dict:
@@ -181,36 +206,36 @@ def _to_bags(cues: Cues, examples: pa.RecordBatch) -> dict:
     offsets = np.searchsorted(sentence, bounds).astype(np.int32)
     return {
         "doc_id": examples["doc_id"],
+        "text_hash": examples["text_hash"],
         "label": examples["label"],
         "sentences": pa.ListArray.from_arrays(offsets, sentence.astype(np.int32)),
-        "cues": pa.ListArray.from_arrays(offsets, cue.astype(np.int16)),
+        "cues": pa.ListArray.from_arrays(offsets, cue.astype(np.int32)),
     }
 
 
+def _gradient_across_cluster(bags: DataFrame, parameters: np.ndarray) -> np.ndarray:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        slopes = sum((Bags(part).gradient(parameters) for part in batches), 0 * parameters)
+        yield {"parameter": np.flatnonzero(slopes), "slope": slopes[slopes != 0]}
+
+    slopes = map_batches(bags, add_up, "parameter long, slope double")
+    totals = slopes.groupBy("parameter").sum("slope").toArrow()
+    return np.bincount(*[column.to_numpy() for column in totals.columns], len(parameters))
+
+
 def _maximize_likelihood(
-    bags: pa.Table, n_cues: int, sparsity: float = 0.15, n_steps: int = 300
+    of_examples: Callable[[np.ndarray], np.ndarray],
+    n_cues: int,
+    sparsity: float = 0.15,
+    n_steps: int = 300,
 ) -> tuple[np.ndarray, float]:
-    """Projected Adam on the noisy-or likelihood, with an L1 penalty that silences idle cues."""
-    # One imagined clean document keeps the bias finite whatever the labels are.
-    toxic = np.append(bags["label"].to_numpy() == 1, False) & (n_cues > 0)
-    cue = pc.list_flatten(bags["cues"]).to_numpy().astype(np.intp)
-    bag_of_cue = owners(bounds_of(pc.list_value_length(bags["cues"]).to_numpy()))
-    sentences = run_bounds(bag_of_cue << 32 | pc.list_flatten(bags["sentences"]).to_numpy())
-    sentence, bag = owners(sentences), bag_of_cue[sentences[:-1]]
+    """Projected Adam along the examples' gradient, with an L1 penalty that silences idle cues."""
     parameters = np.append(np.ones(n_cues), -5.0)
     momentum, scale = np.zeros((2, n_cues + 1))
     for step in range(1, n_steps + 1):
-        weights, bias = parameters[:-1], parameters[-1]
-        logits = bias + np.bincount(sentence, weights[cue], len(bag))
-        hazards, leak = np.logaddexp(0, logits), np.logaddexp(0, bias)
-        heard = logits > bias
-        hazard = leak + np.bincount(bag, hazards * heard, len(toxic))
-        by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1)
-        by_logit = -np.expm1(-hazards) * by_hazard[bag]
-        gradient = np.append(
-            np.bincount(cue, by_logit[sentence], n_cues) + sparsity,
-            by_logit[heard].sum() - np.expm1(-leak) * by_hazard.sum(),
-        )
+        # One imagined clean document keeps the bias finite whatever the labels are.
+        imagined = -np.expm1(-np.logaddexp(0, parameters[-1]))
+        gradient = of_examples(parameters) + np.append(np.full(n_cues, sparsity), imagined)
         momentum += 0.2 * (gradient - momentum)
         scale += 0.1 * (gradient**2 - scale)
         rate = 0.3 * (1 - step / (n_steps + 1))

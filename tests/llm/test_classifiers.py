@@ -2,14 +2,26 @@
 
 import math
 from collections import Counter
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chaincrew.llm import queries
+from chaincrew.llm import toxicity as toxicity_module
 from chaincrew.llm.corpus import labelled_examples, read_table
 from chaincrew.llm.quality import drop_low_quality, fit_quality, score_quality, site_of
-from chaincrew.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from chaincrew.llm.toxicity import (
+    Bags,
+    Cues,
+    ToxicityModel,
+    drop_toxic,
+    fit_toxicity,
+    score_toxicity,
+)
+from chaincrew.llm.words import Words
 from tests.llm.samples import (
     INSULTS,
     ODD_ROWS,
@@ -78,6 +90,54 @@ def test_offending_sentences_are_located_and_combined_by_noisy_or(spark, toxicit
     assert 1 - scored.score == pytest.approx(innocent, rel=0.01)
 
 
+def noisy_or(sentences, weights, bias):
+    """The chance that a document offends, from the cues of each of its sentences that have any."""
+    logits = [bias, *[bias + sum(weights[cue] for cue in cues) for cues in sentences]]
+    return 1 - math.prod(1 / (1 + math.exp(logit)) for logit in logits)
+
+
+def test_the_score_is_the_noisy_or_of_the_sentences():
+    hashes = Words.plain(pa.array(["bad", "worse"])).hashes()
+    model = ToxicityModel(Cues(np.sort(hashes)), np.array([2.0, 3.5])[np.argsort(hashes)], -4.0)
+    texts = {"Fine. Bad, bad and worse! Fine.\nWorse": [[0, 1], [1]], "bad": [[0]], "Fine.": []}
+    expected = [noisy_or(sentences, [2.0, 3.5], -4.0) for sentences in texts.values()]
+    assert model.judge(pa.array(list(texts)))["score"] == pytest.approx(expected, rel=1e-12)
+
+
+def test_the_gradient_matches_finite_differences():
+    examples = [(1, [[0, 1], [2]]), (0, [[0], [0], [1, 2]]), (1, []), (0, []), (1, [[2]])]
+    rows = [
+        {"label": y, "cues": sum(own, []), "sentences": [n for n, s in enumerate(own) for _ in s]}
+        for y, own in examples
+    ]
+
+    def loss(at):
+        return -sum(math.log(abs(1 - y - noisy_or(own, at[:-1], at[-1]))) for y, own in examples)
+
+    at = np.array([0.5, 1.0, 2.5, -3.0])
+    slopes = [(loss(at + step) - loss(at - step)) / 2e-6 for step in 1e-6 * np.eye(4)]
+    assert Bags(pa.Table.from_pylist(rows)).gradient(at) == pytest.approx(slopes, abs=1e-7)
+
+
+def test_every_telling_cue_is_learned(spark):
+    insults = [f"{n:x}q" for n in range(5000)]
+    rows = [*[(word, 1) for word in insults] * 4, *[("All is fine here.", 0)] * 20_000]
+    table = pa.table([range(len(rows)), *zip(*rows, strict=True)], ["doc_id", "text", "label"])
+    docs = spark.createDataFrame(table)
+    model = fit_toxicity(docs, docs)
+    assert model.judge(pa.array(insults))["score"].min() > 0.7
+
+
+def test_examples_too_long_for_memory_teach_the_same_model(spread_out, corpus_dir, monkeypatch):
+    few_steps = partial(toxicity_module._maximize_likelihood, n_steps=12)
+    monkeypatch.setattr(toxicity_module, "_maximize_likelihood", few_steps)
+    in_memory = queries.toxicity_model(spread_out, corpus_dir)
+    monkeypatch.setattr(toxicity_module, "_OCCURRENCES_IN_MEMORY", 0)
+    on_cluster = queries.toxicity_model(spread_out, corpus_dir)
+    assert on_cluster.weights == pytest.approx(in_memory.weights) and len(in_memory.weights)
+    assert on_cluster.bias == pytest.approx(in_memory.bias)
+
+
 def test_toxicity_of_odd_rows(spark, toxicity):
     docs = documents(spark, [*ODD_ROWS, (None, INSULTS[2])], clashing=True)
     scores = score_toxicity(docs, toxicity).selectExpr(

@@ -3,49 +3,55 @@
 A score is the sum of partial scores over ``n_lists`` slices of the components, so each block of
 candidates holds that many score lists for a query.
 
-1. The heads of all lists are gathered. The k-th best of their scores is a safe cutoff.
-2. The cutoff goes back to every block. A candidate can only reach it if one of its partial scores
-   reaches the cutoff's ``n_lists``-th part, so each list gives up the entries above that.
+1. The heads of all lists are gathered. The k-th best of their scores is a safe cutoff. Where the
+   heads of a block end gives a ceiling on the scores of all its other candidates.
+2. The cutoff goes back to the blocks whose ceiling reaches it, and to no others. A candidate can
+   only reach it if one of its partial scores reaches the cutoff's ``n_lists``-th part, so each list
+   gives up the entries above that.
 3. The remaining partial scores of those entries are looked up, which settles them exactly.
 
-Queries and candidates meet in tiles of bounded size, and a tile returns at most k rows a query.
+Queries and candidates meet in tiles of bounded size, and a tile returns a few rows a query. Making
+the lists costs one product for each pair; the later phases seldom add more than a trace to that.
 """
 
 import math
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
-from chaincrew.llm.arrays import bounds_of, owners, places, run_bounds
+from chaincrew.llm.arrays import places, run_bounds
 from chaincrew.llm.tasks import ship_library
+from chaincrew.llm.vectors import (
+    OVERFLOW,
+    magnitude,
+    reportable,
+    to_matrix,
+    unbounded,
+    whole_vectors,
+)
 from chaincrew.sources.workspace import materialize
 
-# Given the lists as (list, query, candidate) and the queries' rows, marks the entries to resolve.
-Selector = Callable[[np.ndarray, pa.Table], np.ndarray]
-
-_MATCH_COLUMNS = ("query_id", "vec_id", "score")
-_NO_CUTOFF = -(2**63) + 1
+_TILE = ["tile_row", "tile_column"]
+_FOUND = ("tile_column", "is_ceiling", "query_id", "vec_id", "score")
+# A head is this share of its list. The deeper it is, the lower the ceiling on the rest.
+_HEAD_SHARE = 1 / 12
 _SCORES_AT_ONCE = 1 << 19
+# Vectors with a larger component are multiplied apart, as they may need slower arithmetic.
+_ORDINARY = 1 << 20
 
 
 def quantize(rows: DataFrame, column: str = "embedding", scale: int = 1024) -> DataFrame:
     """``vec_id`` and a ``vector`` of ``floor(scale * x)``, once per id.
 
-    Left out are rows without an id or a vector, and vectors with a null or non-finite component or
-    so long that a score might not fit 64 bits. Of several vectors with one id the least is taken.
+    Left out are rows without an id or a vector, and vectors with a null or non-finite component.
+    Of several vectors with one id the least is taken.
     """
-    scaled = F.transform(column, lambda x: x.cast("double") * scale)
-    doubles = rows.select(F.col("vec_id").cast("long"), scaled.alias("vector"))
-    # Null and NaN components fail this test as well.
-    fits = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x) < 9e18
-    usable = doubles.where(F.col("vec_id").isNotNull() & fits)
-    whole = F.transform("vector", lambda x: F.floor(x))
-    return usable.groupBy("vec_id").agg(F.min(whole).alias("vector"))
+    known = whole_vectors(rows, column, scale).dropna(subset="vec_id")
+    return known.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 def top_k_search(
@@ -60,99 +66,111 @@ def top_k_search(
 
     Both inputs are as ``quantize`` returns them. A candidate with the query's own id is skipped,
     and ties go to the smaller id. A query gets all candidates if there are fewer than ``k``, and no
-    row if there are none. Vectors of different lengths are padded with zeros.
+    row if there are none. Vectors of different lengths are padded with zeros. Vectors of any size
+    take part, but it is an error if a score that is to be returned does not fit 64 bits.
     """
     ship_library(queries.sparkSession)
     queries = materialize(queries.selectExpr("vec_id AS query_id", "vector"), "queries")
     candidates = materialize(candidates.select("vec_id", "vector"), "candidates")
     n_rows = max(1, math.ceil(queries.count() / query_block))
     n_columns = max(1, math.ceil(candidates.count() / candidate_block))
+    queries = queries.selectExpr("*", f"pmod(xxhash64(query_id), {n_rows}) AS tile_row")
+    candidates = candidates.selectExpr("*", f"pmod(xxhash64(vec_id), {n_columns}) AS tile_column")
 
-    def best_of(asking: DataFrame, select: Selector) -> DataFrame:
-        def search(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
-            return _search_tile(tile_queries, tile_candidates, select, k, n_lists)
-
-        left = _deal(asking, "query_id", ("tile_row", n_rows), ("tile_column", n_columns))
-        right = _deal(candidates, "vec_id", ("tile_column", n_columns), ("tile_row", n_rows))
-        found = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score long")
-        rank = F.row_number().over(
-            Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        )
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
-
-    heads = best_of(queries, partial(_list_heads, k))
-    cutoffs = heads.where(f"rank = {k}").selectExpr("query_id", "score AS cutoff")
-    return best_of(queries.join(cutoffs, "query_id", "left"), _above_threshold)
-
-
-def _deal(rows: DataFrame, key: str, own: tuple[str, int], other: tuple[str, int]):
-    """Group rows by tile: each lies in one block of its own side and meets all of the other."""
-    (own_axis, n_own), (other_axis, n_other) = own, other
-    tiled = rows.select(
-        "*",
-        F.pmod(F.xxhash64(key), F.lit(n_own)).cast("int").alias(own_axis),
-        F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other_axis),
-    )
-    return tiled.groupBy("tile_row", "tile_column")
+    def search(asking: DataFrame, offered: DataFrame) -> DataFrame:
+        def in_tile(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
+            found = _search_tile(tile_queries, tile_candidates, k, n_lists)
+            return pa.table(list(np.hstack([np.empty((5, 0), np.int64), *found])), names=_FOUND)
 
+        return _deal(asking, offered).applyInArrow(in_tile, ", ".join(f"{n} long" for n in _FOUND))
 
-def _list_heads(k: int, lists: np.ndarray, _: pa.Table) -> np.ndarray:
-    # One more than k, as the query itself may be among them.
-    depth = min(k + 1, lists.shape[2])
-    chosen = np.zeros(lists.shape[1:], bool)
-    for scores in lists:
-        np.put_along_axis(chosen, np.argpartition(scores, -depth)[:, -depth:], True, axis=1)
-    return chosen
+    def best_of(found: DataFrame) -> DataFrame:
+        by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ranked = found.where("is_ceiling = 0").withColumn("rank", F.dense_rank().over(by_score))
+        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    heads = search(
+        queries.selectExpr("*", f"explode(sequence(0L, {n_columns - 1})) AS tile_column"),
+        candidates.selectExpr("*", f"explode(sequence(0L, {n_rows - 1})) AS tile_row"),
+    )
+    heads = materialize(heads, "list-heads")
+    cutoffs = best_of(heads).where(f"rank = {k}").selectExpr("query_id", "score AS cutoff")
+    # A query without a cutoff has so few candidates that all were among the heads.
+    in_reach = heads.where("is_ceiling = 1").join(cutoffs, "query_id").where("score >= cutoff")
+    visits = in_reach.select("query_id", "tile_column", "cutoff").distinct()
+    asking = materialize(visits.join(queries, "query_id"), "open-queries")
+    open_tiles = asking.select(_TILE).distinct().toDF(*_TILE)
+    rest = search(asking, candidates.join(open_tiles, "tile_column"))
+    best = best_of(heads.union(rest)).distinct()
+    return best.withColumn("score", reportable("score", "query_id", "vec_id"))
 
 
-def _above_threshold(lists: np.ndarray, queries: pa.Table) -> np.ndarray:
-    cutoffs = queries["cutoff"].fill_null(_NO_CUTOFF).to_numpy()
-    thresholds = -(-cutoffs // len(lists))
-    return (lists >= thresholds[:, None]).any(axis=0)
+def _deal(asking: DataFrame, candidates: DataFrame) -> PandasCogroupedOps:
+    return asking.groupBy(_TILE).cogroup(candidates.groupBy(_TILE))
 
 
 def _search_tile(
-    queries: pa.Table, candidates: pa.Table, select: Selector, k: int, n_lists: int
-) -> pa.Table:
-    matches = [np.empty((3, 0), np.int64)]
-    if len(queries) and len(candidates):
-        candidates = candidates.sort_by("vec_id")
-        vec_ids = candidates["vec_id"].to_numpy()
-        asked, offered = _matrices(queries["vector"], candidates["vector"])
-        offered_slices = np.array_split(offered.T, n_lists)
-        step = max(1, _SCORES_AT_ONCE // len(candidates))
-        for first in range(0, len(queries), step):
-            asked_slices = np.array_split(asked[first : first + step], n_lists, axis=1)
-            lists = np.array(list(map(np.matmul, asked_slices, offered_slices)), np.int64)
-            some = queries.slice(first, step)
-            matches.append(_resolve(lists, select(lists, some), some, vec_ids, k))
-    return pa.table(list(np.hstack(matches)), names=_MATCH_COLUMNS)
-
-
-def _resolve(
-    lists: np.ndarray, chosen: np.ndarray, queries: pa.Table, vec_ids: np.ndarray, k: int
-) -> np.ndarray:
-    """Add up the chosen entries over all lists, and keep those that can still be among the best."""
-    query_ids = queries["query_id"].to_numpy()
+    queries: pa.Table, candidates: pa.Table, k: int, n_lists: int
+) -> Iterator[np.ndarray]:
+    """The first phase, or the second and third for queries that bring a cutoff."""
+    for asking, offered in product(_by_size(queries), _by_size(candidates.sort_by("vec_id"))):
+        column, vec_ids = offered["tile_column"][0].as_py(), offered["vec_id"].to_numpy()
+        for some, lists in _score_lists(asking, offered, n_lists):
+            query_ids = some["query_id"].to_numpy()
+            if "cutoff" in some.column_names:
+                thresholds = -(-some["cutoff"].to_numpy() // n_lists)
+            else:
+                # A head has more than k entries, as the query itself may be among them.
+                depth = min(max(k + 1, int(_HEAD_SHARE * len(offered))), len(offered))
+                thresholds = np.partition(lists, -depth)[:, :, -depth]
+                if depth < len(offered):
+                    yield _rows(column, 1, query_ids, 0, (thresholds - 1).sum(axis=0))
+            chosen = (lists >= thresholds[..., None]).any(axis=0) & (query_ids[:, None] != vec_ids)
+            query, candidate, scores = _resolve(lists, chosen, k)
+            yield _rows(column, 0, query_ids[query], vec_ids[candidate], scores)
+
+
+def _by_size(rows: pa.Table) -> list[pa.Table]:
+    vectors = to_matrix(rows["vector"])
+    ordinary = ((-_ORDINARY < vectors) & (vectors < _ORDINARY)).all(axis=1)
+    return [rows.filter(chosen) for chosen in (ordinary, ~ordinary) if chosen.any()]
+
+
+def _score_lists(
+    queries: pa.Table, candidates: pa.Table, n_lists: int
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """A few queries at a time with their exact partial scores, by list, query and candidate."""
+    asked, offered = to_matrix(queries["vector"]), to_matrix(candidates["vector"])
+    width = min(asked.shape[1], offered.shape[1])
+    largest = max(width, 1) * max(magnitude(asked), 1) * max(magnitude(offered), 1)
+    asked, offered = (_exactly(side[:, :width], largest) for side in (asked, offered))
+    offered_slices = np.array_split(offered.T, n_lists)
+    step = max(1, _SCORES_AT_ONCE // len(candidates))
+    for first in range(0, len(queries), step):
+        asked_slices = np.array_split(asked[first : first + step], n_lists, axis=1)
+        lists = list(map(np.matmul, asked_slices, offered_slices))
+        yield queries.slice(first, step), np.array(lists, np.int64 if largest < 2**62 else object)
+
+
+def _exactly(vectors: np.ndarray, largest_score: int) -> np.ndarray:
+    """The vectors in the fastest type that holds their scores exactly."""
+    if largest_score >= 2**62:
+        return unbounded(vectors)
+    return vectors.astype(float if largest_score < 2**53 else np.int64)
+
+
+def _resolve(lists: np.ndarray, chosen: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Add up the chosen entries over all lists, and keep each query's best."""
     query, candidate = np.nonzero(chosen)
-    scores = lists[:, query, candidate].sum(axis=0)
-    eligible = query_ids[query] != vec_ids[candidate]
-    if "cutoff" in queries.column_names:
-        eligible &= scores >= queries["cutoff"].fill_null(_NO_CUTOFF).to_numpy()[query]
-    query, candidate, scores = query[eligible], candidate[eligible], scores[eligible]
-    order = np.lexsort((-scores, query))
-    best = order[places(run_bounds(query)) < k]
-    return np.stack([query_ids[query[best]], vec_ids[candidate[best]], scores[best]])
-
-
-def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
-    """The vectors as rows of equal width: doubles if these multiply exactly, else integers."""
-    lengths = [pc.list_value_length(side).to_numpy() for side in sides]
-    width = max(int(side.max()) for side in lengths)
-    matrices = []
-    for side, bounds in zip(sides, map(bounds_of, lengths), strict=True):
-        matrix = np.zeros((len(side), width), np.int64)
-        matrix[owners(bounds), places(bounds)] = pc.list_flatten(side).to_numpy()
-        matrices.append(matrix)
-    largest_score = width * math.prod(int(np.abs(matrix).max(initial=1)) for matrix in matrices)
-    return [matrix.astype(float) for matrix in matrices] if largest_score < 2**53 else matrices
+    scores = _bounded(lists[:, query, candidate].sum(axis=0))
+    best = np.lexsort((-scores, query))[places(run_bounds(query)) < k]
+    return query[best], candidate[best], scores[best]
+
+
+def _rows(*columns: np.ndarray | int) -> np.ndarray:
+    *labels, scores = columns
+    return np.stack(np.broadcast_arrays(*labels, _bounded(scores)))
+
+
+def _bounded(scores: np.ndarray) -> np.ndarray:
+    return scores.clip(-OVERFLOW, OVERFLOW).astype(np.int64)

@@ -24,6 +24,8 @@ _WINDOWS_AT_ONCE = 256
 # at most by the largest step. That keeps a text that repeats one word from wrecking the model.
 _FULL_PULLS = 30
 _LARGEST_STEP = 0.25
+# Log odds beyond this might overflow a product, and add to a surprise just as they are.
+_LONG_ODDS = 20
 
 
 @dataclass(frozen=True)
@@ -204,16 +206,18 @@ class AttentionModel:
         nodes = tree.nodes[steps]
         against = -tree.signs[steps, None] * self.weights["decisions"].take(nodes, axis=0)
         offsets = -(tree.signs[steps] * tree.log_odds[nodes])[:, None]
-        inverse_chances = np.empty(len(order))
+        inverse_chances, excess = np.empty(len(order)), np.zeros(len(order))
         for run, path in zip(_slices(bounds_of(counts[distinct])), _slices(paths), strict=True):
             odds = against[path] @ states.take(order[run], axis=0).T
             odds += offsets[path]
-            # Longer odds than these are beyond single precision, and might overflow the product.
-            np.exp(np.minimum(odds, 20, out=odds), out=odds)
+            if odds.max() > _LONG_ODDS:
+                excess[run] = np.maximum(odds - _LONG_ODDS, 0).sum(axis=0)
+                np.minimum(odds, _LONG_ODDS, out=odds)
+            np.exp(odds, out=odds)
             odds += 1
             np.multiply.reduce(odds.astype(float), out=inverse_chances[run])
         surprises = np.empty(len(targets))
-        surprises[order] = np.log10(inverse_chances)
+        surprises[order] = np.log10(inverse_chances) + excess / np.log(10)
         return surprises[real]
 
     @cached_property

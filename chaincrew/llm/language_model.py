@@ -1,10 +1,14 @@
 """Training the attention model on a whole corpus, and scoring documents with it.
 
 Training is local SGD with periodic averaging. The documents are dealt into shares. For each share
-in turn, every task continues from the current weights on its own documents, and Spark averages the
-changes. Every training token is seen once, and a lost task just repeats its part of one share.
+in turn, every learner continues from the current weights on its own documents, and Spark averages
+the changes. Every training token is seen once, and a lost task just repeats its part of one share.
+
+An average moves about as far as one learner does. So learners are only added as the corpus grows,
+and get their documents by a hash: the model depends neither on the files nor on the cluster.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
@@ -64,16 +68,21 @@ def train_language_model(
     shape: Architecture = Architecture(),
     n_shares: int = 4,
     rate: float = 0.04,
+    tokens_per_learner: int = 8_000_000,
 ) -> AttentionModel:
     """Learn from all ``encoded`` documents, with a rate that falls from share to share.
 
     Repeated rows count each time. Without any rows, all ids stay equally likely.
     """
-    tree = HuffmanTree(_count_ids(encoded, n_ids))
-    model = AttentionModel(shape, tree, initial_weights(n_ids, shape))
+    counts = _count_ids(encoded, n_ids)
+    model = AttentionModel(shape, HuffmanTree(counts), initial_weights(n_ids, shape))
+    n_learners = max(math.ceil(counts.sum() / tokens_per_learner), 1)
+    ticket = F.xxhash64("doc_id", "text_hash")
+    learner = F.pmod(ticket, F.lit(n_learners)).cast("int")
     for share in range(n_shares):
         first, beyond = (_LOTS * edge // n_shares for edge in (share, share + 1))
         docs = encoded.where(F.col("lot").between(first, beyond - 1))
+        docs = docs.repartitionById(n_learners, learner).sortWithinPartitions(ticket)
         shared = encoded.sparkSession.sparkContext.broadcast(model)
         learn = partial(_learn_partition, shared, rate * (1 - share / n_shares), share)
         changes = map_partitions(

@@ -1,6 +1,7 @@
 """Comparing results with expected rows and with DuckDB."""
 
 import math
+import threading
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -31,6 +32,29 @@ def settings(spark, changes):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def losing_executor(spark, times=15, pause=0.5):
+    """Repeatedly make Spark forget all that the local executor holds, as if it were lost."""
+    context = spark.sparkContext._jsc
+    environment, stop = context.sc().env(), threading.Event()
+
+    def forget():
+        for _ in range(times):
+            if stop.wait(pause):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in list(context.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(rdd_id, False)
+
+    saboteur = threading.Thread(target=forget)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        stop.set()
+        saboteur.join()
+
+
 def records(frame):
     """A DataFrame's rows as dicts."""
     return frame.toArrow().to_pylist()

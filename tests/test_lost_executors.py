@@ -1,36 +1,10 @@
 """Jobs give the same rows when shuffle output and cached blocks keep disappearing under them."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from chaincrew.catalog import jobs
 from chaincrew.operators.sizing import TASK_LIMIT_SETTING
-from tests.support import assert_rows, settings, tuples
-
-
-@contextmanager
-def losing_executor(spark, times=15, pause=0.5):
-    """Repeatedly make Spark forget all that the local executor holds, as if it were lost."""
-    context = spark.sparkContext._jsc
-    environment, stop = context.sc().env(), threading.Event()
-
-    def forget():
-        for _ in range(times):
-            if stop.wait(pause):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for rdd_id in list(context.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(rdd_id, False)
-
-    saboteur = threading.Thread(target=forget)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        stop.set()
-        saboteur.join()
+from tests.support import assert_rows, losing_executor, settings, tuples
 
 
 @pytest.mark.parametrize("name", ["win_streaks", "margin_ratings", "stream_game_efficiency"])

@@ -19,7 +19,7 @@ from chaincrew.sources.workspace import scratch_path
 
 Columns = Mapping[str, Iterable]
 
-# Working arrays are some tens of times as large as the text that they describe.
+# Small portions keep the working arrays in the processor's cache.
 PORTION_BYTES = 1 << 20
 
 _supplied_applications: set[str] = set()

@@ -13,7 +13,7 @@ own and only attempts that Spark commits are listed, so a lost executor leaves n
 
 import uuid
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
@@ -32,6 +32,7 @@ from chaincrew.llm.tokenizing import ENCODING_PORTION_BYTES, JsonTokenizer
 
 _FILE_COLUMNS = "part int, file string, n_tokens long, n_sequences long"
 _TOKENS_PER_BATCH = 1 << 19
+_OPEN_FILES = 512
 
 
 def write_token_files(
@@ -67,7 +68,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class TokenSequences:
-    """Random access to the sequences of a folder, as a trainer's data loader needs it."""
+    """Random access to the sequences of a folder, as a trainer's data loader needs it.
+
+    The files that were used last stay open. A pickled copy, as in a loader's worker, opens its own.
+    """
 
     def __init__(self, folder: str) -> None:
         self._folder = folder
@@ -76,6 +80,10 @@ class TokenSequences:
         self._files = manifest["file"].to_pylist()
         self._starts = manifest["first_sequence"].to_numpy()
         self._length = int(manifest["n_sequences"].to_numpy().sum())
+        self._reader = lru_cache(_OPEN_FILES)(_open)
+
+    def __reduce__(self):
+        return TokenSequences, (self._folder,)
 
     def __len__(self) -> int:
         return self._length
@@ -85,7 +93,7 @@ class TokenSequences:
         if not 0 <= number < self._length:
             raise IndexError(number)
         part = np.searchsorted(self._starts, number, "right") - 1
-        reader = _open(f"{self._folder}/{self._files[part]}")
+        reader = self._reader(f"{self._folder}/{self._files[part]}")
         per_batch = int(reader.schema.metadata[b"sequences_per_batch"])
         batch_number, row = divmod(int(number - self._starts[part]), per_batch)
         batch = reader.get_batch(batch_number)

@@ -6,6 +6,7 @@ broadcast: a worker then keeps its memory of words from task to task and frees i
 """
 
 import os
+import re
 import string
 from abc import ABC, abstractmethod
 from functools import cached_property, reduce
@@ -18,11 +19,15 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from chaincrew.llm.arrays import TOKEN, bounds_of, from_flat, scramble, to_flat
+from chaincrew.llm.words import in_pieces
 from chaincrew.sources import files
 
 # Larger portions repeat more of their words.
 ENCODING_PORTION_BYTES = 1 << 21
 
+# A text beyond this is encoded in pieces, which end at some of the cuts of ``word_bounds``.
+_PIECE_BYTES = 1 << 22
+_PIECE_END = re.compile(rb"(?<=[!-\xff])(?<!\xc2.)(?<![\xe1-\xe3]..)[ \n]", re.S)
 _REMEMBERED_WORDS = 1_250_000
 # A word is remembered if this many bytes hold it and its length.
 _KEY_BYTES = 24
@@ -122,6 +127,19 @@ class WordEncoder(ABC):
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
+        ids, lengths = [], np.zeros(len(texts), np.int64)
+        for text_of, pieces in in_pieces(texts, _PIECE_BYTES, _PIECE_END):
+            some, bounds = self._encode_pieces(pieces)
+            ids.append(some)
+            np.add.at(lengths, text_of, np.diff(bounds))
+        return from_flat(np.concatenate(ids), bounds_of(lengths))
+
+    def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each text closed by ``end_id``, and the texts' bounds."""
+        ids, bounds = to_flat(self.encode(texts), TOKEN)
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = to_flat(texts)
         cuts = word_bounds(data, bounds)
         words = from_flat(data, cuts).dictionary_encode()
@@ -134,12 +152,7 @@ class WordEncoder(ABC):
         rows[missing] = len(known) + np.arange(len(missing))
         encoded = pa.concat_arrays([known, fresh]).take(rows.take(words.indices.to_numpy()))
         ids, ends = to_flat(encoded, TOKEN)
-        return from_flat(ids, ends[np.searchsorted(cuts, bounds)])
-
-    def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, each text closed by ``end_id``, and the texts' bounds."""
-        ids, bounds = to_flat(self.encode(texts), TOKEN)
-        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        return ids, ends[np.searchsorted(cuts, bounds)]
 
     @cached_property
     def _table(self) -> _WordTable:

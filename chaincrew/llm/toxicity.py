@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from chaincrew.llm.arrays import bounds_of, owners, row_sums, run_bounds
 from chaincrew.llm.corpus import MAX_EXAMPLES, labelled_examples, text_hash, whole_text
 from chaincrew.llm.tasks import map_batches, map_portions, text_function
-from chaincrew.llm.words import Words, split_sentences
+from chaincrew.llm.words import Words, in_pieces, split_sentences
 from chaincrew.sources.workspace import materialize
 
 THRESHOLD = 0.7
@@ -41,10 +41,8 @@ class Cues:
 
     def find(self, sentences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence and a cue in it, as numbers, in order."""
-        words = Words.plain(sentences)
-        sentence_of = owners(words.bounds)
         pairs, n_cues = [], max(len(self.hashes), 1)
-        for hashes in map(words.hashes, _STEM_BYTES):
+        for sentence_of, hashes in _possible_cues(sentences):
             likely = np.flatnonzero(self._sieve[self._slots(hashes)])
             cue = np.searchsorted(self.hashes[:-1], hashes[likely])
             exact = self.hashes[cue] == hashes[likely]
@@ -183,20 +181,32 @@ def _screen_cues(examples: DataFrame) -> Cues:
     return Cues(np.sort(telling.select("cue").toArrow()["cue"].to_numpy().view(np.uint64)))
 
 
+def _possible_cues(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Piece by piece, the hashes of all words and stems and the number of the text of each."""
+    for text_of, pieces in in_pieces(texts):
+        words = Words.plain(pieces)
+        hashes = np.concatenate([words.hashes(n) for n in _STEM_BYTES])
+        yield np.tile(np.repeat(text_of, np.diff(words.bounds)), len(_STEM_BYTES)), hashes
+
+
 def _count_cues(examples: pa.RecordBatch) -> dict:
     """In how many toxic and clean examples each possible cue occurs."""
-    words = Words.plain(examples["text"])
-    hashes = np.concatenate([words.hashes(n) for n in _STEM_BYTES]).view(np.int64)
-    example = np.tile(owners(words.bounds), len(_STEM_BYTES))
-    coded = pa.array(hashes).dictionary_encode()
-    n_cues = len(coded.dictionary)
-    pairs = np.sort(example * n_cues + coded.indices.to_numpy())
-    example, cue = np.divmod(pairs[run_bounds(pairs)[:-1]], max(n_cues, 1))
+
+    def distinct(example: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+        coded = pa.array(hashes).dictionary_encode()
+        cues = coded.dictionary.to_numpy()
+        pairs = np.sort(example * len(cues) + coded.indices.to_numpy())
+        return *np.divmod(pairs[run_bounds(pairs)[:-1]], max(len(cues), 1)), cues
+
+    pieces = _possible_cues(examples["text"])
+    example, cue, cues = distinct(*next(pieces))
+    for more, hashes in pieces:
+        example, cue, cues = distinct(np.append(example, more), np.append(cues[cue], hashes))
     toxic = examples["label"].to_numpy()[example] == 1
     return {
-        "cue": coded.dictionary,
-        "toxic": np.bincount(cue[toxic], minlength=n_cues),
-        "clean": np.bincount(cue[~toxic], minlength=n_cues),
+        "cue": cues.view(np.int64),
+        "toxic": np.bincount(cue[toxic], minlength=len(cues)),
+        "clean": np.bincount(cue[~toxic], minlength=len(cues)),
     }
 
 

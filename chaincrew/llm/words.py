@@ -1,5 +1,7 @@
 """Sentences, words and 64-bit word hashes of many texts at once, without a loop over either."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -7,7 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from chaincrew.llm.arrays import from_flat, scramble, to_flat
+from chaincrew.llm.arrays import from_flat, portions, scramble, to_flat
+
+# Working arrays are some tens of times as large as the text that they describe.
+PIECE_BYTES = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -22,7 +27,7 @@ def byte_class(members: bytes) -> np.ndarray:
 
 SPACE = byte_class(b" \t\n\v\f\r")
 _LETTER_OR_DIGIT = byte_class(bytes(b for b in range(256) if b > 0x7F or chr(b).isalnum()))
-_CLOSING = byte_class(b".?!")
+_ANY_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
 @dataclass
@@ -72,6 +77,27 @@ class Words:
         return np.cumsum(sums, out=sums), shifts
 
 
+def in_pieces(
+    texts: pa.Array, max_bytes: int | None = None, gap: re.Pattern = _ANY_SPACE
+) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The texts in order, about ``max_bytes`` at a time, with the number of each piece's text.
+
+    A longer text is cut, without copying, where a ``gap`` begins. Only a word is never divided.
+    """
+    max_bytes, (data, bounds), cuts = max_bytes or PIECE_BYTES, to_flat(texts), []
+    if len(data) <= max_bytes:
+        yield np.arange(len(texts)), texts
+        return
+    for long in np.flatnonzero(np.diff(bounds) > max_bytes):
+        at, end = bounds[long : long + 2].tolist()
+        while found := gap.search(data, at + max_bytes, end):
+            cuts.append(at := found.start())
+    after = np.searchsorted(bounds, cuts)
+    text_of = np.insert(np.arange(len(texts)), after, after - 1)
+    pieces = from_flat(data, np.insert(bounds, after, cuts), pa.large_string())
+    yield from ((text_of[part], pieces[part]) for part in portions(pieces, max_bytes))
+
+
 def collapse_spaces(texts: pa.Array) -> pa.Array:
     """The texts as UTF-8, with one space for each run of ASCII white space."""
     data, bounds = to_flat(texts)
@@ -93,7 +119,8 @@ def split_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, bounds = to_flat(texts)
     cut = np.zeros(len(data) + 1, bool)
     cut[1:] = data == ord("\n")
-    cut[2:] |= _CLOSING.take(data[:-1]) & (data[1:] <= ord(" "))
+    closing = (data == ord(".")) | (data == ord("?")) | (data == ord("!"))
+    cut[2:] |= closing[:-1] & (data[1:] <= ord(" "))
     cut[bounds] = True
     cuts = np.flatnonzero(cut)
     return from_flat(data, cuts, pa.large_string()), np.searchsorted(cuts, bounds)

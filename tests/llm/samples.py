@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -21,12 +22,18 @@ WORDS = ["".join(parts) for n in (1, 2, 3) for parts in itertools.product(_SYLLA
 _ZIPF = list(itertools.accumulate(1 / rank for rank in range(3, len(WORDS) + 3)))
 INSULTS = ("grubsnout", "dimwaffle", "sludgeling")
 
+# Lists of short texts with every kind of white space, sign and script.
+_SCRAPS = [*" \n\t\r.,!'s0aaZéΣ×÷-%<中😀 \u0085 　́\x1c\x00", "  ", "'ll", "the", "..."]
+SCRAP_TEXTS = st.lists(
+    st.lists(st.sampled_from(_SCRAPS), max_size=25).map("".join), min_size=1, max_size=8
+)
+
 # Names that the operators use inside or return, as columns of an input.
 CLASHING = (
     "score verdict offending ids start length offset row key origin position ticket piece ends "
     "digest content members salt keep_id kept_digest kept class_id node bucket leaving_id count "
     "text_hash host path log_odds text_score word n vector query_id rank sequence_id label "
-    "keys found best rule lane task is_query cluster distance least"
+    "keys found best rule lane task is_query cluster distance least bits stays"
 ).split()
 
 

@@ -3,6 +3,7 @@
 import base64
 import itertools
 import math
+import pickle
 from collections import Counter
 from functools import cache
 
@@ -18,12 +19,16 @@ from chaincrew.llm import tokenizing
 from chaincrew.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_texts
 from chaincrew.llm.packing import PackingRules, best_cuts, pack_documents
 from chaincrew.llm.token_files import TokenSequences, read_token_files, write_token_files
-from tests.llm.samples import ODD_ROWS, documents, ids_of, prose, tokenizer_pair, vocabulary
-
-_SCRAPS = [*" \n\t\r.,!'s0aaZéΣ×÷-%<中😀 \u0085 　́\x1c\x00", "  ", "'ll", "the", "..."]
-TEXTS = st.lists(
-    st.lists(st.sampled_from(_SCRAPS), max_size=25).map("".join), min_size=1, max_size=8
+from tests.llm.samples import (
+    ODD_ROWS,
+    SCRAP_TEXTS,
+    documents,
+    ids_of,
+    prose,
+    tokenizer_pair,
+    vocabulary,
 )
+
 RANK_FILES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
 shared_pair = cache(tokenizer_pair)
 
@@ -44,7 +49,7 @@ def encoded_lists(encoder, texts):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=300)
-@given(texts=TEXTS)
+@given(texts=SCRAP_TEXTS)
 def test_word_by_word_equals_the_whole_text(name, texts):
     encoder, plain = shared_pair(name)
     assert encoded_lists(encoder, texts) == [plain(text) for text in texts]
@@ -66,7 +71,7 @@ def test_a_tokenizer_that_splits_differently_gets_whole_texts():
 
 @pytest.mark.parametrize("name", RANK_FILES)
 @settings(deadline=None, max_examples=100)
-@given(texts=TEXTS)
+@given(texts=SCRAP_TEXTS)
 def test_replayed_merges_equal_tiktoken(name, texts):
     bpe, plain = bpe_pair(name)
     assert encoded_lists(bpe, texts) == [plain.encode_ordinary(text) for text in texts]
@@ -111,7 +116,7 @@ def test_token_files_round_trip(spread_out, tmp_path, rows):
     assert unmasked == [token for row in found for token in row[1:]]
 
 
-def test_sequences_are_read_without_copying(spark, tmp_path):
+def test_sequences_are_read_without_copying_or_reopening(spark, tmp_path, monkeypatch):
     encoder, _ = shared_pair("byte_bpe_50k.json")
     write_token_files(documents(spark, [(1, prose(1, 9000))]), str(tmp_path), encoder, 70_000)
     sequences = TokenSequences(str(tmp_path))
@@ -119,6 +124,9 @@ def test_sequences_are_read_without_copying(spark, tmp_path):
     ids, mask = sequences[len(sequences) - 1]
     assert pa.total_allocated_bytes() <= allocated and not ids.flags.owndata
     assert ids[mask.true_count - 1] == 70_000
+    first = pickle.loads(pickle.dumps(sequences))[0][0]
+    monkeypatch.delattr(pa, "memory_map")
+    assert np.array_equal(sequences[0][0], first)
 
 
 @given(st.lists(st.tuples(st.integers(1, 10), st.sampled_from([0, 3, 25])), min_size=1, max_size=9))

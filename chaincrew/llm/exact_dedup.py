@@ -2,20 +2,26 @@
 
 Copies are combined in three stages: inside each task, then within salted groups of a digest, then
 among the salts' winners. A digest only brings texts together; every stage compares them in full.
+
+The digests are counted first, in narrow rows. A text whose digest occurs once has nothing to be
+compared with and goes through the stages without its content, so only possible copies are shuffled.
 """
 
 import hashlib
 from collections import defaultdict
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaincrew.llm.corpus import texts_of, whole_text
+from chaincrew.llm.sieve import sift
 from chaincrew.llm.tasks import map_portions
 from chaincrew.llm.words import collapse_spaces
+from chaincrew.operators.joins import lookup
 from chaincrew.sources.workspace import materialize
 
 # The most digests that are salted, and so broadcast. Any other has a smaller share of the rows
@@ -39,16 +45,64 @@ def exact_groups(
     count and get the same answer. A null id loses to any other, and stays if its group has no
     other.
 
-    A digest is salted if it leaves the first stage more than ``n_salts`` times. The others are
-    settled in the second, so nearly all text is shuffled only once.
+    A digest is salted if more than ``n_salts`` rows have it; others are settled a stage earlier.
     """
-    local = map_portions(
-        texts_of(docs),
-        partial(_combine_locally, digest),
-        "digest string, content binary, members array<long>",
-        portion_bytes=_LOCAL_BYTES,
+    census = _Census.take(docs, digest)
+    suspects, _ = sift(texts_of(docs), census.sharing_ids)
+    _, unique = sift(census.digests, census.sharing_ids)
+    alone = unique.selectExpr("digest", "X'' AS content", "array(doc_id) AS members")
+    return _combine(_local_groups(suspects, digest).union(alone), census.counts, n_salts)
+
+
+def drop_exact_copies(docs: DataFrame, n_salts: int = 32) -> DataFrame:
+    """One row, with all its columns, for each group of ``exact_groups``: the one that stays.
+
+    A row that stays and is repeated comes out once. Rows without a copy are not shuffled.
+    """
+    census = _Census.take(docs, sha256_hex)
+    suspects, unique = sift(docs, census.sharing_ids)
+    local = _local_groups(texts_of(suspects), sha256_hex)
+    winners = _combine(local, census.counts, n_salts).where("kept")
+    staying = winners.selectExpr("keep_id", "digest AS kept_digest")
+    # Single spaces are left unmatched, which spares nearly all replacements.
+    normalized = F.regexp_replace(whole_text(), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    keyed = suspects.select(
+        F.struct(F.col("doc_id").cast("long"), F.sha2(normalized, 256)).alias("key"),
+        F.struct("*").alias("row"),
     )
-    merged = materialize(_merge_salted(local, n_salts), "salted-groups")
+    stays = F.col("key") == F.struct("keep_id", "kept_digest")
+    kept = keyed.dropDuplicates(["key"]).join(staying, stays, "left_semi")
+    return unique.union(kept.select("row.*"))
+
+
+class _Census(NamedTuple):
+    """Each row's digest, the ``count`` of every digest that is shared, and the ids with one."""
+
+    digests: DataFrame
+    counts: DataFrame
+    sharing_ids: DataFrame
+
+    @classmethod
+    def take(cls, docs: DataFrame, digest: Callable[[bytes], str]) -> "_Census":
+        def describe(portion: pa.RecordBatch) -> dict:
+            contents = collapse_spaces(portion["text"]).to_pylist()
+            return {"doc_id": portion["doc_id"], "digest": list(map(digest, contents))}
+
+        digests = map_portions(texts_of(docs), describe, "doc_id long, digest string")
+        digests = materialize(digests, "digests")
+        counts = materialize(digests.groupBy("digest").count().where("count > 1"), "shared-digests")
+        return cls(digests, counts, lookup(digests, counts, "digest", "left_semi").select("doc_id"))
+
+
+def _local_groups(texts: DataFrame, digest: Callable[[bytes], str]) -> DataFrame:
+    combine = partial(_combine_locally, digest)
+    columns = "digest string, content binary, members array<long>"
+    return map_portions(texts, combine, columns, portion_bytes=_LOCAL_BYTES)
+
+
+def _combine(local: DataFrame, counts: DataFrame, n_salts: int) -> DataFrame:
+    """Take the tasks' groups through the salted and the global stage."""
+    merged = materialize(_merge_salted(local, counts, n_salts), "salted-groups")
     same_text = Window.partitionBy("digest", "content")
     overall = merged.where("content IS NOT NULL").select(
         "digest",
@@ -65,23 +119,6 @@ def exact_groups(
     )
 
 
-def drop_exact_copies(docs: DataFrame, n_salts: int = 32) -> DataFrame:
-    """One row, with all its columns, for each group of ``exact_groups``: the one that stays.
-
-    A row that stays and is repeated comes out once.
-    """
-    winners = exact_groups(docs, n_salts).where("kept")
-    staying = winners.selectExpr("keep_id", "digest AS kept_digest")
-    # Single spaces are left unmatched, which spares nearly all replacements.
-    normalized = F.regexp_replace(whole_text(), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
-    keyed = docs.select(
-        F.struct(F.col("doc_id").cast("long"), F.sha2(normalized, 256)).alias("key"),
-        F.struct("*").alias("row"),
-    )
-    stays = F.col("key") == F.struct("keep_id", "kept_digest")
-    return keyed.dropDuplicates(["key"]).join(staying, stays, "left_semi").select("row.*")
-
-
 def _combine_locally(digest: Callable[[bytes], str], portion: pa.RecordBatch) -> dict:
     groups = defaultdict(list)
     contents = collapse_spaces(portion["text"]).to_pylist()
@@ -94,14 +131,14 @@ def _combine_locally(digest: Callable[[bytes], str], portion: pa.RecordBatch) ->
     }
 
 
-def _merge_salted(local: DataFrame, n_salts: int) -> DataFrame:
+def _merge_salted(local: DataFrame, counts: DataFrame, n_salts: int) -> DataFrame:
     """Give each local group the winner and size of its salt, which is -1 if the digest has none.
 
     ``variant`` tells apart texts that share a digest. Content is kept once per salt, for the last
     stage; member lists are never concatenated.
     """
-    counts = local.groupBy("digest").count().where(F.col("count") > n_salts)
-    widespread = counts.orderBy(F.desc("count"), "digest").limit(_MAX_SALTED)
+    hot = counts.where(F.col("count") > n_salts)
+    widespread = hot.orderBy(F.desc("count"), "digest").limit(_MAX_SALTED)
     salt = F.when(F.col("count").isNull(), -1).otherwise(F.pmod(F.hash("members"), F.lit(n_salts)))
     salted = local.join(F.broadcast(widespread), "digest", "left").withColumn("salt", salt)
     by_content = Window.partitionBy("digest", "salt").orderBy("content")

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaincrew.functions.expressions import named
-from chaincrew.llm.arrays import owners, row_sums, run_bounds, to_flat
-from chaincrew.llm.corpus import MAX_EXAMPLES, labelled_examples, whole_text
+from chaincrew.llm.arrays import bounds_of, owners, row_sums, run_bounds, to_flat
+from chaincrew.llm.corpus import MAX_EXAMPLES, labelled_examples, text_hash, whole_text
+from chaincrew.llm.sieve import sift
 from chaincrew.llm.tasks import map_portions, text_function
-from chaincrew.llm.words import Words
+from chaincrew.llm.words import Words, in_pieces
 from chaincrew.operators.joins import lookup
 from chaincrew.sources.workspace import materialize
 
@@ -42,47 +43,53 @@ _WITH_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """A row per text on its signs, word lengths and repetition, alike in every language."""
+    tallies, hashes = np.zeros((len(texts), len(_BYTE_KINDS) + 5), np.int64), []
+    for text_of, pieces in in_pieces(texts):
+        words = Words.between_spaces(pc.ascii_lower(pieces))
+        hashes.append(words.hashes())
+        np.add.at(tallies, text_of, _tally(pieces, words))
+    by_kind, (n_words, n_short, n_long, n_letters) = tallies[:, :-4], tallies[:, -4:].T
+    hashes, bounds, per_word = np.concatenate(hashes), bounds_of(n_words), np.maximum(n_words, 1)
+    text_of = owners(bounds)
+    n_distinct, top_count = _variety(hashes, text_of, len(texts))
+    pairs = np.roll(hashes, 1)
+    pairs[bounds[:-1][n_words > 0]] = 0
+    n_doubled = np.bincount(text_of[hashes == pairs], minlength=len(texts))
+    pairs *= np.uint64(3)
+    pairs += hashes
+    n_distinct_pairs, _ = _variety(pairs, text_of, len(texts))
+    repeats = [n_words - n_distinct, n_words - n_distinct_pairs, np.maximum(top_count - 1, 0)]
+    return np.column_stack(
+        [
+            np.sqrt(by_kind / np.maximum(by_kind.sum(axis=1), 1)[:, None]),
+            np.sqrt(np.array([n_short, n_long, n_doubled, *repeats]) / per_word).T,
+            np.log1p(n_letters / per_word),
+            np.log(per_word),
+            n_words == 0,
+        ]
+    )
+
+
+def _tally(texts: pa.Array, words: Words) -> np.ndarray:
+    """Per text, its bytes of each kind, and its words: all, short, long, and their bytes."""
     data, bounds = to_flat(texts)
     kinds = np.full(256, len(_BYTE_KINDS))
     for kind, members in enumerate(_BYTE_KINDS):
         kinds[list(members)] = kind
-    n_kinds = len(_BYTE_KINDS) + 1
+    n_kinds, lengths = len(_BYTE_KINDS) + 1, words.ends - words.starts
     by_kind = np.bincount(
         owners(bounds) * n_kinds + kinds.take(data), minlength=len(texts) * n_kinds
     )
-    byte_shares = by_kind.reshape(-1, n_kinds) / np.maximum(np.diff(bounds), 1)[:, None]
-
-    words = Words.between_spaces(pc.ascii_lower(texts))
-    hashes, lengths, text_of = words.hashes(), words.ends - words.starts, owners(words.bounds)
-    n_words = np.maximum(np.diff(words.bounds), 1)
-    previous = np.roll(hashes, 1)
-    previous[words.bounds[:-1][np.diff(words.bounds) > 0]] = 0
-    n_distinct, top_count = _variety(hashes, text_of, len(texts))
-    n_distinct_pairs, _ = _variety(hashes + previous * np.uint64(3), text_of, len(texts))
-    word_counts = [
-        row_sums(lengths <= 3, words.bounds),
-        row_sums(lengths > 12, words.bounds),
-        row_sums(hashes == previous, words.bounds),
-        np.diff(words.bounds) - n_distinct,
-        np.diff(words.bounds) - n_distinct_pairs,
-        np.maximum(top_count - 1, 0),
-    ]
-    return np.column_stack(
-        [
-            np.sqrt(byte_shares),
-            np.sqrt(np.array(word_counts) / n_words).T,
-            np.log1p(row_sums(lengths, words.bounds) / n_words),
-            np.log(n_words),
-            np.diff(words.bounds) == 0,
-        ]
-    )
+    sums = [row_sums(of, words.bounds, np.int64) for of in (lengths <= 3, lengths > 12, lengths)]
+    return np.column_stack([by_kind.reshape(-1, n_kinds), np.diff(words.bounds), *sums])
 
 
 def _variety(
     hashes: np.ndarray, text_of: np.ndarray, n_texts: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per text, the number of distinct hashes and the count of the commonest."""
-    keys = np.sort(text_of << 40 | (hashes >> np.uint64(24)).view(np.int64))
+    keys = text_of << 40 | (hashes >> np.uint64(24)).view(np.int64)
+    keys.sort()
     runs = run_bounds(keys)
     text = keys[runs[:-1]] >> 40
     top_count = np.zeros(n_texts, np.int64)
@@ -115,16 +122,20 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from up to ``max_examples`` documents whose ``label`` is 1 for good or 0.
 
-    Null labels are ignored. Without examples every text gets even odds, and so is kept.
+    Null labels are ignored. Without examples every text gets even odds, and so is kept. Of rows
+    that share an id, that with the least hash of its text is the example.
     """
 
     def describe(examples: pa.RecordBatch) -> dict:
         statistics = list(text_statistics(examples["text"]))
-        return {"doc_id": examples["doc_id"], "label": examples["label"], "statistics": statistics}
-
-    examples = labelled_examples(docs, labels, max_examples)
-    described = map_portions(examples, describe, "doc_id long, label int, statistics array<double>")
-    sample = described.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+        return {name: examples[name] for name in kept} | {"statistics": statistics}
+
+    kept = ("doc_id", "text_hash", "label")
+    examples = labelled_examples(docs, labels, max_examples).select("*", text_hash())
+    columns = "doc_id long, text_hash long, label int, statistics array<double>"
+    described = map_portions(examples, describe, columns).groupBy("doc_id", "label")
+    single = described.agg(*named(statistics="min_by(statistics, text_hash)"))
+    sample = single.toArrow().sort_by("doc_id")
     statistics = pc.list_flatten(sample["statistics"]).to_numpy().reshape(-1, _N_STATISTICS)
     seen = statistics if len(sample) else np.zeros((1, _N_STATISTICS))
     center, spread = seen.mean(axis=0), seen.std(axis=0) + 0.02
@@ -168,37 +179,40 @@ def score_quality(docs: DataFrame, model: QualityModel, host: Column, path: Colu
     once. Every row is scored and counted, repeated or without an id; a null text is empty, and a
     long one is read whole. Null hosts and paths count as the one with an empty name.
     """
-    evidence = materialize(_evidence(docs, model, host, path, F.col("doc_id")), "quality-evidence")
-    scored = _with_posteriors(evidence, evidence)
+    scored = _with_posteriors(_evidence(docs, model, _site(host, path), F.col("doc_id")))
     return scored.select("doc_id", "score", "text_score", "host_rate", "path_rate")
 
 
 def drop_low_quality(
     docs: DataFrame, model: QualityModel, host: Column, path: Column, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows that reach the threshold in ``score_quality``, unchanged. Texts are read twice."""
-    rows = _evidence(docs, model, host, path, F.struct("*").alias("row"))
-    scored = _with_posteriors(rows, _evidence(docs, model, host, path))
-    return scored.where(F.col("score") >= threshold).select("row.*")
+    """The rows that reach the threshold in ``score_quality``, unchanged.
 
+    Each text is judged once. Only rows that may be rejected are then joined with their verdict.
+    """
+    site = _site(host, path)
+    key = F.struct("doc_id", F.xxhash64(whole_text(), *site).alias("content")).alias("key")
+    scored = _with_posteriors(_evidence(docs, model, site, key))
+    rejected = materialize(scored.where(F.col("score") < threshold).select("key"), "rejected")
+    suspects, clear = sift(docs, rejected.select("key.doc_id"))
+    staying = suspects.select(key, F.struct("*").alias("row")).join(rejected, "key", "left_anti")
+    return clear.union(staying.select("row.*"))
 
-def _evidence(
-    docs: DataFrame, model: QualityModel, host: Column, path: Column, *carried: Column
-) -> DataFrame:
+
+def _site(host: Column, path: Column) -> list[Column]:
+    return [F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path")]
+
+
+def _evidence(docs: DataFrame, model: QualityModel, site: list[Column], key: Column) -> DataFrame:
+    """A narrow stored row for each document, with what its text says of it."""
     judge = text_function(docs.sparkSession, model.judge, "log_odds double")
-    judged = docs.select(
-        *carried,
-        F.coalesce(host, F.lit("")).alias("host"),
-        F.coalesce(path, F.lit("")).alias("path"),
-        judge(whole_text())["log_odds"].alias("log_odds"),
-    )
-    return judged.withColumn("text_score", _chance(F.col("log_odds")))
+    judged = docs.select(key, *site, judge(whole_text())["log_odds"].alias("log_odds"))
+    stored = materialize(judged, "quality-evidence")
+    return stored.withColumn("text_score", _chance(F.col("log_odds")))
 
 
-def _with_posteriors(rows: DataFrame, corpus: DataFrame) -> DataFrame:
-    paths = corpus.groupBy("host", "path").agg(
-        *named(path_n="count(*)", path_good="sum(text_score)")
-    )
+def _with_posteriors(rows: DataFrame) -> DataFrame:
+    paths = rows.groupBy("host", "path").agg(*named(path_n="count(*)", path_good="sum(text_score)"))
     paths = materialize(paths, "paths")
     hosts = paths.groupBy("host").agg(*named(host_n="sum(path_n)", host_good="sum(path_good)"))
     sites = materialize(lookup(paths, hosts, "host"), "sites")

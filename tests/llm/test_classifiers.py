@@ -1,7 +1,7 @@
 """Toxicity and quality: held-out accuracy, what the methods promise, and odd rows."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import partial
 
 import numpy as np
@@ -198,6 +198,68 @@ def test_sites_shift_scores_and_sparse_ones_are_shrunk(spread_out, quality):
     assert probes["new.test/a"].score == pytest.approx(probes["new.test/a"].text_score)
 
 
+def plain_posteriors(rows):
+    """Scores and rates from each document's host, path and text score, by the textbook sums."""
+    n, members = len(rows), defaultdict(list)
+    for host, path, good in rows:
+        for site in ((), (host,), (host, path)):
+            members[site].append(good)
+    size = {site: len(goods) for site, goods in members.items()}
+    mean = {site: sum(goods) / len(goods) for site, goods in members.items()}
+    hosts, paths = ([site for site in members if len(site) == depth] for depth in (1, 2))
+    rate = (n * mean[()] + 0.5) / (n + 1)
+    noise = rate * (1 - rate)
+
+    def beyond_chance(sites, n_parents):
+        squares = sum(size[site] * (mean[site] - mean[site[:-1]]) ** 2 for site in sites)
+        return squares - (len(sites) - n_parents) * noise
+
+    within = sum(size[path] ** 2 / size[path[:1]] for path in paths)
+    of_paths = beyond_chance(paths, len(hosts)) / (n - within)
+    inherited = of_paths * (within - sum(size[path] ** 2 for path in paths) / n)
+    of_hosts = (beyond_chance(hosts, 1) - inherited) / (n - sum(size[h] ** 2 for h in hosts) / n)
+    strengths = [noise / variance - 1 for variance in (of_hosts, of_paths)]
+    assert all(2 < strength < 100 for strength in strengths)
+    for host, path, good in rows:
+        rates = [rate]
+        for site, strength in zip(((host,), (host, path)), strengths, strict=True):
+            others = sum(members[site]) - good
+            rates.append((others + strength * rates[-1]) / (size[site] - 1 + strength))
+        for_good, for_bad = good * rates[2] / rate, (1 - good) * (1 - rates[2]) / (1 - rate)
+        yield for_good / (for_good + for_bad), good, *rates[1:]
+
+
+def test_posteriors_equal_a_plain_calculation(spark, quality):
+    shares_good = {"a": [0.9, 0.6, 0.8], "b": [0.2, 0.45], "c": [0.8, 0.5, 0.6], "d": [0.5]}
+    rows = []
+    for host, shares in shares_good.items():
+        for path, share in enumerate(shares):
+            size = 45 - 20 * path
+            kinds = [prose if n < share * size else junk for n in range(size)]
+            rows += [(n, kind(n), host, str(path)) for n, kind in enumerate(kinds, len(rows))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, host string, path string")
+    found = sorted(score_quality(docs, quality, F.col("host"), F.col("path")).collect())
+    evidence = [(*row[2:], one.text_score) for row, one in zip(rows, found, strict=True)]
+    assert np.array(found)[:, 1:] == pytest.approx(np.array([*plain_posteriors(evidence)]))
+
+
+def test_of_rows_that_share_an_id_the_same_one_is_learned_in_any_order(spark):
+    rows = [(n // 2, junk(n) if n % 3 else prose(n)) for n in range(40)]
+    labels = spark.range(20).selectExpr("id AS doc_id", "id % 2 AS label")
+    one, other = (fit_quality(documents(spark, some), labels) for some in (rows, rows[::-1]))
+    assert one.weights == pytest.approx(other.weights)
+
+
+def test_a_score_at_the_threshold_counts_as_toxic(spark, toxicity):
+    docs = documents(spark, [(1, INSULTS[0])])
+    score = score_toxicity(docs, toxicity).first().score
+    kept = [drop_toxic(docs, toxicity, at).count() for at in (score, math.nextafter(score, 2))]
+    assert kept == [0, 1]
+    scored = spark.createDataFrame([(1, 0.7), (0, math.nextafter(0.7, 0))], ["doc_id", "score"])
+    decided = queries._with_decisions(scored, toxicity_module.THRESHOLD)
+    assert tuples(decided, "doc_id", "predicted") == [(0, 0), (1, 1)]
+
+
 def test_sites_that_do_not_differ_change_nothing(spark, quality):
     rows = [(i, junk(i) if i % 5 == 0 else prose(i)) for i in range(300)]
     host, path = (F.expr(f"string(doc_id % {n})") for n in (3, 4))

@@ -11,6 +11,8 @@ from chaincrew.operators.graphs import connected_components
 from chaincrew.operators.sizing import apply_by_size
 from chaincrew.sources.workspace import materialize
 
+LINK = "source long, target long"
+
 
 def lowest_linked(links: DataFrame) -> DataFrame:
     """Each ``node`` among ``source`` and ``target``, with the lowest id in its ``component``.

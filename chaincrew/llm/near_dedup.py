@@ -1,19 +1,21 @@
 """Classes of near copies, found by Order MinHash and verified by banded alignment.
 
 Two texts are linked if they share a signature and their alignment reaches the threshold; classes
-are the connected components. No bucket is capped, yet its pairs are never listed:
+are the connected components. No bucket is capped or sampled, yet its pairs are never listed:
 
 1. Texts with the same words become one node.
 2. Every member of a bucket is aligned with the bucket's leader. A bucket whose other members then
    lie in one class is settled, however large it is.
-3. In the other buckets, a text that shares too few shingles with all other classes together cannot
-   have a further link. That clears the texts that merely hold a common passage.
-4. The rest meet in tiles of bounded size. Pairs inside a class are skipped, the largest class of a
-   neighborhood never meets itself, and a tile returns only links that join two classes. A bitmap
-   of each text rules out most pairs before they are aligned, and never a similar one.
+3. The shingles of the texts in the other buckets are counted. If those that many texts have do not
+   make up enough of a text, it can only be linked with the few that share its rare shingles. That
+   settles texts around a common passage, and pages that fill a template with their own content.
+4. What is left consists of stock phrases alone. It follows new leaders for as long as that joins
+   many classes, and then meets in tiles of bounded size.
+
+The first three steps take work in proportion to the text.
 """
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,35 +28,35 @@ from pyspark.sql import functions as F
 
 from chaincrew.functions.expressions import named
 from chaincrew.llm import order_minhash
-from chaincrew.llm.arrays import bounds_of, from_flat, owners, row_sums
-from chaincrew.llm.components import lowest_linked
+from chaincrew.llm.arrays import bounds_of, from_flat
+from chaincrew.llm.components import LINK, lowest_linked
 from chaincrew.llm.corpus import text_hash, texts_of
+from chaincrew.llm.near_tiles import Tiling, link_in_tiles
+from chaincrew.llm.sieve import sift
 from chaincrew.llm.tasks import map_portions
-from chaincrew.llm.words import Words, collapse_spaces
+from chaincrew.llm.words import Words, in_pieces
 from chaincrew.operators.joins import lookup
 from chaincrew.sources.workspace import materialize
 
-_LINK = "source long, target long"
+# New leaders are followed as long as the last ones left at most this share of the classes.
+_WORTH_REPEATING = 0.8
 
 
 @dataclass(frozen=True)
 class NearCopyRules:
     """What makes a near copy, and how candidates are found.
 
-    With 32 signatures of four minima, a pair at similarity 0.8 is missed less than once in a
-    million if it has some tens of words, and once in a thousand if it has only a handful.
-    A side of a tile holds about ``tile_shingles``.
+    With 40 signatures of three minima, a copy of some hundred words is missed about once in 100,000
+    if one word in twenty was changed, and once in twenty if one in ten was. A shingle is rare if
+    it occurs at most ``rare_count`` times among the unsettled texts.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    n_signatures: int = 32
-    n_minima: int = 4
-    tile_shingles: int = 200_000
-
-    def sequence(self, words: bytes) -> np.ndarray:
-        """The shingles of a text's stored word hashes."""
-        return order_minhash.shingles(np.frombuffer(words, np.uint32), self.shingle_words)
+    n_signatures: int = 40
+    n_minima: int = 3
+    rare_count: int = 16
+    tiling: Tiling = Tiling()
 
 
 def near_copy_classes(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) -> DataFrame:
@@ -84,39 +86,43 @@ def near_copy_classes(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) -
 
 def drop_near_copies(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) -> DataFrame:
     """The rows that ``near_copy_classes`` keeps, with all their columns, and repeats only once."""
-    leaving = near_copy_classes(docs, rules).groupBy("doc_id").agg(*named(stays="bool_or(kept)"))
-    leaving = materialize(leaving.where("NOT stays").selectExpr("doc_id AS leaving_id"), "leaving")
+    ids = near_copy_classes(docs, rules).groupBy("doc_id")
+    verdicts = ids.agg(*named(stays="bool_or(kept)", n_rows="count(*)"))
+    doubtful = materialize(verdicts.where("NOT stays OR n_rows > 1"), "doubtful")
+    suspects, clear = sift(docs, doubtful.select("doc_id"))
     doc_id = F.col("doc_id").cast("long")
-    keyed = docs.select(
+    keyed = suspects.select(
         doc_id,
         # Rows without an id are spread by their text. Both steps below share this one shuffle.
         F.coalesce(doc_id, text_hash()).alias("key"),
         text_hash(),
         F.struct("*").alias("row"),
     )
+    leaving = doubtful.where("NOT stays").selectExpr("doc_id AS leaving_id")
     leaves = (F.col("key") == F.col("leaving_id")) & F.col("doc_id").isNotNull()
     staying = keyed.join(leaving, leaves, "left_anti")
-    return staying.dropDuplicates(["key", "text_hash"]).select("row.*")
+    return clear.union(staying.dropDuplicates(["key", "text_hash"]).select("row.*"))
 
 
 def _link_buckets(nodes: DataFrame, texts: DataFrame, rules: NearCopyRules) -> DataFrame:
     """The ``component`` of every ``node`` that has a link."""
-    compared = _with_words(_in_mixed_buckets(nodes.selectExpr("*", "node AS class_id")), texts)
-    pairs = compared.selectExpr("node", "words", "explode(array_remove(leaders, node)) AS leader")
-    spelled = pairs.join(compared.selectExpr("node AS leader", "words AS leader_words"), "leader")
-    links = map_portions(spelled, partial(_align_with_leaders, rules), _LINK, sized_by="words")
-    classes = lowest_linked(links)
-
-    # A leader has now met all of its bucket, so it leaves it.
-    followers = compared.join(classes, "node", "left").selectExpr(
-        "node", "coalesce(component, node) AS class_id", "followed AS buckets"
-    )
-    words, unsettled = compared.select("node", "words"), _in_mixed_buckets(followers)
-    if not unsettled.isEmpty():
-        unsettled = _in_mixed_buckets(_still_linkable(unsettled, words, rules))
+    unsettled = _in_mixed_buckets(nodes.selectExpr("*", "node AS class_id"))
+    words = _words_of(unsettled, texts)
+    classes = lowest_linked(_verify(_with_leaders(unsettled), words, rules))
+    unsettled = _in_mixed_buckets(_followers(unsettled, classes))
     if unsettled.isEmpty():
         return classes
-    return lowest_linked(_link_in_tiles(unsettled, words, rules).union(classes))
+    pairs, formulaic = _split_by_rarity(unsettled, words, rules)
+    enough, before = 2 * rules.tiling.block_texts, math.inf
+    while enough < (left := formulaic.select("class_id").distinct().count()) <= before:
+        unsettled, before = _in_mixed_buckets(formulaic), _WORTH_REPEATING * left
+        classes = lowest_linked(_verify(_with_leaders(unsettled), words, rules).union(classes))
+        formulaic = _followers(unsettled, classes)
+    links = _verify(pairs, words, rules).union(classes)
+    if left > 1:
+        alignment = rules.shingle_words, rules.threshold
+        links = links.union(link_in_tiles(formulaic, words, *alignment, rules.tiling))
+    return lowest_linked(links)
 
 
 def _in_mixed_buckets(nodes: DataFrame) -> DataFrame:
@@ -137,145 +143,124 @@ def _in_mixed_buckets(nodes: DataFrame) -> DataFrame:
     return materialize(mixed.groupBy("node", "class_id").agg(*lists), "unsettled")
 
 
-def _with_words(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the word hashes to the few nodes that take part in any comparison."""
+def _with_leaders(unsettled: DataFrame) -> DataFrame:
+    return unsettled.selectExpr("node AS source", "explode(array_remove(leaders, node)) AS target")
+
+
+def _followers(unsettled: DataFrame, classes: DataFrame) -> DataFrame:
+    """The nodes in their new classes. A leader has now met all of its bucket, so it leaves it."""
+    return unsettled.join(classes, "node", "left").selectExpr(
+        "node", "coalesce(component, node) AS class_id", "followed AS buckets", "leaders"
+    )
+
+
+def _words_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The word hashes of the few nodes that take part in any comparison."""
 
     def spell(part: pa.RecordBatch) -> dict:
-        return {name: part[name] for name in kept} | {"words": _word_hashes(part["text"])}
-
-    kept = ("node", "leaders", "followed")
-    chosen = texts.withColumnRenamed("doc_id", "node").join(nodes.select(*kept), "node")
-    columns = "node long, leaders array<long>, followed array<long>, words binary"
-    return materialize(map_portions(chosen, spell, columns).distinct(), "compared")
-
-
-def _still_linkable(nodes: DataFrame, words: DataFrame, rules: NearCopyRules) -> DataFrame:
-    """The nodes of which enough shingles also occur in some other class."""
-    spelled = nodes.select("node", "class_id").join(words, "node")
-    columns = "node long, class_id long, n_shingles long, shingle long"
-    found = map_portions(spelled, partial(_list_shingles, rules), columns, sized_by="words")
-    spans = found.groupBy("shingle").agg(*named(mixed="min(class_id) < max(class_id)"))
-    foreign = lookup(found, spans.where("mixed").select("shingle"), "shingle", "left_semi")
-    enough = named(enough=f"count(*) + 1e-9 >= {rules.threshold} * min(n_shingles)")
-    return nodes.join(foreign.groupBy("node").agg(*enough).where("enough"), "node", "left_semi")
-
-
-def _link_in_tiles(unsettled: DataFrame, words: DataFrame, rules: NearCopyRules) -> DataFrame:
-    """Links between the classes of each neighborhood, a set of nodes that buckets connect."""
-    areas = lowest_linked(unsettled.selectExpr("node AS source", "explode(leaders) AS target"))
-    nodes = words.join(unsettled, "node").join(areas.withColumnRenamed("component", "area"), "node")
-    weights = nodes.groupBy("area", "class_id").agg(*named(weight="sum(length(words) div 4)"))
-    grids = weights.groupBy("area").agg(
-        *named(
-            main_class="max(struct(weight, class_id)).class_id",
-            n_rows=f"ceil((sum(weight) - max(weight)) / {rules.tile_shingles})",
-            n_columns=f"ceil(sum(weight) / {rules.tile_shingles})",
-        )
+        hashes, bounds = _word_hashes(part["text"])
+        return {"node": part["doc_id"], "words": from_flat(hashes.astype(np.uint32), bounds)}
+
+    likely, _ = sift(texts, nodes.select("node"))
+    spelled = map_portions(likely, spell, "node long, words binary")
+    return materialize(spelled.join(nodes, "node", "left_semi").distinct(), "compared")
+
+
+def _verify(pairs: DataFrame, words: DataFrame, rules: NearCopyRules) -> DataFrame:
+    """Those pairs of ``source`` and ``target`` whose alignment reaches the threshold."""
+
+    def align(part: pa.RecordBatch) -> dict:
+        sides = zip(*[_unpacked(part[f"{end}_words"]) for end in ends], strict=True)
+        size, threshold = rules.shingle_words, rules.threshold
+        similar = [order_minhash.aligns(a, b, size, threshold) for a, b in sides]
+        return {end: part[end].filter(similar) for end in ends}
+
+    ends = ("source", "target")
+    for end in ends:
+        pairs = pairs.join(words.toDF(end, f"{end}_words"), end)
+    # Texts of very different lengths need not be read.
+    n_words = "length(source_words) div 4, length(target_words) div 4"
+    needed = f"greatest({rules.threshold} * greatest({n_words}), {rules.shingle_words})"
+    comparable = pairs.where(f"least({n_words}) >= {needed}")
+    return map_portions(comparable, align, LINK, sized_by="source_words")
+
+
+def _split_by_rarity(
+    unsettled: DataFrame, words: DataFrame, rules: NearCopyRules
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs that rare shingles may link, and the nodes that common ones alone may.
+
+    A link needs shared shingles that cover enough of both texts, so none escapes both.
+    """
+    spelled = unsettled.select("node", "class_id").join(words, "node")
+    columns = "node long, class_id long, text long, n_words int, shingles array<long>"
+    listed = map_portions(spelled, partial(_list_shingles, rules), columns, sized_by="words")
+    found = listed.selectExpr("* EXCEPT (shingles)", "posexplode(shingles) AS (place, shingle)")
+    spans = found.groupBy("shingle").agg(
+        *named(mixed="min(class_id) < max(class_id)", rare=f"count(*) <= {rules.rare_count}")
+    )
+    size, text = rules.shingle_words, "PARTITION BY node, text"
+    in_order = f"OVER ({text} ORDER BY place)"
+    last_common = f"lag(if(rare, NULL, place)) IGNORE NULLS {in_order}"
+    steps = lookup(found, spans.where("mixed").drop("mixed"), "shingle").selectExpr(
+        "*",
+        f"least({size}, place - lag(place) {in_order}) AS step",
+        f"if(rare, 0, least({size}, place - {last_common})) AS common_step",
+        f"row_number() {in_order} = 1 AS is_first",
     )
-    placed = lookup(nodes, grids, "area")
-    row, column = "pmod(hash(node), n_rows)", "pmod(hash(node), n_columns)"
-    as_column = f"transform(sequence(0, n_rows - 1), i -> struct(i, {column}, false))"
-    as_row = f"transform(sequence(0, n_columns - 1), j -> struct({row}, j, true))"
-    tile = "array<struct<tile_row long, tile_column long, asks boolean>>"
-    as_column, as_row = F.expr(as_column).cast(tile), F.expr(as_row).cast(tile)
-    in_main_class = F.col("class_id") == F.col("main_class")
-    tiles = F.when(in_main_class, as_column).otherwise(F.concat(as_column, as_row))
-    dealt = placed.select("area", "class_id", "buckets", "words", F.inline(tiles))
+    covered = steps.selectExpr(
+        *("node", "class_id", "text", "shingle", "rare", "is_first"),
+        f"n_words * {rules.threshold} AS needed",
+        f"sum(step) OVER ({text}) AS n_shared",
+        f"sum(common_step) OVER ({text}) AS n_common",
+    )
+    linkable = materialize(covered.where("n_shared >= needed AND (rare OR is_first)"), "linkable")
+    a, b = (linkable.where("rare").alias(side) for side in "ab")
+    met = a.join(b, "shingle").where("a.class_id < b.class_id")
+    lacking = "greatest(a.needed, b.needed) - least(a.n_common, b.n_common)"
+    pairs = met.groupBy(*named(source="a.node", target="b.node"), "a.text", "b.text").agg(
+        *named(possible=f"{size} * count(*) >= min({lacking})")
+    )
+    formulaic = unsettled.join(linkable.where("n_common >= needed"), "node", "left_semi")
+    return pairs.where("possible").select("source", "target"), formulaic
 
-    def link(rows: pa.Table) -> pa.Table:
-        return _link_tile(rules, rows.filter(rows["asks"]), rows.filter(pc.invert(rows["asks"])))
 
-    return dealt.groupBy("area", "tile_row", "tile_column").applyInArrow(link, _LINK)
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, n_words = [], np.zeros(len(texts), np.int64)
+    for text_of, pieces in in_pieces(texts):
+        words = Words.between_spaces(pc.utf8_lower(pieces))
+        hashes.append(words.hashes())
+        np.add.at(n_words, text_of, np.diff(words.bounds))
+    return np.concatenate(hashes), bounds_of(n_words)
 
 
-def _word_hashes(texts: pa.Array) -> pa.Array:
-    words = Words.between_spaces(pc.utf8_lower(texts))
-    return from_flat(words.hashes().astype(np.uint32), words.bounds)
+def _unpacked(words: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(packed, np.uint32) for packed in words.to_pylist()]
 
 
 def _sketch(rules: NearCopyRules, part: pa.RecordBatch) -> dict:
-    spelled = _word_hashes(part["text"]).to_pylist()
+    hashes, bounds = _word_hashes(part["text"])
+    texts, size = np.split(hashes, bounds[1:-1]), rules.shingle_words
     multipliers = order_minhash.hash_functions(rules.n_signatures)
-    # The fingerprint is taken from the words themselves: short texts can share their word hashes.
-    tidy = pc.ascii_trim_whitespace(collapse_spaces(pc.utf8_lower(part["text"])).cast("string"))
+
+    def signatures(words: np.ndarray) -> np.ndarray:
+        sequence = order_minhash.shingles(words.astype(np.uint32), size)
+        return order_minhash.sketch(sequence, multipliers, rules.n_minima).view(np.int64)
+
     return {
         "doc_id": part["doc_id"],
-        "fingerprint": [xxhash.xxh128_digest(text) for text in tidy.cast("binary").to_pylist()],
-        "signatures": [
-            order_minhash.sketch(rules.sequence(words), multipliers, rules.n_minima).view(np.int64)
-            if len(words) >= 4 * rules.shingle_words
-            else np.empty(0, np.int64)
-            for words in spelled
-        ],
+        "fingerprint": list(map(xxhash.xxh128_digest, texts)),
+        "signatures": [signatures(words) if len(words) >= size else [] for words in texts],
     }
 
 
-def _align_with_leaders(rules: NearCopyRules, pairs: pa.RecordBatch) -> dict:
-    sides = (map(rules.sequence, pairs[side].to_pylist()) for side in ("words", "leader_words"))
-    similar = [order_minhash.aligns(a, b, rules.threshold) for a, b in zip(*sides, strict=True)]
-    return {"source": pairs["node"].filter(similar), "target": pairs["leader"].filter(similar)}
-
-
-def _labelled(
-    rules: NearCopyRules, rows: pa.RecordBatch | pa.Table
-) -> tuple[np.ndarray, np.ndarray]:
-    """The labelled shingles of all rows, and the rows' bounds."""
-    sequences = map(rules.sequence, rows["words"].to_pylist())
-    labelled = [order_minhash.label_occurrences(sequence) for sequence in sequences]
-    return np.concatenate(labelled), bounds_of([len(sequence) for sequence in labelled])
-
-
 def _list_shingles(rules: NearCopyRules, part: pa.RecordBatch) -> dict:
-    labelled, bounds = _labelled(rules, part)
-    row = owners(bounds)
+    texts = _unpacked(part["words"])
+    sequences = [order_minhash.shingles(words, rules.shingle_words) for words in texts]
     return {
-        "node": part["node"].take(row),
-        "class_id": part["class_id"].take(row),
-        "n_shingles": np.diff(bounds)[row],
-        "shingle": labelled.view(np.int64),
+        "node": part["node"],
+        "class_id": part["class_id"],
+        "text": [xxhash.xxh64_intdigest(words) >> 1 for words in texts],
+        "n_words": list(map(len, texts)),
+        "shingles": [sequence.view(np.int64) for sequence in sequences],
     }
-
-
-def _link_tile(rules: NearCopyRules, asking: pa.Table, offered: pa.Table) -> pa.Table:
-    links = list(_tile_links(rules, asking, offered)) if len(asking) and len(offered) else []
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["source", "target"])
-
-
-def _tile_links(
-    rules: NearCopyRules, asking: pa.Table, offered: pa.Table
-) -> Iterator[tuple[int, int]]:
-    """Just enough pairs of classes to join all that the tile's two sides link."""
-    rows = pa.concat_tables([asking, offered])
-    labelled, bounds = _labelled(rules, rows)
-    left, right = np.split(labelled, [bounds[len(asking)]])
-    # No text can match more shingles than it has in common with the whole other side.
-    most_matches = row_sums(np.concatenate([np.isin(left, right), np.isin(right, left)]), bounds)
-    parities = order_minhash.parity_bitmaps(labelled, bounds)
-    lengths, classes = np.diff(bounds), rows["class_id"].to_numpy().copy()
-    sequences = [rules.sequence(words) for words in rows["words"].to_pylist()]
-    for own, mates in enumerate(_bucket_mates(asking["buckets"], offered["buckets"])):
-        others = len(asking) + mates
-        others = others[classes[others] != classes[own]]
-        total = lengths[own] + lengths[others]
-        unshared = np.bitwise_count(parities[others] ^ parities[own]).sum(axis=1, dtype=np.int64)
-        possible = np.minimum((total - unshared) // 2, most_matches[others])
-        needed = order_minhash.matches_needed(total, rules.threshold)
-        others = others[np.minimum(possible, most_matches[own]) >= needed]
-        while len(others := others[classes[others] != classes[own]]):
-            other, others = others[0], others[1:]
-            if order_minhash.aligns(sequences[own], sequences[other], rules.threshold):
-                yield classes[own], classes[other]
-                classes[classes == classes[other]] = classes[own]
-
-
-def _bucket_mates(asking: pa.ChunkedArray, offered: pa.ChunkedArray) -> Iterator[np.ndarray]:
-    """For each asking list of buckets, the numbers of the offered lists that share one with it."""
-    buckets = pc.list_flatten(offered).to_numpy()
-    order = np.argsort(buckets)
-    buckets, holders = buckets[order], pc.list_parent_indices(offered).to_numpy()[order]
-    for own_buckets in asking.to_pylist():
-        is_mate = np.zeros(len(offered), bool)
-        spans = (np.searchsorted(buckets, own_buckets, side) for side in ("left", "right"))
-        for first, beyond in zip(*spans, strict=True):
-            is_mate[holders[first:beyond]] = True
-        yield np.flatnonzero(is_mate)

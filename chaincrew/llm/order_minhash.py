@@ -1,18 +1,21 @@
 """Order MinHash sketches of shingle sequences, and the banded alignment that verifies a match.
 
-The similarity of two sequences is the identity of their best alignment: matched shingles over all
-its columns, ``m / (len(a) + len(b) - m)``. Where shared text keeps its order, this is the Jaccard
-similarity of the shingles, counted with their repeats; moving text about lowers it.
+The similarity of two texts is the share of the longer one's words that their best alignment
+matches. As in seeded alignment, a word can only match if it lies in a shingle that both texts have,
+so the common words of unrelated sentences count for nothing. An edit costs its own word, and the
+few between it and another edit close by. Moving text about lowers the similarity too.
 """
 
-import math
+from collections import defaultdict
 
 import numpy as np
 
-from chaincrew.llm.arrays import owners, places, run_bounds, scramble
+from chaincrew.llm.arrays import bounds_of, owners, places, run_bounds, scramble
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_HASHES_AT_ONCE = 1 << 20
+_HASHES_AT_ONCE = 1 << 18
+# The columns of an alignment that advance together, as the bits of one integer.
+_STRIP = 8192
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -20,68 +23,63 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     count = max(len(words) - size + 1, 1)
     hashes = np.zeros(count, np.uint64)
     for offset in range(min(size, len(words))):
-        hashes = (hashes + words[offset : offset + count]) * _STEP
+        hashes += words[offset : offset + count]
+        hashes *= _STEP
     return scramble(hashes)
 
 
 def label_occurrences(sequence: np.ndarray) -> np.ndarray:
     """Make the shingles distinct by hashing in how often each has occurred before."""
-    ordered = np.sort(sequence)
-    if (ordered[1:] != ordered[:-1]).all():
+    if not len(at := _repeated(sequence)):
         return sequence
-    earlier = np.empty(len(sequence), np.uint64)
-    earlier[np.argsort(sequence, kind="stable")] = places(run_bounds(ordered))
-    return sequence ^ scramble(earlier)
+    labels = scramble(places(run_bounds(sequence[at])).view(np.uint64))
+    labelled = sequence.copy()
+    labelled[at] ^= labels
+    return labelled
 
 
 def hash_functions(count: int) -> np.ndarray:
-    """Odd multipliers, each of which permutes the 64-bit values in its own way."""
-    return scramble(np.arange(1, count + 1, dtype=np.uint64) * _STEP) | np.uint64(1)
+    """Odd multipliers, each of which permutes the 32-bit values in its own way."""
+    return scramble(np.arange(1, count + 1, dtype=np.uint64) * _STEP).astype(np.uint32) | 1
 
 
 def sketch(sequence: np.ndarray, multipliers: np.ndarray, n_minima: int) -> np.ndarray:
     """One signature per hash function: its smallest labelled shingles, hashed in text order.
 
-    Sequences of similarity ``s`` agree in a signature with a chance of about ``s ** n_minima``
-    (Marcais, DeBlasio, Pandey and Kingsford, 2019).
+    Sequences that share a fraction ``j`` of all their shingles, in the same order, agree in one
+    with a chance of about ``j ** n_minima`` (Marcais, DeBlasio, Pandey and Kingsford, 2019).
     """
-    labelled = label_occurrences(sequence)
+    labelled = label_occurrences(sequence).astype(np.uint32) | 1
     n_minima = min(n_minima, len(labelled))
     step = max(1, _HASHES_AT_ONCE // len(labelled))
     minima = np.empty((len(multipliers), n_minima), np.intp)
     for first in range(0, len(multipliers), step):
         permuted = multipliers[first : first + step, None] * labelled
-        minima[first : first + step] = np.argpartition(permuted, n_minima - 1)[:, :n_minima]
+        functions = np.arange(len(permuted))
+        for rank in range(n_minima):
+            minima[first : first + step, rank] = least = permuted.argmin(axis=1)
+            permuted[functions, least] = 0xFFFFFFFF
     minima.sort()
     return scramble(sequence[minima] @ np.cumprod(np.full(n_minima, _STEP)) + multipliers)
 
 
-def parity_bitmaps(labelled: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A row of bits for each sequence, one of which each of its labelled shingles has flipped.
+def matches_needed(n_words, threshold: float):
+    """The fewest matches that reach the threshold if the longer text has so many words."""
+    return np.ceil(n_words * threshold - 1e-9)
 
-    Shared shingles cancel, so two rows differ in no more bits than their sequences have unshared
-    shingles (Sandes, Teodoro and Melo, 2020). All rows together take about a byte a shingle.
-    """
-    n_rows = len(bounds) - 1
-    width = len(labelled) // (8 * n_rows) + 1
-    word, bit = np.divmod(labelled % np.uint64(64 * width), np.uint64(64))
-    bitmaps = np.zeros(n_rows * width, np.uint64)
-    np.bitwise_xor.at(bitmaps, owners(bounds) * width + word.astype(np.intp), np.uint64(1) << bit)
-    return bitmaps.reshape(n_rows, width)
-
-
-def matches_needed(total_length, threshold: float):
-    """The fewest matches at which two sequences of this total length reach the threshold."""
-    return np.ceil(total_length * threshold / (1 + threshold) - 1e-9)
 
+def aligns(a: np.ndarray, b: np.ndarray, size: int, threshold: float) -> bool:
+    """Whether two texts of at least ``size`` word hashes reach the threshold. The answer is exact.
 
-def aligns(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
-    """Whether the similarity of two sequences reaches the threshold. The answer is exact."""
-    needed = int(matches_needed(len(a) + len(b), threshold))
+    Nearly all pairs are settled in time that grows with their length. Only texts that share most
+    shingles in another order need the widest band, which takes some seconds for 160,000 words and
+    grows with the square.
+    """
+    needed = int(matches_needed(max(len(a), len(b)), threshold))
     if needed > min(len(a), len(b)):
         return False
-    # Shingles that the other side lacks match nothing, and equal ends always match.
-    a, b = a[_found_in(a, b)], b[_found_in(b, a)]
+    a, b = _seeded(a, b, size)
+    # Equal ends always match.
     for _ in range(2):
         shorter = min(len(a), len(b))
         equal = int(np.append(a[:shorter] == b[:shorter], False).argmin())
@@ -89,29 +87,80 @@ def aligns(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
     a, b = sorted((a, b), key=len)
     if needed <= 0 or needed > len(a):
         return needed <= 0
-    if np.count_nonzero(_found_in(label_occurrences(a), label_occurrences(b))) < needed:
-        return False
     # Most true matches show in a narrow band; only the widest can rule one out.
     widest = len(a) - needed
-    slacks = sorted({math.isqrt(widest), widest})
+    slacks = sorted({min(widest, _STRIP // 8), widest})
     return any(banded_matches(a, b, slack) >= needed for slack in slacks)
 
 
 def banded_matches(short: np.ndarray, long: np.ndarray, slack: int) -> int:
-    """The most matches of an alignment that strays at most ``slack`` from the main diagonals.
+    """The matches of an alignment as good as any within ``slack`` of the main diagonals.
 
-    If the best alignment leaves at most ``slack`` items of ``short`` unmatched, it is found.
+    If the best alignment leaves at most ``slack`` items of ``short`` unmatched, it is found. A
+    strip of columns is one integer that a few operations take to the next row (Hyyro, 2004), and
+    what its additions carry goes on to the next strip.
     """
-    best = np.zeros(len(long) + 1, np.int32)
-    reach = len(long) - len(short) + slack + 1
-    for row, shingle in enumerate(short):
-        low, high = max(row - slack, 0), min(row + reach, len(long))
-        band = best[low + 1 : high + 1]
-        np.maximum(band, best[low:high] + (long[low:high] == shingle), out=band)
-        np.maximum.accumulate(band, out=band)
-    return int(best[-1])
+    carries = bytearray(len(short))
+    for start in range(0, len(long), _STRIP):
+        strip, columns = long[start : start + _STRIP].tolist(), defaultdict(int)
+        for column, item in enumerate(strip):
+            columns[item] |= 1 << column
+        width, first = len(strip), max(start - (len(long) - len(short)) - slack, 0)
+        unmatched = everywhere = (1 << width) - 1
+        for row, item in enumerate(short[first : start + width + slack].tolist(), first):
+            matching = unmatched & columns[item]
+            total = unmatched + matching + carries[row]
+            carries[row], unmatched = total >> width, total & everywhere | unmatched ^ matching
+    return carries.count(1)
+
+
+class ShingleHolders:
+    """For each shingle of some texts, a row of bits that tells which of them have it."""
+
+    def __init__(self, texts: list[np.ndarray], size: int) -> None:
+        sequences = [shingles(words, size) for words in texts]
+        self._shingles, row = np.unique(np.concatenate(sequences), return_inverse=True)
+        column, bit = np.divmod(owners(bounds_of(list(map(len, sequences)))), 64)
+        self._size, self._bits = size, np.zeros((len(self._shingles), column[-1] + 1), "<u8")
+        cells = row * self._bits.shape[1] + column
+        np.bitwise_or.at(self._bits.reshape(-1), cells, np.uint64(1) << bit.view(np.uint64))
+
+    def n_seeded(self, words: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """For each of the numbered texts, how many of the words lie in a shingle that it has."""
+        sequence = shingles(words, self._size)
+        row = np.searchsorted(self._shingles[:-1], sequence)
+        columns, column = np.unique(numbers // 64, return_inverse=True)
+        shared = self._bits[row[:, None], columns] * (self._shingles[row] == sequence)[:, None]
+        seeded = _covered(shared, self._size).view(np.uint8)
+        counts = np.unpackbits(seeded, axis=1, bitorder="little").sum(axis=0, dtype=np.int32)
+        return counts[64 * column + numbers % 64]
+
+
+def _repeated(sequence: np.ndarray) -> np.ndarray:
+    """The places of the values that occur more than once, by value and then in order."""
+    values = np.sort(sequence)
+    values = values[1:][values[1:] == values[:-1]]
+    at = np.flatnonzero(_found_in(sequence, values) if len(values) else [])
+    return at[np.argsort(sequence[at], kind="stable")]
+
+
+def _seeded(a: np.ndarray, b: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of each text that lie in a shingle that the other has too."""
+    of_a, of_b = shingles(a, size), shingles(b, size)
+    return a[_covered(_found_in(of_a, of_b), size)], b[_covered(_found_in(of_b, of_a), size)]
+
+
+def _covered(by_shingle: np.ndarray, size: int) -> np.ndarray:
+    """For each word, the union of the bits of the shingles that it lies in."""
+    by_word = np.zeros((len(by_shingle) + size - 1, *by_shingle.shape[1:]), by_shingle.dtype)
+    for offset in range(size):
+        by_word[offset : offset + len(by_shingle)] |= by_shingle
+    return by_word
 
 
 def _found_in(items: np.ndarray, others: np.ndarray) -> np.ndarray:
-    ordered = np.sort(others)
-    return ordered[np.searchsorted(ordered[:-1], items)] == items
+    ordered, found = np.sort(others), np.empty(len(items), bool)
+    for first in range(0, len(items), _HASHES_AT_ONCE):
+        some = slice(first, first + _HASHES_AT_ONCE)
+        found[some] = ordered[np.searchsorted(ordered[:-1], items[some])] == items[some]
+    return found

@@ -2,7 +2,9 @@
 
 import itertools
 import random
+import time
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,67 +12,128 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from chaincrew.llm import near_dedup
-from chaincrew.llm.arrays import bounds_of
+from chaincrew.llm import near_dedup, order_minhash
 from chaincrew.llm.components import lowest_linked
 from chaincrew.llm.near_dedup import NearCopyRules, drop_near_copies, near_copy_classes
-from chaincrew.llm.order_minhash import aligns, hash_functions, parity_bitmaps, shingles, sketch
+from chaincrew.llm.near_tiles import Tiling, pack_blocks, tiles_of
+from chaincrew.llm.order_minhash import (
+    ShingleHolders,
+    aligns,
+    banded_matches,
+    hash_functions,
+    shingles,
+    sketch,
+)
 from chaincrew.operators.sizing import TASK_LIMIT_SETTING
 from tests.llm.samples import ODD_ROWS, bag, documents, edited, prose
 from tests.support import settings
 
 
-def similar(a, b):
-    """Whether the longest common subsequence is four fifths of the alignment."""
-    if 9 * (Counter(a) & Counter(b)).total() < 4 * (len(a) + len(b)):
-        return False
+def seeded(a, b, size=5):
+    """The words of ``a`` within a run of so many that ``b`` has too."""
+    runs = {tuple(b[at : at + size]) for at in range(len(b) - size + 1)}
+    starts = [at for at in range(len(a)) if tuple(a[at : at + size]) in runs]
+    return [a[at] for at in sorted({start + n for start in starts for n in range(size)})]
+
+
+def longest_common(a, b):
     row = [0] * (len(b) + 1)
     for item in a:
         above, row = row, [0]
         for place, other in enumerate(b):
             row.append(above[place] + 1 if item == other else max(row[-1], above[place + 1]))
-    return 9 * row[-1] >= 4 * (len(a) + len(b))
+    return row[-1]
+
+
+def similar(a, b, size=5):
+    """Whether the best alignment of the seeded words matches four fifths of the longer text."""
+    needed, of_a = 4 * max(len(a), len(b)), seeded(a, b, size)
+    if a == b or 5 * len(of_a) < needed:
+        return a == b
+    return 5 * longest_common(of_a, seeded(b, a, size)) >= needed
 
 
 def brute_force(rows):
     words = {doc_id: text.lower().split() for doc_id, text in rows}
-    runs = {
-        i: [tuple(w[at : at + 5]) for at in range(max(len(w) - 4, 1))] for i, w in words.items()
-    }
-    classes = {doc_id: doc_id for doc_id in runs}
-    for a, b in itertools.combinations(runs, 2):
-        if classes[a] != classes[b] and similar(runs[a], runs[b]):
+    classes = {doc_id: doc_id for doc_id in words}
+    for a, b in itertools.combinations(words, 2):
+        if classes[a] != classes[b] and similar(words[a], words[b]):
             low, high = sorted((classes[a], classes[b]))
             classes = {doc_id: low if found == high else found for doc_id, found in classes.items()}
     return Counter((doc_id, found, doc_id == found) for doc_id, found in classes.items())
 
 
+def filled_template(seed, n_fields, field_words, n_values):
+    """Twelve fixed words before each field, which takes one of so many values."""
+    dice = random.Random(seed)
+    values = [f"{field}/{dice.randrange(n_values)}" for field in range(n_fields)]
+    fields = [" ".join(f"{value}/{n}" for n in range(field_words)) for value in values]
+    return " ".join(f"{prose(number, 12)} {field}" for number, field in enumerate(fields))
+
+
 @pytest.fixture(scope="module")
 def tangle():
-    """Copies on both sides of the threshold, a chain, a common passage and reordered halves."""
+    """Copies on both sides of the threshold, a chain, a passage, a template, reordered halves."""
     base, passage = prose("base", 100), prose("passage", 70)
     texts = [base, base.upper(), *[edited(base, n, 1 + n % 4) for n in range(60)]]
+    texts += [" ".join(base.split()[:-n] + prose(n, n).split()) for n in range(17, 25)]
     texts += itertools.accumulate(range(15), edited, initial=prose("chain", 60))
     texts += [f"{passage} {prose(n, 5 + n)}" for n in range(60)]
+    texts += [filled_template(n, 6, 9, 4) for n in range(40)]
     texts += [f"{prose('a')} {prose('b')}", f"{prose('b')} {prose('a')}"]
     texts += ["la " * n for n in (30, 34, 60)] + [prose(n) for n in range(20)]
-    return list(enumerate(random.Random(0).sample(texts, len(texts))))
+    rows = list(enumerate(random.Random(0).sample(texts, len(texts))))
+    return rows, brute_force(rows)
+
+
+@pytest.fixture
+def work(monkeypatch):
+    """Counts the pairs that are aligned outside tiles, and the texts and links of the tiles."""
+    done, verify, link_in_tiles = Counter(), near_dedup._verify, near_dedup.link_in_tiles
+
+    def counting_pairs(pairs, *rest):
+        done["pairs"] += pairs.count()
+        return verify(pairs, *rest)
+
+    def counting_tiles(nodes, *rest):
+        links = link_in_tiles(nodes, *rest)
+        done.update(tiled_texts=nodes.count(), tile_links=links.count())
+        return links
+
+    monkeypatch.setattr(near_dedup, "_verify", counting_pairs)
+    monkeypatch.setattr(near_dedup, "link_in_tiles", counting_tiles)
+    return done
+
+
+_COLUMNS = st.lists(st.tuples(st.integers(0, 3), st.sampled_from("ab" + "=" * 6)), max_size=40)
 
 
 @hypothesis_settings(max_examples=500, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 2), st.sampled_from("ab" + "=" * 7)), max_size=40))
-def test_the_banded_alignment_is_exact(columns):
-    a, b = ([9] + [item for item, side in columns if side != other] for other in "ba")
-    assert aligns(np.array(a, np.uint64), np.array(b, np.uint64), 0.8) == similar(a, b)
+@given(_COLUMNS, st.sampled_from([3, 8, 100]))
+def test_the_banded_alignment_is_exact(columns, strip):
+    a, b = ([9, 9] + [item for item, side in columns if side != other] for other in "ba")
+    short, long = (np.array(side, np.uint32) for side in sorted((a, b), key=len))
+    with patch.object(order_minhash, "_STRIP", strip):
+        assert aligns(long, short, 2, 0.8) == similar(a, b, 2)
+        best = longest_common(a, b)
+        assert banded_matches(short, long, 0) <= best
+        assert banded_matches(short, long, len(short) - best) == best
+
+
+@pytest.mark.parametrize(("moved", "expected"), [(30_000, True), (34_000, False)])
+def test_a_moved_block_in_a_long_text_is_aligned_in_seconds(moved, expected):
+    words = np.random.default_rng(0).integers(0, 2**32, 160_000, np.uint32)
+    start = time.process_time()
+    assert aligns(words, np.roll(words, moved), 5, 0.8) == expected
+    assert time.process_time() - start < 15
 
 
-@hypothesis_settings(deadline=None)
-@given(st.dictionaries(st.integers(0, 2**64 - 1), st.sampled_from("ab="), min_size=1))
-def test_bitmaps_never_overstate_a_difference(sides):
-    a, b = ([shingle for shingle, side in sides.items() if side != other] for other in "ba")
-    bitmaps = parity_bitmaps(np.array(a + b, np.uint64), bounds_of([len(a), len(b)]))
-    differing, unshared = int(np.bitwise_count(bitmaps[0] ^ bitmaps[1]).sum()), len({*a} ^ {*b})
-    assert differing <= unshared and differing % 2 == unshared % 2
+def test_holders_count_the_seeded_words_against_many_texts():
+    dice = np.random.default_rng(0)
+    texts = [dice.integers(0, 4, 3 + n % 20, np.uint32) for n in range(200)]
+    numbers, words = np.array([0, 5, 63, 130, 199]), dice.integers(0, 5, 30, np.uint32)
+    expected = [len(seeded(words.tolist(), texts[n].tolist(), 3)) for n in numbers]
+    assert ShingleHolders(texts, 3).n_seeded(words, numbers).tolist() == expected
 
 
 def test_signatures_agree_by_similarity_and_notice_order_and_repeats():
@@ -85,27 +148,73 @@ def test_signatures_agree_by_similarity_and_notice_order_and_repeats():
 
 
 def test_classes_equal_those_of_all_pairs(spread_out, tangle):
-    assert bag(near_copy_classes(documents(spread_out, tangle))) == brute_force(tangle)
+    rows, expected = tangle
+    assert bag(near_copy_classes(documents(spread_out, rows))) == expected
 
 
-def test_tiles_find_the_links_that_leaders_miss(spark, tangle, monkeypatch):
-    link_in_tiles, found = near_dedup._link_in_tiles, []
+def test_tiles_find_the_links_that_leaders_miss(spark, tangle, work):
+    rows, expected = tangle
+    rules = NearCopyRules(rare_count=0, tiling=Tiling(block_words=500))
+    assert bag(near_copy_classes(documents(spark, rows), rules)) == expected
+    assert work["tile_links"] > 0
 
-    def recording(*arguments):
-        found.append(link_in_tiles(*arguments))
-        return found[-1]
 
-    monkeypatch.setattr(near_dedup, "_link_in_tiles", recording)
-    classes = near_copy_classes(documents(spark, tangle), NearCopyRules(tile_shingles=500))
-    assert bag(classes) == brute_force(tangle) and found[0].count() > 0
+def test_new_leaders_are_followed_before_many_blocks_meet(spark, tangle, work):
+    rows, expected = tangle
+    rules = NearCopyRules(rare_count=0, tiling=Tiling(block_texts=7))
+    assert bag(near_copy_classes(documents(spark, rows), rules)) == expected
+    assert work["tile_links"] == 0
 
 
-def test_a_large_group_costs_no_pairs(spark, monkeypatch):
-    monkeypatch.delattr(near_dedup, "_link_in_tiles")
+def test_rare_shingles_find_the_links_that_leaders_miss(spark, tangle, work):
+    rows, expected = tangle
+    assert bag(near_copy_classes(documents(spark, rows), NearCopyRules(rare_count=999))) == expected
+    assert work["tiled_texts"] == 0
+
+
+def test_edited_copies_are_found_and_other_texts_left_alone(spark):
+    percents, rows = (3, 5, 30), []
+    for n in range(300):
+        text = prose(n, 300)
+        rows += [(n, text), (1000 + n, edited(text, n, 3 * percents[n % 3]))]
+    classes = dict(bag(near_copy_classes(documents(spark, rows)), "doc_id", "class_id").keys())
+    found = Counter(percents[n % 3] for n in range(300) if classes[1000 + n] == n)
+    assert found == {3: 100, 5: 100} and len({*classes.values()}) == 400
+
+
+def test_a_large_group_costs_no_pairs(spark, work):
     base, passage = prose("base", 200), prose("passage", 60)
     rows = [(n, edited(base, n) if n < 500 else f"{passage} {prose(n, 30)}") for n in range(1000)]
     classes = bag(near_copy_classes(documents(spark, rows)), "class_id")
     assert classes == {(0,): 500} | {(n,): 1 for n in range(500, 1000)}
+    assert work["tiled_texts"] == 0 and work["pairs"] < 10 * len(rows)
+
+
+@pytest.mark.parametrize(("field_words", "n_values", "all_alike"), [(1, 6, True), (9, 2000, False)])
+def test_work_on_a_template_grows_with_its_pages(spark, work, field_words, n_values, all_alike):
+    rows = [(n, filled_template(n, 10, field_words, n_values)) for n in range(1000)]
+    shuffled = []
+    for n_pages in (250, 1000):
+        kept = near_copy_classes(documents(spark, rows[:n_pages])).where("kept").count()
+        assert kept == (1 if all_alike else n_pages)
+        assert work["tiled_texts"] == 0 and work["pairs"] < 20 * n_pages
+        shuffled.append(n_pages * NearCopyRules().n_signatures + work.pop("pairs"))
+    assert shuffled[1] <= 5 * shuffled[0]
+
+
+def test_only_tiles_with_a_candidate_are_made_and_none_is_large(spark):
+    # Bucket 0 is one large class and a stray text. Each other bucket holds two classes.
+    nodes = spark.range(400).selectExpr(
+        "id AS node",
+        "if(id < 199, 0, id) AS class_id",
+        "array(if(id < 200, 0, id div 2)) AS buckets",
+        "array(if(id < 200, 0, id div 2)) AS leaders",
+    )
+    words = spark.range(400).selectExpr("id AS node", "binary(repeat('word', 9)) AS words")
+    blocks = pack_blocks(nodes, words, Tiling(block_texts=10))
+    sizes = bag(blocks.selectExpr("size(words)"))
+    assert max(sizes) == (10,) and sum(size * n for (size,), n in sizes.items()) == 400
+    assert tiles_of(blocks).count() < 1.5 * sizes.total()
 
 
 def test_odd_rows(spark):

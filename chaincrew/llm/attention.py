@@ -1,84 +1,112 @@
 """A small causal self-attention language model over token ids, with its gradients, in NumPy.
 
-One head attends over a window of embeddings, with a learned bias for each distance. A residual
-connection gives the state from which the next id is predicted. The softmax over ids is hierarchical
-(Morin and Bengio, 2005): an id is a path of yes-or-no decisions in a Huffman tree, so its exact
-probability costs about ten dot products rather than one for every id of the vocabulary.
+A place is embedded by its id and by a hash of that id and the one before. One head attends over a
+window of such embeddings, with a learned bias for each distance, and a residual connection gives
+the state from which the next id is predicted. The softmax over ids is hierarchical (Morin and
+Bengio, 2005): an id is a path through a wide Huffman tree, so its exact probability and gradient
+cost about two small softmaxes rather than one over the whole vocabulary.
 """
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise, starmap
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from chaincrew.llm.arrays import bounds_of, owners, places, row_sums
+from chaincrew.llm.arrays import bounds_of, owners, row_sums, run_bounds, scramble
 
+# Tables by name. Each has a companion that sums the squares of the gradients of its rows.
 Weights = dict[str, np.ndarray]
+# For each table, some distinct rows and their gradient.
+Gradients = dict[str, tuple[np.ndarray, np.ndarray]]
 
-_WINDOWS_AT_ONCE = 256
-# A row of weights moves at most as far in one batch as this many tokens would take it, and a token
-# at most by the largest step. That keeps a text that repeats one word from wrecking the model.
-_FULL_PULLS = 30
-_LARGEST_STEP = 0.25
-# Log odds beyond this might overflow a product, and add to a surprise just as they are.
-_LONG_ODDS = 20
+_SQUARES = "{} squares"
+_WINDOWS_AT_ONCE = 768
+# Powers of numbers up to this size can be added up in single precision.
+_MODERATE = 60
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The embedding size and the windows. A window's first ``overlap`` places are only context."""
+    """The sizes of an embedding, a window, a node of the tree and the table of hashed pairs.
 
-    width: int = 8
+    A window's first ``overlap`` places are only context. The width must be even.
+    """
+
+    width: int = 16
     window: int = 16
     overlap: int = 4
+    branches: int = 32
+    n_pairs: int = 1 << 16
 
     @property
     def stride(self) -> int:
         """How many tokens a window predicts."""
         return self.window - self.overlap
 
+    def n_nodes(self, n_ids: int) -> int:
+        """How many nodes a tree over so many ids has."""
+        return max(math.ceil((n_ids - 1) / (self.branches - 1)), 1)
+
 
 class HuffmanTree:
-    """Each id's path as ``nodes`` and ``signs`` between ``bounds``, from smoothed corpus counts.
+    """Each id's path as ``nodes`` and ``branches`` between ``bounds``, from smoothed counts.
 
-    The ``log_odds`` of the nodes alone give every id its share of those counts.
+    The ``log_shares`` of the nodes' branches alone give every id its share of those counts.
     """
 
-    def __init__(self, counts: np.ndarray) -> None:
-        n_ids = len(counts)
+    def __init__(self, counts: np.ndarray, shape: Architecture) -> None:
+        n_ids, n_nodes, n_branches = len(counts), shape.n_nodes(len(counts)), shape.branches
         heap = sorted(zip((counts + 0.5).tolist(), range(n_ids), strict=True))
-        parent, sign = np.full(2 * n_ids - 1, -1), np.ones(2 * n_ids - 1, np.float32)
-        self.log_odds = np.zeros(n_ids - 1, np.float32)
-        for node in range(n_ids - 1):
-            (lesser, left), (greater, right) = heapq.heappop(heap), heapq.heappop(heap)
-            parent[left] = parent[right] = n_ids + node
-            sign[left], self.log_odds[node] = -1, np.log(greater / lesser)
-            heapq.heappush(heap, (lesser + greater, n_ids + node))
+        parent, branch = np.full((2, n_ids + n_nodes), -1)
+        self.log_shares = np.full((n_nodes, n_branches, 1), -np.inf, np.float32)
+        for node in range(n_nodes):
+            # The first node takes what would be left over, so that all later ones are full.
+            size = len(heap) - (n_nodes - 1 - node) * (n_branches - 1)
+            lightest = [heapq.heappop(heap) for _ in range(size)]
+            masses, children = map(np.array, zip(*lightest, strict=True))
+            parent[children], branch[children] = node, np.arange(size)
+            self.log_shares[node, :size, 0] = np.log(masses / masses.sum())
+            heapq.heappush(heap, (masses.sum(), n_ids + node))
         steps, at = [], np.tile(np.arange(n_ids), (2, 1))
         while (at := at[:, parent[at[1]] >= 0]).size:
             steps.append(at)
-            at = np.stack([at[0], parent[at[1]]])
+            at = np.stack([at[0], n_ids + parent[at[1]]])
         ids, child = np.hstack(steps)
         child = child[np.argsort(ids, kind="stable")]
-        self.nodes, self.signs = parent[child] - n_ids, sign[child]
+        self.nodes, self.branches = parent[child].astype(np.min_scalar_type(n_nodes)), branch[child]
         self.bounds = bounds_of(np.bincount(ids, minlength=n_ids))
 
 
 def initial_weights(n_ids: int, shape: Architecture, seed: int = 0) -> Weights:
     """Weights with which the model is the unigram model. One more embedding stands for padding."""
     random = np.random.default_rng(seed)
-    weights = {
+    tables = {
         "embeddings": random.normal(0, shape.width**-0.5, (n_ids + 1, shape.width)),
-        "decisions": np.zeros((n_ids - 1, shape.width)),
+        "pairs": np.zeros((shape.n_pairs, shape.width)),
+        "branches": np.zeros((shape.n_nodes(n_ids) * shape.branches, shape.width)),
         "query": np.zeros((shape.width, shape.width)),
         "value": np.linalg.qr(random.normal(size=(shape.width, shape.width)))[0],
-        "distances": -np.abs(np.arange(shape.window) - 1.0),
+        "distances": np.zeros((1, shape.window)),
     }
-    return {name: np.ascontiguousarray(values, np.float32) for name, values in weights.items()}
+    tables |= {_SQUARES.format(name): np.ones(len(rows)) for name, rows in tables.items()}
+    return {name: np.ascontiguousarray(values, np.float32) for name, values in tables.items()}
+
+
+class _Visit(NamedTuple):
+    """The targets whose paths pass a node, and the softmax of each over the node's branches."""
+
+    rows: slice
+    targets: np.ndarray
+    states: np.ndarray
+    taken: np.ndarray
+    chances: np.ndarray
+    surprises: np.ndarray
 
 
 @dataclass
@@ -101,128 +129,118 @@ class AttentionModel:
         return AttentionModel(self.shape, self.tree, weights)
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Overlapping rows of ``window + 1`` ids, whose last ``stride`` cover every token once."""
-        lead, stride = self.shape.overlap + 1, self.shape.stride
-        lengths = np.diff(bounds)
-        padded = bounds_of((lead + lengths + stride - 1) // stride * stride)
-        stream = np.full(padded[-1] + lead, self.n_ids)
-        stream[np.arange(len(ids)) + np.repeat(padded[:-1] + lead - bounds[:-1], lengths)] = ids
-        return sliding_window_view(stream, self.shape.window + 1)[::stride]
+        """Overlapping rows of ``window + 2`` ids, whose last ``stride`` cover every token once."""
+        lead, stride = self.shape.overlap + 2, self.shape.stride
+        padded = bounds_of((lead + np.diff(bounds) + stride - 1) // stride * stride)
+        stream = np.full(padded[-1] + lead, self.n_ids, np.min_scalar_type(self.n_ids))
+        for place, (start, end) in zip(padded[:-1] + lead, pairwise(bounds), strict=True):
+            stream[place : place + end - start] = ids[start:end]
+        return sliding_window_view(stream, self.shape.window + 2)[::stride]
+
+    def pair_rows(self, ids: np.ndarray) -> np.ndarray:
+        """The row of ``pairs`` for each id but the first along the last axis."""
+        pairs = ids[..., :-1].astype(np.uint64) << np.uint64(32) | ids[..., 1:].astype(np.uint64)
+        return (scramble(pairs) >> np.uint64(32)).view(np.int64) * self.shape.n_pairs >> 32
 
     def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each document."""
-        windows = self.windows(ids, bounds)
-        step = 128 * _WINDOWS_AT_ONCE
-        surprises = [
-            self._surprises(windows[at : at + step]) for at in range(0, len(windows), step)
-        ]
-        return -row_sums(np.concatenate(surprises), bounds)
+        windows, step = self.windows(ids, bounds), 2 * _WINDOWS_AT_ONCE
+        batches = (windows[first : first + step] for first in range(0, len(windows), step))
+        return -row_sums(np.concatenate(list(map(self._surprises, batches))), bounds) / np.log(10)
 
     def learn(
         self, ids: np.ndarray, bounds: np.ndarray, rate: float, random: np.random.Generator
     ) -> None:
-        """Take steps of stochastic gradient ascent, in place, that predict every token once.
-
-        Each token's gradient is estimated, without bias, from one random decision on its path.
-        """
+        """Take steps of AdaGrad, in place, that predict every token once along its whole path."""
         windows = self.windows(ids, bounds)
         order = random.permutation(len(windows))
         for first in range(0, len(order), _WINDOWS_AT_ONCE):
             batch = windows[order[first : first + _WINDOWS_AT_ONCE]]
-            targets = batch[:, -self.shape.stride :].ravel()
-            depths = self._depths.take(targets)
-            drawn = (random.random(len(targets)) * depths).astype(np.intp)
-            steps = (self.tree.bounds.take(targets) + drawn) * (depths > 0)
-            shared, by_row = self.gradients(batch, steps, rate * depths)
-            for name, gradient in shared.items():
-                damped = gradient / (1 + 4 * len(targets) / _FULL_PULLS)
-                self.weights[name] += np.clip(damped, -_LARGEST_STEP, _LARGEST_STEP)
-            for name, (rows, gradient) in by_row.items():
-                _step_rows(self.weights[name], rows, gradient)
-
-    def gradients(
-        self, windows: np.ndarray, steps: np.ndarray, importance: np.ndarray
-    ) -> tuple[Weights, dict[str, tuple[np.ndarray, np.ndarray]]]:
-        """The gradient of the weighted log probabilities of one path step for each target.
-
-        It comes whole for the weights that all tokens share, and as rows for the two tables.
-        """
+            for name, (rows, gradient) in self.gradients(batch).items():
+                squares = self.weights[_SQUARES.format(name)]
+                squares[rows] = totals = squares.take(rows) + _row_dots(gradient, gradient)
+                gradient *= (-rate / np.sqrt(totals))[:, None]
+                _add_to_rows(self.weights[name], rows, gradient)
+
+    def gradients(self, windows: np.ndarray) -> Gradients:
+        """The gradient of minus the log probability of all the windows' targets."""
         weights, shape = self.weights, self.shape
-        inputs, own, queries, attention, context, states = self._forward(windows)
-        nodes, signs = self.tree.nodes.take(steps), self.tree.signs.take(steps)
-        decisions = weights["decisions"].take(nodes, axis=0)
-        logits = _row_dots(states, decisions) + self.tree.log_odds.take(nodes)
-        by_logit = (importance * (signs - np.tanh(logits / 2)) / 2)[:, None]
-        by_state = by_logit * decisions
+        rows, inputs, own, queries, attention, context, states = self._forward(windows)
+        by_state, visited, by_branch = np.zeros_like(states), [np.empty(0, int)], [states[:0]]
+        for visit in self._visits(windows, states):
+            by_logit = visit.chances
+            by_logit.reshape(-1)[visit.taken] -= 1
+            _add_to_rows(by_state, visit.targets, by_logit.T @ weights["branches"][visit.rows])
+            visited.append(np.arange(visit.rows.start, visit.rows.stop))
+            by_branch.append(by_logit @ visit.states)
         by_context = (by_state @ weights["value"].T).reshape(queries.shape)
         by_score = by_context @ inputs.mT
         by_score -= _row_dots(by_score, attention)[..., None]
         by_score *= attention
         by_query = (by_score @ inputs).reshape(own.shape)
         by_input = attention.mT @ by_context + by_score.mT @ queries
-        by_input[:, shape.overlap :] += (by_state + by_query @ weights["query"].T).reshape(
-            queries.shape
-        )
+        by_own = by_state + by_query @ weights["query"].T
+        by_input[:, shape.overlap :] += by_own.reshape(queries.shape)
         by_distance = np.bincount(
             np.abs(self._distances).ravel(), by_score.sum(axis=0).ravel(), shape.window
         )
-        shared = {
-            "query": own.T @ by_query, "value": context.T @ by_state, "distances": by_distance
-        }
-        return shared, {
-            "embeddings": (windows[:, :-1].ravel(), by_input.reshape(-1, shape.width)),
-            "decisions": (nodes, by_logit * states),
+        return {name: _sum_by_row(used, by_input) for name, used in rows.items()} | {
+            "branches": (np.concatenate(visited), np.vstack(by_branch)),
+            "query": (np.arange(shape.width), own.T @ by_query),
+            "value": (np.arange(shape.width), context.T @ by_state),
+            "distances": (np.arange(1), by_distance[None].astype(states.dtype)),
         }
 
-    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _forward(self, windows: np.ndarray) -> tuple:
         """Masked attention over a batch of windows, with a state for each predicted token."""
         weights, shape = self.weights, self.shape
-        inputs = weights["embeddings"].take(windows[:, :-1], axis=0)
+        rows = {"embeddings": windows[:, 1:-1].astype(np.intp)}
+        rows["pairs"] = self.pair_rows(windows[:, :-1])
+        inputs = np.add(*[weights[name].take(used, axis=0) for name, used in rows.items()])
         own = inputs[:, shape.overlap :].reshape(-1, shape.width)
         queries = (own @ weights["query"]).reshape(-1, shape.stride, shape.width)
         scores = queries @ inputs.mT
-        scores += weights["distances"][np.abs(self._distances)]
+        scores += weights["distances"][0, np.abs(self._distances)]
         # Clipping keeps the powers finite more cheaply than subtracting each row's maximum.
-        attention = np.exp(np.clip(scores, -60, 60, out=scores), out=scores)
+        attention = np.exp(np.clip(scores, -_MODERATE, _MODERATE, out=scores), out=scores)
         attention *= self._causal_mask
         attention *= 1 / _row_totals(attention)[..., None]
         context = (attention @ inputs).reshape(own.shape)
-        return inputs, own, queries, attention, context, own + context @ weights["value"]
+        return rows, inputs, own, queries, attention, context, own + context @ weights["value"]
+
+    def _visits(self, windows: np.ndarray, states: np.ndarray) -> Iterator[_Visit]:
+        """Every node on the paths of the real targets, once for all that pass it."""
+        tree, n_branches = self.tree, self.shape.branches
+        ids = windows[:, -self.shape.stride :].astype(np.intp).ravel()
+        real = np.flatnonzero(ids != self.n_ids)
+        firsts = tree.bounds[ids[real]]
+        paths = bounds_of(tree.bounds[ids[real] + 1] - firsts)
+        path = owners(paths)
+        steps = (firsts - paths[:-1])[path] + np.arange(len(path))
+        order = np.argsort(tree.nodes[steps], kind="stable")
+        steps, targets = steps[order], real[path[order]]
+        nodes, branches = tree.nodes[steps], tree.branches[steps]
+        for start, end in pairwise(run_bounds(nodes).tolist()):
+            node, passing = int(nodes[start]), targets[start:end]
+            rows, here = slice(node * n_branches, (node + 1) * n_branches), states.take(passing, 0)
+            logits = self.weights["branches"][rows] @ here.T
+            moderate = -_MODERATE < logits.min() and logits.max() < _MODERATE
+            logits += tree.log_shares[node]
+            if not moderate:
+                logits -= logits.max(axis=0)
+            taken = branches[start:end] * (end - start) + np.arange(end - start)
+            chosen = logits.take(taken)
+            totals = np.exp(logits, out=logits).sum(axis=0)
+            logits *= 1 / totals
+            yield _Visit(rows, passing, here, taken, logits, np.log(totals) - chosen)
 
     def _surprises(self, windows: np.ndarray) -> np.ndarray:
-        """Minus the log10 probability of each real target. Equal targets share one product."""
-        tree = self.tree
-        batches = range(0, len(windows), _WINDOWS_AT_ONCE)
-        states = np.vstack(
-            [self._forward(windows[at : at + _WINDOWS_AT_ONCE])[-1] for at in batches]
-        )
-        targets = windows[:, -self.shape.stride :].astype(np.min_scalar_type(self.n_ids)).ravel()
-        real = targets != self.n_ids
-        order = np.argsort(targets, kind="stable")[: np.count_nonzero(real)]
-        counts = np.bincount(targets[real])
-        distinct = np.flatnonzero(counts)
-        paths = bounds_of(np.diff(tree.bounds)[distinct])
-        steps = tree.bounds[distinct][owners(paths)] + places(paths)
-        nodes = tree.nodes[steps]
-        against = -tree.signs[steps, None] * self.weights["decisions"].take(nodes, axis=0)
-        offsets = -(tree.signs[steps] * tree.log_odds[nodes])[:, None]
-        inverse_chances, excess = np.empty(len(order)), np.zeros(len(order))
-        for run, path in zip(_slices(bounds_of(counts[distinct])), _slices(paths), strict=True):
-            odds = against[path] @ states.take(order[run], axis=0).T
-            odds += offsets[path]
-            if odds.max() > _LONG_ODDS:
-                excess[run] = np.maximum(odds - _LONG_ODDS, 0).sum(axis=0)
-                np.minimum(odds, _LONG_ODDS, out=odds)
-            np.exp(odds, out=odds)
-            odds += 1
-            np.multiply.reduce(odds.astype(float), out=inverse_chances[run])
-        surprises = np.empty(len(targets))
-        surprises[order] = np.log10(inverse_chances) + excess / np.log(10)
-        return surprises[real]
-
-    @cached_property
-    def _depths(self) -> np.ndarray:
-        return np.append(np.diff(self.tree.bounds), 0).astype(np.float32)
+        """Minus the natural logarithm of the probability of each real target."""
+        states = self._forward(windows)[-1]
+        surprises = np.zeros(len(states), states.dtype)
+        for visit in self._visits(windows, states):
+            surprises[visit.targets] += visit.surprises
+        return surprises[windows[:, -self.shape.stride :].ravel() != self.n_ids]
 
     @cached_property
     def _distances(self) -> np.ndarray:
@@ -244,14 +262,21 @@ def _row_dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return _row_totals(a * b)
 
 
-def _slices(bounds: np.ndarray) -> Iterator[slice]:
-    return starmap(slice, pairwise(bounds.tolist()))
-
-
-def _step_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
-    """Add the steps to their rows, damped by how often a row is among them."""
-    steps = np.clip(steps, -_LARGEST_STEP, _LARGEST_STEP).T.copy()
-    steps *= _FULL_PULLS / (_FULL_PULLS + np.bincount(rows).take(rows).astype(np.float32))
-    # NumPy accumulates quickly only along one dimension.
-    cells = rows * table.shape[1] + np.arange(table.shape[1])[:, None]
-    np.add.at(table.reshape(-1), cells.ravel(), steps.ravel())
+def _sum_by_row(rows: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and for each the sum of the parts that stand where it does."""
+    used = np.zeros(rows.max() + 1, bool)
+    used[rows] = True
+    distinct, number = np.flatnonzero(used), np.empty(len(used), np.intp)
+    number[distinct] = np.arange(len(distinct))
+    # NumPy accumulates quickly only along one dimension, and a complex number as fast as a real.
+    paired = parts.view(np.result_type(parts, np.complex64))
+    sums = np.zeros((len(distinct), paired.shape[-1]), paired.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(number.take(rows), axis=0)
+    np.add.at(sums.reshape(-1), cells.ravel(), paired.ravel())
+    return distinct, sums.view(parts.dtype)
+
+
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+    """``table[rows] += steps``, but several times faster, as each row moves as one item."""
+    row = np.dtype((np.void, table.shape[1] * table.itemsize))
+    table.view(row).put(rows, (table.take(rows, axis=0) + steps).view(row))

@@ -1,6 +1,6 @@
 """Training the attention model on a whole corpus, and scoring documents with it.
 
-Training is local SGD with periodic averaging. The documents are dealt into shares. For each share
+Training is local AdaGrad with periodic averaging. The documents are dealt into shares. For each
 in turn, every learner continues from the current weights on its own documents, and Spark averages
 the changes. Every training token is seen once, and a lost task just repeats its part of one share.
 
@@ -67,7 +67,7 @@ def train_language_model(
     n_ids: int,
     shape: Architecture = Architecture(),
     n_shares: int = 4,
-    rate: float = 0.04,
+    rate: float = 0.7,
     tokens_per_learner: int = 8_000_000,
 ) -> AttentionModel:
     """Learn from all ``encoded`` documents, with a rate that falls from share to share.
@@ -75,7 +75,7 @@ def train_language_model(
     Repeated rows count each time. Without any rows, all ids stay equally likely.
     """
     counts = _count_ids(encoded, n_ids)
-    model = AttentionModel(shape, HuffmanTree(counts), initial_weights(n_ids, shape))
+    model = AttentionModel(shape, HuffmanTree(counts, shape), initial_weights(n_ids, shape))
     n_learners = max(math.ceil(counts.sum() / tokens_per_learner), 1)
     ticket = F.xxhash64("doc_id", "text_hash")
     learner = F.pmod(ticket, F.lit(n_learners)).cast("int")

@@ -24,7 +24,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that are more likely bad than good. Null sources count as one more site."""
+    """Drop the rows that are more likely bad than good, by their text and their site.
+
+    The site comes from the columns ``source`` and ``lang``; nulls there count as one more site.
+    """
     return drop_low_quality(docs, quality_model(spark, sf_dir), *document_site())
 
 

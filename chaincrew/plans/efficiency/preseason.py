@@ -9,12 +9,18 @@ from chaincrew.functions.aggregates import correlation, slope
 from chaincrew.functions.expressions import named
 from chaincrew.operators.joins import lookup
 from chaincrew.operators.ordered import rank_rows
-from chaincrew.plans.efficiency.game_stats import load_matchups
+from chaincrew.plans.efficiency.game_stats import GAME_STATS_FEEDS, load_matchups
 from chaincrew.plans.efficiency.metrics import SEASON_KEYS, load_season_metrics
+from chaincrew.plans.schedule.fetches import schedule_feeds
+from chaincrew.plans.upkeep import FEED_KICK_SCORES
 from chaincrew.settings import MIN_SEASON_PLAYS, SEASONS, USUAL_OPTIONS, ProductOptions
+from chaincrew.sources.audit import check_feeds
 from chaincrew.sources.feeds import load_talent, load_usage
 from chaincrew.sources.tables import Table
 
+ROSTER_FEEDS = ("returning_usage", "team_talent")
+# What the product is built from besides the schedule.
+PRESEASON_FEEDS = (*GAME_STATS_FEEDS, *ROSTER_FEEDS)
 TEAM_SEASON = ["season", "team"]
 
 # The season rates that carry over as priors.
@@ -127,7 +133,12 @@ def preseason_stats(
     seasons: Sequence[int] = SEASONS,
     options: ProductOptions = USUAL_OPTIONS,
 ) -> DataFrame:
-    """Publish each team's rates of last season with its returning usage and talent."""
+    """Publish each team's rates of last season with its returning usage and talent.
+
+    Every file is audited first. The whole table is rebuilt; the weekly run updates it by season.
+    """
+    feeds = (*schedule_feeds(options.revised), *PRESEASON_FEEDS)
+    check_feeds(spark, dict.fromkeys(feeds, data_dir), unneeded=FEED_KICK_SCORES)
     followed = [season for season in seasons if season + 1 in seasons]
     rows = build_preseason_stats(
         load_matchups(spark, data_dir, seasons, options.revised),

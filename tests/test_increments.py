@@ -109,6 +109,16 @@ def test_faulty_files_among_good_ones_are_rejected_by_name(
     ]
 
 
+@pytest.mark.parametrize("name", ["game_stats", "preseason_stats", "opp_adj", "absorb_deliveries"])
+def test_no_product_is_written_from_a_file_without_epa(spark, tmp_path, name):
+    feeds = land(tmp_path / "feeds", plays=[play(1)])
+    lacking = arrow_table("plays", [play(2)]).drop_columns("epa")
+    pq.write_table(lacking, Path(feeds, "plays.parquet/late.parquet"))
+    with pytest.raises(FeedError, match=r"plays lacks epa in .*/late.parquet"):
+        jobs()[name](spark, feeds, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_an_absent_feed_is_rejected(spark, tmp_path):
     with pytest.raises(FeedError, match="plays is absent"):
         check_feeds(spark, {"plays": str(tmp_path)})

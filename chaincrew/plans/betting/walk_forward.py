@@ -12,11 +12,11 @@ from chaincrew.functions.expressions import named
 from chaincrew.functions.numbers import is_finite
 from chaincrew.plans.adjustment.observations import exposure_rates, postseason_last
 from chaincrew.plans.adjustment.pregame import build_pregame_features
-from chaincrew.plans.refresh import HISTORY, PRODUCTS, Run, publish
+from chaincrew.plans.refresh import PLAY_PRODUCTS, feeds_of, publish
 from chaincrew.plans.schedule.games import SLATE
+from chaincrew.plans.upkeep import Run
 from chaincrew.settings import SEASONS
-from chaincrew.sources.feeds import read_feed
-from chaincrew.sources.workspace import materialize, output_folder
+from chaincrew.sources.workspace import materialize
 
 # What a lost bet costs for each unit that a won bet pays.
 STAKE = 1.1
@@ -101,9 +101,9 @@ def walk_forward_bets(
 
     The products of the output folder are brought up to date first.
     """
-    run = Run(spark, data_dir, output_folder(spark, output_dir), seasons)
-    stored = publish(run, [product for product in PRODUCTS if product is not HISTORY])
-    rated = exposure_rates(stored["game_stats"], read_feed(spark, data_dir, "teams"))
+    run = Run.start(spark, data_dir, output_dir, feeds_of(PLAY_PRODUCTS), seasons)
+    stored = publish(run, PLAY_PRODUCTS)
+    rated = exposure_rates(stored["game_stats"], run.teams())
     _, postseason_week = postseason_last(rated)
     features = build_pregame_features(
         stored["game_info"].selectExpr("*", f"{SLATE} AS slate"),

@@ -46,9 +46,10 @@ _WORTH_REPEATING = 0.8
 class NearCopyRules:
     """What makes a near copy, and how candidates are found.
 
-    With 40 signatures of three minima, a copy of some hundred words is missed about once in 100,000
-    if one word in twenty was changed, and once in twenty if one in ten was. A shingle is rare if
-    it occurs at most ``rare_count`` times among the unsettled texts.
+    With 40 signatures of three minima, a copy of some hundred words shares none about once in
+    100,000 if one word in twenty was changed. With one in ten, which is close to the threshold, it
+    shares none once in twenty. A shingle is rare if it occurs at most ``rare_count`` times among
+    the unsettled texts.
     """
 
     threshold: float = 0.8

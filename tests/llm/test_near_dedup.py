@@ -82,7 +82,10 @@ def tangle():
     texts += [filled_template(n, 6, 9, 4) for n in range(40)]
     texts += [f"{prose('a')} {prose('b')}", f"{prose('b')} {prose('a')}"]
     texts += ["la " * n for n in (30, 34, 60)] + [prose(n) for n in range(20)]
-    rows = list(enumerate(random.Random(0).sample(texts, len(texts))))
+    random.Random(0).shuffle(texts)
+    # The last three are alike, but every bucket of theirs is led by one of the unlike ones before.
+    texts += [f"{prose('shadow', 70)} {prose(-n, 20 if n < 25 else 5)}" for n in range(28)]
+    rows = list(enumerate(texts))
     return rows, brute_force(rows)
 
 

@@ -200,10 +200,15 @@ def _split_by_rarity(
     spans = found.groupBy("shingle").agg(
         *named(mixed="min(class_id) < max(class_id)", rare=f"count(*) <= {rules.rare_count}")
     )
+
+    def shared(rare: bool) -> DataFrame:
+        chosen = spans.where(F.col("mixed") & (F.col("rare") == rare)).select("shingle")
+        return lookup(found, chosen, "shingle", "left_semi").withColumn("rare", F.lit(rare))
+
     size, text = rules.shingle_words, "PARTITION BY node, text"
     in_order = f"OVER ({text} ORDER BY place)"
     last_common = f"lag(if(rare, NULL, place)) IGNORE NULLS {in_order}"
-    steps = lookup(found, spans.where("mixed").drop("mixed"), "shingle").selectExpr(
+    steps = shared(rare=True).union(shared(rare=False)).selectExpr(
         "*",
         f"least({size}, place - lag(place) {in_order}) AS step",
         f"if(rare, 0, least({size}, place - {last_common})) AS common_step",

@@ -21,14 +21,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from chaincrew.functions.expressions import named
+from chaincrew.llm.arrays import portions
 from chaincrew.llm.components import LINK
 from chaincrew.llm.order_minhash import ShingleHolders, aligns, matches_needed
-from chaincrew.llm.tasks import Columns, map_batches, map_partitions
+from chaincrew.llm.tasks import Columns, map_batches, ship_library
+from chaincrew.operators.ordered import number_rows
 from chaincrew.sources.workspace import materialize
 
-_BLOCK = "class_id array<long>, buckets array<array<long>>, words array<binary>"
+_BLOCK = StructType(
+    [
+        StructField("class_id", ArrayType(LongType())),
+        StructField("buckets", ArrayType(ArrayType(LongType()))),
+        StructField("words", ArrayType(BinaryType())),
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -55,16 +65,20 @@ def link_in_tiles(
 def pack_blocks(nodes: DataFrame, words: DataFrame, tiling: Tiling) -> DataFrame:
     """One row for each ``block``, with the classes, buckets and words of its texts as arrays."""
 
-    def pack(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in parts:
-            bounds = [*range(0, len(part), tiling.block_texts), len(part)]
-            yield {name: pa.ListArray.from_arrays(bounds, part[name]) for name in part.column_names}
-
-    order = [F.array_min("leaders"), "class_id", "node"]
-    arranged = nodes.join(words, "node").repartitionByRange(*order).sortWithinPartitions(*order)
-    texts = arranged.select("class_id", "buckets", "words")
-    blocks = map_partitions(texts, pack, _BLOCK, "words", portion_bytes=4 * tiling.block_words)
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in portions(batch["words"], 4 * tiling.block_words):
+                texts = batch.select(_BLOCK.names)[part]
+                lists = [pa.ListArray.from_arrays([0, len(texts)], of) for of in texts.columns]
+                yield pa.record_batch(lists, to_arrow_schema(_BLOCK))
+
+    ship_library(nodes.sparkSession)
+    # Numbering the nodes throughout fills the blocks, however many partitions there are.
+    homes = nodes.selectExpr("* EXCEPT (leaders)", "array_min(leaders) AS home", "0 AS lot")
+    numbered = number_rows(homes, ["lot"], ["home", "class_id", "node"], "place")
+    lots = numbered.withColumn("lot", F.expr(f"(place - 1) div {tiling.block_texts}"))
+    blocks = lots.join(words, "node").groupBy("lot").applyInArrow(pack, _BLOCK)
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
 
 
 def tiles_of(blocks: DataFrame) -> DataFrame:

@@ -216,8 +216,7 @@ def test_only_tiles_with_a_candidate_are_made_and_none_is_large(spark):
     words = spark.range(400).selectExpr("id AS node", "binary(repeat('word', 9)) AS words")
     blocks = pack_blocks(nodes, words, Tiling(block_texts=10))
     sizes = bag(blocks.selectExpr("size(words)"))
-    assert max(sizes) == (10,) and sum(size * n for (size,), n in sizes.items()) == 400
-    assert tiles_of(blocks).count() < 1.5 * sizes.total()
+    assert sizes == {(10,): 40} and tiles_of(blocks).count() == 40
 
 
 def test_odd_rows(spark):

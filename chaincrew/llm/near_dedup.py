@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from chaincrew.functions.expressions import named
 from chaincrew.llm import order_minhash
-from chaincrew.llm.arrays import bounds_of, from_flat
+from chaincrew.llm.arrays import bounds_of, from_flat, owners, places, run_bounds
 from chaincrew.llm.components import LINK, lowest_linked
 from chaincrew.llm.corpus import text_hash, texts_of
 from chaincrew.llm.near_tiles import Tiling, link_in_tiles
@@ -40,6 +40,9 @@ from chaincrew.sources.workspace import materialize
 
 # New leaders are followed as long as the last ones left at most this share of the classes.
 _WORTH_REPEATING = 0.8
+# Consecutive shingles of a text, for which the last one and its place stand.
+_RUN = """node long, class_id long, text long, n_words long,
+    place long, shingle long, run_words long, is_stock boolean"""
 
 
 @dataclass(frozen=True)
@@ -194,24 +197,21 @@ def _split_by_rarity(
     A link needs shared shingles that cover enough of both texts, so none escapes both.
     """
     spelled = unsettled.select("node", "class_id").join(words, "node")
-    columns = "node long, class_id long, text long, n_words int, shingles array<long>"
-    listed = map_portions(spelled, partial(_list_shingles, rules), columns, sized_by="words")
-    found = listed.selectExpr("* EXCEPT (shingles)", "posexplode(shingles) AS (place, shingle)")
-    spans = found.groupBy("shingle").agg(
-        *named(mixed="min(class_id) < max(class_id)", rare=f"count(*) <= {rules.rare_count}")
+    runs = map_portions(spelled, partial(_shingle_runs, rules), _RUN, sized_by="words")
+    runs = materialize(runs, "shingle-runs")
+    spans = runs.groupBy("shingle").agg(
+        *named(
+            mixed="any(is_stock) OR min(class_id) < max(class_id)",
+            rare=f"NOT any(is_stock) AND count(*) <= {rules.rare_count}",
+        )
     )
-
-    def shared(rare: bool) -> DataFrame:
-        chosen = spans.where(F.col("mixed") & (F.col("rare") == rare)).select("shingle")
-        return lookup(found, chosen, "shingle", "left_semi").withColumn("rare", F.lit(rare))
-
     size, text = rules.shingle_words, "PARTITION BY node, text"
     in_order = f"OVER ({text} ORDER BY place)"
     last_common = f"lag(if(rare, NULL, place)) IGNORE NULLS {in_order}"
-    steps = shared(rare=True).union(shared(rare=False)).selectExpr(
+    steps = lookup(runs, spans.where("mixed").drop("mixed"), "shingle").selectExpr(
         "*",
-        f"least({size}, place - lag(place) {in_order}) AS step",
-        f"if(rare, 0, least({size}, place - {last_common})) AS common_step",
+        f"least(run_words, place - lag(place) {in_order}) AS step",
+        f"if(rare, 0, least(run_words, place - {last_common})) AS common_step",
         f"row_number() {in_order} = 1 AS is_first",
     )
     covered = steps.selectExpr(
@@ -260,13 +260,29 @@ def _sketch(rules: NearCopyRules, part: pa.RecordBatch) -> dict:
     }
 
 
-def _list_shingles(rules: NearCopyRules, part: pa.RecordBatch) -> dict:
+def _shingle_runs(rules: NearCopyRules, part: pa.RecordBatch) -> dict:
+    """A row for each shingle of the texts, but only one for a whole run of stock shingles.
+
+    Those are the shingles that this portion alone shows to be common and in several classes. Each
+    is still listed once by itself, so that its occurrences elsewhere learn of that.
+    """
     texts = _unpacked(part["words"])
     sequences = [order_minhash.shingles(words, rules.shingle_words) for words in texts]
+    shingles, bounds = np.concatenate(sequences), bounds_of(list(map(len, sequences)))
+    _, first, number, counts = np.unique_all(shingles)
+    row, at = owners(bounds), np.arange(len(shingles))
+    classes = part["class_id"].to_numpy()[row]
+    mixed = np.bincount(number, classes != classes[first][number]) > 0
+    is_stock = (mixed & (counts > rules.rare_count))[number]
+    runs = run_bounds(np.where(is_stock & (at != first[number]), -1 - row, at))
+    last = runs[1:] - 1
     return {
-        "node": part["node"],
-        "class_id": part["class_id"],
-        "text": [xxhash.xxh64_intdigest(words) >> 1 for words in texts],
-        "n_words": list(map(len, texts)),
-        "shingles": [sequence.view(np.int64) for sequence in sequences],
+        "node": part["node"].take(row[last]),
+        "class_id": classes[last],
+        "text": np.array([xxhash.xxh64_intdigest(words) >> 1 for words in texts])[row[last]],
+        "n_words": np.array(list(map(len, texts)))[row[last]],
+        "place": places(bounds)[last],
+        "shingle": shingles[last].view(np.int64),
+        "run_words": np.diff(runs) + rules.shingle_words - 1,
+        "is_stock": is_stock[last],
     }

@@ -7,6 +7,7 @@ from collections import Counter
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -175,6 +176,14 @@ def test_rare_shingles_find_the_links_that_leaders_miss(spark, tangle, work):
     assert work["tiled_texts"] == 0
 
 
+def test_a_common_passage_is_combined_before_the_shuffle_and_no_shingle_lost():
+    texts = [np.r_[1000 + n, :100, 2000 + n].astype(np.uint32).tobytes() for n in range(50)]
+    part = pa.record_batch({"node": range(50), "class_id": range(50), "words": texts})
+    runs = near_dedup._shingle_runs(NearCopyRules(), part)
+    assert len(runs["shingle"]) == 98 + 49 * 3 and len({*runs["shingle"][runs["is_stock"]]}) == 96
+    assert np.bincount(runs["class_id"], runs["run_words"] - 4).tolist() == [98] * 50
+
+
 def test_edited_copies_are_found_and_other_texts_left_alone(spark):
     percents, rows = (3, 5, 30), []
     for n in range(300):

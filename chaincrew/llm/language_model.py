@@ -86,7 +86,7 @@ def train_language_model(
         shared = encoded.sparkSession.sparkContext.broadcast(model)
         learn = partial(_learn_partition, shared, rate * (1 - share / n_shares), share)
         changes = map_partitions(
-            docs.select("ids"), learn, "block int, change array<double>", **_BY_IDS
+            docs.select("ids"), learn, "block int, change array<float>", **_BY_IDS
         )
         sums = changes.groupBy("block").agg(*named(change=elementwise("sum(change[{i}])", _BLOCK)))
         model = replace(model, weights=_apply_mean(model.weights, sums.toArrow()))
@@ -144,7 +144,7 @@ def _learn_partition(
         n_tokens += len(ids)
     change = _in_blocks(model.weights) - _in_blocks(start.weights)
     touched = np.flatnonzero(change.any(axis=1))
-    rows = n_tokens * np.vstack([np.ones(_BLOCK), change[touched]])
+    rows = n_tokens * np.vstack([np.ones(_BLOCK, np.float32), change[touched]])
     offsets = np.arange(0, rows.size + 1, _BLOCK, dtype=np.int32)
     yield {
         "block": np.append(_TOKEN_TOTAL, touched),

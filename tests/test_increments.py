@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,11 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from chaincrew.catalog import duckdb_sql, jobs
-from chaincrew.plans import deliveries
+from chaincrew.plans import deliveries, upkeep
+from chaincrew.plans.adjustment import opp_adj
+from chaincrew.plans.corrections import propagate_corrections
 from chaincrew.plans.deliveries import absorb_deliveries
 from chaincrew.plans.efficiency.game_stats import game_stats
 from chaincrew.plans.intake.quality import audit_feed_files
 from chaincrew.plans.refresh import PLAY_PRODUCTS, absorb_new_files, weekly_refresh
+from chaincrew.plans.schedule import game_info
 from chaincrew.plans.schedule.revisions import game_info_incremental
 from chaincrew.sources import audit, summaries
 from chaincrew.sources.audit import check_feeds
@@ -22,7 +26,7 @@ from chaincrew.sources.seasons import update_with_openers
 from chaincrew.sources.summaries import absorb
 from chaincrew.sources.tables import Table
 from tests import brute_force
-from tests.builders import arrow_table, game, land, play, quote, teams
+from tests.builders import arrow_table, game, land, page, play, quote, revision, teams
 from tests.support import assert_matches_sql, assert_rows, data_files, run_sql, tuples
 
 # Two regular games a season, and a bowl in 2018 and 2020. An id is a season and a game's number.
@@ -211,26 +215,27 @@ def test_summaries_follow_files_that_come_go_and_change(spark, tmp_path, monkeyp
     assert totals() == {2022: 12}
 
 
-def test_only_changed_seasons_are_built_and_dropped_ones_are_emptied(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
+def seasons_built(table, labels, lender=None):
+    """Update a table whose rows show their labels, check it, and tell which seasons were built."""
+    built = []
 
     def openers(own):
         return own.selectExpr("season + 1 AS season", "0 AS week", "label")
 
-    def update(labels):
-        built = []
+    def build(seasons):
+        built.extend(seasons)
+        rows = [(season, 1, labels[season]) for season in seasons]
+        own = table.spark.createDataFrame(rows, "season int, week int, label string")
+        return own.union(openers(own))
 
-        def build(seasons):
-            built.extend(seasons)
-            rows = [(season, 1, labels[season]) for season in seasons]
-            own = spark.createDataFrame(rows, "season int, week int, label string")
-            return own.union(openers(own))
+    update_with_openers(table, labels, build, "week > 0", openers, lender=lender)
+    rows = [(season + n, 1 - n, label) for season, label in labels.items() for n in (0, 1)]
+    assert_rows(tuples(table.read()), rows)
+    return built
 
-        update_with_openers(table, labels, build, "week > 0", openers)
-        rows = [(season + n, 1 - n, label) for season, label in labels.items() for n in (0, 1)]
-        assert_rows(tuples(table.read()), rows)
-        return built
 
+def test_only_changed_seasons_are_built_and_dropped_ones_are_emptied(spark, tmp_path):
+    update = partial(seasons_built, Table(spark, str(tmp_path)))
     assert update({1: "a", 2: "b", 3: "c", 7: "d"}) == [1, 2, 3, 7]
     assert update({1: "a", 2: "x", 3: "c", 7: "d"}) == [2]
     assert update({1: "a", 3: "c"}) == []
@@ -239,6 +244,46 @@ def test_only_changed_seasons_are_built_and_dropped_ones_are_emptied(spark, tmp_
     assert update({1: "a", 3: "c", 7: "d"}) == [7]
 
 
+def test_an_edition_builds_only_what_neither_it_nor_its_lender_holds(spark, tmp_path):
+    first, second, third = (Table.named(spark, tmp_path, name) for name in "abc")
+    assert seasons_built(first, {1: "a", 2: "b", 3: "c"}, lender=third) == [1, 2, 3]
+    lent = data_files(tmp_path / "a")
+    assert seasons_built(second, {1: "a", 2: "x", 3: "y"}, lender=first) == [2, 3]
+    assert seasons_built(second, {1: "a", 2: "b", 3: "y"}, lender=first) == []
+    assert seasons_built(third, {1: "a", 2: "b", 3: "c"}, lender=first) == []
+    assert data_files(tmp_path / "a") == lent
+
+
+def test_corrections_rebuild_only_the_seasons_that_they_reach(spark, tmp_path, monkeypatch):
+    wrong = GAMES[2] | {"away_team": "C"}
+    feeds = {"teams": teams("A", "B"), "plays": plays_of(*GAMES)}
+    feeds["rating_pages"] = [page(1, {"A": [("1", "B", "W", "7-0")]})]
+    right = land(tmp_path / "right", games=GAMES, **feeds)
+    feeds |= {"games": [*GAMES[:2], wrong, *GAMES[3:]], "game_revisions": [revision(1, 0, GAMES[2])]}
+
+    def calls_of(module, name, summary):
+        original, calls = getattr(module, name), []
+
+        def noting(*inputs):
+            calls.append(summary(*inputs))
+            return original(*inputs)
+
+        monkeypatch.setattr(module, name, noting)
+        return calls
+
+    def seasons_of(rows, *_):
+        return sorted({season for (season,) in tuples(rows, "season")})
+
+    listed = calls_of(game_info, "build_game_info", seasons_of)
+    fitted = calls_of(opp_adj, "postseason_in", seasons_of)
+    parsed = calls_of(upkeep, "load_page_games", lambda _spark, _folder, kind, _seasons: kind)
+    report = propagate_corrections(spark, land(tmp_path / "wrong", **feeds), tmp_path / "out")
+    assert listed == fitted == [[2018, 2019, 2020, 2021, 2022], [2019]]
+    assert parsed == ["gr", "gs"]
+    assert seasons_of(report.where("n_added + n_removed > 0")) == [2019, 2020]
+    assert_fresh(spark, right, tmp_path / "out")
+
+
 def test_a_stopped_or_repeated_replay_changes_nothing(spark, tmp_path, monkeypatch):
     plays = [
         row | {"loaded_at": datetime(row["year"], 9 + row["play_seq"] % 3, 1)}

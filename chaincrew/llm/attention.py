@@ -9,7 +9,6 @@ cost about two small softmaxes rather than one over the whole vocabulary.
 
 import heapq
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -18,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from chaincrew.llm.arrays import bounds_of, owners, row_sums, run_bounds, scramble
+from chaincrew.llm.arrays import bounds_of, row_sums, run_bounds, scramble
 
 # Tables by name. Each has a companion that sums the squares of the gradients of its rows.
 Weights = dict[str, np.ndarray]
@@ -29,6 +28,8 @@ _SQUARES = "{} squares"
 _WINDOWS_AT_ONCE = 768
 # Powers of numbers up to this size can be added up in single precision.
 _MODERATE = 60
+# The logit of a branch that leads to no id. Matrix products do not take well to infinities.
+_IMPOSSIBLE = -1e30
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,8 @@ class Architecture:
 class HuffmanTree:
     """Each id's path as ``nodes`` and ``branches`` between ``bounds``, from smoothed counts.
 
-    The ``log_shares`` of the nodes' branches alone give every id its share of those counts.
+    The ``log_shares`` of the nodes' branches alone give every id its share of those counts. Nodes
+    are numbered from the lightest to the root, so those of one depth lie between two ``levels``.
     """
 
     def __init__(self, counts: np.ndarray, shape: Architecture) -> None:
@@ -81,6 +83,10 @@ class HuffmanTree:
         child = child[np.argsort(ids, kind="stable")]
         self.nodes, self.branches = parent[child].astype(np.min_scalar_type(n_nodes)), branch[child]
         self.bounds = bounds_of(np.bincount(ids, minlength=n_ids))
+        depths = np.zeros(n_nodes, int)
+        for node in reversed(range(n_nodes - 1)):
+            depths[node] = depths[parent[n_ids + node]] + 1
+        self.levels = run_bounds(depths)
 
 
 def initial_weights(n_ids: int, shape: Architecture, seed: int = 0) -> Weights:
@@ -98,15 +104,20 @@ def initial_weights(n_ids: int, shape: Architecture, seed: int = 0) -> Weights:
     return {name: np.ascontiguousarray(values, np.float32) for name, values in tables.items()}
 
 
-class _Visit(NamedTuple):
-    """The targets whose paths pass a node, and the softmax of each over the node's branches."""
+class _Decisions(NamedTuple):
+    """All steps on the paths of a batch's targets, in one run for each of the ``nodes`` passed.
 
-    rows: slice
+    A step is a row of ``states`` and a column of ``powers``, which is its softmax times its total.
+    """
+
+    nodes: np.ndarray
+    runs: np.ndarray
     targets: np.ndarray
     states: np.ndarray
     taken: np.ndarray
-    chances: np.ndarray
-    surprises: np.ndarray
+    powers: np.ndarray
+    totals: np.ndarray
+    chosen: np.ndarray
 
 
 @dataclass
@@ -144,7 +155,7 @@ class AttentionModel:
 
     def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each document."""
-        windows, step = self.windows(ids, bounds), 2 * _WINDOWS_AT_ONCE
+        windows, step = self.windows(ids, bounds), _WINDOWS_AT_ONCE
         batches = (windows[first : first + step] for first in range(0, len(windows), step))
         return -row_sums(np.concatenate(list(map(self._surprises, batches))), bounds) / np.log(10)
 
@@ -165,27 +176,21 @@ class AttentionModel:
     def gradients(self, windows: np.ndarray) -> Gradients:
         """The gradient of minus the log probability of all the windows' targets."""
         weights, shape = self.weights, self.shape
-        rows, inputs, own, queries, attention, context, states = self._forward(windows)
-        by_state, visited, by_branch = np.zeros_like(states), [np.empty(0, int)], [states[:0]]
-        for visit in self._visits(windows, states):
-            by_logit = visit.chances
-            by_logit.reshape(-1)[visit.taken] -= 1
-            _add_to_rows(by_state, visit.targets, by_logit.T @ weights["branches"][visit.rows])
-            visited.append(np.arange(visit.rows.start, visit.rows.stop))
-            by_branch.append(by_logit @ visit.states)
-        by_context = (by_state @ weights["value"].T).reshape(queries.shape)
-        by_score = by_context @ inputs.mT
+        rows, inputs, keys, own, queries, attention, context, states = self._forward(windows)
+        by_state, by_branches = self._path_gradients(windows, states)
+        by_context = (by_state @ weights["value"].T.copy()).reshape(queries.shape)
+        by_score = by_context @ keys
         by_score -= _row_dots(by_score, attention)[..., None]
         by_score *= attention
         by_query = (by_score @ inputs).reshape(own.shape)
         by_input = attention.mT @ by_context + by_score.mT @ queries
-        by_own = by_state + by_query @ weights["query"].T
+        by_own = by_state + by_query @ weights["query"].T.copy()
         by_input[:, shape.overlap :] += by_own.reshape(queries.shape)
         by_distance = np.bincount(
             np.abs(self._distances).ravel(), by_score.sum(axis=0).ravel(), shape.window
         )
         return {name: _sum_by_row(used, by_input) for name, used in rows.items()} | {
-            "branches": (np.concatenate(visited), np.vstack(by_branch)),
+            "branches": by_branches,
             "query": (np.arange(shape.width), own.T @ by_query),
             "value": (np.arange(shape.width), context.T @ by_state),
             "distances": (np.arange(1), by_distance[None].astype(states.dtype)),
@@ -199,49 +204,82 @@ class AttentionModel:
         inputs = np.add(*[weights[name].take(used, axis=0) for name, used in rows.items()])
         own = inputs[:, shape.overlap :].reshape(-1, shape.width)
         queries = (own @ weights["query"]).reshape(-1, shape.stride, shape.width)
-        scores = queries @ inputs.mT
+        # Small products are several times faster if the right factor is stored by rows.
+        keys = inputs.mT.copy()
+        scores = queries @ keys
         scores += weights["distances"][0, np.abs(self._distances)]
         # Clipping keeps the powers finite more cheaply than subtracting each row's maximum.
         attention = np.exp(np.clip(scores, -_MODERATE, _MODERATE, out=scores), out=scores)
         attention *= self._causal_mask
         attention *= 1 / _row_totals(attention)[..., None]
         context = (attention @ inputs).reshape(own.shape)
-        return rows, inputs, own, queries, attention, context, own + context @ weights["value"]
+        states = own + context @ weights["value"]
+        return rows, inputs, keys, own, queries, attention, context, states
 
-    def _visits(self, windows: np.ndarray, states: np.ndarray) -> Iterator[_Visit]:
-        """Every node on the paths of the real targets, once for all that pass it."""
-        tree, n_branches = self.tree, self.shape.branches
+    def _decide(self, windows: np.ndarray, states: np.ndarray) -> _Decisions:
+        """Every softmax on the paths of the real targets. Only the products go node by node."""
+        tree = self.tree
         ids = windows[:, -self.shape.stride :].astype(np.intp).ravel()
         real = np.flatnonzero(ids != self.n_ids)
-        firsts = tree.bounds[ids[real]]
-        paths = bounds_of(tree.bounds[ids[real] + 1] - firsts)
-        path = owners(paths)
-        steps = (firsts - paths[:-1])[path] + np.arange(len(path))
-        order = np.argsort(tree.nodes[steps], kind="stable")
-        steps, targets = steps[order], real[path[order]]
-        nodes, branches = tree.nodes[steps], tree.branches[steps]
-        for start, end in pairwise(run_bounds(nodes).tolist()):
-            node, passing = int(nodes[start]), targets[start:end]
-            rows, here = slice(node * n_branches, (node + 1) * n_branches), states.take(passing, 0)
-            logits = self.weights["branches"][rows] @ here.T
-            moderate = -_MODERATE < logits.min() and logits.max() < _MODERATE
-            logits += tree.log_shares[node]
-            if not moderate:
+        firsts, ends = (edges.take(ids.take(real)) for edges in (tree.bounds, tree.bounds[1:]))
+        paths = bounds_of(ends - firsts)
+        path = np.bincount(paths[1:-1], minlength=paths[-1]).cumsum()
+        steps = (firsts - paths[:-1]).take(path) + np.arange(len(path))
+        order = np.argsort(tree.nodes.take(steps), kind="stable")
+        steps, targets = steps.take(order), real.take(path.take(order))
+        runs = run_bounds(tree.nodes.take(steps))
+        nodes, passing = tree.nodes[steps[runs[:-1]]].astype(np.intp), states.take(targets, axis=0)
+        taken = tree.branches.take(steps) * len(steps) + np.arange(len(steps))
+        # Few batches have logits so far out that their maxima must be subtracted first.
+        for shifted in (False, True):
+            logits = self._logits(nodes, runs, passing)
+            if shifted:
                 logits -= logits.max(axis=0)
-            taken = branches[start:end] * (end - start) + np.arange(end - start)
             chosen = logits.take(taken)
-            totals = np.exp(logits, out=logits).sum(axis=0)
-            logits *= 1 / totals
-            yield _Visit(rows, passing, here, taken, logits, np.log(totals) - chosen)
+            with np.errstate(over="ignore"):
+                totals = np.exp(logits, out=logits).sum(axis=0)
+            if ((math.exp(-_MODERATE) < totals) & (totals < math.exp(_MODERATE))).all():
+                break
+        return _Decisions(nodes, runs, targets, passing, taken, logits, totals, chosen)
+
+    def _logits(self, nodes: np.ndarray, runs: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """A column for each state. The log shares enter as the weights of a constant input."""
+        shares = np.maximum(self.tree.log_shares[nodes], _IMPOSSIBLE)
+        factors = np.concatenate([self._by_node()[nodes], shares], axis=2)
+        inputs = np.ones((len(states), self.shape.width + 1), states.dtype)
+        inputs[:, :-1] = states
+        logits = np.empty((self.shape.branches, len(states)), states.dtype)
+        for factor, (start, end) in zip(factors, pairwise(runs.tolist()), strict=True):
+            np.matmul(factor, inputs[start:end].T, out=logits[:, start:end])
+        return logits
+
+    def _path_gradients(self, windows: np.ndarray, states: np.ndarray) -> tuple:
+        """The gradient by the states, and the rows of ``branches`` on the paths with theirs."""
+        steps, n_branches = self._decide(windows, states), self.shape.branches
+        by_logit = np.multiply(steps.powers, 1 / steps.totals, out=steps.powers)
+        by_logit.reshape(-1)[steps.taken] -= 1
+        branches = self._by_node()[steps.nodes]
+        by_step, by_branch = np.empty_like(steps.states), np.empty_like(branches)
+        for number, (start, end) in enumerate(pairwise(steps.runs.tolist())):
+            np.matmul(by_logit[:, start:end].T, branches[number], out=by_step[start:end])
+            np.matmul(by_logit[:, start:end], steps.states[start:end], out=by_branch[number])
+        by_state = np.zeros_like(states)
+        # A target passes at most one node of a level.
+        for start, end in pairwise(steps.runs[np.searchsorted(steps.nodes, self.tree.levels)]):
+            _add_to_rows(by_state, steps.targets[start:end], by_step[start:end])
+        rows = steps.nodes[:, None] * n_branches + np.arange(n_branches)
+        return by_state, (rows.ravel(), by_branch.reshape(-1, self.shape.width))
 
     def _surprises(self, windows: np.ndarray) -> np.ndarray:
         """Minus the natural logarithm of the probability of each real target."""
         states = self._forward(windows)[-1]
-        surprises = np.zeros(len(states), states.dtype)
-        for visit in self._visits(windows, states):
-            surprises[visit.targets] += visit.surprises
+        steps = self._decide(windows, states)
+        surprises = np.bincount(steps.targets, np.log(steps.totals) - steps.chosen, len(states))
         return surprises[windows[:, -self.shape.stride :].ravel() != self.n_ids]
 
+    def _by_node(self) -> np.ndarray:
+        return self.weights["branches"].reshape(-1, self.shape.branches, self.shape.width)
+
     @cached_property
     def _distances(self) -> np.ndarray:
         positions = np.arange(self.shape.window)

@@ -9,18 +9,18 @@ and get their documents by a hash: the model depends neither on the files nor on
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaincrew.functions.expressions import elementwise, named
+from chaincrew.functions.expressions import named
 from chaincrew.llm.arrays import from_flat, to_flat
 from chaincrew.llm.attention import (
     Architecture,
@@ -30,12 +30,12 @@ from chaincrew.llm.attention import (
     initial_weights,
 )
 from chaincrew.llm.corpus import text_hash, texts_of
-from chaincrew.llm.tasks import map_partitions, map_portions
+from chaincrew.llm.tasks import map_batches, map_partitions, map_portions
 from chaincrew.llm.tokenizing import ENCODING_PORTION_BYTES, JsonTokenizer
 from chaincrew.sources.workspace import materialize
 
 # Changes to the weights are shuffled in blocks of this many; untouched blocks are not sent.
-_BLOCK = 16
+_BLOCK = 1024
 _TOKEN_TOTAL = -1
 _BY_IDS = {"sized_by": "ids", "portion_bytes": 1 << 21}
 # Documents are stored in order of a random lot, so that reading one share skips the others' pages.
@@ -85,10 +85,9 @@ def train_language_model(
         docs = docs.repartitionById(n_learners, learner).sortWithinPartitions(ticket)
         shared = encoded.sparkSession.sparkContext.broadcast(model)
         learn = partial(_learn_partition, shared, rate * (1 - share / n_shares), share)
-        changes = map_partitions(
-            docs.select("ids"), learn, "block int, change array<double>", **_BY_IDS
-        )
-        sums = changes.groupBy("block").agg(*named(change=elementwise("sum(change[{i}])", _BLOCK)))
+        columns = "block int, n_tokens long, change binary"
+        changes = map_partitions(docs.select("ids"), learn, columns, **_BY_IDS)
+        sums = map_batches(changes.repartition("block"), _add_changes, "block int, change binary")
         model = replace(model, weights=_apply_mean(model.weights, sums.toArrow()))
         shared.unpersist()
     return model
@@ -133,7 +132,7 @@ def _count_ids(encoded: DataFrame, n_ids: int) -> np.ndarray:
 def _learn_partition(
     shared: Broadcast, rate: float, share: int, parts: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
-    """One task's change times its number of tokens, and that number as one more block."""
+    """One task's change and its number of tokens, with a block of ones to add those numbers up."""
     start = shared.value
     model = start.copy()
     random = np.random.default_rng([share, TaskContext.get().partitionId()])
@@ -144,14 +143,29 @@ def _learn_partition(
         n_tokens += len(ids)
     change = _in_blocks(model.weights) - _in_blocks(start.weights)
     touched = np.flatnonzero(change.any(axis=1))
-    rows = n_tokens * np.vstack([np.ones(_BLOCK), change[touched]])
-    offsets = np.arange(0, rows.size + 1, _BLOCK, dtype=np.int32)
     yield {
         "block": np.append(_TOKEN_TOTAL, touched),
-        "change": pa.ListArray.from_arrays(offsets, rows.ravel()),
+        "n_tokens": np.full(len(touched) + 1, n_tokens),
+        "change": _packed(np.vstack([np.ones(_BLOCK), change[touched]], dtype=np.float32)),
     }
 
 
+def _add_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Each block's sum of changes times tokens. It takes no more memory than one model."""
+    sums = defaultdict(partial(np.zeros, _BLOCK))
+    for batch in batches:
+        changes = to_flat(batch["change"], np.dtype(np.float32))[0].reshape(-1, _BLOCK)
+        counts = batch["n_tokens"].to_numpy().astype(np.float64)
+        for block, count, change in zip(batch["block"].to_pylist(), counts, changes, strict=True):
+            sums[block] += count * change
+    if sums:
+        yield {"block": list(sums), "change": _packed(np.vstack(list(sums.values())))}
+
+
+def _packed(blocks: np.ndarray) -> pa.Array:
+    return from_flat(blocks.ravel(), np.arange(0, blocks.size + 1, _BLOCK))
+
+
 def _in_blocks(weights: Weights) -> np.ndarray:
     flat = np.concatenate([values.ravel() for values in weights.values()])
     return np.pad(flat, (0, -len(flat) % _BLOCK)).reshape(-1, _BLOCK)
@@ -159,13 +173,10 @@ def _in_blocks(weights: Weights) -> np.ndarray:
 
 def _apply_mean(weights: Weights, sums: pa.Table) -> Weights:
     blocks = sums["block"].to_numpy()
-    changes = pc.list_flatten(sums["change"]).to_numpy().reshape(-1, _BLOCK)
+    changes = to_flat(sums["change"].combine_chunks(), np.dtype(np.float64))[0].reshape(-1, _BLOCK)
     is_total = blocks == _TOKEN_TOTAL
     updated = _in_blocks(weights)
     updated[blocks[~is_total]] += changes[~is_total] / max(changes[is_total, 0].sum(), 1)
-    pieces = np.split(updated.ravel(), np.cumsum([values.size for values in weights.values()]))
-    return {
-        name: piece.reshape(weights[name].shape) for name, piece in zip(
-            weights, pieces, strict=False
-        )
-    }
+    *pieces, _padding = np.split(updated.ravel(), np.cumsum([w.size for w in weights.values()]))
+    named_pieces = zip(weights, pieces, strict=True)
+    return {name: piece.reshape(weights[name].shape) for name, piece in named_pieces}

@@ -259,7 +259,8 @@ def test_corrections_rebuild_only_the_seasons_that_they_reach(spark, tmp_path, m
     feeds = {"teams": teams("A", "B"), "plays": plays_of(*GAMES)}
     feeds["rating_pages"] = [page(1, {"A": [("1", "B", "W", "7-0")]})]
     right = land(tmp_path / "right", games=GAMES, **feeds)
-    feeds |= {"games": [*GAMES[:2], wrong, *GAMES[3:]], "game_revisions": [revision(1, 0, GAMES[2])]}
+    feeds["games"] = [*GAMES[:2], wrong, *GAMES[3:]]
+    feeds["game_revisions"] = [revision(1, 0, GAMES[2])]
 
     def calls_of(module, name, summary):
         original, calls = getattr(module, name), []

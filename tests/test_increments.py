@@ -159,6 +159,26 @@ def test_deliveries_rewrite_only_the_seasons_that_they_can_affect(spark, tmp_pat
     assert_fresh(spark, feeds, out)
 
 
+def test_schools_and_rosters_rewrite_only_the_seasons_that_they_are_in(spark, tmp_path):
+    games = [*GAMES, game(20198, season=2019, home_team="C", away_team="D")]
+    feeds = land(tmp_path / "feeds", games=games, teams=teams("A", "B"), plays=plays_of(*GAMES))
+    out = tmp_path / "out"
+    absorb_new_files(spark, feeds, out)
+
+    def delivering(**rows):
+        return rewritten_by(lambda: absorb_new_files(spark, land(feeds, **rows), out), out)
+
+    talent = [{"year": 2021, "school": "A", "talent": 700.0}]
+    assert delivering(teams=teams("Idle"), team_talent=talent) == {"preseason_stats": [2021]}
+    assert delivering(teams=teams("C")) == {
+        "game_info": [2019],
+        "game_stats": [2019, 2020],
+        "preseason_stats": [2019],
+        "opp_adj": [2019, 2020],
+    }
+    assert_fresh(spark, feeds, out)
+
+
 def test_a_kick_filed_under_another_season_reaches_its_game(spark, tmp_path):
     kick = play(9, "field goal good", game_id=20181, year=2018, fg_make_prob=0.5)
     feeds = land(tmp_path / "feeds", games=GAMES, teams=teams("A"), plays=[kick])

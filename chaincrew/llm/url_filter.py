@@ -2,10 +2,12 @@
 
 A rule names a host and the start of a path. It fits that host and all its subdomains, and the
 longest rule that fits a URL decides. The rules are stored in a sorted digest array, in which a URL
-takes two look-ups. The first asks for its host and each parent domain, and learns how long the
-paths of their rules are. The second asks for just those prefixes of its path.
+takes two look-ups. The first asks for those of its domains that have as many labels as some rule's
+host, and learns how long the paths of their rules are. The second asks for just those prefixes of
+its path. So a very long rule costs a URL no more than a short one.
 """
 
+import json
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -27,10 +29,10 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """Stored rules, and the most labels that the host of any has."""
+    """Stored rules, and the different numbers of labels that their hosts have."""
 
     entries: DigestArray
-    max_labels: int
+    label_counts: list[int]
 
     @classmethod
     def build(
@@ -56,15 +58,17 @@ class RuleIndex:
             # However many rules a host has, they have no more lengths than its longest has letters.
             F.collect_set("path_length").alias("path_lengths"),
         )
-        (max_labels,) = valid.select(F.max(F.regexp_count("host", F.lit(r"\.")) + 1)).first()
-        files.write_note(rules.sparkSession, f"{folder}/max_labels", str(max_labels or 1))
-        return cls(DigestArray.write(entries, folder, _ENTRY, shard_bytes), max_labels or 1)
+        # Real hosts have at most 127 labels, and n different counts take n * n letters of rules.
+        (counts,) = valid.select(F.collect_set(F.regexp_count("host", F.lit(r"\.")) + 1)).first()
+        label_counts = sorted(counts) or [1]
+        files.write_note(rules.sparkSession, f"{folder}/label_counts", json.dumps(label_counts))
+        return cls(DigestArray.write(entries, folder, _ENTRY, shard_bytes), label_counts)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "RuleIndex":
         """An index that was built earlier."""
         entries = DigestArray.open(spark, folder, _ENTRY)
-        return cls(entries, int(files.read_note(spark, f"{folder}/max_labels")))
+        return cls(entries, json.loads(files.read_note(spark, f"{folder}/label_counts")))
 
 
 def judge_urls(
@@ -112,17 +116,18 @@ def _judged(
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
     rows = pages.select(F.struct("*").alias("row"), _lower(host).alias("host"), path.alias("path"))
     if index.entries.n_bytes <= max_copied_bytes:
-        ruled = _with_best_rule(rows, index.max_labels, index.entries.find_in_place)
+        ruled = _with_best_rule(rows, index.label_counts, index.entries.find_in_place)
     else:
         places = rows.select("host", "path").distinct()
-        rules = _with_best_rule(places, index.max_labels, index.entries.find_by_shuffle)
+        rules = _with_best_rule(places, index.label_counts, index.entries.find_by_shuffle)
         ruled = lookup(rows, rules.where("best IS NOT NULL"), ["host", "path"], "left")
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     return ruled.select("row", "host", "path", F.col("best.key").alias("rule"), verdict)
 
 
-def _with_best_rule(rows: DataFrame, max_labels: int, find) -> DataFrame:
-    domains = f"transform(sequence(1, {max_labels}), n -> substring_index(host, '.', -n))"
+def _with_best_rule(rows: DataFrame, label_counts: list[int], find) -> DataFrame:
+    counts = ", ".join(map(str, label_counts))
+    domains = f"transform(array({counts}), n -> substring_index(host, '.', -n))"
     hosts = find(rows.withColumn("keys", F.array_distinct(F.expr(domains))))
     lengths = "filter(site.path_lengths, n -> n <= length(path))"
     prefixes = f"transform(found, site -> transform({lengths}, n -> site.key || left(path, n)))"

@@ -9,9 +9,11 @@ Nothing is rounded but the centroids, so the result does not depend on partition
 round each task returns one sum per centroid and component, and no vector is ever shuffled.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,9 @@ from chaincrew.llm.tasks import Columns, map_batches
 from chaincrew.llm.vectors import magnitude, to_matrix, unbounded, whole_vectors
 from chaincrew.sources.workspace import materialize
 
-# Every task holds the normals of all pairs: 512 MB at most, or 1,448 centroids of 64 components.
-MAX_NORMAL_COMPONENTS = 1 << 26
+# A task keeps 128 MB of normals, which is all of them for up to 724 centroids of 64 components.
+# Those of later challengers are worked out again for each batch of points.
+KEPT_NORMAL_COMPONENTS = 1 << 24
 
 _POINTS_AT_ONCE = 2048
 
@@ -43,7 +46,7 @@ class Bisectors:
             raise ValueError(f"Every vector must have {width} components")
         points = to_matrix(vectors)
         if 5 * width * max(magnitude(points), self._magnitude) ** 2 < 2**63:
-            points, tests = points.astype(np.int64), self._narrow_tests
+            points, tests = points.astype(np.int64), self._narrow_tests()
         else:
             points, tests = unbounded(points), self._tests(self.centroids)
         leaders = np.zeros(len(points), np.intp)
@@ -62,14 +65,22 @@ class Bisectors:
         return magnitude(self.centroids)
 
     @cached_property
-    def _narrow_tests(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        return list(self._tests(self.centroids.astype(np.int64)))
+    def _narrow(self) -> np.ndarray:
+        return self.centroids.astype(np.int64)
+
+    @cached_property
+    def _kept_tests(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        n_kept = math.isqrt(2 * KEPT_NORMAL_COMPONENTS // max(self.centroids.shape[1], 1))
+        return list(self._tests(self._narrow[:n_kept]))
+
+    def _narrow_tests(self) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+        return chain(self._kept_tests, self._tests(self._narrow, len(self._kept_tests) + 1))
 
     @staticmethod
-    def _tests(centroids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _tests(centroids: np.ndarray, first: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each challenger, its normal and threshold against every centroid before it."""
         squares = (centroids * centroids).sum(axis=1)
-        for j in range(1, len(centroids)):
+        for j in range(first, len(centroids)):
             yield 2 * (centroids[j] - centroids[:j]), squares[j] - squares[:j]
 
 
@@ -87,20 +98,25 @@ def points_of(
 
 
 def fit_centroids(points: DataFrame, k: int = 8, n_rounds: int = 10, seed: int = 3) -> np.ndarray:
-    """The centroids after so many rounds of Lloyd's iteration over all points.
+    """The centroids after so many rounds of ``refine_centroids``.
 
     They start as the ``k`` points with the least SHA-256 of ``<seed>:<vec_id>``, in that order, or
     as all points if there are fewer. Rows without an id come last, and rows that share one go by
-    their vectors. A round moves each centroid to the mean of its points, rounded down; one without
-    points stays. The rounds end early only when they no longer change anything.
+    their vectors.
     """
     if k < 1:
         raise ValueError("There must be at least one centroid")
     lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     first = points.orderBy(lot.asc_nulls_last(), "vector").limit(k).select("vector").toArrow()
-    centroids = unbounded(to_matrix(first["vector"]))
-    if centroids.size * (len(centroids) - 1) // 2 > MAX_NORMAL_COMPONENTS:
-        raise ValueError(f"The bisectors of {len(centroids)} such centroids do not fit a task")
+    return refine_centroids(points, unbounded(to_matrix(first["vector"])), n_rounds)
+
+
+def refine_centroids(points: DataFrame, centroids: np.ndarray, n_rounds: int) -> np.ndarray:
+    """Take so many more rounds of Lloyd's iteration over all points, old ones or new.
+
+    A round moves each centroid to the mean of its points, rounded down; one without points stays.
+    The rounds end early only when they no longer change anything.
+    """
     for _ in range(n_rounds if len(centroids) else 0):
         before, centroids = centroids, _next_centroids(points, centroids)
         if np.array_equal(before, centroids):
@@ -145,6 +161,13 @@ def describe_clusters(assigned: DataFrame, centroids: np.ndarray) -> DataFrame:
     return assigned.sparkSession.createDataFrame(pa.table(columns))
 
 
+def centroids_of(clusters: DataFrame) -> np.ndarray:
+    """The centroids in stored rows of ``describe_clusters``, to refine them or to assign more."""
+    ordered = clusters.select("cluster", "centroid").toArrow().sort_by("cluster")
+    centroids = [[*map(int, centroid)] for centroid in ordered["centroid"].to_pylist()]
+    return np.array(centroids, object) if centroids else np.empty((0, 0), object)
+
+
 def _next_centroids(points: DataFrame, centroids: np.ndarray) -> np.ndarray:
     # A cluster's count follows its sums, as if every point had a last component of 1.
     shape = len(centroids), centroids.shape[1] + 1

@@ -144,3 +144,16 @@ def test_results_survive_lost_executors(spread_out, built_dir, query):
     with losing_executor(spread_out):
         disturbed = tuples(query(spread_out, built_dir))
     assert_rows(disturbed, undisturbed, 1e-6)
+
+
+def mined_negatives(spark, data_dir):
+    return queries.hard_negatives_of(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+@pytest.mark.parametrize(
+    "query", [queries.url_verdicts, mined_negatives, queries.embedding_clusters]
+)
+def test_results_on_urls_and_vectors_survive_lost_executors(spread_out, samples, query):
+    undisturbed = bag(query(spread_out, samples / "sf0.01"))
+    with losing_executor(spread_out):
+        assert bag(query(spread_out, samples / "sf0.01")) == undisturbed != {}

@@ -21,13 +21,21 @@ _OPTIONS = {
         "ignoreTrailingWhiteSpace": False,
     },
 }
+# As plain JSON, plays take some thirty times the room of their Parquet. A gzip file cannot be
+# split among readers, so none may grow large.
+_WRITE_OPTIONS = {
+    "compression": "gzip",
+    "zlib.compress.level": "THREE",
+    "maxRecordsPerFile": 250_000,
+    "partitionOverwriteMode": "dynamic",
+}
 
 
 def land_feed(rows: DataFrame, feed: str, path: str, text_format: str) -> None:
-    """Write a feed as ``json`` or ``csv`` files of even size, replacing only its own seasons."""
+    """Write a feed as gzipped ``json`` or ``csv`` files, replacing only its own seasons."""
     season = season_column(feed)
     writer = rows.hint("rebalance", season).write.partitionBy(season).mode("overwrite")
-    writer.save(path, text_format, partitionOverwriteMode="dynamic", **_OPTIONS[text_format])
+    writer.save(path, text_format, **_WRITE_OPTIONS, **_OPTIONS[text_format])
 
 
 def read_landed(

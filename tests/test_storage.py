@@ -198,6 +198,16 @@ def test_json_keeps_every_value(spark, tmp_path):
     assert records(loaded.orderBy("play_seq")) == arrow_table("plays", plays).to_pylist()
 
 
+@pytest.mark.parametrize(
+    ("job", "feed", "row"), [(read_plays, "plays", play), (read_games, "games", game)]
+)
+def test_landed_text_takes_little_room(spark, tmp_path, job, feed, row):
+    feeds = land(tmp_path, **{feed: [row(n) for n in range(5000)]})
+    assert job(spark, feeds, f"{tmp_path}/out").count() == 5000
+    landed = Path(tmp_path, "out/landed", feed).rglob("part-*")
+    assert 0 < sum(file.stat().st_size for file in landed) < 20 * 5000
+
+
 def test_unreadable_quotes_are_quarantined_with_their_text(spark, tmp_path):
     quotes = [quote(1), quote(2, spread="PK"), quote(3, spread=None), quote(4, over_under="61,5")]
     read_lines(spark, land(tmp_path, betting_lines=quotes), f"{tmp_path}/out")

@@ -10,6 +10,7 @@ from chaincrew.functions.aggregates import lenient_sum
 from chaincrew.functions.clock import seconds_between
 from chaincrew.functions.expressions import named
 from chaincrew.functions.plays import is_garbage, is_scrimmage, landed_late
+from chaincrew.operators.sieve import repeated_keys, set_aside
 from chaincrew.sources.tables import Table
 from chaincrew.streaming.runner import (
     CATCH_UP,
@@ -40,18 +41,27 @@ def append_new_plays(table: Table, batch: DataFrame) -> None:
     agree in every column, so only the stored keys of the batch's weeks and games are compared.
     """
     if not table.exists():
-        table.overwrite(batch.distinct())
+        _append_unknown(table, batch, batch.select(*PLAY_KEY).limit(0))
         return
     games = batch.select("game_id", "season", "week").distinct().persist()
     try:
         seasons, weeks = games.selectExpr("collect_set(season)", "collect_set(week)").first()
         stored = table.read(seasons).where(F.col("week").isin(weeks)).select(*PLAY_KEY)
-        known = stored.join(games, "game_id", "left_semi")
-        table.append(batch.join(known, PLAY_KEY, "left_anti").distinct())
+        _append_unknown(table, batch, stored.join(games, "game_id", "left_semi"))
     finally:
         games.unpersist()
 
 
+def _append_unknown(table: Table, batch: DataFrame, known: DataFrame) -> None:
+    """Compare whole plays only where the keys alone show a repeat or a ``known`` play."""
+    repeated = repeated_keys(batch.select(*PLAY_KEY).union(known), PLAY_KEY).persist()
+    try:
+        doubtful, new = set_aside(batch, repeated)
+        table.append(new.unionByName(doubtful.join(known, PLAY_KEY, "left_anti").distinct()))
+    finally:
+        repeated.unpersist()
+
+
 def momentum_windows(calls: DataFrame) -> DataFrame:
     """Each offense's plays, yards and EPA in half-hour windows that start every ten minutes."""
     windows = calls.groupBy("game_id", "offense", F.window("played_at", WINDOW_LENGTH, WINDOW_STEP))

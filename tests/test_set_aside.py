@@ -3,8 +3,9 @@
 import pytest
 
 from chaincrew.operators.sieve import set_aside
+from chaincrew.plans.intake.quality import find_faults
 from chaincrew.streaming.plays import stream_play_ingest
-from tests.builders import land, play
+from tests.builders import frame, game, land, play
 from tests.support import tuples
 
 
@@ -42,3 +43,16 @@ def test_ingest_compares_only_repeated_and_stored_plays(spark, tmp_path, compare
     stored = tuples(stream_play_ingest(spark, feeds, tmp_path), "play_seq")
     assert sorted(stored) == [(n,) for n in range(2000)]
     assert compared == [3, 2]
+
+
+def test_validation_compares_only_repeated_and_disputed_plays(spark, compared):
+    odd = [play(7), play(-1, game_id=9), play(-2, offense_play=None), play(-3, drive_id=None)]
+    plays = frame(spark, "plays", [*map(play, range(1000)), *odd])
+    checked = find_faults(plays, frame(spark, "games", [game(1)]))
+    assert compared == [4]
+    assert sorted(tuples(checked, "play_seq", "copies", "faults")) == [
+        (-3, 1, ["no_drive"]),
+        (-2, 1, ["wrong_teams"]),
+        (-1, 1, ["unknown_game"]),
+        *[(n, 1 + (n == 7), []) for n in range(1000)],
+    ]

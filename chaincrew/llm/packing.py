@@ -9,6 +9,7 @@ from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chaincrew.llm.arrays import bounds_of, from_flat, owners, places
 from chaincrew.llm.corpus import texts_of
-from chaincrew.llm.tasks import map_partitions
+from chaincrew.llm.tasks import map_partitions, return_free_memory
 from chaincrew.llm.tokenizing import ENCODING_PORTION_BYTES, JsonTokenizer
 
 _PIECE_COLUMNS = (
@@ -43,6 +44,15 @@ class PackingRules:
     stretch_tokens: int = 1 << 22
 
 
+class _Portion(NamedTuple):
+    """Some encoded documents, whose ``ids`` begin at ``start`` in their stretch."""
+
+    start: int
+    doc_ids: pa.Array
+    ids: np.ndarray
+    bounds: np.ndarray
+
+
 def pack_documents(
     docs: DataFrame, tokenizer: JsonTokenizer, end_id: int, rules: PackingRules = PackingRules()
 ) -> DataFrame:
@@ -105,42 +115,60 @@ def _pack_partition(
     shared: Broadcast, end_id: int, rules: PackingRules, parts: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
     tokenizer = shared.value
+    closes = np.zeros(max(tokenizer.n_ids, end_id + 1), bool)
+    closes[tokenizer.sentence_ends] = True
     first_sequence = TaskContext.get().partitionId() << 32
-    for doc_ids, ids, bounds in _stretches(parts, tokenizer, end_id, rules.stretch_tokens):
-        closes = np.zeros(max(tokenizer.n_ids, end_id + 1), bool)
-        closes[tokenizer.sentence_ends] = True
+    return_free_memory()
+    while stretch := _next_stretch(parts, tokenizer, end_id, rules.stretch_tokens):
+        cuts = _cuts_of(stretch, closes, end_id, rules)
+        yield from _pieces_of(stretch, cuts, first_sequence)
+        first_sequence += len(cuts) - 1
+        return_free_memory()
+
+
+def _next_stretch(
+    parts: Iterator[pa.RecordBatch], tokenizer: JsonTokenizer, end_id: int, n_tokens: int
+) -> deque[_Portion]:
+    """The next run of whole documents with about so many tokens; empty after the last."""
+    stretch, start = deque(), 0
+    for part in parts:
+        ids, bounds = tokenizer.encode_documents(part["text"], end_id)
+        # A copy of the ids lets go of the batch that they came in, with all its texts.
+        stretch.append(_Portion(start, pa.concat_arrays([part["doc_id"]]), ids, bounds))
+        start += len(ids)
+        if start >= n_tokens:
+            break
+    return stretch
+
+
+def _cuts_of(
+    stretch: deque[_Portion], closes: np.ndarray, end_id: int, rules: PackingRules
+) -> np.ndarray:
+    """The bounds of the stretch's sequences. ``closes`` tells which ids end a sentence."""
+    doc_bounds, sentence_ends = [[0]], []
+    for start, _, ids, bounds in stretch:
+        doc_bounds.append(start + bounds[1:])
         # A document's last sentence keeps its end id.
-        sentence_ends = np.flatnonzero(closes[ids[:-1]] & (ids[1:] != end_id)) + 1
-        cuts = np.array(best_cuts(*possible_cuts(bounds, sentence_ends, rules), rules.capacity))
-        edges = np.union1d(cuts, bounds)
+        sentence_ends.append(start + 1 + np.flatnonzero(closes[ids[:-1]] & (ids[1:] != end_id)))
+    choices = possible_cuts(np.concatenate(doc_bounds), np.concatenate(sentence_ends), rules)
+    return np.array(best_cuts(*choices, rules.capacity))
+
+
+def _pieces_of(stretch: deque[_Portion], cuts: np.ndarray, first_sequence: int) -> Iterator[dict]:
+    """Empty the stretch portion by portion, so that its tokens are never held twice."""
+    while stretch:
+        start, doc_ids, ids, bounds = stretch.popleft()
+        own_cuts = cuts - start
+        edges = np.union1d(own_cuts.clip(0, len(ids)), bounds)
         starts = edges[:-1]
         doc = np.searchsorted(bounds, starts, "right") - 1
-        sequence = np.searchsorted(cuts, starts, "right") - 1
+        sequence = np.searchsorted(own_cuts, starts, "right") - 1
         yield {
             "doc_id": doc_ids.take(doc),
             "start": starts - bounds[doc],
             "length": np.diff(edges),
             "doc_tokens": np.diff(bounds)[doc],
             "sequence_id": first_sequence + sequence,
-            "offset": starts - cuts[sequence],
+            "offset": starts - own_cuts[sequence],
             "ids": from_flat(ids, edges),
         }
-        first_sequence += len(cuts) - 1
-
-
-def _stretches(
-    parts: Iterator[pa.RecordBatch], tokenizer: JsonTokenizer, end_id: int, n_tokens: int
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Runs of whole documents with about so many tokens: their ids, tokens and bounds."""
-    while True:
-        doc_ids, tokens, lengths = [], [], []
-        for part in parts:
-            ids, bounds = tokenizer.encode_documents(part["text"], end_id)
-            doc_ids.append(part["doc_id"])
-            tokens.append(ids)
-            lengths.append(np.diff(bounds))
-            if sum(map(len, tokens)) >= n_tokens:
-                break
-        if not doc_ids:
-            return
-        yield pa.concat_arrays(doc_ids), np.concatenate(tokens), bounds_of(np.concatenate(lengths))

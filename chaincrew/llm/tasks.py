@@ -1,6 +1,8 @@
 """Running this package's NumPy code inside Spark tasks, on portions of bounded size."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
@@ -51,6 +53,13 @@ def open_folder(uri: str) -> FileSystem:
     return SubTreeFileSystem(path, system)
 
 
+def return_free_memory() -> None:
+    """Hand back what Arrow's and glibc's allocators keep of a long-lived worker's earlier work."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:

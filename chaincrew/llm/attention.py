@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from chaincrew.llm.arrays import bounds_of, row_sums, run_bounds, scramble
+from chaincrew.llm.arrays import bounds_of, places, row_sums, run_bounds, scramble
 
 # Tables by name. Each has a companion that sums the squares of the gradients of its rows.
 Weights = dict[str, np.ndarray]
@@ -26,6 +26,8 @@ Gradients = dict[str, tuple[np.ndarray, np.ndarray]]
 
 _SQUARES = "{} squares"
 _WINDOWS_AT_ONCE = 768
+# No weights change while scoring, so more windows can share the visit to a node.
+_WINDOWS_SCORED_AT_ONCE = 1536
 # Powers of numbers up to this size can be added up in single precision.
 _MODERATE = 60
 # The logit of a branch that leads to no id. Matrix products do not take well to infinities.
@@ -60,6 +62,8 @@ class HuffmanTree:
 
     The ``log_shares`` of the nodes' branches alone give every id its share of those counts. Nodes
     are numbered from the lightest to the root, so those of one depth lie between two ``levels``.
+    ``routes`` has the same paths as rows of equal length, one more of them for padding: each step
+    is its branch's number among those of all nodes, and the rest of the row is ``no_step``.
     """
 
     def __init__(self, counts: np.ndarray, shape: Architecture) -> None:
@@ -83,6 +87,10 @@ class HuffmanTree:
         child = child[np.argsort(ids, kind="stable")]
         self.nodes, self.branches = parent[child].astype(np.min_scalar_type(n_nodes)), branch[child]
         self.bounds = bounds_of(np.bincount(ids, minlength=n_ids))
+        self.no_step = n_nodes * n_branches
+        size, kind = (n_ids + 1, len(steps)), np.min_scalar_type(self.no_step)
+        self.routes = np.full(size, self.no_step, kind)
+        self.routes[np.sort(ids), places(self.bounds)] = parent[child] * n_branches + self.branches
         depths = np.zeros(n_nodes, int)
         for node in reversed(range(n_nodes - 1)):
             depths[node] = depths[parent[n_ids + node]] + 1
@@ -155,7 +163,7 @@ class AttentionModel:
 
     def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each document."""
-        windows, step = self.windows(ids, bounds), _WINDOWS_AT_ONCE
+        windows, step = self.windows(ids, bounds), _WINDOWS_SCORED_AT_ONCE
         batches = (windows[first : first + step] for first in range(0, len(windows), step))
         return -row_sums(np.concatenate(list(map(self._surprises, batches))), bounds) / np.log(10)
 
@@ -183,8 +191,10 @@ class AttentionModel:
         by_score -= _row_dots(by_score, attention)[..., None]
         by_score *= attention
         by_query = (by_score @ inputs).reshape(own.shape)
-        by_input = attention.mT @ by_context + by_score.mT @ queries
-        by_own = by_state + by_query @ weights["query"].T.copy()
+        by_input = attention.mT @ by_context
+        by_input += by_score.mT @ queries
+        by_own = by_query @ weights["query"].T.copy()
+        by_own += by_state
         by_input[:, shape.overlap :] += by_own.reshape(queries.shape)
         by_distance = np.bincount(
             np.abs(self._distances).ravel(), by_score.sum(axis=0).ravel(), shape.window
@@ -201,7 +211,8 @@ class AttentionModel:
         weights, shape = self.weights, self.shape
         rows = {"embeddings": windows[:, 1:-1].astype(np.intp)}
         rows["pairs"] = self.pair_rows(windows[:, :-1])
-        inputs = np.add(*[weights[name].take(used, axis=0) for name, used in rows.items()])
+        inputs = weights["embeddings"].take(rows["embeddings"], axis=0)
+        inputs += weights["pairs"].take(rows["pairs"], axis=0)
         own = inputs[:, shape.overlap :].reshape(-1, shape.width)
         queries = (own @ weights["query"]).reshape(-1, shape.stride, shape.width)
         # Small products are several times faster if the right factor is stored by rows.
@@ -213,23 +224,24 @@ class AttentionModel:
         attention *= self._causal_mask
         attention *= 1 / _row_totals(attention)[..., None]
         context = (attention @ inputs).reshape(own.shape)
-        states = own + context @ weights["value"]
+        states = context @ weights["value"]
+        states += own
         return rows, inputs, keys, own, queries, attention, context, states
 
     def _decide(self, windows: np.ndarray, states: np.ndarray) -> _Decisions:
         """Every softmax on the paths of the real targets. Only the products go node by node."""
-        tree = self.tree
-        ids = windows[:, -self.shape.stride :].astype(np.intp).ravel()
-        real = np.flatnonzero(ids != self.n_ids)
-        firsts, ends = (edges.take(ids.take(real)) for edges in (tree.bounds, tree.bounds[1:]))
-        paths = bounds_of(ends - firsts)
-        path = np.bincount(paths[1:-1], minlength=paths[-1]).cumsum()
-        steps = (firsts - paths[:-1]).take(path) + np.arange(len(path))
-        order = np.argsort(tree.nodes.take(steps), kind="stable")
-        steps, targets = steps.take(order), real.take(path.take(order))
-        runs = run_bounds(tree.nodes.take(steps))
-        nodes, passing = tree.nodes[steps[runs[:-1]]].astype(np.intp), states.take(targets, axis=0)
-        taken = tree.branches.take(steps) * len(steps) + np.arange(len(steps))
+        routes = self.tree.routes.take(windows[:, -self.shape.stride :], axis=0)
+        steps = np.flatnonzero(routes != self.tree.no_step)
+        steps = steps.take(np.argsort(routes.take(steps) // self.shape.branches, kind="stable"))
+        branches, targets = routes.take(steps), steps // routes.shape[-1]
+        passed = branches // self.shape.branches
+        runs = run_bounds(passed)
+        nodes = passed[runs[:-1]].astype(np.intp)
+        taken = (branches - passed * self.shape.branches).astype(np.intp) * len(steps)
+        taken += np.arange(len(steps))
+        inputs = np.empty((len(states), self.shape.width + 1), states.dtype)
+        inputs[:, :-1], inputs[:, -1] = states, 1
+        passing = inputs.take(targets, axis=0)
         # Few batches have logits so far out that their maxima must be subtracted first.
         for shifted in (False, True):
             logits = self._logits(nodes, runs, passing)
@@ -240,15 +252,13 @@ class AttentionModel:
                 totals = np.exp(logits, out=logits).sum(axis=0)
             if ((math.exp(-_MODERATE) < totals) & (totals < math.exp(_MODERATE))).all():
                 break
-        return _Decisions(nodes, runs, targets, passing, taken, logits, totals, chosen)
+        return _Decisions(nodes, runs, targets, passing[:, :-1], taken, logits, totals, chosen)
 
-    def _logits(self, nodes: np.ndarray, runs: np.ndarray, states: np.ndarray) -> np.ndarray:
-        """A column for each state. The log shares enter as the weights of a constant input."""
+    def _logits(self, nodes: np.ndarray, runs: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """A column for each state. The log shares enter as the weights of the 1 that follows it."""
         shares = np.maximum(self.tree.log_shares[nodes], _IMPOSSIBLE)
         factors = np.concatenate([self._by_node()[nodes], shares], axis=2)
-        inputs = np.ones((len(states), self.shape.width + 1), states.dtype)
-        inputs[:, :-1] = states
-        logits = np.empty((self.shape.branches, len(states)), states.dtype)
+        logits = np.empty((self.shape.branches, len(inputs)), inputs.dtype)
         for factor, (start, end) in zip(factors, pairwise(runs.tolist()), strict=True):
             np.matmul(factor, inputs[start:end].T, out=logits[:, start:end])
         return logits

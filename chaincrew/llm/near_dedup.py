@@ -4,8 +4,8 @@ Two texts are linked if they share a signature and their alignment reaches the t
 are the connected components. No bucket is capped or sampled, yet its pairs are never listed:
 
 1. Texts with the same words become one node.
-2. Every member of a bucket is aligned with the bucket's leader. A bucket whose other members then
-   lie in one class is settled, however large it is.
+2. Every member of a bucket is aligned with the bucket's leader, unless other leaders have joined
+   them. A bucket whose other members then lie in one class is settled, however large it is.
 3. The shingles of the texts in the other buckets are counted. If those that many texts have do not
    make up enough of a text, it can only be linked with the few that share its rare shingles. That
    settles texts around a common passage, and pages that fill a template with their own content.
@@ -38,6 +38,8 @@ from chaincrew.llm.words import Words, in_pieces
 from chaincrew.operators.joins import lookup
 from chaincrew.sources.workspace import materialize
 
+# A text meets so many of its leaders before it is checked which of the others are in its class.
+_FIRST_LEADERS = 8
 # New leaders are followed as long as the last ones left at most this share of the classes.
 _WORTH_REPEATING = 0.8
 # Consecutive shingles of a text, for which the last one and its place stand.
@@ -112,7 +114,7 @@ def _link_buckets(nodes: DataFrame, texts: DataFrame, rules: NearCopyRules) -> D
     """The ``component`` of every ``node`` that has a link."""
     unsettled = _in_mixed_buckets(nodes.selectExpr("*", "node AS class_id"))
     words = _words_of(unsettled, texts)
-    classes = lowest_linked(_verify(_with_leaders(unsettled), words, rules))
+    classes = _join_leaders(unsettled, words, rules)
     unsettled = _in_mixed_buckets(_followers(unsettled, classes))
     if unsettled.isEmpty():
         return classes
@@ -147,6 +149,22 @@ def _in_mixed_buckets(nodes: DataFrame) -> DataFrame:
     return materialize(mixed.groupBy("node", "class_id").agg(*lists), "unsettled")
 
 
+def _join_leaders(unsettled: DataFrame, words: DataFrame, rules: NearCopyRules) -> DataFrame:
+    """The classes that links with leaders make. A link within a class would add nothing."""
+    first = F.slice(F.array_sort("leaders"), 1, _FIRST_LEADERS)
+    early, late = (
+        _with_leaders(unsettled.withColumn("leaders", some))
+        for some in (first, F.array_except("leaders", first))
+    )
+    classes = lowest_linked(_verify(early, words, rules))
+    for end in ("source", "target"):
+        late = late.join(classes.toDF(end, f"{end}_class"), end, "left")
+    apart = late.where("coalesce(source_class <> target_class, true)").select("source", "target")
+    if apart.isEmpty():
+        return classes
+    return lowest_linked(_verify(apart, words, rules).union(classes))
+
+
 def _with_leaders(unsettled: DataFrame) -> DataFrame:
     return unsettled.selectExpr("node AS source", "explode(array_remove(leaders, node)) AS target")
 

@@ -156,6 +156,12 @@ def test_classes_equal_those_of_all_pairs(spread_out, tangle):
     assert bag(near_copy_classes(documents(spread_out, rows))) == expected
 
 
+def test_later_leaders_lose_no_link(spark, tangle, monkeypatch):
+    rows, expected = tangle
+    monkeypatch.setattr(near_dedup, "_FIRST_LEADERS", 1)
+    assert bag(near_copy_classes(documents(spark, rows))) == expected
+
+
 def test_tiles_find_the_links_that_leaders_miss(spark, tangle, work):
     rows, expected = tangle
     rules = NearCopyRules(rare_count=0, tiling=Tiling(block_words=500))

@@ -1,6 +1,7 @@
 """Files that land one by one: each is audited, read once, and changes only what it can affect."""
 
 import os
+import re
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -8,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chaincrew.catalog import duckdb_sql, jobs
 from chaincrew.plans import deliveries, upkeep
@@ -15,19 +17,21 @@ from chaincrew.plans.adjustment import opp_adj
 from chaincrew.plans.corrections import propagate_corrections
 from chaincrew.plans.deliveries import absorb_deliveries
 from chaincrew.plans.efficiency.game_stats import game_stats
+from chaincrew.plans.efficiency.kicking import kick_totals, merge_kicks
+from chaincrew.plans.efficiency.metrics import play_totals
 from chaincrew.plans.intake.quality import audit_feed_files
 from chaincrew.plans.refresh import PLAY_PRODUCTS, absorb_new_files, weekly_refresh
 from chaincrew.plans.schedule import game_info
 from chaincrew.plans.schedule.revisions import game_info_incremental
 from chaincrew.sources import audit, summaries
 from chaincrew.sources.audit import check_feeds
-from chaincrew.sources.feeds import FeedError
+from chaincrew.sources.feeds import FeedError, load_plays
 from chaincrew.sources.seasons import update_with_openers
 from chaincrew.sources.summaries import absorb
 from chaincrew.sources.tables import Table
 from tests import brute_force
 from tests.builders import arrow_table, game, land, page, play, quote, revision, teams
-from tests.support import assert_matches_sql, assert_rows, data_files, run_sql, tuples
+from tests.support import assert_matches_sql, assert_rows, data_files, run_sql, settings, tuples
 
 # Two regular games a season, and a bowl in 2018 and 2020. An id is a season and a game's number.
 GAMES = [game(10 * year + n, season=year, week=n) for year in range(2018, 2023) for n in (1, 2)]
@@ -235,6 +239,45 @@ def test_summaries_follow_files_that_come_go_and_change(spark, tmp_path, monkeyp
     assert totals() == {2022: 12}
 
 
+def test_new_plays_are_scanned_once_for_games_and_once_for_drives(spark, tmp_path, monkeypatch):
+    write, scans = DataFrameWriter.parquet, []
+
+    def counting(writer, *arguments):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        scans.extend(re.findall(r"FileScan parquet .*/plays\.parquet", plan))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        for delivery in (1, 2):
+            feeds = land(tmp_path / "feeds", plays=[play(delivery), play(-delivery, "punt")])
+            upkeep.Run.start(spark, feeds, tmp_path / "out", ["plays"]).summaries("plays")
+            assert len(scans) == 2 * delivery
+
+
+def test_summaries_that_share_a_scan_equal_those_made_apart(spark, tmp_path, league):
+    deliveries = [
+        [],
+        [play(1, "kickoff", game_id=-1, year=2001)] * 2,
+        [play(1, "punt", game_id=-2, year=2002, offense_play=None, score_diff=50)] * 3,
+        [play(n, "field goal good", game_id=-3, year=2003, week=n) for n in range(4)],
+        [play(n, game_id=-4, year=2004, score_diff=50, defense_play=None) for n in range(5)],
+        [play(n, game_id=-5, year=2005 + n % 2, rush=None, play_type=None) for n in range(6)],
+        league["plays"],
+    ]
+    for rows in deliveries:
+        feeds = land(tmp_path / "feeds", plays=rows)
+    tables, manifest = upkeep.Run.start(spark, feeds, tmp_path, ["plays"]).summaries("plays")
+    plays = load_plays(spark, feeds)
+    games, kicking = (tables[name].read().drop("file") for name in ("play_totals", "kick_totals"))
+    assert games.dtypes == play_totals(plays).games.dtypes
+    assert kicking.dtypes == kick_totals(plays, ["season"]).dtypes
+    assert_rows(tuples(games), tuples(play_totals(plays).games))
+    assert_rows(tuples(merge_kicks(kicking)), tuples(merge_kicks(kick_totals(plays))))
+    listed = [(len(rows), sorted({row["year"] for row in rows})) for rows in deliveries]
+    assert_rows(tuples(manifest.read(), "n_rows", "seasons"), listed)
+
+
 def seasons_built(table, labels, lender=None):
     """Update a table whose rows show their labels, check it, and tell which seasons were built."""
     built = []

Build the windows once per batch in stream_offense_windows

Symptom: The stream shuffled almost six times its input.
Evidence: On 0.10 GB of plays, 389 of 601 shuffled MB went into the windows: they were built twice and joined to each other, and the stored plays were joined to the batch's games even in weeks that held no other game.
Fix: Build the windows once and select them by week with a filter. Only weeks that already held plays are joined to the batch's games; new weeks are stored by game, so their plays shrink to windows before the shuffle.
Effect: at 1 GB of input CPU 481 -> 711 s, shuffle 8.64 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.71 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 705 -> 436 MB; at 6 GB of input CPU 2686 -> 2318 s, shuffle 55.97 -> 22.63 GB, spill 13.15 -> 0.00 GB, read 19.55 -> 18.67 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 1376 -> 537 MB; with hot keys, at 1 GB of input CPU 476 -> 353 s, shuffle 8.61 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.71 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 872 -> 436 MB.

@@ -70,24 +70,26 @@ class Table:
         self._replace(rows, None, order_by)
         return self.read()
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
         """Add rows to the table, or start it with them. A stop may leave only some added."""
         if not self.exists():
-            self._replace(rows, None)
+            self._replace(rows, None, order_by)
             return
         self._finish_swap()
         self._revoke_stamps(None)
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(rows, order_by).mode("append").parquet(self.path)
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def append_missing(
+        self, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
+    ) -> None:
         """Add the rows whose non-null keys the table lacks, so that repeating this adds nothing.
 
         Rows with equal keys must lie in the same partition. ``rows`` is read several times.
         """
         if not self.exists():
-            self._replace(rows, None)
+            self._replace(rows, None, order_by)
         elif partitions := self.partitions_of(rows):
-            self.append(rows.join(self.read(partitions), list(keys), "left_anti"))
+            self.append(rows.join(self.read(partitions), list(keys), "left_anti"), order_by)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection, order_by: Sequence[str] = ()

@@ -78,13 +78,24 @@ def momentum_windows(calls: DataFrame) -> DataFrame:
 
 
 def update_windows(ledger: Table, windows: Table, calls: DataFrame) -> None:
-    """Record a batch's distinct plays and work out again each window that holds one of them."""
-    ledger.append_missing(calls, PLAY_KEY)
-    nearby = ledger.read(weeks_around(calls, "played_at", WINDOW_LENGTH))
-    keys = ["game_id", "offense", "window_start"]
-    touched = momentum_windows(calls)
-    current = momentum_windows(of_games(nearby, calls)).join(touched, keys, "left_semi")
-    windows.upsert(current, keys, windows.partitions_of(touched))
+    """Record a batch's distinct plays and work out again their games' windows in those weeks.
+
+    A week is rewritten whole, so a join to pick out the windows with a new play would save nothing.
+    """
+    weeks = weeks_around(calls, "played_at", WINDOW_LENGTH)
+    begun = weeks.intersection(ledger.stored_partitions())
+    # A new week holds only the batch's games and needs no join. It is stored by game, so that its
+    # plays shrink to windows before the shuffle, however many tasks read it.
+    ledger.append_missing(calls, PLAY_KEY, order_by=PLAY_KEY if weeks - begun else ())
+    nearby, week = ledger.read(weeks), F.col("calendar_week")
+    plays = nearby.where(~week.isin(begun)).unionByName(
+        of_games(nearby.where(week.isin(begun)), calls)
+    )
+    touched = windows.partitions_of(momentum_windows(calls))
+    # A window that ends in an unread week may lack plays here, and holds no new one.
+    complete = F.expr(calendar_week("window_end")).isin(weeks)
+    current = momentum_windows(plays).where(week.isin(touched) & complete)
+    windows.upsert(current, ["game_id", "offense", "window_start"], touched)
 
 
 def play_bursts(plays: DataFrame) -> DataFrame:

@@ -9,7 +9,11 @@ import pytest
 from chaincrew.catalog import jobs
 from chaincrew.sources.tables import Table
 from chaincrew.streaming.betting import stream_preferred_line, stream_quotes_after_scores
-from chaincrew.streaming.plays import stream_game_sessions, stream_play_ingest
+from chaincrew.streaming.plays import (
+    stream_game_sessions,
+    stream_offense_windows,
+    stream_play_ingest,
+)
 from chaincrew.streaming.runner import Pace
 from tests.builders import at, land, page, play, quote
 from tests.support import assert_matches_sql, data_files, settings, tuples
@@ -172,3 +176,35 @@ def test_a_game_may_run_from_one_stored_week_into_the_next(spark, tmp_path, name
         stored = STREAMS[name](spark, land(tmp_path / "feeds", **rows), tmp_path / "out")
     assert len({file.parent.name for file in data_files(tmp_path / "out")}) == 2
     assert_matches_sql(stored.toArrow(), STREAMS[name], tmp_path / "feeds")
+
+
+def test_windows_are_built_once_and_new_weeks_need_no_join(spark, tmp_path, monkeypatch):
+    upsert, steps = Table.upsert, []
+
+    def recording(table, changes, *arguments):
+        plan = changes._jdf.queryExecution().optimizedPlan().toString()
+        steps.append((plan.count("Expand ["), plan.count("Join ")))
+        upsert(table, changes, *arguments)
+
+    monkeypatch.setattr(Table, "upsert", recording)
+    for seq, days in enumerate((0, 14, 0)):
+        feeds = land(tmp_path / "feeds", plays=[play(seq, played_at=at(days=days))])
+        stream_offense_windows(spark, feeds, tmp_path / "out")
+    assert steps == [(1, 0), (1, 0), (1, 1)]
+
+
+def test_odd_late_plays_keep_the_windows_across_a_weeks_end_whole(spark, tmp_path):
+    def near_end(seq, minutes, **columns):
+        return play(seq, played_at=at(minutes, days=3, hours=5), **{"yards_gained": seq} | columns)
+
+    batches = [
+        [near_end(1, -4), near_end(2, 4), near_end(2, 4), near_end(1, -4, game_id=2)],
+        [near_end(3, -120, yards_gained=None, epa=float("nan")), play(4)],
+        [near_end(5, 120, epa=None), near_end(6, 0, offense_play=None)],
+        [],
+        [near_end(1, -4), near_end(7, -30), near_end(8, 20), near_end(9, 7 * 24 * 60)],
+    ]
+    for plays in batches:
+        feeds = land(tmp_path / "feeds", plays=plays)
+        stored = stream_offense_windows(spark, feeds, tmp_path / "out")
+        assert_matches_sql(stored.toArrow(), stream_offense_windows, feeds)

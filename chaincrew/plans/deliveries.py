@@ -105,5 +105,6 @@ def absorb_deliveries(
         if not report.has_stamp(label, delivery):
             side_by_side(spark, [partial(land, feed, delivery) for feed in ARRIVAL_COLUMNS])
             run = Run.start(spark, data_dir, folder, feeds, seasons, penalty, landing_dir=landing)
+            run.steady_digests = whole.steady_digests
             _store_delivery(report, team_status(publish(run, PLAY_PRODUCTS)), delivery, label)
     return report.read()

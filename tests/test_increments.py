@@ -348,6 +348,29 @@ def test_corrections_rebuild_only_the_seasons_that_they_reach(spark, tmp_path, m
     assert_fresh(spark, right, tmp_path / "out")
 
 
+def test_a_replay_digests_the_other_feeds_again_only_if_they_change(spark, tmp_path, monkeypatch):
+    feeds = land(tmp_path / "feeds", games=GAMES[:1], teams=teams("A"), plays=plays_of(*GAMES[:3]))
+    season_digests, team_status, digested = upkeep.season_digests, deliveries.team_status, [[]]
+
+    def noting(**inputs):
+        digested[-1].extend(inputs)
+        return season_digests(**inputs)
+
+    def after_delivery(products):
+        if len(digested) == 2:
+            land(feeds, games=GAMES[1:3])
+        digested.append([])
+        return team_status(products)
+
+    monkeypatch.setattr(upkeep, "season_digests", noting)
+    monkeypatch.setattr(deliveries, "team_status", after_delivery)
+    absorb_deliveries(spark, feeds, tmp_path / "out")
+    first, second, third = map(sorted, digested[:3])
+    assert second == ["kicks", "plays", "quotes"]
+    assert first == third == sorted([*second, "games", "matchups", "talent", "usage"])
+    assert_fresh(spark, feeds, tmp_path / "out")
+
+
 def test_a_stopped_or_repeated_replay_changes_nothing(spark, tmp_path, monkeypatch):
     plays = [
         row | {"loaded_at": datetime(row["year"], 9 + row["play_seq"] % 3, 1)}

@@ -255,6 +255,22 @@ def test_new_plays_are_scanned_once_for_games_and_once_for_drives(spark, tmp_pat
             assert len(scans) == 2 * delivery
 
 
+def test_storing_new_files_does_not_list_the_feed_again(spark, tmp_path, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def recording(writer, *arguments):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    for quotes in ([quote(1), quote(2, provider=None, season=2021)], []):
+        feeds = land(tmp_path / "feeds", betting_lines=quotes)
+        run = upkeep.Run.start(spark, feeds, tmp_path / "out", ["betting_lines"])
+        manifest = run.summaries("betting_lines").manifest.read()
+    assert tuples(manifest, "n_rows", "seasons") == [(0, []), (2, [2021, 2022])]
+    assert plans and not any("binaryFile" in plan for plan in plans)
+
+
 def test_summaries_that_share_a_scan_equal_those_made_apart(spark, tmp_path, league):
     deliveries = [
         [],
